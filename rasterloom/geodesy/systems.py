@@ -134,9 +134,8 @@ def _take_ellipsoid(settings: dict[str, str]) -> Ellipsoid:
     radius = float(settings.pop("a", settings.pop("R", 0)))
     if not radius:
         return named
-    if "rf" in settings:
-        return Ellipsoid(radius, 1 / float(settings.pop("rf")))
-    return Ellipsoid(radius, 1 - float(settings.pop("b", radius)) / radius)
+    polar_radius, inverse = float(settings.pop("b", radius)), float(settings.pop("rf", 0))
+    return Ellipsoid(radius, 1 / inverse if inverse else 1 - polar_radius / radius)
 
 
 def _shift_datum(source: CoordinateSystem, target: CoordinateSystem, lon, lat):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
+import numpy as np
+
 # Added before rounding down, so that a place on a pixel's edge lands in the same pixel whatever
 # rounding noise the transform left.
 EDGE_NUDGE = 1e-9
@@ -35,6 +38,12 @@ class Window(NamedTuple):
         height = min(self.y + self.height, other.y + other.height) - y
         return Window(x, y, width, height) if width > 0 and height > 0 else None
 
+    def split(self, width: int, height: int) -> Iterator[Window]:
+        """Cut into windows of at most this size, row by row."""
+        for y in range(self.y, self.y + self.height, height):
+            for x in range(self.x, self.x + self.width, width):
+                yield self.overlap(Window(x, y, width, height))
+
     def within(self, outer: Window) -> tuple[Any, slice, slice]:
         """Index of this window in an array of the pixels of ``outer``."""
         x, y = self.x - outer.x, self.y - outer.y
@@ -108,3 +117,27 @@ class Profile(NamedTuple):
             -(-self.grid.height // self.layout.block_height),
             -(-self.grid.width // self.layout.block_width),
         )
+
+    def valid(self, pixels: np.ndarray) -> np.ndarray:
+        """Which values, by band, row and column, are finite and neither nodata nor masked."""
+        valid = np.isfinite(pixels)
+        if self.nodata is not None:
+            valid &= pixels != pixels.dtype.type(self.nodata)
+        if self.colour.alpha:
+            valid[-1] = True
+            valid &= pixels[-1] != 0
+        return valid
+
+    def blank(self, height: int, width: int) -> np.ndarray:
+        """Pixels without a value: the sentinel, or 0 if there is none."""
+        pixels = np.full((self.band_count, height, width), self.nodata or 0, self.dtype)
+        if self.colour.alpha:
+            pixels[-1] = 0
+        return pixels
+
+    def nearest_storable(self, values: np.ndarray) -> np.ndarray:
+        """The nearest values that the dtype can hold, halves going up."""
+        dtype = np.dtype(self.dtype)
+        limits = np.finfo(dtype) if dtype.kind == "f" else np.iinfo(dtype)
+        rounded = values if dtype.kind == "f" else np.floor(values + 0.5)
+        return np.clip(rounded, limits.min, limits.max).astype(dtype)

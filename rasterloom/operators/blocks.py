@@ -58,9 +58,16 @@ def valid_cells(cells: DataFrame, rasters: DataFrame) -> DataFrame:
 
 
 def pack_blocks(
-    cells: DataFrame, windows: DataFrame, halo: int = 0, size: int = BLOCK_SIZE
+    cells: DataFrame,
+    windows: DataFrame,
+    halo: int = 0,
+    size: int = BLOCK_SIZE,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Fill ``windows`` of this ``size`` with pixels. Those with no cell in reach are left out."""
+    """Fill ``windows`` of this ``size`` with pixels.
+
+    Windows with no cell in reach are left out, or with ``keep_empty`` get null ``pixels``.
+    """
 
     def corners(first: str, last: str) -> str:
         low = f"greatest({first} - {halo}, 0)"
@@ -75,10 +82,9 @@ def pack_blocks(
         .selectExpr("*", f"{corners('py', 'py')} AS y0")
         .selectExpr(*BLOCK_KEY, f"{cropped} AS run")
     )
-    gathered = aggregate(
-        spread(runs, *BLOCK_KEY), BLOCK_KEY, runs="sort_array(collect_list(run))", halo=str(halo)
-    )
-    return _lay_out(gathered.join(windows.hint("shuffle_hash"), BLOCK_KEY))
+    gathered = aggregate(spread(runs, *BLOCK_KEY), BLOCK_KEY, runs="sort_array(collect_list(run))")
+    joined = gathered.join(windows.hint("shuffle_hash"), BLOCK_KEY, "right" if keep_empty else "inner")
+    return _lay_out(assign(joined, halo=halo))
 
 
 def attach_pixels(visits: DataFrame, visitor: str, cells: DataFrame, halo: int = 0) -> DataFrame:

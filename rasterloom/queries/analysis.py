@@ -87,3 +87,7 @@ def classify_land_cover(spark: SparkSession, tables: str) -> DataFrame:
     report = spark.createDataFrame([result[1:]], "n_held_out bigint, accuracy double")
     write_table(report.coalesce(1), scratch_folder(spark, "accuracy"))
     return result.pixels
+
+
+def _observe_land_cover(spark: SparkSession, tables: str) -> DataFrame:
+    return mosaic.observe(*read_decoded(spark, tables, _LAND_COVER, band=1), ALBERS, MOSAIC_METRES)

@@ -9,13 +9,16 @@ from rasterloom.operators import clip, focal, mosaic, sampling, tiling
 from rasterloom.operators.statistics import CHECKSUMS
 from rasterloom.operators.warp import warp_cells
 from rasterloom.plans.grids import plan_warp, warped_rasters
-from rasterloom.queries.warps import ALBERS
+from rasterloom.queries.warps import ALBERS, WEB_MERCATOR
 from rasterloom.runtime import checkpoint, scratch_folder
+from rasterloom.sinks.cells import export_rasters, export_tiles
 from rasterloom.sinks.tables import write_table
+from rasterloom.sources.geotiff import inspect_files
 from rasterloom.sources.tables import read_decoded, read_table
 
 MOSAIC_METRES = 30.0
 WEB_ZOOMS = (10, 11, 12)
+NORTH_UP_GRID = ("width", "height", "a AS res", "c AS x_min", "f AS y_max")
 
 
 def mosaic_albers(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,6 +46,22 @@ def retile_cells(spark: SparkSession, tables: str, tile_size: int = 32) -> DataF
     return tiles.fillna(0, list(CHECKSUMS))
 
 
+def write_geotiffs(spark: SparkSession, tables: str) -> DataFrame:
+    """Export every placed raster as one GeoTIFF, and describe the files as read back."""
+    written = export_rasters(*read_decoded(spark, tables, "placed"), scratch_folder(spark, "rasters"))
+    columns = "crs width height band_count dtype nodata a b c d e f".split()
+    return inspect_files(written.files).selectExpr("raster_id", "path AS name", *columns, *CHECKSUMS)
+
+
+def warp_to_seamless_tiles(spark: SparkSession, tables: str, tile_size: int = 64) -> DataFrame:
+    """Warp each regional raster to web Mercator as a whole, and deliver it as GeoTIFF tiles."""
+    cells, rasters = read_decoded(spark, tables, "regional")
+    plans = checkpoint(plan_warp(rasters, WEB_MERCATOR))
+    warped = warp_cells(cells, plans, WEB_MERCATOR), warped_rasters(plans)
+    tiles = export_tiles(*warped, scratch_folder(spark, "tiles"), tile_size)
+    return inspect_files(tiles.files).selectExpr(*tiling.TILE_KEY, *NORTH_UP_GRID, *CHECKSUMS)
+
+
 def overview_pyramid(spark: SparkSession, tables: str) -> DataFrame:
     """Overviews of every raster, by mode for land cover and by mean otherwise, stored by level."""
     overviews = tiling.build_overviews(*read_decoded(spark, tables), "layer = 'landcover'")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rasterloom.functions.sql import aggregate, assign
+from rasterloom.functions.sql import aggregate
 from rasterloom.storage import DEFAULT_STORAGE, full_uri
 
 VERSION = "_version"
@@ -43,7 +42,8 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Store ``changes``, at most one row per key. The signature suits ``foreachBatch``."""
-        assign(changes, **{VERSION: f"{version}L"}).write.mode("append").parquet(full_uri(self.folder))
+        rows = changes.selectExpr(*StructType.fromDDL(self.schema).names, f"{version}L AS {VERSION}")
+        rows.write.mode("append").parquet(full_uri(self.folder))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if nothing was ever merged."""
@@ -55,8 +55,7 @@ class KeyedTable:
     def history(self, spark: SparkSession) -> DataFrame:
         """Every stored version of every row."""
         schema = StructType([*StructType.fromDDL(self.schema), StructField(VERSION, LongType())])
-        filesystem, path = DEFAULT_STORAGE.locate(self.folder)
-        if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+        if not DEFAULT_STORAGE.exists(self.folder):
             return spark.createDataFrame([], schema).where("false")
         return spark.read.schema(schema).parquet(full_uri(self.folder))
 

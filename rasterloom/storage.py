@@ -15,6 +15,7 @@ S3_SCHEMES = ("s3", "s3a")
 OTHER_SCHEMES = ("hdfs", "viewfs", "gs", "abfs", "abfss")
 PARTIAL_SUFFIX = ".rasterloom-partial"
 
+_WITH_FOLDERS = ("local", "hdfs")
 _URI = re.compile(r"(?P<scheme>.*?)://(?P<host>[^/]*)(?P<path>.*)", re.DOTALL)
 
 
@@ -41,6 +42,21 @@ class Storage:
         filesystem, root = _client(scheme, host)
         return filesystem, root.rstrip("/") + path
 
+    def kind(self, uri: str) -> fs.FileType:
+        filesystem, path = self.locate(uri)
+        return filesystem.get_file_info(path).type
+
+    def exists(self, uri: str) -> bool:
+        return self.kind(uri) != fs.FileType.NotFound
+
+    def prepare(self, folder: str) -> str:
+        """Check a destination, create it if it is a missing folder, and return its full URI."""
+        uri = full_uri(folder)
+        filesystem, path = self.locate(uri)
+        if filesystem.type_name in _WITH_FOLDERS:
+            filesystem.create_dir(path)
+        return uri
+
     def write(self, uri: str, pieces: Iterable[bytes]) -> int:
         """Store ``pieces`` as one file, replacing any earlier one, and return its size.
 
@@ -48,7 +64,7 @@ class Storage:
         speculative tasks cannot damage each other's work. Object stores publish on close.
         """
         filesystem, path = self.locate(uri)
-        if filesystem.type_name not in ("local", "hdfs"):
+        if filesystem.type_name not in _WITH_FOLDERS:
             return _write_stream(filesystem, path, pieces)
         folder = posixpath.dirname(path)
         partial = f"{folder}/.{uuid.uuid4().hex}{PARTIAL_SUFFIX}"
