@@ -19,6 +19,11 @@ _FLOAT32_MAX = 3.4028234663852886e38
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def storable_dtype(dtype: str) -> str:
+    listed = ", ".join(f"'{name}'" for name in (*INTEGER_RANGES, "float32"))
+    return f"if({dtype} IN ({listed}), {dtype}, 'float64')"
+
+
 def dtype_limits(dtype: str) -> str:
     """A struct of the dtype's ``low`` and ``high`` ends and whether it is ``whole`` or ``single``."""
 

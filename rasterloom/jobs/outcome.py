@@ -26,12 +26,12 @@ def settle(plans: DataFrame, strict: bool = False) -> Outcome:
 
     If ``strict``, the bad file with the smallest path raises :class:`BadFileError`.
     """
-    first_bad = f"min(struct(path, status)) FILTER (WHERE status != '{WRITTEN}')"
+    first_bad = f"min(if(status = '{WRITTEN}', NULL, struct(path, status)))"
     settled, measured = checkpoint_measured(
         plans,
         due=f"count_if(status = '{WRITTEN}')",
-        bad_path=f"({first_bad}).path",
-        bad_status=f"({first_bad}).status",
+        bad_path=f"{first_bad}.path",
+        bad_status=f"{first_bad}.status",
     )
     if strict and measured["bad_path"] is not None:
         raise BadFileError(f"cannot reproject {measured['bad_path']}: {measured['bad_status']}")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
+from rasterloom.functions.nodata import storable_dtype
 from rasterloom.functions.sql import assign, struct
 from rasterloom.operators.blocks import block_array, block_windows, pack_blocks
 from rasterloom.plans.grids import OWN_GRID, sub_grid
@@ -60,7 +61,9 @@ def export_tiles(
 
 
 def _write_blocks(parts: DataFrame, destination: str, storage: Storage) -> Written:
-    profile = output_profile("grid", colour=PLAIN_COLOUR, metadata="string(NULL)")
+    profile = output_profile(
+        "grid", dtype=storable_dtype("dtype"), colour=PLAIN_COLOUR, metadata="string(NULL)"
+    )
     needed = parts.selectExpr(
         "output", "label", "window", f"{profile} AS profile", "w", "h", "halo", "band_count", "pixels"
     )
