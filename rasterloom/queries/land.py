@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rasterloom.functions.paths import destination
-from rasterloom.functions.sql import aggregate, assign
+from rasterloom.functions.sql import aggregate, assign, quote
+from rasterloom.geodesy.systems import EXTENDED
 from rasterloom.jobs.collection import CollectionJob, reproject_to_sequencefile
 from rasterloom.jobs.refresh import WarpedTree
 from rasterloom.jobs.requests import run_requests
@@ -22,6 +26,9 @@ from rasterloom.sources.geotiff import describe_outputs, inspect_files
 from rasterloom.sources.sequencefile import read_sequencefile
 from rasterloom.sources.tables import read_file_table, read_table
 
+# Albers on the 1927 North American datum, then the Lambert grid of the Atlas of Canada.
+NATIONAL_GRIDS = ("EPSG:5069", "EPSG:3978")
+
 
 def job_sequencefile(spark: SparkSession, tables: str) -> DataFrame:
     """Reproject the land files to Albers, into one SequenceFile data set."""
@@ -49,6 +56,21 @@ def job_retile_reproject(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def job_any_epsg(spark: SparkSession, tables: str, route: Sequence[str] = NATIONAL_GRIDS) -> DataFrame:
+    """Reproject the land files through each system of ``route`` in turn, shifting datums.
+
+    Any code of the extended registry will do. There is one row for each input of each leg.
+    """
+    files, legs = scan_archive(spark, tables, "land_files"), []
+    for dst_crs in route:
+        folder = scratch_folder(spark, "national")
+        manifest, _ = CollectionJob(dst_crs, registry=EXTENDED).to_folder(files, folder)
+        files = scan_files(spark, folder)
+        legs.append(describe_outputs(assign(manifest, dst_crs=quote(dst_crs)), files, "path"))
+    columns = "path", "dst_crs", "status", *NORTH_UP_GRID, *CHECKSUMS
+    return reduce(DataFrame.union, (leg.selectExpr(*columns) for leg in legs))
+
+
 def job_refresh_outputs(spark: SparkSession, tables: str) -> DataFrame:
     """Reproject the land files to Albers, then bring the outputs up to date with the uploads."""
     tree = WarpedTree(scratch_folder(spark, "warped"), CollectionJob(ALBERS))

@@ -6,6 +6,7 @@ Each decoder takes the compressed bytes as an iterator of pieces and yields deco
 from __future__ import annotations
 
 import lzma
+import struct
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -13,6 +14,7 @@ from itertools import chain
 import pyarrow as pa
 
 from rasterloom.tiff.directory import TiffError
+from rasterloom.tiff.jpeg import unpack_jpeg
 
 PIECE_BYTES = 1 << 20
 
@@ -89,6 +91,7 @@ def _unpack_zstd(pieces: Iterator[bytes]) -> Iterator[bytes]:
 DECODERS = {
     1: ("none", iter),
     5: ("lzw", _unpack_lzw),
+    7: ("jpeg", unpack_jpeg),
     8: ("deflate", _inflate),
     32773: ("packbits", _unpack_bits),
     32946: ("deflate", _inflate),
@@ -97,7 +100,15 @@ DECODERS = {
 }
 
 # What broken content raises. Errors of the storage are not among them: those must fail the task.
-CONTENT_ERRORS = (ArithmeticError, LookupError, TypeError, ValueError, lzma.LZMAError, zlib.error)
+CONTENT_ERRORS = (
+    ArithmeticError,
+    LookupError,
+    TypeError,
+    ValueError,
+    lzma.LZMAError,
+    struct.error,
+    zlib.error,
+)
 
 
 class Cursor:

@@ -1,0 +1,113 @@
+"""Decode one baseline JPEG block, the usual lossy compression of aerial imagery (ITU-T T.81)."""
+
+from __future__ import annotations
+
+import re
+import struct
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+
+from rasterloom.tiff.directory import TiffError
+
+_FRAMES, _HUFFMAN, _QUANTISATION, _RESTART_INTERVAL, _SCAN = (0xC0, 0xC1), 0xC4, 0xDB, 0xDD, 0xDA
+_IMAGE_START_AND_END = (0xD8, 0xD9)
+
+_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[sum(at) % 2 == 0]))
+_COSINES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+_COSINES[0] /= np.sqrt(2)
+_PATTERNS = np.array([np.outer(_COSINES[row], _COSINES[column]).ravel() for row, column in _ZIGZAG])
+_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+
+
+def unpack_jpeg(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The block's samples, interleaved. The tables that a file's blocks share may come first."""
+    segments, scan = _read_segments(b"".join(pieces))
+    if not (frame := segments.get(_FRAMES[0]) or segments.get(_FRAMES[1])) or frame[0] != 8:
+        raise TiffError("only sequential 8-bit JPEG is supported")
+    height, width, count = struct.unpack_from(">xHHB", frame)
+    sampling = [divmod(factors, 16) if count > 1 else (1, 1) for factors in frame[7::3]]
+    widest, tallest = map(max, zip(*sampling))
+    across, down = -(-width // (8 * widest)), -(-height // (8 * tallest))
+
+    selectors = segments[_SCAN][2 : 2 * segments[_SCAN][0] + 1 : 2]
+    unit = [
+        (component, segments[_HUFFMAN, chosen >> 4], segments[_HUFFMAN, 16 + chosen % 16])
+        for component, (chosen, (h, v)) in enumerate(zip(selectors, sampling, strict=True))
+        for _ in range(h * v)
+    ]
+    interval = int.from_bytes(segments.get(_RESTART_INTERVAL, b"")) or across * down
+    coefficients = []
+    for first, run in zip(range(0, across * down, interval), re.split(rb"\xff[\xd0-\xd9]", scan)):
+        units = min(interval, across * down - first)
+        coefficients += _read_coefficients(run.replace(b"\xff\0", b"\xff"), unit * units)
+    blocks = np.reshape(coefficients, (down, across, len(unit), 64))
+
+    planes = []
+    for (h, v), table in zip(sampling, frame[8::3]):
+        own, blocks = np.split(blocks, [h * v], axis=2)
+        samples = (own * segments[_QUANTISATION, table]) @ _PATTERNS + 128
+        plane = samples.reshape(down, across, v, h, 8, 8).transpose(0, 2, 4, 1, 3, 5)
+        planes.append(plane.reshape(down * v * 8, -1).repeat(tallest // v, 0).repeat(widest // h, 1))
+    yield _to_bytes(np.dstack(planes)[:height, :width]).tobytes()
+
+
+def to_rgb(luma_and_chroma: np.ndarray) -> np.ndarray:
+    """Convert YCbCr pixels, given by band, row and column."""
+    centred = luma_and_chroma.transpose(1, 2, 0) - np.array([0.0, 128, 128])
+    return _to_bytes(centred @ _TO_RGB).transpose(2, 0, 1)
+
+
+def _to_bytes(samples: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(samples), 0, 255).astype(np.uint8)
+
+
+def _read_segments(data: bytes) -> tuple[dict, bytes]:
+    """Segments by marker and tables by marker and number, then the coded data that follows."""
+    segments, position = {}, 0
+    while _SCAN not in segments:
+        marker = data[position + 1]
+        length = 0 if marker in _IMAGE_START_AND_END else int.from_bytes(data[position + 2 :][:2])
+        body = segments[marker] = data[position + 4 : position + 2 + length]
+        position += 2 + length
+        while body and marker in (_HUFFMAN, _QUANTISATION):
+            if marker == _HUFFMAN:
+                size = 17 + sum(body[1:17])
+                segments[marker, body[0]] = _code_table(body[1:size])
+            else:
+                size = 65 + 64 * (body[0] >> 4)
+                segments[marker, body[0] % 16] = np.frombuffer(body[1:size], f">u{size // 64}")
+            body = body[size:]
+    return segments, data[position:]
+
+
+@lru_cache(maxsize=16)
+def _code_table(definition: bytes) -> list[tuple[int, int, int]]:
+    """For each 16 bits that may come next: the code's length, its run of zeros, its value's bits."""
+    lengths = [length for length, count in enumerate(definition[:16], 1) for _ in range(count)]
+    table = []
+    for length, symbol in zip(lengths, definition[16:]):
+        table += [(length, *divmod(symbol, 16))] * (1 << 16 - length)
+    return table
+
+
+def _read_coefficients(data: bytes, blocks: list[tuple]) -> list[list[int]]:
+    result, levels, position = [], {}, 0
+    padded = data + bytes(5)
+    for component, first_table, later_table in blocks:
+        block, index = [0] * 64, 0
+        while index < 64:
+            ahead = int.from_bytes(padded[position >> 3 : (position >> 3) + 5]) << (position & 7)
+            length, zeros, bits = (later_table if index else first_table)[ahead >> 24 & 0xFFFF]
+            position += length + bits
+            if index and not bits and zeros != 15:
+                break
+            value = ahead >> 40 - length - bits & (1 << bits) - 1
+            block[index + zeros] = value if 2 * value >> bits else value + 1 - (1 << bits)
+            index += zeros + 1
+        block[0] = levels[component] = levels.get(component, 0) + block[0]
+        result.append(block)
+    if position > 8 * len(data):
+        raise TiffError("a JPEG stream is cut off")
+    return result

@@ -13,6 +13,7 @@ from rasterloom.model import Colour, Layout, Profile, Window
 from rasterloom.tiff.codecs import DECODERS, PIECE_BYTES, Cursor
 from rasterloom.tiff.directory import Bytes, Directory, Tag, TiffError, read_directories
 from rasterloom.tiff.geokeys import read_grid
+from rasterloom.tiff.jpeg import to_rgb
 
 _CHUNK_VALUES = 1 << 21
 _MASK_SUBFILE = 4
@@ -46,6 +47,7 @@ class GeoTiff:
             self._images.append(_Image(masks[0]))
         photometric = main.number(Tag.PHOTOMETRIC, 1)
         self.compression = image.compression
+        self._stored_as_ycbcr = (photometric, image.compression) == (_YCBCR, "jpeg")
         self.profile = Profile(
             grid=read_grid(main),
             dtype=image.dtype,
@@ -53,7 +55,7 @@ class GeoTiff:
             nodata=_sentinel(main.text(Tag.NODATA), np.dtype(image.dtype)),
             layout=image.layout,
             colour=Colour(
-                _RGB if (photometric, image.compression) == (_YCBCR, "jpeg") else photometric,
+                _RGB if self._stored_as_ycbcr else photometric,
                 main.numbers(Tag.COLOUR_MAP) or None,
                 alpha or bool(masks),
             ),
@@ -72,6 +74,8 @@ class GeoTiff:
     def read(self, window: Window) -> np.ndarray:
         """The pixels of a window within the grid, by band, row and column."""
         pixels, *masks = (image.read(window) for image in self._images)
+        if self._stored_as_ycbcr:
+            pixels = to_rgb(pixels)
         if masks:
             pixels = np.concatenate([pixels, np.where(masks[0][:1], 255, 0).astype(pixels.dtype)])
         return pixels

@@ -76,3 +76,13 @@ def drop_blunders(points):
         del kept[worst]
     _, residuals = fit_affine(list(kept.values()), list(points.values()))
     return [(key, dropped.get(key), residual) for key, residual in zip(points, residuals)]
+
+
+def warp_file(raster, code, method="nearest", world=False):
+    """The status that a job gives a parsed file, and the output if there is one."""
+    if not raster or not raster.placed:
+        return "unplaced" if raster else "unreadable", None
+    if world and not raster.in_degrees:
+        return "not_degrees", None
+    warped = raster.reproject(code, method, world)
+    return ("written", warped.as_file()) if warped else ("no_grid", None)
