@@ -54,7 +54,9 @@ def _from_degrees(code, lon, lat):
     if code == 5070:
         rho, theta = R * np.sqrt(_C - _N * _q(phi)) / _N, _N * np.radians(lon + 96)
         return rho * np.sin(theta), _RHO_0 - rho * np.cos(theta)
-    place = 0.9996 * _arc(_latitude(_isometric(phi) + 1j * np.radians(lon - _meridian(code))))
+    lam = np.radians(lon - _meridian(code))
+    turned = _latitude(_isometric(phi) + 1j * lam)
+    place = 0.9996 * _arc(np.where(np.cos(lam) < 0, np.copysign(np.pi, phi) - turned, turned))
     return 500_000 + place.imag, place.real + (1e7 if code > 32700 else 0)
 
 
@@ -75,7 +77,8 @@ def _to_degrees(code, x, y):
     for _ in range(4):
         phi = phi - (_arc(phi) - arc) / _curvature(phi)
     isometric = _isometric(phi)
-    return _meridian(code) + np.degrees(isometric.imag), np.degrees(_latitude(isometric.real))
+    lam = isometric.imag + np.where(np.cos(phi.real) < 0, np.copysign(np.pi, phi.imag), 0)
+    return _meridian(code) + np.degrees(lam), np.degrees(_latitude(isometric.real))
 
 
 def _meridian(code):
