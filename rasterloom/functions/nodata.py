@@ -69,7 +69,6 @@ def store_as(value: str, limits: str, nodata: str) -> str:
     rounded = f"floor({clamped} + 0.5D + {double(EDGE_NUDGE)})"
     step = f"if({nodata} <= greatest(({limits}.low + {limits}.high) * 0.5D, 0), 1, -1)"
     return (
-        f"CASE WHEN {value} IS NULL THEN NULL"
-        f" WHEN {limits}.whole THEN if({rounded} = {nodata}, {nodata} + {step}, {rounded})"
+        f"CASE WHEN {limits}.whole THEN if({rounded} = {nodata}, {nodata} + {step}, {rounded})"
         f" WHEN {limits}.single THEN double(float({clamped})) ELSE {clamped} END"
     )

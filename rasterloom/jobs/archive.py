@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.sql import DataFrame
 
 from rasterloom.functions.paths import date_token
 from rasterloom.functions.sql import assign
+from rasterloom.geodesy.systems import STANDARD, Registry
+from rasterloom.operators.staging import rewrite_files
 from rasterloom.plans.grids import OWN_GRID, with_file_grid
-from rasterloom.runtime import spread
 from rasterloom.sinks.files import Written
-from rasterloom.sinks.geotiff import output_profile, source_layout, split_into_parts, write_geotiffs
-from rasterloom.sources.geotiff import placement_status, source_opener
+from rasterloom.sinks.geotiff import output_profile, source_layout
+from rasterloom.sources.geotiff import placement_status
 from rasterloom.storage import DEFAULT_STORAGE, Storage
-from rasterloom.tasks import Record
 
 
-def validate(catalog: DataFrame) -> DataFrame:
+def validate(catalog: DataFrame, registry: Registry = STANDARD) -> DataFrame:
     """Add each file's ``status`` and the traits that decide whether a job can use it.
 
     ``has_date`` looks at the name alone. ``has_sentinel``, ``fits_mercator`` and ``all_nodata``
     are null unless the status is ``ok``.
     """
     return assign(
-        with_file_grid(catalog, "'EPSG:3857'"),
+        with_file_grid(catalog, "'EPSG:3857'", registry=registry),
         status=placement_status(),
         has_date=f"{date_token('path')} IS NOT NULL",
         has_sentinel="if(placed, nodata IS NOT NULL, NULL)",
@@ -46,10 +43,4 @@ def recompress(catalog: DataFrame, destination: str, storage: Storage = DEFAULT_
         f"{profile} AS profile",
         "struct(source.length AS bytes_before) AS label",
     )
-
-    def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray]]:
-        open_source = source_opener(storage)
-        return ((part, open_source(part["source"]).read(part["window"])) for part in parts)
-
-    parts = spread(split_into_parts(outputs), "output", "window")
-    return write_geotiffs(parts.sortWithinPartitions("output", "window.y"), paint, destination, storage)
+    return rewrite_files(outputs, destination, storage)

@@ -12,7 +12,8 @@ from rasterloom.functions.paths import file_name
 from rasterloom.functions.sql import assign, quote
 from rasterloom.geodesy.systems import STANDARD, Registry
 from rasterloom.jobs.outcome import Outcome, due, if_written, settle
-from rasterloom.operators.file_warp import spool_large_contents, warp_painter, warp_parts, warp_status
+from rasterloom.operators.file_warp import warp_painter, warp_parts, warp_status
+from rasterloom.operators.staging import spool_large_contents
 from rasterloom.plans.grids import with_file_grid
 from rasterloom.plans.requests import DEFAULT_CRS, DEFAULT_METHOD
 from rasterloom.sinks.geotiff import encode_geotiffs, output_profile, source_layout, write_geotiffs
@@ -83,7 +84,7 @@ class CollectionJob:
             "target", layout=source_layout("target"), metadata="string(NULL)", origin=identity
         )
         key = file_name("path")
-        parts = warp_parts(due(plans), f"concat({identity}, '/', {key})", profile, quote(self.method))
+        parts = warp_parts(due(plans), self.storage, f"concat({identity}, '/', {key})", profile, quote(self.method))
         encoded = encode_geotiffs(parts, warp_painter(self.storage, self.registry), partitions)
         write_sequencefile(encoded, destination, partitions)
         return Outcome(_manifest(files, plans, record_key=key), n_written)
@@ -97,7 +98,7 @@ class CollectionJob:
         """Store each output, with its source's tags, under its source's relative path."""
         uri = f"concat({quote(full_uri(destination))}, '/', path)"
         plans, _ = self._plan(files)
-        parts = warp_parts(due(plans), "path", output_profile("target"), quote(self.method))
+        parts = warp_parts(due(plans), self.storage, "path", output_profile("target"), quote(self.method))
         paint = warp_painter(self.storage, self.registry)
         written = write_geotiffs(parts, paint, destination, self.storage)
         return Outcome(_manifest(files, plans, uri=uri), written.count)

@@ -107,7 +107,7 @@ class DatedJob:
         planned = with_file_grid(catalog, self._crs, self.window, self.registry)
         plans, _ = settle(assign(planned, status=status), self.strict)
 
-        parts = warp_parts(due(plans), "name", output_profile("target"))
+        parts = warp_parts(due(plans), self.storage, "name", output_profile("target"))
         paint = warp_painter(self.storage, self.registry)
         written = write_geotiffs(parts, paint, self.destination, self.storage)
 

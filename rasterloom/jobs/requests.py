@@ -40,6 +40,7 @@ def run_requests(
 
     parts = warp_parts(
         plans.where("writable"),
+        storage,
         output="concat(request_id, '/', path)",
         profile=output_profile("target"),
         method="method",

@@ -38,6 +38,10 @@ class Window(NamedTuple):
         height = min(self.y + self.height, other.y + other.height) - y
         return Window(x, y, width, height) if width > 0 and height > 0 else None
 
+    def grown(self, margin: int) -> Window:
+        x, y, width, height = self
+        return Window(x - margin, y - margin, width + 2 * margin, height + 2 * margin)
+
     def split(self, width: int, height: int) -> Iterator[Window]:
         """Cut into windows of at most this size, row by row."""
         for y in range(self.y, self.y + self.height, height):

@@ -25,7 +25,6 @@ from rasterloom.tasks import Record
 
 BLOCK_SIZE = 64
 BLOCK_KEY = ["raster_id", "x0", "y0"]
-CELL_KEY = ["raster_id", "band", "px", "py"]
 
 _RUN_LENGTH = 16
 

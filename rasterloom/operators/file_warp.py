@@ -5,21 +5,20 @@ Each part fetches only the byte ranges of its source that it needs, so one file
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rasterloom.functions.sql import assign, first_case, struct
+from rasterloom.functions.sql import first_case
 from rasterloom.geodesy.systems import Registry
-from rasterloom.operators.resampling import warp_window
-from rasterloom.runtime import scratch_folder, spread
-from rasterloom.sinks.geotiff import PART_SIDE, Painter, split_into_parts
+from rasterloom.operators.resampling import resample_window
+from rasterloom.operators.staging import tile_long_strips
+from rasterloom.runtime import spread
+from rasterloom.sinks.geotiff import Painter, split_into_parts
 from rasterloom.sources.geotiff import source_opener
 from rasterloom.storage import Storage
-from rasterloom.tasks import Record, extend_records
+from rasterloom.tasks import Record
 
 WRITTEN = "written"
 
@@ -36,10 +35,10 @@ def warp_status(**more_conditions: str) -> str:
 
 
 def warp_parts(
-    plans: DataFrame, output: str, profile: str, method: str = "'nearest'", label: str = "struct(path AS parent)"
+    plans: DataFrame, storage: Storage, output: str, profile: str, method: str = "'nearest'", label: str = "struct(path AS parent)"
 ) -> DataFrame:
-    """The parts of one output for each row of ``plans``. The arguments are SQL over that row."""
-    outputs = plans.selectExpr(
+    """The parts of one output for each row of ``plans``. Text arguments are SQL over it."""
+    outputs = tile_long_strips(plans, storage).selectExpr(
         "source",
         f"{output} AS output",
         f"{profile} AS profile",
@@ -55,30 +54,9 @@ def warp_painter(storage: Storage, registry: Registry) -> Painter:
     def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray]]:
         open_source = source_opener(storage)
         for part in parts:
-            source, profile = open_source(part["source"]), part["profile"]
-            yield part, warp_window(
-                source, profile.nodata, profile, part["window"], part["method"], registry
-            )
+            profile, window = part["profile"], part["window"]
+            source, canvas = open_source(part["source"]), profile.blank(window.height, window.width)
+            resample_window(source, profile, window, part["method"], canvas, registry)
+            yield part, canvas
 
     return paint
-
-
-def spool_large_contents(plans: DataFrame, storage: Storage) -> DataFrame:
-    """Move contents whose ``target`` needs several parts into the shared folder.
-
-    The parts then read their own byte ranges instead of each carrying a copy of the whole file.
-    """
-    folder = scratch_folder(plans.sparkSession, "spool")
-
-    def spool(file: Record) -> Record:
-        if file["content"] is None:
-            return {}
-        uri = f"{folder}/{hashlib.sha256(file['content']).hexdigest()}"
-        storage.write(uri, [file["content"]])
-        return {"spooled": uri}
-
-    large = f"greatest(target.width, target.height) > {PART_SIDE}"
-    inputs = [F.expr(f"if({large}, source.content, NULL) AS content")]
-    moved = struct(uri="spooled", length="source.length", content="binary(NULL)")
-    spooled = extend_records(plans, inputs, spool, "spooled string")
-    return assign(spooled, source=f"if(spooled IS NULL, source, {moved})").drop("spooled")

@@ -9,40 +9,52 @@ from pyspark.sql import DataFrame
 from rasterloom.functions.sql import aggregate, assign, compute, double
 from rasterloom.operators.warp import warp_cells
 from rasterloom.plans.grids import endless_grid, web_grid
+from rasterloom.runtime import checkpoint
 
-# Orders observations from oldest to newest. A missing time is oldest; ties go by raster_id.
-BY_AGE = "struct(acquired_at, raster_id, value)"
 SQUARE_METRES_PER_HECTARE = 10_000
 WEB_TILE_SIZE = 256
 
-_OBSERVER = ("layer", "acquired_at", "raster_id")
+_OBSERVER = ("layer", "recency", "raster_id")
 _SKETCH_BITS = 15
 
 
+def with_recency(rasters: DataFrame) -> DataFrame:
+    """Add ``recency``, which grows with ``acquired_at`` (null is oldest), then with ``raster_id``.
+
+    With one number to compare, picking the newest value of a pixel is a hash aggregate, where a
+    struct of both columns would have every pixel sorted twice.
+    """
+    ordered = rasters.orderBy("acquired_at", "raster_id")
+    return checkpoint(assign(ordered, recency="monotonically_increasing_id()"))
+
+
 def observe(cells: DataFrame, rasters: DataFrame, crs: str, resolution: float) -> DataFrame:
     """What each raster shows at each pixel (``gx``, ``gy``) of a grid that all of them share.
 
     That pixel has its centre at ``resolution`` × (gx + ½, gy + ½), for any integers.
     """
-    plans = assign(rasters, target=endless_grid(crs, resolution))
+    plans = assign(with_recency(rasters), target=endless_grid(crs, resolution))
     return warp_cells(cells, plans, crs, keep=_OBSERVER).withColumnsRenamed({"px": "gx", "py": "gy"})
 
 
 def newest_on_top(observations: DataFrame) -> DataFrame:
     """One mosaic per layer. A newer raster's missing cell never hides an older valid one."""
-    stacked = aggregate(
-        observations, ["gx", "gy", "layer", "band"], top=f"max({BY_AGE})", n_rasters="int(count(*))"
+    return aggregate(
+        observations,
+        ["layer", "band", "gx", "gy"],
+        raster_id="max_by(raster_id, recency)",
+        value="max_by(value, recency)",
+        n_rasters="int(count(*))",
     )
-    return stacked.select("layer", "band", "gx", "gy", "top.raster_id", "top.value", "n_rasters")
 
 
 def tabulate_change(observations: DataFrame, resolution: float) -> DataFrame:
-    """From which value to which the pixels went that were observed at two or more known times."""
+    """From which value to which the pixels went that were observed more than once."""
     histories = aggregate(
-        observations.where("acquired_at IS NOT NULL"),
+        observations,
         ["gx", "gy"],
-        from_class=f"min({BY_AGE}).value",
-        to_class=f"max({BY_AGE}).value",
+        from_class="min_by(value, recency)",
+        to_class="max_by(value, recency)",
         n_rasters="count(*)",
     )
     return aggregate(
@@ -74,11 +86,12 @@ def render_web_tiles(cells: DataFrame, rasters: DataFrame, zooms: Sequence[int])
 
     Every zoom samples the source cells. ``px`` and ``py`` count within the tile.
     """
-    zoomed = rasters.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom")
+    levels = f"explode(array({', '.join(map(str, zooms))})) AS zoom"
+    zoomed = with_recency(rasters).selectExpr("*", levels)
     plans = compute(zoomed, target=web_grid("zoom", WEB_TILE_SIZE))
     observations = warp_cells(cells, plans, "EPSG:3857", keep=("zoom", *_OBSERVER))
     pixels = aggregate(
-        observations, ["px", "py", "layer", "zoom", "band"], value=f"max({BY_AGE}).value"
+        observations, ["px", "py", "layer", "zoom", "band"], value="max_by(value, recency)"
     )
     return pixels.selectExpr(
         "layer",

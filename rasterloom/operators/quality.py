@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from rasterloom.functions import kernels
 from rasterloom.functions.sql import aggregate, assign, double
-from rasterloom.operators.blocks import BLOCK_KEY, CELL_KEY, block_windows, pack_blocks, valid_cells
-from rasterloom.operators.warp import aim, sample_areas, sample_centres, warp_cells
+from rasterloom.operators.blocks import BLOCK_KEY, block_windows, pack_blocks, valid_cells
+from rasterloom.operators.gather import resample_by_tile
+from rasterloom.operators.warp import aim, warp_cells
 from rasterloom.plans.grids import plan_warp, warped_rasters
 from rasterloom.runtime import checkpoint
 
@@ -48,22 +49,15 @@ def compare_methods(
     """Run every resampling method and report, by layer, how each differs from nearest neighbour.
 
     A pixel overshoots if it lies more than ``tolerance`` outside the range of its source band.
-    The methods that sample at a point share one pass, and those that cover an area another.
+    All methods share one pass over the blocks.
     """
     bands = aggregate(
         valid_cells(cells, rasters), ["raster_id", "band"], low="min(value)", high="max(value)"
     )
     ranges = aggregate(bands, ["raster_id"], ranges="sort_array(collect_list(struct(band, low, high)))")
     plans = plan_warp(rasters, dst_crs).join(ranges.hint("merge"), "raster_id")
-    windows = checkpoint(aim(block_windows(plans), dst_crs))
-    blocks = pack_blocks(cells, windows, halo=max(map(kernels.radius, kernels.METHODS)))
-
-    keep = ("raster_id", "layer", "ranges")
-    pixels = sample_centres(blocks, dst_crs, kernels.POINT_METHODS, keep).join(
-        sample_areas(blocks, dst_crs, kernels.AREA_METHODS, keep).hint("merge"),
-        [*CELL_KEY, "layer", "ranges"],
-        "full",
-    )
+    blocks = pack_blocks(cells, aim(block_windows(plans), dst_crs))
+    pixels = resample_by_tile(blocks, kernels.METHODS, keep=("layer", "ranges"))
     named = ", ".join(f"'{method}', {method}" for method in kernels.METHODS)
     results = pixels.selectExpr(
         "layer",

@@ -12,7 +12,7 @@ from rasterloom.functions.paths import file_name, has_suffix
 from rasterloom.functions.sql import aggregate, assign
 from rasterloom.geodesy.systems import STANDARD, transform_arrays
 from rasterloom.model import EDGE_NUDGE, Grid
-from rasterloom.operators.resampling import to_pixels, warp_window
+from rasterloom.operators.resampling import resample_window, to_pixels
 from rasterloom.operators.sampling import sample_at_points
 from rasterloom.operators.skew import lookup_join
 from rasterloom.plans.grids import describe_rasters
@@ -48,10 +48,10 @@ def composite_days(catalog: DataFrame, grid: Grid) -> DataFrame:
         open_source = source_opener(DEFAULT_STORAGE)
         for file in files:
             source = open_source(file.pop("source"))
-            output = source.profile._replace(grid=grid, dtype="float64", nodata=np.nan)
             for window in grid.window.split(PART_SIDE, PART_SIDE):
-                pixels = warp_window(source, source.profile.nodata, output, window, "nearest", STANDARD)
-                yield {**file, **window._asdict(), "rates": pixels[0].ravel()}
+                rates = np.full((1, window.height, window.width), np.nan)
+                resample_window(source, source.profile._replace(grid=grid), window, "nearest", rates)
+                yield {**file, **window._asdict(), "rates": rates.ravel()}
 
     schema = "file_date date, delivery string, x int, y int, width int, rates array<double>"
     windows = map_records(catalog.select(*DELIVERY, "source"), regrid, schema)

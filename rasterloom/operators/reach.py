@@ -53,9 +53,9 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
         box[f"p{axis}_min"] = f"floor(greatest({axis}_min - {margin}, {lowest}))"
         box[f"p{axis}_max"] = f"floor(least({axis}_max + {margin}, {side} - 1, {_FARTHEST_PIXEL}))"
     span = f"coalesce(greatest({span_u}, {span_v}), {INFINITY})"
-    reached = compute(inverted, **box, guess=guess, span=span, slack=f"(bend + 1e-3D) * {span}")
+    reached = compute(inverted, **box, guess=guess, slack=f"(bend + 1e-3D) * {span}")
     return reached.where("px_min <= px_max AND py_min <= py_max").select(
-        *windows.columns, *box, "guess", "span", "slack"
+        *windows.columns, *box, "guess", "slack"
     )
 
 

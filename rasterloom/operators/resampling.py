@@ -1,18 +1,18 @@
-"""Inside a task: resample one window of a file, by the rules that cells follow in SQL."""
+"""Inside a task: resample one window of a target grid from a file or from gathered blocks."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 from functools import lru_cache, partial
+from typing import Protocol
 
 import numpy as np
 from numpy.polynomial import chebyshev
 
 from rasterloom.functions import kernels
-from rasterloom.geodesy.systems import Registry, transform_arrays
+from rasterloom.geodesy.systems import STANDARD, Registry, transform_arrays
 from rasterloom.model import EDGE_NUDGE, Grid, Profile, Window
-from rasterloom.tiff.reader import GeoTiff
 
 _Positions = tuple[np.ndarray, np.ndarray]
 
@@ -27,10 +27,24 @@ _LARGE_WINDOW = 10_000
 _INTERPOLATION_ERROR = 1e-8
 
 
-def warp_window(
-    source: GeoTiff, nodata: float | None, output: Profile, window: Window, method: str, registry: Registry
-) -> np.ndarray:
-    """The pixels of ``window`` in ``output``. Source values equal to ``nodata`` are missing."""
+class Source(Protocol):
+    profile: Profile
+
+    def read(self, window: Window) -> np.ndarray: ...
+
+
+def resample_window(
+    source: Source,
+    output: Profile,
+    window: Window,
+    method: str,
+    canvas: np.ndarray,
+    registry: Registry = STANDARD,
+) -> None:
+    """Paint those pixels of ``window`` in ``output`` that get a value onto ``canvas``.
+
+    The output's sentinel is also the one that marks missing cells in the source.
+    """
     by_area = method in kernels.AREA_METHODS
     offset, extra = (0.0, 1) if by_area else (0.5, 0)
     u, v = _source_positions(
@@ -38,32 +52,28 @@ def warp_window(
         window.x + offset + np.arange(window.width + extra),
         window.y + offset + np.arange(window.height + extra),
     )
-    result = output.blank(window.height, window.width)
     needed = _window_around(u, v, source.profile.grid)
     if needed is None:
-        return result
-    if needed.width * needed.height * output.band_count > _MOST_SOURCE_VALUES and result[0].size > 1:
+        return
+    if needed.width * needed.height * len(canvas) > _MOST_SOURCE_VALUES and canvas[0].size > 1:
         for quarter in window.split(-(-window.width // 2), -(-window.height // 2)):
-            result[quarter.within(window)] = warp_window(source, nodata, output, quarter, method, registry)
-        return result
+            corner = canvas[quarter.within(window)]
+            resample_window(source, output, quarter, method, corner, registry)
+        return
 
     # A border of missing cells catches every position outside the source.
-    frame = Window(
-        needed.x - _BORDER, needed.y - _BORDER, needed.width + 2 * _BORDER, needed.height + 2 * _BORDER
-    )
-    shape = output.band_count, frame.height, frame.width
-    values, valid = np.zeros(shape, source.profile.dtype), np.zeros(shape, bool)
-    pixels, inner = source.read(needed), needed.within(frame)
-    valid[inner] = source.profile._replace(nodata=nodata).valid(pixels)
+    frame, pixels = needed.grown(_BORDER), source.read(needed)
+    shape, inner = (len(pixels), frame.height, frame.width), needed.within(frame)
+    values, valid = np.zeros(shape, pixels.dtype), np.zeros(shape, bool)
+    valid[inner] = output.valid(pixels)
     np.copyto(values[inner], pixels, where=valid[inner])
 
     sample = _sample_areas if by_area else _sample_centres
     for slab in window.split(window.width, max(_SLAB_PIXELS // window.width, 1)):
         rows = slice(slab.y - window.y, slab.y - window.y + slab.height + extra)
         samples = sample(values, valid, u[rows] - frame.x, v[rows] - frame.y, method)
-        for band, (found, sampled) in zip(result[slab.within(window)], samples):
+        for band, (found, sampled) in zip(canvas[slab.within(window)], samples):
             band[found] = sampled if method in ("nearest", "mode") else _store(sampled, output)
-    return result
 
 
 def to_pixels(grid: Grid, x: np.ndarray, y: np.ndarray) -> _Positions:
@@ -110,8 +120,7 @@ def _window_around(u: np.ndarray, v: np.ndarray, grid: Grid) -> Window | None:
     if np.isnan(ends).any():
         return None
     left, top, right, bottom = (math.floor(end) for end in np.clip(ends, -(2.0**40), 2.0**40))
-    reach = Window(left - _BORDER, top - _BORDER, right - left + 2 * _BORDER, bottom - top + 2 * _BORDER)
-    return reach.overlap(grid.window)
+    return Window(left, top, right - left, bottom - top).grown(_BORDER).overlap(grid.window)
 
 
 def _sample_centres(values, valid, u, v, method):

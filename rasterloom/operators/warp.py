@@ -1,9 +1,9 @@
-"""Warp rasters held as cells onto other grids, wholly in Spark SQL.
+"""Warp rasters held as cells onto other grids, in Spark SQL.
 
 Work starts from the source blocks that hold data, so it follows the number of cells and not the
 size of the grid. Each block lists the target pixels that it can reach, maps them back into the
-source, and reads their values from its own array. Only average and mode shuffle again, because
-one target pixel may cover cells of any number of blocks.
+source, and reads their values from its own array, so no pixel row is ever shuffled or joined.
+Average and mode, which cover an area, go through :mod:`rasterloom.operators.gather` instead.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from rasterloom.functions import kernels
 from rasterloom.functions.coordinates import Epsg, fixed_epsg, known_epsg, to_ground, to_pixel
 from rasterloom.functions.nodata import dtype_limits, store_as
-from rasterloom.functions.sql import SQL_MATH, Sql, aggregate, assign, compute, double
-from rasterloom.model import EDGE_NUDGE
+from rasterloom.functions.sql import SQL_MATH, Sql, assign, compute, double, struct
+from rasterloom.model import EDGE_NUDGE, GRID_COLUMNS
 from rasterloom.operators.blocks import block_windows, each_band, pack_blocks, slot, value_at
+from rasterloom.operators.gather import resample_by_tile
 from rasterloom.operators.reach import with_reach
 from rasterloom.operators.transform import transform_columns
 from rasterloom.plans.grids import Box, plan_warp
 
+_RASTER_COLUMNS = ("raster_id", *GRID_COLUMNS, "epsg", "dtype", "band_count", "nodata")
 _NUDGE = double(EDGE_NUDGE)
 _DISTANCE_OUTSIDE = "greatest(x0 - u, u - x0 - w, y0 - v, v - y0 - h)"
 
@@ -53,9 +55,11 @@ def warp_cells(
     targets share one system, naming it as ``dst_crs`` leaves the other formulas out of the plan.
     """
     kernels.require_method(method)
-    blocks = pack_blocks(cells, aim(block_windows(plans), dst_crs), kernels.radius(method))
-    sample = sample_areas if method in kernels.AREA_METHODS else sample_centres
-    return sample(blocks, dst_crs, [method], keep).withColumnRenamed(method, "value")
+    needed = plans.select(*dict.fromkeys([*keep, *_RASTER_COLUMNS, "target"]))
+    blocks = pack_blocks(cells, aim(block_windows(needed), dst_crs), kernels.radius(method))
+    if method in kernels.AREA_METHODS:
+        return resample_by_tile(blocks, [method], keep).withColumnRenamed(method, "value")
+    return sample_centres(blocks, dst_crs, method, keep)
 
 
 def warp_approximately(
@@ -71,7 +75,7 @@ def warp_approximately(
     trusted = f"slack <= {double(tolerance)} AND {_DISTANCE_OUTSIDE} < -slack"
     pixels = _target_pixels(pack_blocks(cells, windows))
     pixels = compute(pixels, rough_u=f"if({trusted}, u, NULL)", rough_v="v")
-    pixels = _locate(pixels, dst_crs, "if(rough_u IS NULL, px + 0.5D, NULL)", "py + 0.5D")
+    pixels = _locate(pixels, dst_crs, wanted="rough_u IS NULL")
     located = assign(pixels, u="coalesce(rough_u, u)", v="if(rough_u IS NULL, v, rough_v)")
     return read_nearest(located).selectExpr(
         "raster_id", "band", "px", "py", "u", "v", "nearest AS value"
@@ -79,45 +83,22 @@ def warp_approximately(
 
 
 def aim(windows: DataFrame, dst_crs: str | None) -> DataFrame:
-    """Prepare windows that have a ``target`` for :func:`sample_centres` or :func:`sample_areas`."""
+    """Give windows their reach in the ``target``, which is in ``dst_crs`` or, if None, any system."""
     if dst_crs is None:
         windows = compute(windows, target_epsg=known_epsg("target.crs"))
-    return assign(with_reach(windows, _target_epsg(dst_crs)), limits=dtype_limits("dtype"))
+    return with_reach(windows, _target_epsg(dst_crs))
 
 
 def sample_centres(
-    blocks: DataFrame, dst_crs: str | None, methods: Sequence[str], keep: Sequence[str]
+    blocks: DataFrame, dst_crs: str | None, method: str, keep: Sequence[str]
 ) -> DataFrame:
-    """Sample aimed blocks at each target pixel's centre, with one column for each method."""
-    pixels = read_nearest(_locate(_target_pixels(blocks), dst_crs, "px + 0.5D", "py + 0.5D"))
-    for method in methods:
-        if method != "nearest":
-            stored = store_as(method, "limits", "nodata")
-            pixels = compute(interpolate(pixels, method), **{method: stored})
-    found = pixels.where(f"coalesce({', '.join(methods)}) IS NOT NULL")
-    return found.select(*keep, "band", "px", "py", *methods)
-
-
-def sample_areas(
-    blocks: DataFrame, dst_crs: str | None, methods: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """Summarise the cells in the box around each target pixel, as ``average``, ``mode`` or both."""
-    covered = _covered_cells(blocks, dst_crs)
-    pixel = [*keep, "band", "px", "py"]
-    key = list(dict.fromkeys(pixel + (["dtype", "nodata"] if "average" in methods else [])))
-    if "mode" in methods:
-        summary = aggregate(
-            aggregate(covered, [*key, "value"], n="count(*)"),
-            key,
-            average="sum(value * n) / sum(n)",
-            mode="min(struct(-n, value)).value",
-        )
-    else:
-        summary = aggregate(covered, key, average="avg(value)")
-    if "average" in methods:
-        summary = assign(summary, limits=dtype_limits("dtype"))
-        summary = assign(summary, average=store_as("average", "limits", "nodata"))
-    return summary.select(*pixel, *methods)
+    """Sample aimed blocks at the centre of each target pixel."""
+    pixels = read_nearest(_locate(_target_pixels(blocks), dst_crs))
+    if method == "nearest":
+        return pixels.selectExpr(*keep, "band", "px", "py", "nearest AS value")
+    means = interpolate(pixels, method).where("mean IS NOT NULL")
+    stored = store_as("mean", "limits", "nodata")
+    return means.selectExpr(*keep, "band", "px", "py", f"{stored} AS value")
 
 
 def read_nearest(positions: DataFrame) -> DataFrame:
@@ -132,80 +113,66 @@ def read_nearest(positions: DataFrame) -> DataFrame:
 
 
 def interpolate(positions: DataFrame, method: str) -> DataFrame:
-    """Add a column named ``method``: the kernel's weighted mean of the valid cells around (u, v).
+    """Add ``mean``: the kernel's weighted mean of the valid cells around (u, v).
 
     ``positions`` comes from :func:`read_nearest`, on blocks whose halo is at least the radius.
+    The taps are summed row by row within the pixel's own record, not exploded and aggregated.
     """
     reach = kernels.radius(method)
     taps = range(2 * reach)
     rows = assign(
         positions,
         first_tap=slot("band", f"floor(u - 0.5D) - {reach - 1}", f"floor(v - 0.5D) - {reach - 1}"),
-        past_u="u - 0.5D - floor(u - 0.5D)",
-        past_v="v - 0.5D - floor(v - 0.5D)",
+        past_u="coalesce(u - 0.5D - floor(u - 0.5D), 0D)",
+        past_v="coalesce(v - 0.5D - floor(v - 0.5D), 0D)",
         total="0D",
         weight="0D",
     )
     across, down = (kernels.tap_weights(SQL_MATH, method, Sql(f"past_{axis}")) for axis in "uv")
     rows = compute(rows, **{f"across_{k}": f"coalesce({across[k]}, 0D)" for k in taps})
+    total = " + ".join(f"across_{k} * coalesce(tap_{k}, 0D)" for k in taps)
+    weight = " + ".join(f"if(tap_{k} IS NULL, 0D, across_{k})" for k in taps)
     for row in taps:
-        values = [value_at("first_tap", k, row) for k in taps]
-        total = " + ".join(f"across_{k} * coalesce({values[k]}, 0D)" for k in taps)
-        weight = " + ".join(f"if({values[k]} IS NULL, 0D, across_{k})" for k in taps)
+        values = {f"tap_{k}": value_at("first_tap", right=k) for k in taps}
         rows = compute(
-            assign(rows, down=down[row]),
+            assign(rows, **values, down=f"coalesce({down[row]}, 0D)"),
             total=f"total + down * ({total})",
             weight=f"weight + down * ({weight})",
+            first_tap="first_tap + w + 2 * halo",
         )
-    mean = f"if(abs(weight) >= {double(kernels.SMALLEST_WEIGHT)}, total / weight, NULL)"
-    return rows.selectExpr(*positions.columns, f"{mean} AS {method}")
+    usable = f"abs(weight) >= {double(kernels.SMALLEST_WEIGHT)}"
+    return assign(rows, mean=f"if({usable}, total / weight, NULL)")
 
 
 def _target_epsg(dst_crs: str | None) -> Epsg:
     return fixed_epsg(dst_crs) if dst_crs else "target_epsg"
 
 
-def _target_pixels(blocks: DataFrame, distance: str = "slack") -> DataFrame:
-    """The target pixels (``px``, ``py``) whose centres may lie this near to each block."""
+def _target_pixels(blocks: DataFrame) -> DataFrame:
+    """The target pixels (``px``, ``py``) whose centres may lie in each block, with a rough (u, v).
+
+    The two affines travel as one struct each. Generated code passes every live column as an
+    argument, and the JVM's optimising compiler gives up on a method that has too many.
+    """
     u, v = to_ground("px + 0.5D", "py + 0.5D", "guess")
+    prepared = compute(
+        blocks,
+        source_affine="struct(a, b, c, d, e, f)",
+        target_affine=struct(**{term: f"target.{term}" for term in "abcdef"}),
+        limits=dtype_limits("dtype"),
+        columns="sequence(int(px_min), int(px_max))",
+    )
     return (
-        blocks.selectExpr("*", "explode(sequence(int(py_min), int(py_max))) AS py")
-        .selectExpr("*", "explode(sequence(int(px_min), int(px_max))) AS px")
+        prepared.selectExpr("*", "explode(sequence(int(py_min), int(py_max))) AS py")
+        .selectExpr("*", "explode(columns) AS px")
         .selectExpr("*", f"{u} AS u", f"{v} AS v")
-        .where(f"coalesce({_DISTANCE_OUTSIDE} <= {distance}, true)")
+        .where(f"coalesce({_DISTANCE_OUTSIDE} <= slack, true)")
     )
 
 
-def _locate(
-    pixels: DataFrame, dst_crs: str | None, column: str, row: str, suffix: object = ""
-) -> DataFrame:
-    """Set ``u`` and ``v``, plus ``suffix``, to the source position of a position in the target."""
-    x, y = to_ground(column, row, "target")
+def _locate(pixels: DataFrame, dst_crs: str | None, wanted: str = "true") -> DataFrame:
+    """Set ``u`` and ``v`` to the exact source position of each ``wanted`` pixel's centre."""
+    x, y = (f"if({wanted}, {at}, NULL)" for at in to_ground("px + 0.5D", "py + 0.5D", "target_affine"))
     moved = transform_columns(assign(pixels, x=x, y=y), ("x", "y"), _target_epsg(dst_crs), "epsg")
-    return assign(moved, **dict(zip((f"u{suffix}", f"v{suffix}"), to_pixel("x", "y"))))
-
-
-def _covered_cells(blocks: DataFrame, dst_crs: str | None) -> DataFrame:
-    """One row per target pixel and valid cell of the block that lies in the pixel's box."""
-    rows = _target_pixels(blocks, "slack + span")
-    corners = range(4)
-    for k in corners:
-        rows = _locate(rows, dst_crs, f"px + {k % 2}D", f"py + {k // 2}D", suffix=k)
-    ends = {"placed": " AND ".join(f"u{k} IS NOT NULL" for k in corners)}
-    for axis in "uv":
-        positions = ", ".join(f"{axis}{k}" for k in corners)
-        ends[f"first_{axis}"] = f"floor(least({positions}) + {_NUDGE})"
-        ends[f"last_{axis}"] = f"ceil(greatest({positions}) - {_NUDGE} - 1)"
-    boxes = assign(
-        compute(rows, **ends),
-        i_min="greatest(first_u, x0)",
-        i_max="least(greatest(last_u, first_u), x0 + w - 1)",
-        j_min="greatest(first_v, y0)",
-        j_max="least(greatest(last_v, first_v), y0 + h - 1)",
-    )
-    return (
-        each_band(boxes.where("placed AND i_min <= i_max AND j_min <= j_max"))
-        .selectExpr("*", "explode(sequence(j_min, j_max)) AS j")
-        .selectExpr("*", f"explode(slice(pixels, {slot('band', 'i_min', 'j')} + 1, int(i_max - i_min + 1))) AS value")
-        .where("value IS NOT NULL")
-    )
+    u, v = to_pixel("x", "y", "source_affine")
+    return assign(moved, u=u, v=v)

@@ -55,12 +55,14 @@ def class_areas(spark: SparkSession, tables: str) -> DataFrame:
 
 def land_cover_change(spark: SparkSession, tables: str) -> DataFrame:
     """Which land cover turned into which, where rasters of different dates overlap."""
-    return mosaic.tabulate_change(_observe_land_cover(spark, tables), MOSAIC_METRES)
+    dated = _observe_first_band(spark, tables, f"{_LAND_COVER} AND acquired_at IS NOT NULL")
+    return mosaic.tabulate_change(dated, MOSAIC_METRES)
 
 
 def class_patches(spark: SparkSession, tables: str) -> DataFrame:
     """Contiguous patches of one class in the land cover mosaic."""
-    return regions.find_patches(mosaic.newest_on_top(_observe_land_cover(spark, tables)))
+    observations = _observe_first_band(spark, tables, _LAND_COVER)
+    return regions.find_patches(mosaic.newest_on_top(observations))
 
 
 def valid_regions(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,5 +91,5 @@ def classify_land_cover(spark: SparkSession, tables: str) -> DataFrame:
     return result.pixels
 
 
-def _observe_land_cover(spark: SparkSession, tables: str) -> DataFrame:
-    return mosaic.observe(*read_decoded(spark, tables, _LAND_COVER, band=1), ALBERS, MOSAIC_METRES)
+def _observe_first_band(spark: SparkSession, tables: str, condition: str) -> DataFrame:
+    return mosaic.observe(*read_decoded(spark, tables, condition, band=1), ALBERS, MOSAIC_METRES)

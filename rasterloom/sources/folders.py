@@ -71,7 +71,7 @@ def _split_glob(source: str, storage: Storage) -> tuple[str, list[str]]:
         root, _, name = source.rpartition("/")
         return root, [_WILDCARD.sub(r"[\g<0>]", name)]
     if not _WILDCARD.search(source):
-        raise FileNotFoundError(source)
+        raise FileNotFoundError(f"there is nothing at {source}")
     parent, _, pattern = source.rpartition("/")
     root, patterns = _split_glob(parent, storage)
     return root, [*patterns, pattern]
