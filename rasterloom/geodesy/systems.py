@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from rasterloom.geodesy import definitions, projections
-from rasterloom.geodesy.projections import Ellipsoid, Parameters, Projection
+from rasterloom.geodesy.projections import WGS84, Ellipsoid, Parameters, Projection
 
 _METHODS = {
     "longlat": lambda parameters: Projection(),
@@ -139,13 +139,18 @@ def _take_ellipsoid(settings: dict[str, str]) -> Ellipsoid:
 
 
 def _shift_datum(source: CoordinateSystem, target: CoordinateSystem, lon, lat):
-    """Move places on one ellipsoid to another through earth-centred WGS84 coordinates."""
+    """Move places on one ellipsoid to another through earth-centred WGS84 coordinates.
+
+    Places are taken to lie on the WGS84 ellipsoid, which makes the two directions agree.
+    """
     lam, phi = np.broadcast_arrays(np.radians(lon), np.radians(lat))
+    up = np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi), 0 * phi])
     shape = source.parameters.ellipsoid
-    normal = shape.radius / np.sqrt(1 - shape.e2 * np.sin(phi) ** 2)
-    ring, z = normal * np.cos(phi), normal * (1 - shape.e2) * np.sin(phi)
-    centred = np.stack([ring * np.cos(lam), ring * np.sin(lam), z, np.ones_like(z)])
-    x, y, z, _ = np.tensordot(np.linalg.solve(_helmert(target), _helmert(source)), centred, 1)
+    centred = up * shape.radius / np.sqrt(1 - shape.e2 * up[2] ** 2)
+    centred[2], centred[3] = centred[2] * (1 - shape.e2), 1
+    x, y, z, _ = centred = np.tensordot(_helmert(source), centred, 1)
+    height = np.sqrt(x * x + y * y + z * z / (1 - WGS84.e2)) - WGS84.radius
+    x, y, z, _ = np.tensordot(np.linalg.inv(_helmert(target)), centred - height * up, 1)
 
     # Bowring's closed form is exact to well below a millimetre near the surface.
     shape, ring = target.parameters.ellipsoid, np.hypot(x, y)

@@ -39,6 +39,8 @@ def reproject_to_sequencefile(
     registry: Registry = STANDARD,
 ) -> Outcome:
     """Run :class:`CollectionJob` over a folder or glob, into one SequenceFile data set."""
+    if partitions < 1:
+        raise ValueError("there must be at least one partition")
     job = CollectionJob(dst_crs, method, nodata, strict, storage, registry)
     return job.to_sequencefile(scan_files(spark, source, storage), destination, partitions)
 
@@ -77,8 +79,6 @@ class CollectionJob:
         Outputs have the source's block layout and none of its tags. Names may repeat, so each
         output carries the SQL value ``identity`` of its input as its TIFF document name.
         """
-        if partitions < 1:
-            raise ValueError("there must be at least one partition")
         plans, n_written = self._plan(files)
         profile = output_profile(
             "target", layout=source_layout("target"), metadata="string(NULL)", origin=identity

@@ -1,4 +1,4 @@
-"""Output names of dated files, and names that would collide as record keys."""
+"""What names tell: dates and output names, tiles that are missing, and keys that would collide."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from rasterloom.functions import paths
 from rasterloom.functions.sql import aggregate, assign, compute
 from rasterloom.operators.skew import lookup_join
 
+_TILE_NAME = r"(?is)^(.*)_([0-9]{1,5})_([0-9]{1,5})\.tiff?\z"
+
 
 def with_dates(files: DataFrame) -> DataFrame:
     """Add the date ``token`` in each file's name and the ``file_date`` that it stands for."""
@@ -32,6 +34,29 @@ def preview_names(files: DataFrame, data_name: str = "", extension: str = "") ->
     )
 
 
+def find_missing_tiles(files: DataFrame) -> DataFrame:
+    """Runs of absent tiles in sets whose files are named ``<tile_set>_<row>_<column>.tif``.
+
+    A set should fill the rectangle from its least to its greatest row and column. An empty file
+    counts as absent. The window that finds the runs sees one row of tiles at a time.
+    """
+    tile_set, row, column = (f"regexp_extract(path, r'{_TILE_NAME}', {group})" for group in (1, 2, 3))
+    tiles = files.where(f"path RLIKE r'{_TILE_NAME}'").selectExpr(
+        f"{tile_set} AS tile_set", f"int({row}) AS tile_row", f"int({column}) AS tile_col", "length"
+    )
+    extents = aggregate(
+        tiles,
+        ["tile_set"],
+        all_rows="sequence(min(tile_row), max(tile_row))",
+        outside="array(min(tile_col) - 1, max(tile_col) + 1)",
+    )
+    bookends = extents.selectExpr("tile_set", "explode(all_rows)", "explode(outside)")
+    before = "lag(tile_col) OVER (PARTITION BY tile_set, tile_row ORDER BY tile_col)"
+    runs = tiles.where("length > 0").drop("length").union(bookends)
+    runs = assign(runs, first_col=f"{before} + 1", last_col="tile_col - 1").drop("tile_col")
+    return runs.where("first_col <= last_col")
+
+
 def find_key_collisions(files: DataFrame) -> DataFrame:
     """The names that several files have, and how many different contents are behind each.
 

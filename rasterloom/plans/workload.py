@@ -4,10 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rasterloom.functions.paths import folder_of
-from rasterloom.functions.sql import aggregate, assign, quote
+from rasterloom.functions.paths import file_name, folder_of
+from rasterloom.functions.sql import aggregate, assign, double, quote
 from rasterloom.geodesy.systems import STANDARD, Registry
-from rasterloom.plans.grids import with_file_grid
+from rasterloom.plans.grids import Box, with_file_grid
+
+
+def count_by_folder(files: DataFrame) -> DataFrame:
+    """Per folder and file extension: the files, the empty ones among them, and their bytes."""
+    extension = rf"regexp_extract({file_name('path')}, r'\.([^.]*)\z')"
+    return aggregate(
+        assign(files, folder=folder_of("path"), extension=extension),
+        ["folder", "extension"],
+        n_files="count(*)",
+        n_empty="count_if(length = 0)",
+        n_bytes="sum(length)",
+        largest_bytes="max(length)",
+    )
+
+
+def size_in_window(catalog: DataFrame, dst_crs: str, window: Box) -> DataFrame:
+    """For each file in degrees: the ``window`` in its own cells, and the grid that it gets there.
+
+    ``growth`` is output pixels per source pixel. It is large for a small tile, which the dated job
+    would place on a grid of the whole window.
+    """
+    west, south, east, north = window
+    plans = with_file_grid(catalog.where("placed AND in_degrees"), quote(dst_crs), window)
+    return plans.selectExpr(
+        "path",
+        "(bounds.x_max - bounds.x_min) / width AS cell_width",
+        "(bounds.y_max - bounds.y_min) / height AS cell_height",
+        f"{double(east - west)} / cell_width AS window_columns",
+        f"{double(north - south)} / cell_height AS window_rows",
+        "target.width AS output_width",
+        "target.height AS output_height",
+        "target.a AS res",
+        "1D * target.width * target.height / width / height AS growth",
+    )
 
 
 def size_by_folder(catalog: DataFrame, dst_crs: str, registry: Registry = STANDARD) -> DataFrame:

@@ -126,6 +126,16 @@ def sequencefile_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def tile_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """List the land archive as a job sees it, by folder, without opening a file."""
+    return workload.count_by_folder(scan_files(spark, f"{unpack_archive(spark, tables, 'land_files')}/*"))
+
+
+def missing_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The tiles that were lost from each tile set of the land archive, as runs within a row."""
+    return names.find_missing_tiles(read_table(spark, tables, "land_files"))
+
+
 def key_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """The names in the land archive that would be the key of more than one record."""
     return names.find_key_collisions(read_table(spark, tables, "land_files"))

@@ -7,16 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rasterloom.functions.sql import assign, double, quote
-from rasterloom.jobs.dated import reproject_dated_files
+from rasterloom.jobs.dated import DEFAULT_CRS, reproject_dated_files
 from rasterloom.model import Grid
 from rasterloom.operators import rain
 from rasterloom.operators.statistics import CHECKSUMS
+from rasterloom.plans.grids import WORLD_WINDOW
 from rasterloom.plans.names import preview_names
+from rasterloom.plans.workload import size_in_window
 from rasterloom.queries.archives import BUCKET, rehearsal_storage, unpack_archive
 from rasterloom.runtime import checkpoint, scratch_folder
 from rasterloom.sinks.cells import export_rasters
 from rasterloom.sources.folders import scan_files
-from rasterloom.sources.geotiff import describe_outputs
+from rasterloom.sources.geotiff import describe_outputs, inspect_files
 from rasterloom.sources.tables import read_file_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -57,6 +59,12 @@ def plan_output_names(spark: SparkSession, tables: str) -> DataFrame:
     return preview_names(read_table(spark, tables, "rain_files"), DATA_NAME, EXTENSION)
 
 
+def world_window(spark: SparkSession, tables: str) -> DataFrame:
+    """How large the dated job would make each rain file."""
+    catalog = inspect_files(read_file_table(spark, tables, "rain_files"))
+    return size_in_window(catalog, DEFAULT_CRS, WORLD_WINDOW)
+
+
 def rain_daily_composite(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's rain on one five-degree world grid. The mean is also written as ``<date>.tif``."""
     catalog = rain.dated_catalog(read_file_table(spark, tables, "rain_files"))

@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 from operator import itemgetter
 
 import numpy as np
@@ -170,6 +171,30 @@ def test_key_collisions(spark, tables):
     assert_rows(archives.key_collisions(spark, tables.folder), expected, columns)
 
 
+def test_tile_inventory(spark, tables):
+    def kind(file):
+        return file["folder"], file["name"].rpartition(".")[2] if "." in file["name"] else ""
+
+    expected = []
+    for group, files in group_by(tables.files("land_files"), kind).items():
+        sizes = [len(file["content"]) for file in files]
+        expected.append((*group, len(sizes), sizes.count(0), sum(sizes), max(sizes)))
+    assert_rows(archives.tile_inventory(spark, tables.folder), expected, key=2)
+
+
+def test_missing_tiles(spark, tables):
+    named = ((re.fullmatch(r"(?i)(.*)_(\d+)_(\d+)\.tiff?", f["path"]), f) for f in tables.rows("land_files"))
+    tiles = {(name[1], int(name[2]), int(name[3])): file["length"] for name, file in named if name}
+    expected = []
+    for tile_set, members in group_by(tiles, itemgetter(0)).items():
+        _, *axes = zip(*members)
+        rectangle = product([tile_set], *(range(min(axis), max(axis) + 1) for axis in axes))
+        expected += [tile for tile in rectangle if not tiles.get(tile)]
+    runs = rows_of(archives.missing_tiles(spark, tables.folder))
+    found = [(name, row, column) for name, row, first, last in runs for column in range(first, last + 1)]
+    assert sorted(found) == sorted(expected) != []
+
+
 def test_plan_workload(spark, tables):
     expected = []
     for folder, files in group_by(tables.files("land_files"), itemgetter("folder")).items():

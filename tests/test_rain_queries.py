@@ -87,6 +87,18 @@ def test_plan_output_names(spark, tables):
     assert_rows(rainfall.plan_output_names(spark, tables.folder), expected, columns)
 
 
+def test_world_window(spark, tables):
+    expected = []
+    for file in tables.files("rain_files"):
+        if (r := file["raster"]) and r.placed and r.in_degrees:
+            (left, bottom, right, top), target = r.bounds, r.default_grid(3857, world=True)
+            across, down = (right - left) / r.width, (top - bottom) / r.height
+            growth = target.width * target.height / (r.width * r.height)
+            window = 360 / across, 170.12 / down
+            expected.append((file["path"], across, down, *window, *target.outline()[:3], growth))
+    assert_rows(rainfall.world_window(spark, tables.folder), expected)
+
+
 def test_daily_composite(spark, tables):
     world, rates = grid(4326, (5, 0, -180, 0, -5, 90), 72, 36), defaultdict(list)
     for file in deliveries(tables):

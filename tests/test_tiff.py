@@ -167,7 +167,7 @@ def test_user_defined_systems_survive_a_file(code):
         transform_arrays(EXTENDED.find("EPSG:4326"), EXTENDED.find(crs), *place)
         for crs in (GeoTiff(data).profile.grid.crs, f"EPSG:{code}")
     )
-    assert spelled_out == pytest.approx(coded, abs=1e-5)
+    np.testing.assert_allclose(spelled_out, coded, rtol=0, atol=1e-5)
 
 
 @pytest.mark.parametrize("compression", tiffs.COMPRESSIONS)
