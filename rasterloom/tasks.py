@@ -63,8 +63,9 @@ def extend_records(
         batch = pa.RecordBatch.from_struct_array(arguments)
         return pa.array([work(record) for record in _records(batch)], arrow_type)
 
-    result = F.arrow_udf(run, spark_type)(F.struct(*inputs))
-    return rows.select("*", F.inline(F.array(result)))
+    # Unpacking through a generator keeps Catalyst from calling ``work`` again for each filter.
+    extended = rows.withColumn("_added", F.arrow_udf(run, spark_type)(F.struct(*inputs)))
+    return extended.selectExpr("* EXCEPT (_added)", "inline(array(_added))")
 
 
 def ship_package(spark: SparkSession) -> None:
