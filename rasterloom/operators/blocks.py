@@ -17,16 +17,18 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rasterloom.functions.sql import aggregate, assign, compute, finite, struct
 from rasterloom.operators.skew import lookup_join
-from rasterloom.runtime import checkpoint, spread
+from rasterloom.runtime import checkpoint, checkpoint_measured, spread
 from rasterloom.tasks import Record
 
 BLOCK_SIZE = 64
 BLOCK_KEY = ["raster_id", "x0", "y0"]
 
 _RUN_LENGTH = 16
+_IDS_PER_BROADCAST = 4_000_000
 
 
 def block_windows(rasters: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
@@ -42,6 +44,18 @@ def block_windows(rasters: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
+def thin_cells(cells: DataFrame, rasters: DataFrame, most_ids: int = _IDS_PER_BROADCAST) -> DataFrame:
+    """Drop the cells of other rasters at the scan, which pays when ``rasters`` is a small selection.
+
+    Their ids are broadcast only if a count finds at most ``most_ids``. Otherwise all cells pass,
+    and the unwanted ones go when they meet no header.
+    """
+    ids, measured = checkpoint_measured(rasters.select("raster_id"), size="count(*)")
+    if measured["size"] > most_ids:
+        return cells
+    return cells.join(F.broadcast(ids), "raster_id", "left_semi")
+
+
 def valid_cells(cells: DataFrame, rasters: DataFrame) -> DataFrame:
     """Each valid cell once, with the columns of its window, partitioned by ``BLOCK_KEY``."""
     runs = _pack_runs(cells).selectExpr(

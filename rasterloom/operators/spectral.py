@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -24,11 +24,10 @@ _SEED = 1
 
 
 class Classification(NamedTuple):
-    """Every pixel's ``predicted_class``, and how the model did on labels that it never saw."""
+    """Every pixel's ``predicted_class``, and one row with ``n_held_out`` and the ``accuracy``."""
 
     pixels: DataFrame
-    n_held_out: int
-    accuracy: float | None
+    score: DataFrame
 
 
 def pixel_spectra(cells: DataFrame, images: DataFrame) -> DataFrame:
@@ -102,31 +101,27 @@ def classify_pixels(
         **{name: f"max(if(band = {band}, nearest_value, NULL))" for name, band in BANDS.items()},
     )
     pairs, counts = checkpoint_measured(
-        assign(pairs.dropna(), held_out=held_out),
-        n_training="count_if(NOT held_out)",
-        n_held_out="count_if(held_out)",
+        assign(pairs.dropna(), held_out=held_out), n_training="count_if(NOT held_out)"
     )
-    spectra = pixel_spectra(cells, images)
-    if not counts["n_training"]:
-        nothing = assign(spectra.where("false"), predicted_class="int(NULL)").drop(*BANDS)
-        return Classification(nothing, counts["n_held_out"], None)
-
-    training = _with_features(pairs.where("NOT held_out"))
-    labels = StringIndexer(inputCol="land_class", outputCol="label").fit(training)
-    tree = DecisionTreeClassifier(
-        maxDepth=8,
-        maxBins=64,
-        minInstancesPerNode=min(1 + counts["n_training"] // 200, 20),
-        seed=_SEED,
-    ).fit(labels.transform(training))
-
-    def predict(rows: DataFrame) -> DataFrame:
-        classes = f"array({', '.join(labels.labels)})[int(prediction)]"
-        return assign(tree.transform(_with_features(rows)), predicted_class=classes)
-
-    score = predict(pairs.where("held_out")).selectExpr("avg(int(predicted_class = land_class))")
-    pixels = predict(spectra).select("raster_id", "px", "py", "predicted_class")
-    return Classification(pixels, counts["n_held_out"], score.first()[0])
+    predict = _train(pairs.where("NOT held_out"), counts["n_training"])
+    pixels = predict(pixel_spectra(cells, images)).select("raster_id", "px", "py", "predicted_class")
+    score = predict(pairs.where("held_out")).selectExpr(
+        "count(*) AS n_held_out", "avg(int(predicted_class = land_class)) AS accuracy"
+    )
+    return Classification(pixels if counts["n_training"] else pixels.where("false"), score)
+
+
+def _train(pairs: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``predicted_class`` to spectra; null if there is nothing to learn from."""
+    if not count:
+        return lambda spectra: assign(spectra, predicted_class="int(NULL)")
+    labels = StringIndexer(inputCol="land_class", outputCol="label").fit(pairs)
+    learner = DecisionTreeClassifier(
+        maxDepth=8, maxBins=64, minInstancesPerNode=min(1 + count // 200, 20), seed=_SEED
+    )
+    tree = learner.fit(labels.transform(_with_features(pairs)))
+    classes = f"array({', '.join(labels.labels)})[int(prediction)]"
+    return lambda spectra: assign(tree.transform(_with_features(spectra)), predicted_class=classes)
 
 
 def _with_features(spectra: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rasterloom.plans.grids import OWN_GRID
 from rasterloom.runtime import scratch_folder, spread
 from rasterloom.sinks.files import Written
 from rasterloom.sinks.geotiff import PART_SIDE, output_profile, split_into_parts, write_geotiffs
-from rasterloom.sources.geotiff import source_opener
+from rasterloom.sources.geotiff import STORED_SOURCE, source_opener
 from rasterloom.storage import Storage
 from rasterloom.tasks import Record, extend_records
 
@@ -56,10 +56,9 @@ def tile_long_strips(plans: DataFrame, storage: Storage) -> DataFrame:
     )
     folder = scratch_folder(plans.sparkSession, "tiled")
     copies = rewrite_files(outputs.dropDuplicates(["output"]), folder, storage, _WIDEST_READ).files
-    copy = struct(uri="uri", length="length", content="binary(NULL)")
     paired = lookup_join(
         assign(plans, original="coalesce(source.uri, path)"),
-        copies.selectExpr("original", f"{copy} AS copy"),
+        copies.selectExpr("original", f"{STORED_SOURCE} AS copy"),
         ["original"],
         "target",
         "left",

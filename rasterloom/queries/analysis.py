@@ -11,7 +11,7 @@ from rasterloom.queries.products import MOSAIC_METRES
 from rasterloom.queries.warps import ALBERS
 from rasterloom.runtime import scratch_folder
 from rasterloom.sinks.tables import write_table
-from rasterloom.sources.tables import read_decoded, read_table
+from rasterloom.sources.tables import read_decoded, read_selection, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def band_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 def undeclared_nodata(spark: SparkSession, tables: str) -> DataFrame:
     """The override to run each raster with that seems to use a nodata value it does not declare."""
-    return statistics.suggest_nodata(*read_decoded(spark, tables))
+    return statistics.suggest_nodata(*read_selection(spark, tables, "nodata IS NULL"))
 
 
 def approx_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,7 +50,7 @@ def approx_covered_area(spark: SparkSession, tables: str) -> DataFrame:
 
 def class_areas(spark: SparkSession, tables: str) -> DataFrame:
     """The area of each land cover class in each raster."""
-    return statistics.measure_classes(*read_decoded(spark, tables, _LAND_COVER), ALBERS)
+    return statistics.measure_classes(*read_selection(spark, tables, _LAND_COVER), ALBERS)
 
 
 def land_cover_change(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +73,7 @@ def valid_regions(spark: SparkSession, tables: str) -> DataFrame:
 def cluster_pixels(spark: SparkSession, tables: str) -> DataFrame:
     """Store the spectral class of every image pixel, and return the table of classes."""
     folder = scratch_folder(spark, "clusters")
-    images = read_decoded(spark, tables, "layer = 'imagery'")
+    images = read_selection(spark, tables, "layer = 'imagery'")
     spectra = write_table(spectral.pixel_spectra(*images), f"{folder}/spectra")
     centres = spectral.learn_centres(spectra, SPECTRAL_CLASSES)
     assigned = spectral.assign_clusters(spectra, centres).select("raster_id", "px", "py", "cluster_id")
@@ -82,14 +82,13 @@ def cluster_pixels(spark: SparkSession, tables: str) -> DataFrame:
 
 def classify_land_cover(spark: SparkSession, tables: str) -> DataFrame:
     """The land cover of every image pixel, learnt from four fifths of the labelled points."""
-    cells, images = read_decoded(spark, tables, "regional AND layer = 'imagery'")
+    cells, images = read_selection(spark, tables, "regional AND layer = 'imagery'")
     points = read_table(spark, tables, "ground_points")
     result = spectral.classify_pixels(cells, images, points, held_out="point_id % 5 = 0")
-    logger.info("accuracy on %d held-out pairs: %s", result.n_held_out, result.accuracy)
-    report = spark.createDataFrame([result[1:]], "n_held_out bigint, accuracy double")
-    write_table(report.coalesce(1), scratch_folder(spark, "accuracy"))
+    score = write_table(result.score, scratch_folder(spark, "accuracy")).first()
+    logger.info("accuracy on %d held-out pairs: %s", score.n_held_out, score.accuracy)
     return result.pixels
 
 
 def _observe_first_band(spark: SparkSession, tables: str, condition: str) -> DataFrame:
-    return mosaic.observe(*read_decoded(spark, tables, condition, band=1), ALBERS, MOSAIC_METRES)
+    return mosaic.observe(*read_selection(spark, tables, condition, band=1), ALBERS, MOSAIC_METRES)

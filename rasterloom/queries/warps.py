@@ -9,7 +9,7 @@ from rasterloom.functions.sql import assign
 from rasterloom.operators import georeference, quality
 from rasterloom.operators.warp import reproject_cells, warp_approximately, warp_cells
 from rasterloom.plans.grids import WORLD_WINDOW, plan_local_utm, plan_warp
-from rasterloom.sources.tables import read_decoded, read_table
+from rasterloom.sources.tables import read_decoded, read_selection, read_table
 
 ALBERS = "EPSG:5070"
 WEB_MERCATOR = "EPSG:3857"
@@ -18,7 +18,7 @@ WEB_MERCATOR = "EPSG:3857"
 def warp_world_mercator(spark: SparkSession, tables: str) -> DataFrame:
     """Worldwide rasters on the web Mercator window, without the polar caps."""
     return reproject_cells(
-        *read_decoded(spark, tables, "is_global"), WEB_MERCATOR, window=WORLD_WINDOW
+        *read_selection(spark, tables, "is_global"), WEB_MERCATOR, window=WORLD_WINDOW
     )
 
 
@@ -71,7 +71,7 @@ def warp_local_utm(spark: SparkSession, tables: str) -> DataFrame:
 
 def rectify_unplaced_rasters(spark: SparkSession, tables: str) -> DataFrame:
     """Rasters without a usable georeference, placed by their control points and warped to Albers."""
-    cells, rasters = read_decoded(spark, tables, "NOT placed")
+    cells, rasters = read_selection(spark, tables, "NOT placed")
     points = georeference.project_control_points(read_table(spark, tables, "control_points"), ALBERS)
     plans = plan_warp(georeference.place_by_fit(rasters, points, ALBERS), ALBERS)
     x, y = to_ground("px + 0.5D", "py + 0.5D", "target")

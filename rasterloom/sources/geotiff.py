@@ -24,6 +24,7 @@ from rasterloom.tiff.reader import GeoTiff
 
 BYTES_PER_SHARE = 32 << 20
 VALUES_PER_SHARE = 1 << 21
+STORED_SOURCE = struct(uri="uri", length="length", content="binary(NULL)")
 
 _PAGE_BYTES = 2 << 20
 _PAGES_KEPT = 16
@@ -57,10 +58,10 @@ def inspect_files(
         whole = assign(files, source=source, share=0, shares=1).drop("content")
         examined = extend_records(whole, inputs, examine, _FINDINGS).drop("share", "shares")
     else:
-        stored = assign(files, source=struct(uri="uri", length="length", content="binary(NULL)"))
+        stored = assign(files, source=STORED_SOURCE)
         shares = _in_shares(stored, f"length / {bytes_per_share}")
         examined = aggregate(
-            extend_records(shares, inputs, examine, _FINDINGS),
+            spread(extend_records(shares, inputs, examine, _FINDINGS), "path"),
             stored.columns,
             fault="min(fault)",
             header="if(min(fault) IS NULL, any_value(header, true), NULL)",

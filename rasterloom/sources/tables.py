@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rasterloom.operators.blocks import thin_cells
 from rasterloom.plans.grids import describe_rasters
 from rasterloom.runtime import widen
 
@@ -58,3 +59,11 @@ def read_decoded(
     if band is not None:
         cells = cells.where(f"band = {band}")
     return cells, read_rasters(spark, folder).where(condition)
+
+
+def read_selection(
+    spark: SparkSession, folder: str, condition: str, band: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_decoded` for a condition that few rasters meet."""
+    cells, rasters = read_decoded(spark, folder, condition, band)
+    return thin_cells(cells, rasters), rasters

@@ -22,7 +22,8 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     """
     root = full_uri(folder)
     arrivals = (
-        spark.readStream.format("binaryFile")
+        _with_bounded_listing(spark)
+        .readStream.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         .load(root)
@@ -40,7 +41,16 @@ def replay(rows: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataF
     The rows are divided into files by ranges of the ``arrival`` column, and read in ``batches``.
     """
     spark = rows.sparkSession
-    files = -(-task_count(spark) // batches)
+    files = task_count(spark)
     rows.repartitionByRange(files * batches, arrival, rows.columns[0]).write.parquet(inbox)
     reader = spark.readStream.schema(rows.schema)
     return reader.options(maxFilesPerTrigger=files, maxFileAge=_ANY_AGE).parquet(inbox)
+
+
+def _with_bounded_listing(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which listing files does not start one task for each of them."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+    return session

@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 
 from rasterloom.tiff.directory import TiffError
@@ -19,7 +20,9 @@ from rasterloom.tiff.jpeg import unpack_jpeg
 PIECE_BYTES = 1 << 20
 
 _LZW_CLEAR, _LZW_END = 256, 257
-_LZW_ROOTS = [bytes([value]) for value in range(256)] + [b"", b""]
+_LZW_LETTERS = np.array([bytes([value]) for value in range(256)], object)
+_LZW_WIDTHS = np.array([min(size.bit_length(), 12) for size in range(_LZW_END + 1, 5120)])
+_LZW_ENDS, _LZW_MASKS = _LZW_WIDTHS.cumsum(), (1 << _LZW_WIDTHS) - 1
 
 
 def _inflate(pieces: Iterator[bytes]) -> Iterator[bytes]:
@@ -34,30 +37,37 @@ def _inflate(pieces: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def _unpack_lzw(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    table, previous, decoded = list(_LZW_ROOTS), b"", []
-    held, n_held, width = 0, 0, 9
-    for byte in chain.from_iterable(pieces):
-        held = held << 8 | byte
-        n_held += 8
-        if n_held < width:
-            continue
-        n_held -= width
-        code = held >> n_held
-        held -= code << n_held
-        if code == _LZW_END:
-            break
-        if code == _LZW_CLEAR:
-            yield b"".join(decoded)
-            table, previous, decoded, width = list(_LZW_ROOTS), b"", [], 9
-            continue
-        size = len(table)
-        entry = previous + previous[:1] if code == size else table[code]
-        if previous:
-            table.append(previous + entry[:1])
-            if size in (510, 1022, 2046):
-                width += 1
-        decoded.append(previous := entry)
-    yield b"".join(decoded)
+    for codes in _lzw_runs(pieces):
+        # Code 258 + n stands for the n-th word of the run and the first byte of the next one.
+        words = _LZW_LETTERS[codes % 256].tolist()
+        places = np.flatnonzero(codes > _LZW_END)
+        earlier = codes[places] - _LZW_END - 1
+        if (earlier >= places).any():
+            raise TiffError("an LZW code is not defined yet")
+        for place, n in zip(places.tolist(), earlier.tolist()):
+            words[place] = words[n]
+            words[place] += words[n + 1][:1]
+        yield b"".join(words)
+
+
+def _lzw_runs(pieces: Iterator[bytes]) -> Iterator[np.ndarray]:
+    """The codes between one Clear code and the next. Their widths depend only on their number."""
+    data, bit = b"", 0
+    while True:
+        while 8 * len(data) - bit < _LZW_ENDS[-1] and (piece := next(pieces, b"")):
+            data, bit = data[bit // 8 :] + piece, bit % 8
+        count = _LZW_ENDS.searchsorted(8 * len(data) - bit, "right")
+        ahead = bytes(3) + data[bit // 8 : bit // 8 + 2 * count + 1] + bytes(1)
+        ending_at_byte = np.ndarray(len(ahead) - 3, ">u4", ahead, strides=1)
+        ends = _LZW_ENDS[:count] + bit % 8
+        codes = ending_at_byte[ends >> 3] >> 8 - (ends & 7) & _LZW_MASKS[:count]
+        stops = np.flatnonzero((codes == _LZW_CLEAR) | (codes == _LZW_END))
+        length = stops[0] if len(stops) else count
+        if length:
+            yield codes[:length]
+        if length == count or codes[length] == _LZW_END:
+            return
+        bit += int(_LZW_ENDS[length])
 
 
 def _unpack_bits(pieces: Iterator[bytes]) -> Iterator[bytes]:

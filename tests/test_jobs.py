@@ -11,6 +11,7 @@ from rasterloom import cli
 from rasterloom.geodesy.systems import EXTENDED
 from rasterloom.jobs.collection import CollectionJob, reproject_to_sequencefile
 from rasterloom.jobs.dated import reproject_dated_files
+from rasterloom.jobs.merge import merge_tile_sets
 from rasterloom.jobs.outcome import BadFileError
 from rasterloom.jobs.refresh import WarpedTree
 from rasterloom.operators.staging import LONGEST_STRIP
@@ -180,6 +181,17 @@ def test_tiles_merge_back_into_their_source(spark, tmp_path, capsys):
     assert_same_raster(read_tree(tmp_path / "out")["scene.tif/0_0.tif"], tiffs.parse(scene))
 
 
+def test_a_tall_stack_of_tiles_merges_the_same_when_flattened_first(spark, tmp_path):
+    stack = {
+        f"{k:02}.tif": tiffs.build(noise((2, 4, 9), "uint8", 0, 1.2, k) * k, 5070, (1, 0, 1530 * min(k, 1) + k % 3, 0, -1, 0), 0)
+        for k in range(40)
+    }
+    catalog = inspect_files(scan_files(spark, write_tree(tmp_path / "in", stack | {"other/a.tif": TILE})))
+    merge_tile_sets(catalog, f"{tmp_path}/direct")
+    merge_tile_sets(catalog, f"{tmp_path}/flattened", tiles_per_task=5)
+    assert read_tree(tmp_path / "flattened") == read_tree(tmp_path / "direct") != {}
+
+
 def test_the_command_line_reports_counts_and_errors(spark, tmp_path, capsys):
     source = write_tree(tmp_path / "in", {"2021.03.01.tif": WORLD, "motif": TILE, "skipped.TIF": TILE})
     arguments = "dated", source, "s3://bucket/wm", f"--bucket-root={tmp_path}", "--extension=tif"
