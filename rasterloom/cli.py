@@ -121,7 +121,9 @@ def _dated_job(o: Options) -> dated.DatedJob:
 
 
 def _collection_job(o: Options) -> CollectionJob:
-    return CollectionJob(o.dst_crs, o.sampling_method, o.no_data_value, o.strict, o.storage, o.registry)
+    return CollectionJob(
+        o.dst_crs, o.sampling_method, o.no_data_value, o.strict, o.storage, o.registry
+    )
 
 
 def _report(outcome: Outcome, options: Options) -> Report:
@@ -140,11 +142,15 @@ def _read_registry(path: str) -> Registry:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rasterloom", description="Reproject GeoTIFFs with Spark.")
+    parser = argparse.ArgumentParser(
+        prog="rasterloom", description="Reproject GeoTIFFs with Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[[SparkSession, Options], Report]) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        sub = commands.add_parser(
+            run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__
+        )
         sub.set_defaults(run=run)
         sub.add_argument("source", help="folder, file or glob; a path or a URI")
         sub.add_argument("destination", help="folder, or s3://bucket/prefix")
@@ -178,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--state", required=True, help="folder for the progress and the manifest")
     watch.add_argument("--once", action="store_true", help="stop when nothing new is left")
     watch.set_defaults(strict=False)
-    records.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="most part files")
+    records.add_argument(
+        "--partitions", type=int, default=DEFAULT_PARTITIONS, help="most part files"
+    )
     folder.add_argument("--tile-folder", help="where to keep the tiles")
     return parser

@@ -25,7 +25,7 @@ def storable_dtype(dtype: str) -> str:
 
 
 def dtype_limits(dtype: str) -> str:
-    """A struct of the dtype's ``low`` and ``high`` ends and whether it is ``whole`` or ``single``."""
+    """A struct: the dtype's ``low`` and ``high`` ends, and if it is ``whole`` or ``single``."""
 
     def limits(low: float, high: float, whole: bool = False, single: bool = False) -> str:
         return struct(low=double(low), high=double(high), whole=whole, single=single)

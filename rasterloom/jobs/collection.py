@@ -84,7 +84,9 @@ class CollectionJob:
             "target", layout=source_layout("target"), metadata="string(NULL)", origin=identity
         )
         key = file_name("path")
-        parts = warp_parts(due(plans), self.storage, f"concat({identity}, '/', {key})", profile, quote(self.method))
+        parts = warp_parts(
+            due(plans), self.storage, f"concat({identity}, '/', {key})", profile, quote(self.method)
+        )
         encoded = encode_geotiffs(parts, warp_painter(self.storage, self.registry), partitions)
         write_sequencefile(encoded, destination, partitions)
         return Outcome(_manifest(files, plans, record_key=key), n_written)
@@ -98,7 +100,9 @@ class CollectionJob:
         """Store each output, with its source's tags, under its source's relative path."""
         uri = f"concat({quote(full_uri(destination))}, '/', path)"
         plans, _ = self._plan(files)
-        parts = warp_parts(due(plans), self.storage, "path", output_profile("target"), quote(self.method))
+        parts = warp_parts(
+            due(plans), self.storage, "path", output_profile("target"), quote(self.method)
+        )
         paint = warp_painter(self.storage, self.registry)
         written = write_geotiffs(parts, paint, destination, self.storage)
         return Outcome(_manifest(files, plans, uri=uri), written.count)

@@ -37,7 +37,9 @@ class WarpedTree:
 
         Returns the number of outputs written.
         """
-        base = assign(files, changed_at="modification_time", event_id="bigint(NULL)", in_base="true")
+        base = assign(
+            files, changed_at="modification_time", event_id="bigint(NULL)", in_base="true"
+        )
         manifest, n_written = self.job.to_folder(base, self.output_folder)
         self._merge(manifest)
         return n_written
@@ -50,7 +52,9 @@ class WarpedTree:
         difference, because a deleted path keeps its row.
         """
         changes = events.where(CHANGE_EVENTS)
-        winners = aggregate(changes, ["path"], winner="max(struct(event_time, event_id, event_type))")
+        winners = aggregate(
+            changes, ["path"], winner="max(struct(event_time, event_id, event_type))"
+        )
         compared = winners.join(self._table.read(events.sparkSession).hint("merge"), "path", "left")
         newer = compared.where(
             "changed_at IS NULL OR winner.event_time > changed_at"
@@ -68,7 +72,9 @@ class WarpedTree:
 
         puts = newer.where("event_type = 'put'").hint("shuffle_hash")
         contents = changes.select("event_id", "content").dropDuplicates(["event_id"])
-        manifest, n_written = self.job.to_folder(contents.join(puts, "event_id"), self.output_folder)
+        manifest, n_written = self.job.to_folder(
+            contents.join(puts, "event_id"), self.output_folder
+        )
         deleted = assign(newer.where("event_type = 'delete'"), status="'deleted'")
         self._merge(manifest.unionByName(deleted, allowMissingColumns=True))
         return n_written
@@ -81,12 +87,16 @@ class WarpedTree:
         action = first_case(
             "added", unchanged="event_id IS NULL", removed="status = 'deleted'", replaced="in_base"
         )
-        return assign(self._table.read(spark).where("in_base OR status != 'deleted'"), action=action)
+        return assign(
+            self._table.read(spark).where("in_base OR status != 'deleted'"), action=action
+        )
 
     def retired(self, spark: SparkSession) -> DataFrame:
         """The stored files that the manifest no longer names."""
         current = self.manifest(spark).where("uri IS NOT NULL").select("path").hint("merge")
-        return scan_files(spark, self.output_folder, self.job.storage).join(current, "path", "left_anti")
+        return scan_files(spark, self.output_folder, self.job.storage).join(
+            current, "path", "left_anti"
+        )
 
     @property
     def output_folder(self) -> str:

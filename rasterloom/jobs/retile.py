@@ -49,7 +49,9 @@ def retile_and_reproject(
     files = scan_files(spark, source, job.storage)
     catalog = checkpoint(inspect_files(files, job.storage, job.registry))
     tiles = cut_into_tiles(catalog.where("placed"), tile_folder, tile_size, job.storage)
-    skipped = catalog.where("NOT placed").selectExpr("path", f"{placement_status()} AS status", "reason")
+    skipped = catalog.where("NOT placed").selectExpr(
+        "path", f"{placement_status()} AS status", "reason"
+    )
     return TiledOutcome(*job.to_folder(tiles.files, destination), skipped)
 
 
@@ -77,7 +79,9 @@ def cut_into_tiles(
     )
     tiles = assign(
         corners,
-        grid=sub_grid("x0", "y0", f"least({tile_size}, width - x0)", f"least({tile_size}, height - y0)"),
+        grid=sub_grid(
+            "x0", "y0", f"least({tile_size}, width - x0)", f"least({tile_size}, height - y0)"
+        ),
         stride=f"{tile_size} * if(layout.tiled, 1, {tiles_per_swath})",
         swath=struct(x="x0 - x0 % stride", y="y0", width="stride", height=tile_size),
     )

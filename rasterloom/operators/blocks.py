@@ -27,7 +27,7 @@ from rasterloom.tasks import Record
 BLOCK_SIZE = 64
 BLOCK_KEY = ["raster_id", "x0", "y0"]
 
-_RUN_LENGTH = 16
+_RUN_LENGTH = 32
 _IDS_PER_BROADCAST = 4_000_000
 
 
@@ -44,8 +44,10 @@ def block_windows(rasters: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def thin_cells(cells: DataFrame, rasters: DataFrame, most_ids: int = _IDS_PER_BROADCAST) -> DataFrame:
-    """Drop the cells of other rasters at the scan, which pays when ``rasters`` is a small selection.
+def thin_cells(
+    cells: DataFrame, rasters: DataFrame, most_ids: int = _IDS_PER_BROADCAST
+) -> DataFrame:
+    """Drop the cells of other rasters at the scan, which pays when ``rasters`` are few.
 
     Their ids are broadcast only if a count finds at most ``most_ids``. Otherwise all cells pass,
     and the unwanted ones go when they meet no header.
@@ -88,7 +90,9 @@ def pack_blocks(
 
     start = f"greatest(start, x0 - {halo})"
     length = f"x0 - {start} + {size + halo}"
-    cropped = struct(band="band", py="py", start=start, run=f"slice(run, {start} - start + 1, {length})")
+    cropped = struct(
+        band="band", py="py", start=start, run=f"slice(run, {start} - start + 1, {length})"
+    )
     runs = (
         _pack_runs(cells)
         .selectExpr("*", f"{corners('start', f'start + {_RUN_LENGTH - 1}')} AS x0")
@@ -96,7 +100,9 @@ def pack_blocks(
         .selectExpr(*BLOCK_KEY, f"{cropped} AS run")
     )
     gathered = aggregate(spread(runs, *BLOCK_KEY), BLOCK_KEY, runs="sort_array(collect_list(run))")
-    joined = gathered.join(windows.hint("shuffle_hash"), BLOCK_KEY, "right" if keep_empty else "inner")
+    joined = gathered.join(
+        windows.hint("shuffle_hash"), BLOCK_KEY, "right" if keep_empty else "inner"
+    )
     return _lay_out(assign(joined, halo=halo))
 
 
@@ -118,7 +124,9 @@ def block_pixels(blocks: DataFrame) -> DataFrame:
 
 
 def each_band(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "explode(if(band_count > 0, sequence(1, band_count), NULL)) AS band")
+    return rows.selectExpr(
+        "*", "explode(if(band_count > 0, sequence(1, band_count), NULL)) AS band"
+    )
 
 
 def slot(band: object, px: str = "px", py: str = "py") -> str:

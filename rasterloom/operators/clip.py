@@ -101,5 +101,6 @@ def _sort_edges_into_slabs(visits: DataFrame) -> DataFrame:
     )
     count = "greatest(int(2 * sqrt(size(edges))), 1)"
     first, last = (f"(s.{end} - south) / (north - south) * {count}" for end in ("low", "high"))
-    slabs = f"transform(sequence(0, {count} - 1), k -> filter(edges, s -> {first} < k + 1 AND {last} >= k))"
+    crossing = f"filter(edges, s -> {first} < k + 1 AND {last} >= k)"
+    slabs = f"transform(sequence(0, {count} - 1), k -> {crossing})"
     return assign(visits.where("south < north"), slabs=slabs).drop("edges", "box")

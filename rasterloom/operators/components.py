@@ -77,4 +77,6 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
     if ends:
         nodes, (src, dst) = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[label_graph(len(nodes), src, dst)]})
+        yield pa.record_batch(
+            {"node": nodes, "component": nodes[label_graph(len(nodes), src, dst)]}
+        )

@@ -24,7 +24,7 @@ WRITTEN = "written"
 
 
 def warp_status(**more_conditions: str) -> str:
-    """SQL for the first reason not to warp a catalogued file onto its ``target``, or ``written``."""
+    """SQL for the first reason not to warp a file onto its ``target``, or ``written``."""
     return first_case(
         WRITTEN,
         unreadable="NOT readable",
@@ -35,7 +35,12 @@ def warp_status(**more_conditions: str) -> str:
 
 
 def warp_parts(
-    plans: DataFrame, storage: Storage, output: str, profile: str, method: str = "'nearest'", label: str = "struct(path AS parent)"
+    plans: DataFrame,
+    storage: Storage,
+    output: str,
+    profile: str,
+    method: str = "'nearest'",
+    label: str = "struct(path AS parent)",
 ) -> DataFrame:
     """The parts of one output for each row of ``plans``. Text arguments are SQL over it."""
     outputs = tile_long_strips(plans, storage).selectExpr(

@@ -59,7 +59,9 @@ def resample_by_tile(blocks: DataFrame, methods: Sequence[str], keep: Sequence[s
             *(f"{method} array<double>" for method in methods),
         ]
     )
-    tiles = map_records(spread(visits, *_TILE_KEY).sortWithinPartitions(*_TILE_KEY), resample, schema)
+    tiles = map_records(
+        spread(visits, *_TILE_KEY).sortWithinPartitions(*_TILE_KEY), resample, schema
+    )
     pixels = tiles.selectExpr("kept.*", "band", f"inline(arrays_zip(px, py, {', '.join(methods)}))")
     return assign(pixels, **{method: f"nanvl({method}, NULL)" for method in methods})
 
@@ -90,7 +92,9 @@ class _Gathered:
     def __init__(self, blocks: list[Record]):
         grid, *traits = itemgetter("grid", "dtype", "band_count", "nodata")(blocks[0])
         self.profile = Profile(Grid(**grid), *traits, Layout(True, BLOCK_SIZE, BLOCK_SIZE))
-        self._blocks = {Window(*itemgetter("x0", "y0", "w", "h")(b)): block_array(b) for b in blocks}
+        self._blocks = {
+            Window(*itemgetter("x0", "y0", "w", "h")(b)): block_array(b) for b in blocks
+        }
 
     def read(self, window: Window) -> np.ndarray:
         pixels = np.full((self.profile.band_count, window.height, window.width), np.nan)

@@ -114,14 +114,18 @@ def _reject_in_passes(points: DataFrame, settle: Callable, suspects_per_pass: in
         ranked = assign(scored.where("dropped_in IS NULL"), rank=worst_first)
         verdicts = _judge(ranked.where(f"rank <= {suspects_per_pass}"), settle)
         dropped, measured = checkpoint_measured(
-            verdicts.where("dropped_in > 0").selectExpr("gcp_id", "n_points - dropped_in AS n_left"),
+            verdicts.where("dropped_in > 0").selectExpr(
+                "gcp_id", "n_points - dropped_in AS n_left"
+            ),
             size="count(*)",
         )
         if not measured["size"]:
             return scored.select(verdicts.columns)
         marked = points.join(dropped.hint("merge"), "gcp_id", "left")
         points = checkpoint(
-            assign(marked, dropped_in="coalesce(dropped_in, int(n_at_first - n_left))").drop("n_left")
+            assign(marked, dropped_in="coalesce(dropped_in, int(n_at_first - n_left))").drop(
+                "n_left"
+            )
         )
 
 

@@ -34,7 +34,9 @@ def observe(cells: DataFrame, rasters: DataFrame, crs: str, resolution: float) -
     That pixel has its centre at ``resolution`` × (gx + ½, gy + ½), for any integers.
     """
     plans = assign(with_recency(rasters), target=endless_grid(crs, resolution))
-    return warp_cells(cells, plans, crs, keep=_OBSERVER).withColumnsRenamed({"px": "gx", "py": "gy"})
+    return warp_cells(cells, plans, crs, keep=_OBSERVER).withColumnsRenamed(
+        {"px": "gx", "py": "gy"}
+    )
 
 
 def newest_on_top(observations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rasterloom.functions import kernels
-from rasterloom.functions.sql import aggregate, assign, double
+from rasterloom.functions.sql import aggregate, double
 from rasterloom.operators.blocks import BLOCK_KEY, block_windows, pack_blocks, valid_cells
 from rasterloom.operators.gather import resample_by_tile
 from rasterloom.operators.warp import aim, warp_cells
@@ -54,7 +54,9 @@ def compare_methods(
     bands = aggregate(
         valid_cells(cells, rasters), ["raster_id", "band"], low="min(value)", high="max(value)"
     )
-    ranges = aggregate(bands, ["raster_id"], ranges="sort_array(collect_list(struct(band, low, high)))")
+    ranges = aggregate(
+        bands, ["raster_id"], ranges="sort_array(collect_list(struct(band, low, high)))"
+    )
     plans = plan_warp(rasters, dst_crs).join(ranges.hint("merge"), "raster_id")
     blocks = pack_blocks(cells, aim(block_windows(plans), dst_crs))
     pixels = resample_by_tile(blocks, kernels.METHODS, keep=("layer", "ranges"))
@@ -65,11 +67,12 @@ def compare_methods(
         "element_at(ranges, int(array_position(ranges.band, band))) AS source",
         f"stack({len(kernels.METHODS)}, {named}) AS (method, value)",
     )
+    excess = "greatest(source.low - value, value - source.high)"
     return aggregate(
         results.where("value IS NOT NULL"),
         ["layer", "method"],
         n_pixels="count(*)",
         value_mean="avg(value)",
-        n_overshoot=f"count_if(greatest(source.low - value, value - source.high) > {double(tolerance)})",
+        n_overshoot=f"count_if({excess} > {double(tolerance)})",
         mean_abs_diff="avg(abs(value - nearest))",
     )

@@ -50,7 +50,9 @@ def composite_days(catalog: DataFrame, grid: Grid) -> DataFrame:
             source = open_source(file.pop("source"))
             for window in grid.window.split(PART_SIDE, PART_SIDE):
                 rates = np.full((1, window.height, window.width), np.nan)
-                resample_window(source, source.profile._replace(grid=grid), window, "nearest", rates)
+                resample_window(
+                    source, source.profile._replace(grid=grid), window, "nearest", rates
+                )
                 yield {**file, **window._asdict(), "rates": rates.ravel()}
 
     schema = "file_date date, delivery string, x int, y int, width int, rates array<double>"
@@ -106,7 +108,9 @@ def weigh_by_area(catalog: DataFrame) -> DataFrame:
         count, peaks, area, volume = 0, [], 0.0, 0.0
         for window, pixels, valid in tiff.chunks():
             rows, columns = np.nonzero(valid[0])
-            latitude = grid.d * (columns + window.x + 0.5) + grid.e * (rows + window.y + 0.5) + grid.f
+            latitude = (
+                grid.d * (columns + window.x + 0.5) + grid.e * (rows + window.y + 0.5) + grid.f
+            )
             weights = abs(grid.a * grid.e - grid.b * grid.d) * np.cos(np.radians(latitude))
             rates = pixels[0][valid[0]].astype(np.float64)
             count, area, volume = count + len(rates), area + weights.sum(), volume + weights @ rates
@@ -150,5 +154,7 @@ def _join_stations(catalog: DataFrame, stations: DataFrame) -> DataFrame:
     cells = read_file_cells(catalog).where("band = 1").withColumnRenamed("path", "raster_id")
     points = stations.selectExpr("station_id", "'EPSG:4326' AS crs", "lon AS x", "lat AS y")
     samples = sample_at_points(points, cells, rasters, keep=["station_id"])
-    dated = lookup_join(samples, rasters.select("raster_id", *DELIVERY), ["raster_id"], "station_id")
+    dated = lookup_join(
+        samples, rasters.select("raster_id", *DELIVERY), ["raster_id"], "station_id"
+    )
     return dated.selectExpr(*DELIVERY, "station_id", "nearest_value AS rate")

@@ -32,7 +32,12 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
     determinant = "x_i * y_j - x_j * y_i"
     a, b, d, e = (
         f"try_divide({slope} * {step}, {determinant})"
-        for slope, step in (("y_j", _STEP_U), ("-x_j", _STEP_U), ("-y_i", _STEP_V), ("x_i", _STEP_V))
+        for slope, step in (
+            ("y_j", _STEP_U),
+            ("-x_j", _STEP_U),
+            ("-y_i", _STEP_V),
+            ("x_i", _STEP_V),
+        )
     )
     inverted = assign(fitted, u_x=a, u_y=b, v_x=d, v_y=e)
     guess = struct(
@@ -62,7 +67,9 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
 def with_degree_box(windows: DataFrame) -> DataFrame:
     """Add ``box``: longitudes and latitudes between which the whole window lies."""
     fitted = _fit_lattice(_project_lattice(windows, DEGREES), windows.columns)
-    box = struct(x_min="x_min - bend", y_min="y_min - bend", x_max="x_max + bend", y_max="y_max + bend")
+    box = struct(
+        x_min="x_min - bend", y_min="y_min - bend", x_max="x_max + bend", y_max="y_max + bend"
+    )
     return fitted.selectExpr(*windows.columns, f"{box} AS box")
 
 

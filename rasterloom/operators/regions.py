@@ -128,7 +128,9 @@ def _pieces(
     # A seam is numbered after the pixel below it (odd) or to its right (even).
     left = ((y << 32) + x) * 2
     seams = np.stack([left, left + 2, left + 1, left + 1 + (2 << 32)], axis=1)
-    on_border = np.stack([columns == 0, columns == width - 1, rows == 0, rows == height - 1], axis=1)
+    on_border = np.stack(
+        [columns == 0, columns == width - 1, rows == 0, rows == height - 1], axis=1
+    )
 
     cuts = np.flatnonzero(np.diff(labels[rows, columns], prepend=-1, append=-1))
     for start, stop in zip(cuts[:-1], cuts[1:]):

@@ -78,13 +78,17 @@ def resample_window(
 
 def to_pixels(grid: Grid, x: np.ndarray, y: np.ndarray) -> _Positions:
     across, up, determinant = x - grid.c, y - grid.f, grid.a * grid.e - grid.b * grid.d
-    return (grid.e * across - grid.b * up) / determinant, (grid.a * up - grid.d * across) / determinant
+    return (
+        (grid.e * across - grid.b * up) / determinant, (grid.a * up - grid.d * across) / determinant
+    )
 
 
 def _project(target: Grid, source: Grid, registry: Registry, columns, rows) -> _Positions:
     x = target.a * columns + (target.b * rows if target.b else 0) + target.c
     y = (target.d * columns if target.d else 0) + target.e * rows + target.f
-    return to_pixels(source, *transform_arrays(registry.find(target.crs), registry.find(source.crs), x, y))
+    return to_pixels(
+        source, *transform_arrays(registry.find(target.crs), registry.find(source.crs), x, y)
+    )
 
 
 def _source_positions(project: Callable, columns: np.ndarray, rows: np.ndarray) -> _Positions:
@@ -92,7 +96,9 @@ def _source_positions(project: Callable, columns: np.ndarray, rows: np.ndarray)
     if len(columns) * len(rows) < _LARGE_WINDOW or min(len(columns), len(rows)) <= _NODES:
         return project(columns[None, :], rows[:, None])
     nodes = (chebyshev.chebpts2(_NODES) + 1) / 2
-    known = project((columns[0] + np.ptp(columns) * nodes)[None, :], (rows[0] + np.ptp(rows) * nodes)[:, None])
+    known = project(
+        (columns[0] + np.ptp(columns) * nodes)[None, :], (rows[0] + np.ptp(rows) * nodes)[:, None]
+    )
     down, across = _interpolation(len(rows)), _interpolation(len(columns))
     u, v = (down @ (at - at[0, 0]) @ across.T + at[0, 0] for at in known)
 
@@ -143,7 +149,9 @@ def _sample_centres(values, valid, u, v, method):
             across, down = (kernels.tap_weights(np, method, past) for past in (past_u, past_v))
         total, weight = (
             sum(
-                row_weight * sum(w * layer[j * width + i :].take(first) for i, w in enumerate(across))
+                row_weight * sum(
+                    w * layer[j * width + i :].take(first) for i, w in enumerate(across)
+                )
                 for j, row_weight in enumerate(down)
             )
             for layer in (cells, present)
@@ -159,7 +167,9 @@ def _sample_areas(values, valid, u, v, method):
     (left, columns), (top, rows) = _box_side(u, width), _box_side(v, height)
     sizes = columns * rows
     pixel = np.repeat(np.arange(len(sizes)), sizes)
-    down, across = np.divmod(np.arange(len(pixel)) - (sizes.cumsum() - sizes)[pixel], columns[pixel])
+    down, across = np.divmod(
+        np.arange(len(pixel)) - (sizes.cumsum() - sizes)[pixel], columns[pixel]
+    )
     covered = (top[pixel] + down) * width + left[pixel] + across
     for cells, present in zip(values.reshape(len(values), -1), valid.reshape(len(values), -1)):
         kept = present[covered]

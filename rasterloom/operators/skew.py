@@ -39,7 +39,9 @@ def balanced_join(
     sides = left.selectExpr(*keys, "true AS on_left").union(right.selectExpr(*keys, "false"))
     n_left, n_right = "count_if(on_left)", "count_if(NOT on_left)"
     hot = _busiest(
-        aggregate(sides, keys, load=f"1D * {n_left} * {n_right}", split_left=f"{n_left} >= {n_right}")
+        aggregate(
+            sides, keys, load=f"1D * {n_left} * {n_right}", split_left=f"{n_left} >= {n_right}"
+        )
     )
     every_salt = "sequence(0, pieces - 1)"
     left = _salted(left, hot, keys, f"if(split_left, {_one_salt(left_id)}, {every_salt})")

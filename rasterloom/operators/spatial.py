@@ -1,4 +1,7 @@
-"""Join rows whose boxes meet. A box is a struct of ``x_min``, ``y_min``, ``x_max`` and ``y_max``."""
+"""Join rows whose boxes meet.
+
+A *box* is a struct of ``x_min``, ``y_min``, ``x_max`` and ``y_max``.
+"""
 
 from __future__ import annotations
 
@@ -75,7 +78,7 @@ def wrap_longitudes(rows: DataFrame, box: str) -> DataFrame:
 
 
 def _with_level(side: Boxes) -> tuple[DataFrame, list[int]]:
-    """Add the level whose squares are a half to twice as wide as the box; list the levels in use."""
+    """Add the level whose squares are a half to twice as wide as the box; list those in use."""
     box = side.box
     rounding = f"1e-12D * (1 + abs({box}.x_min) + abs({box}.y_min))"
     size = f"greatest({box}.x_max - {box}.x_min, {box}.y_max - {box}.y_min, {rounding})"

@@ -61,9 +61,11 @@ def learn_centres(spectra: DataFrame, count: int) -> list[Centre]:
 
 
 def assign_clusters(spectra: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest centre, the first on a tie, and its squared ``distance``."""
+    """Add the nearest ``cluster_id``, the first on a tie, and its squared ``distance``."""
     distances = ", ".join(
-        " + ".join(f"({name} - {double(at)}) * ({name} - {double(at)})" for name, at in zip(BANDS, centre))
+        " + ".join(
+            f"({name} - {double(at)}) * ({name} - {double(at)})" for name, at in zip(BANDS, centre)
+        )
         for centre in centres
     )
     measured = compute(spectra, distances=f"cast(array({distances}) AS array<double>)")
@@ -104,7 +106,9 @@ def classify_pixels(
         assign(pairs.dropna(), held_out=held_out), n_training="count_if(NOT held_out)"
     )
     predict = _train(pairs.where("NOT held_out"), counts["n_training"])
-    pixels = predict(pixel_spectra(cells, images)).select("raster_id", "px", "py", "predicted_class")
+    pixels = predict(pixel_spectra(cells, images)).select(
+        "raster_id", "px", "py", "predicted_class"
+    )
     score = predict(pairs.where("held_out")).selectExpr(
         "count(*) AS n_held_out", "avg(int(predicted_class = land_class)) AS accuracy"
     )
@@ -112,7 +116,7 @@ def classify_pixels(
 
 
 def _train(pairs: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``predicted_class`` to spectra; null if there is nothing to learn from."""
+    """A function that adds ``predicted_class`` to spectra; null if there are no ``pairs``."""
     if not count:
         return lambda spectra: assign(spectra, predicted_class="int(NULL)")
     labels = StringIndexer(inputCol="land_class", outputCol="label").fit(pairs)

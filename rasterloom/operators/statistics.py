@@ -102,7 +102,9 @@ def measure_classes(cells: DataFrame, rasters: DataFrame, equal_area_crs: str) -
     )
 
 
-def estimate_percentiles(cells: DataFrame, rasters: DataFrame, percents: Sequence[int]) -> DataFrame:
+def estimate_percentiles(
+    cells: DataFrame, rasters: DataFrame, percents: Sequence[int]
+) -> DataFrame:
     """Percentiles of each layer and band, as actual values whose rank is right to 1 in 5,000."""
     shares = ", ".join(double(percent / 100) for percent in percents)
     sketches = aggregate(

@@ -55,7 +55,10 @@ def build_overviews(cells: DataFrame, rasters: DataFrame, categorical: str) -> D
     )
     # Four cells become one row within their block, without a shuffle, before rows multiply.
     first_level = aggregate(
-        halved, [*BLOCK_KEY, "levels", "band", "px", "py", "category"], n="count(*)", total="sum(value)"
+        halved,
+        [*BLOCK_KEY, "levels", "band", "px", "py", "category"],
+        n="count(*)",
+        total="sum(value)",
     )
     all_levels = assign(
         first_level.selectExpr("*", "explode(sequence(1, levels)) AS level"),

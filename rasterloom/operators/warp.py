@@ -83,7 +83,7 @@ def warp_approximately(
 
 
 def aim(windows: DataFrame, dst_crs: str | None) -> DataFrame:
-    """Give windows their reach in the ``target``, which is in ``dst_crs`` or, if None, any system."""
+    """Give windows their reach in the ``target``, which is in ``dst_crs`` if that is given."""
     if dst_crs is None:
         windows = compute(windows, target_epsg=known_epsg("target.crs"))
     return with_reach(windows, _target_epsg(dst_crs))
@@ -172,7 +172,9 @@ def _target_pixels(blocks: DataFrame) -> DataFrame:
 
 def _locate(pixels: DataFrame, dst_crs: str | None, wanted: str = "true") -> DataFrame:
     """Set ``u`` and ``v`` to the exact source position of each ``wanted`` pixel's centre."""
-    x, y = (f"if({wanted}, {at}, NULL)" for at in to_ground("px + 0.5D", "py + 0.5D", "target_affine"))
+    x, y = (
+        f"if({wanted}, {at}, NULL)" for at in to_ground("px + 0.5D", "py + 0.5D", "target_affine")
+    )
     moved = transform_columns(assign(pixels, x=x, y=y), ("x", "y"), _target_epsg(dst_crs), "epsg")
     u, v = to_pixel("x", "y", "source_affine")
     return assign(moved, u=u, v=v)

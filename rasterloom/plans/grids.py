@@ -214,6 +214,8 @@ def _plan_grid(
         columns=columns,
         rows=rows,
     )
-    grid = grid_struct(crs, "columns", "rows", "size", "-size", "footprint.x_min", "footprint.y_max")
+    grid = grid_struct(
+        crs, "columns", "rows", "size", "-size", "footprint.x_min", "footprint.y_max"
+    )
     planned = compute(sized, target=f"if(size > 0 AND columns > 0 AND rows > 0, {grid}, NULL)")
     return planned.drop("box", "footprint", "size", "columns", "rows")

@@ -40,7 +40,9 @@ def find_missing_tiles(files: DataFrame) -> DataFrame:
     A set should fill the rectangle from its least to its greatest row and column. An empty file
     counts as absent. The window that finds the runs sees one row of tiles at a time.
     """
-    tile_set, row, column = (f"regexp_extract(path, r'{_TILE_NAME}', {group})" for group in (1, 2, 3))
+    tile_set, row, column = (
+        f"regexp_extract(path, r'{_TILE_NAME}', {group})" for group in (1, 2, 3)
+    )
     tiles = files.where(f"path RLIKE r'{_TILE_NAME}'").selectExpr(
         f"{tile_set} AS tile_set", f"int({row}) AS tile_row", f"int({column}) AS tile_col", "length"
     )

@@ -17,8 +17,10 @@ DEFAULT_METHOD = "nearest"
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with defaults filled in, its ``override`` read, and its first ``fault``."""
-    options = requests.select("request_id", "src_glob", "dst_crs", "sampling_method", "no_data_value")
+    """Each request once, with defaults filled in, its ``override`` and its first ``fault``."""
+    options = requests.select(
+        "request_id", "src_glob", "dst_crs", "sampling_method", "no_data_value"
+    )
     read = compute(
         options.distinct(),
         dst_crs=f"concat('EPSG:', {known_epsg(f'coalesce(dst_crs, {quote(DEFAULT_CRS)})')})",
@@ -45,7 +47,9 @@ def match_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """
     fixed_ends = struct(head="instr(part, '*') - 1", tail="instr(reverse(part), '*') - 1")
     shape = f"transform(split(src_glob, '/'), part -> {fixed_ends})"
-    globs = checkpoint(assign(requests.where("src_glob IS NOT NULL"), shape=shape, mask=_masked("src_glob")))
+    globs = checkpoint(
+        assign(requests.where("src_glob IS NOT NULL"), shape=shape, mask=_masked("src_glob"))
+    )
     shapes = globs.selectExpr("shape", "size(shape) AS depth").distinct()
     paths = checkpoint(assign(files, depth="size(split(path, '/'))"))
     masked = assign(balanced_join(paths, shapes, ["depth"], "path", "shape"), mask=_masked("path"))
@@ -56,7 +60,9 @@ def match_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     return candidates.where(f"path RLIKE {pattern}").drop("mask", "shape", "depth")
 
 
-def match_catalog(requests: DataFrame, files: DataFrame, storage: Storage = DEFAULT_STORAGE) -> DataFrame:
+def match_catalog(
+    requests: DataFrame, files: DataFrame, storage: Storage = DEFAULT_STORAGE
+) -> DataFrame:
     """:func:`match_files` with each file's catalog row. Only matched files are read, each once."""
     pairs = checkpoint(match_files(requests, files.select("path")))
     wanted = files.join(pairs.select("path").distinct().hint("shuffle_hash"), "path", "left_semi")
@@ -82,5 +88,7 @@ def choose_nodata(pairs: DataFrame) -> DataFrame:
 
 def _masked(text: str) -> str:
     ends = "concat(left(part, fixed.head), '*', right(part, fixed.tail))"
-    parts = f"zip_with(split({text}, '/'), shape, (part, fixed) -> if(fixed.head < 0, part, {ends}))"
+    parts = (
+        f"zip_with(split({text}, '/'), shape, (part, fixed) -> if(fixed.head < 0, part, {ends}))"
+    )
     return f"array_join({parts}, '/')"

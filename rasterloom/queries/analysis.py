@@ -76,7 +76,9 @@ def cluster_pixels(spark: SparkSession, tables: str) -> DataFrame:
     images = read_selection(spark, tables, "layer = 'imagery'")
     spectra = write_table(spectral.pixel_spectra(*images), f"{folder}/spectra")
     centres = spectral.learn_centres(spectra, SPECTRAL_CLASSES)
-    assigned = spectral.assign_clusters(spectra, centres).select("raster_id", "px", "py", "cluster_id")
+    assigned = spectral.assign_clusters(spectra, centres).select(
+        "raster_id", "px", "py", "cluster_id"
+    )
     return spectral.describe_clusters(write_table(assigned, f"{folder}/cells"), centres)
 
 

@@ -89,7 +89,9 @@ def recompress_files(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def retile_files(spark: SparkSession, tables: str, tile_size: int = retile.DEFAULT_TILE_SIZE) -> DataFrame:
+def retile_files(
+    spark: SparkSession, tables: str, tile_size: int = retile.DEFAULT_TILE_SIZE
+) -> DataFrame:
     """Cut the land archive into compressed tiles."""
     catalog = inspect_files(scan_archive(spark, tables, "land_files"))
     tiles = retile.cut_into_tiles(catalog, scratch_folder(spark, "tiles"), tile_size)
@@ -112,7 +114,10 @@ def copy_files(spark: SparkSession, tables: str) -> DataFrame:
     write_files(scan_archive(spark, tables, "land_files"), f"s3://{BUCKET}/tiles/", storage)
     objects = digest_files(scan_files(spark, f"s3://{BUCKET}", storage), storage)
     return objects.selectExpr(
-        "regexp_replace(path, '^tiles/', '') AS path", "path AS object_key", "length AS n_bytes", "sha256"
+        "regexp_replace(path, '^tiles/', '') AS path",
+        "path AS object_key",
+        "length AS n_bytes",
+        "sha256",
     )
 
 
@@ -128,7 +133,9 @@ def sequencefile_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 def tile_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """List the land archive as a job sees it, by folder, without opening a file."""
-    return workload.count_by_folder(scan_files(spark, f"{unpack_archive(spark, tables, 'land_files')}/*"))
+    return workload.count_by_folder(
+        scan_files(spark, f"{unpack_archive(spark, tables, 'land_files')}/*")
+    )
 
 
 def missing_tiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,7 +56,9 @@ def job_retile_reproject(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def job_any_epsg(spark: SparkSession, tables: str, route: Sequence[str] = NATIONAL_GRIDS) -> DataFrame:
+def job_any_epsg(
+    spark: SparkSession, tables: str, route: Sequence[str] = NATIONAL_GRIDS
+) -> DataFrame:
     """Reproject the land files through each system of ``route`` in turn, shifting datums.
 
     Any code of the extended registry will do. There is one row for each input of each leg.
@@ -90,7 +92,10 @@ def job_run_requests(spark: SparkSession, tables: str) -> DataFrame:
         scratch_folder(spark, "requests"),
     )
     sums = aggregate(
-        inspect_files(outputs.files), ["request_id"], n_valid="sum(n_valid)", value_sum="sum(value_sum)"
+        inspect_files(outputs.files),
+        ["request_id"],
+        n_valid="sum(n_valid)",
+        value_sum="sum(value_sum)",
     )
     return report.join(sums.hint("merge"), "request_id", "left").selectExpr(
         *report.columns,

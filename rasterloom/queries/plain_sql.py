@@ -9,7 +9,8 @@ WITH ranges(dtype, low, high) AS (
            ('uint32', 0, 4294967295), ('int32', -2147483648, 2147483647)
 ), rasters AS (
     SELECT h.*,
-           CASE WHEN low IS NOT NULL THEN if(trunc(nodata) BETWEEN low AND high, trunc(nodata), NULL)
+           CASE WHEN low IS NOT NULL
+                     THEN if(trunc(nodata) BETWEEN low AND high, trunc(nodata), NULL)
                 WHEN isinf(nodata) THEN NULL
                 WHEN h.dtype = 'float32' THEN TRY_CAST(nodata AS FLOAT)::DOUBLE
                 ELSE nodata END AS sentinel,
@@ -65,7 +66,8 @@ OVERVIEW_PYRAMID_SQL = f"""{_VALID_CELLS}, levels AS (
     FROM valid JOIN levels USING (raster_id) GROUP BY ALL
 )
 SELECT raster_id, level, band, x AS px, y AS py, sum(n)::BIGINT AS n_cells,
-       if(layer = 'landcover', first(value ORDER BY n DESC, value), sum(value * n) / sum(n)) AS value
+       if(layer = 'landcover', first(value ORDER BY n DESC, value), sum(value * n) / sum(n))
+           AS value
 FROM tallies GROUP BY raster_id, layer, level, band, x, y
 """
 
@@ -86,7 +88,8 @@ FROM tiles LEFT JOIN sums USING (raster_id, x0, y0)
 """
 
 WARP_WORLD_MERCATOR_SQL = f"""{_VALID_CELLS}, worlds AS (
-    SELECT *, abs(a) * width + abs(b) * height AS span_x, abs(d) * width + abs(e) * height AS span_y,
+    SELECT *, abs(a) * width + abs(b) * height AS span_x,
+           abs(d) * width + abs(e) * height AS span_y,
            6378137 * pi() AS east, 6378137 * ln(tan(pi() / 4 + radians(85.06) / 2)) AS north,
            2 * sqrt(east ** 2 + north ** 2)
              / sqrt((360 * width / span_x) ** 2 + (170.12 * height / span_y) ** 2) AS res
@@ -118,7 +121,8 @@ PLAN_OUTPUT_NAMES_SQL = r"""
 WITH names AS (
     SELECT path, split_part(path, '/', -1) AS name, ends_with(path, 'tif') AS selected,
            coalesce(nullif(regexp_extract(name, '3IMERG\.(\d{8})', 1), ''),
-                    nullif(replace(regexp_extract(name, '\d{4}\.\d\d\.\d\d'), '.', ''), '')) AS token
+                    nullif(replace(regexp_extract(name, '\d{4}\.\d\d\.\d\d'), '.', ''), '')
+           ) AS token
     FROM rain_files
 ), planned AS (
     SELECT *, if(token < '0001', NULL, try_strptime(token, '%Y%m%d')::DATE) AS file_date,

@@ -24,7 +24,9 @@ NORTH_UP_GRID = ("width", "height", "a AS res", "c AS x_min", "f AS y_max")
 def mosaic_albers(spark: SparkSession, tables: str) -> DataFrame:
     """One seamless 30-metre equal-area mosaic per layer, newest on top, stored by layer."""
     observations = mosaic.observe(*read_decoded(spark, tables, "regional"), ALBERS, MOSAIC_METRES)
-    return write_table(mosaic.newest_on_top(observations), scratch_folder(spark, "mosaic"), ["layer"])
+    return write_table(
+        mosaic.newest_on_top(observations), scratch_folder(spark, "mosaic"), ["layer"]
+    )
 
 
 def web_tiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,7 +42,9 @@ def web_tiles(spark: SparkSession, tables: str) -> DataFrame:
 def retile_cells(spark: SparkSession, tables: str, tile_size: int = 32) -> DataFrame:
     """Store the valid cells by tile, and return every tile with its origin and checksums."""
     cells, rasters = read_decoded(spark, tables)
-    stored = write_table(tiling.tile_cells(cells, rasters, tile_size), scratch_folder(spark, "tiles"))
+    stored = write_table(
+        tiling.tile_cells(cells, rasters, tile_size), scratch_folder(spark, "tiles")
+    )
     filled = aggregate(stored, tiling.TILE_KEY, **CHECKSUMS).hint("merge")
     tiles = tiling.tile_index(rasters, tile_size).join(filled, tiling.TILE_KEY, "left")
     return tiles.fillna(0, list(CHECKSUMS))
@@ -48,9 +52,13 @@ def retile_cells(spark: SparkSession, tables: str, tile_size: int = 32) -> DataF
 
 def write_geotiffs(spark: SparkSession, tables: str) -> DataFrame:
     """Export every placed raster as one GeoTIFF, and describe the files as read back."""
-    written = export_rasters(*read_decoded(spark, tables, "placed"), scratch_folder(spark, "rasters"))
+    written = export_rasters(
+        *read_decoded(spark, tables, "placed"), scratch_folder(spark, "rasters")
+    )
     columns = "crs width height band_count dtype nodata a b c d e f".split()
-    return inspect_files(written.files).selectExpr("raster_id", "path AS name", *columns, *CHECKSUMS)
+    return inspect_files(written.files).selectExpr(
+        "raster_id", "path AS name", *columns, *CHECKSUMS
+    )
 
 
 def warp_to_seamless_tiles(spark: SparkSession, tables: str, tile_size: int = 64) -> DataFrame:

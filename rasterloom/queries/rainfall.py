@@ -30,7 +30,9 @@ COMPOSITE_GRID = Grid("EPSG:4326", 72, 36, 5.0, 0.0, -180.0, 0.0, -5.0, 90.0)
 
 def job_dated_files(spark: SparkSession, tables: str) -> DataFrame:
     """Reproject the rain files to web Mercator, one named file each."""
-    source, destination = unpack_archive(spark, tables, "rain_files"), scratch_folder(spark, DATA_NAME)
+    source, destination = (
+        unpack_archive(spark, tables, "rain_files"), scratch_folder(spark, DATA_NAME)
+    )
     outcome = reproject_dated_files(spark, source, destination, DATA_NAME, extension=EXTENSION)
     logger.info("wrote %d files to %s", outcome.n_written, destination)
     described = describe_outputs(outcome.manifest, scan_files(spark, destination), "name")
@@ -51,7 +53,9 @@ def job_dated_object_store(spark: SparkSession, tables: str) -> DataFrame:
     )
     objects = scan_files(spark, f"s3://{BUCKET}", storage)
     columns = "path status bucket key_prefix object_key width height".split()
-    return describe_outputs(manifest, objects, "object_key", storage=storage).select(*columns, *CHECKSUMS)
+    return describe_outputs(manifest, objects, "object_key", storage=storage).select(
+        *columns, *CHECKSUMS
+    )
 
 
 def plan_output_names(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,10 +26,14 @@ def stream_dated_files(spark: SparkSession, tables: str) -> DataFrame:
     arrived = write_files(read_file_table(spark, tables, "rain_files"), f"{folder}/inbox")
     job = DatedJob(f"{folder}/outputs", DATA_NAME, extension=EXTENSION)
     files_per_batch = max(-(-arrived.count // BATCHES), 1)
-    drain(reproject.reproject_arriving_files(spark, f"{folder}/inbox", job, folder, files_per_batch))
+    drain(
+        reproject.reproject_arriving_files(spark, f"{folder}/inbox", job, folder, files_per_batch)
+    )
     manifest = reproject.dated_manifest(folder).read(spark)
     outputs = scan_files(spark, job.storage.prepare(job.destination))
-    return describe_outputs(manifest, outputs, "name").select("path", "status", "prefix", "name", *CHECKSUMS)
+    return describe_outputs(manifest, outputs, "name").select(
+        "path", "status", "prefix", "name", *CHECKSUMS
+    )
 
 
 def stream_sequencefile(spark: SparkSession, tables: str) -> DataFrame:

@@ -70,9 +70,11 @@ def warp_local_utm(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rectify_unplaced_rasters(spark: SparkSession, tables: str) -> DataFrame:
-    """Rasters without a usable georeference, placed by their control points and warped to Albers."""
+    """Rasters without a usable georeference, placed by control points and warped to Albers."""
     cells, rasters = read_selection(spark, tables, "NOT placed")
-    points = georeference.project_control_points(read_table(spark, tables, "control_points"), ALBERS)
+    points = georeference.project_control_points(
+        read_table(spark, tables, "control_points"), ALBERS
+    )
     plans = plan_warp(georeference.place_by_fit(rasters, points, ALBERS), ALBERS)
     x, y = to_ground("px + 0.5D", "py + 0.5D", "target")
     return warp_cells(cells, plans, ALBERS, keep=("raster_id", "target")).selectExpr(

@@ -65,7 +65,15 @@ def _write_blocks(parts: DataFrame, destination: str, storage: Storage) -> Writt
         "grid", dtype=storable_dtype("dtype"), colour=PLAIN_COLOUR, metadata="string(NULL)"
     )
     needed = parts.selectExpr(
-        "output", "label", "window", f"{profile} AS profile", "w", "h", "halo", "band_count", "pixels"
+        "output",
+        "label",
+        "window",
+        f"{profile} AS profile",
+        "w",
+        "h",
+        "halo",
+        "band_count",
+        "pixels",
     )
     return write_geotiffs(needed, _paint_blocks, destination, storage)
 

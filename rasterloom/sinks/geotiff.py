@@ -44,7 +44,10 @@ def output_profile(grid: str, **changes: str) -> str:
     """
     tiles = struct(tiled=True, block_width=TILE_SIZE, block_height=TILE_SIZE, interleave="'pixel'")
     strip = struct(
-        tiled=False, block_width=f"{grid}.width", block_height=f"{grid}.height", interleave="'pixel'"
+        tiled=False,
+        block_width=f"{grid}.width",
+        block_height=f"{grid}.height",
+        interleave="'pixel'",
     )
     layout = f"if(greatest({grid}.width, {grid}.height) > {TILE_SIZE}, {tiles}, {strip})"
     fields = {"grid": grid, "layout": layout, "origin": "string(NULL)", **changes}
@@ -79,7 +82,9 @@ def split_into_parts(outputs: DataFrame, widest: int = PART_SIDE) -> DataFrame:
         height="least(part_height, profile.grid.height - part_y)",
     )
     return (
-        sized.selectExpr("*", "explode(sequence(0, profile.grid.height - 1, part_height)) AS part_y")
+        sized.selectExpr(
+            "*", "explode(sequence(0, profile.grid.height - 1, part_height)) AS part_y"
+        )
         .selectExpr("*", "explode(sequence(0, profile.grid.width - 1, part_width)) AS part_x")
         .selectExpr(*outputs.columns, f"{window} AS window")
     )
@@ -112,7 +117,9 @@ def encode_geotiffs(parts: DataFrame, paint: Painter, partitions: int) -> DataFr
 
 def _render(parts: DataFrame, paint: Painter, deliver: _Deliver, tasks: int) -> DataFrame:
     finished = f"{RECEIPT}, label {parts.schema['label'].dataType.simpleString()}, content binary"
-    unfinished = f"profile {PROFILE_TYPE}, first_block bigint, blocks array<bigint>, sizes array<bigint>"
+    unfinished = (
+        f"profile {PROFILE_TYPE}, first_block bigint, blocks array<bigint>, sizes array<bigint>"
+    )
 
     def compress(rows: Iterator[Record]) -> Iterator[Record]:
         for part, pixels in paint(map(_typed, rows)):
@@ -139,7 +146,9 @@ def _render(parts: DataFrame, paint: Painter, deliver: _Deliver, tasks: int) ->
 
 
 def _typed(part: Record) -> Record:
-    return part | {"profile": Profile.from_record(part["profile"]), "window": Window(**part["window"])}
+    return part | {
+        "profile": Profile.from_record(part["profile"]), "window": Window(**part["window"])
+    }
 
 
 def _file_pieces(first: Record, rest: Iterator[Record]) -> Iterator[bytes]:

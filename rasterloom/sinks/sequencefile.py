@@ -12,7 +12,9 @@ DEFAULT_PARTITIONS = 250
 _OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 
 
-def write_sequencefile(files: DataFrame, destination: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+def write_sequencefile(
+    files: DataFrame, destination: str, partitions: int = DEFAULT_PARTITIONS
+) -> None:
     """Store each ``content`` under the name in its ``path``, in at most ``partitions`` part files.
 
     Records with equal names all stay. ``destination`` must not exist yet. Spark has no DataFrame

@@ -42,14 +42,18 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Store ``changes``, at most one row per key. The signature suits ``foreachBatch``."""
-        rows = changes.selectExpr(*StructType.fromDDL(self.schema).names, f"{version}L AS {VERSION}")
+        rows = changes.selectExpr(
+            *StructType.fromDDL(self.schema).names, f"{version}L AS {VERSION}"
+        )
         rows.write.mode("append").parquet(full_uri(self.folder))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if nothing was ever merged."""
         history = self.history(spark)
         values = [name for name in history.columns if name not in (*self.keys, VERSION)]
-        current = aggregate(history, self.keys, row=f"max_by(struct({', '.join(values)}), {VERSION})")
+        current = aggregate(
+            history, self.keys, row=f"max_by(struct({', '.join(values)}), {VERSION})"
+        )
         return current.select(*self.keys, "row.*")
 
     def history(self, spark: SparkSession) -> DataFrame:

@@ -97,7 +97,9 @@ def describe_outputs(
 
 def placement_status() -> str:
     """SQL for the first thing that keeps a catalogued file from being placed, or ``ok``."""
-    faults = first_case("ok", no_crs="crs IS NULL", unknown_crs="NOT crs_known", no_affine="NOT placed")
+    faults = first_case(
+        "ok", no_crs="crs IS NULL", unknown_crs="NOT crs_known", no_affine="NOT placed"
+    )
     return f"coalesce(problem, {faults})"
 
 
@@ -123,7 +125,9 @@ def read_file_cells(catalog: DataFrame, storage: Storage = DEFAULT_STORAGE) -> D
         map_records(shares.select("path", "source", "share", "shares"), decode, schema)
         .selectExpr("*", "posexplode(pixels) AS (slot, value)")
         .where("NOT isnan(value)")
-        .selectExpr("path", "band", "x + slot % width AS px", "y + int(slot div width) AS py", "value")
+        .selectExpr(
+            "path", "band", "x + slot % width AS px", "y + int(slot div width) AS py", "value"
+        )
     )
 
 
@@ -142,7 +146,9 @@ def source_opener(storage: Storage) -> Callable[[Record], GeoTiff]:
 
 def _in_shares(files: DataFrame, count: str) -> DataFrame:
     counted = assign(files, shares=f"int(greatest(ceil({count}), 1))")
-    return spread(counted.selectExpr("*", "explode(sequence(0, shares - 1)) AS share"), "path", "share")
+    return spread(
+        counted.selectExpr("*", "explode(sequence(0, shares - 1)) AS share"), "path", "share"
+    )
 
 
 def _examine(file: Record, storage: Storage, registry: Registry) -> Record:

@@ -48,9 +48,9 @@ def track_point_tiles(points: DataFrame, folder: str, zoom: int = 10) -> DataStr
     Points without a time, or off the map, are ignored.
     """
     timed = compute(points.where("observed_at IS NOT NULL"), epsg=known_epsg("crs"))
-    half, last = double(HALF_WORLD), 2**zoom - 1
+    half, last, nudge = double(HALF_WORLD), 2**zoom - 1, double(EDGE_NUDGE)
     column, row = (
-        f"try_cast(floor({double(2 ** (zoom - 1))} * ({offset}) / {half} + {double(EDGE_NUDGE)}) AS int)"
+        f"try_cast(floor({double(2**zoom / 2)} * ({offset}) / {half} + {nudge}) AS int)"
         for offset in (f"x + {half}", f"{half} - y")
     )
     tiled = transform_columns(timed, ("x", "y"), "epsg", WEB_MERCATOR).selectExpr(
@@ -63,6 +63,9 @@ def track_point_tiles(points: DataFrame, folder: str, zoom: int = 10) -> DataStr
     on_map = tiled.where(f"tile_x BETWEEN 0 AND {last} AND tile_y BETWEEN 0 AND {last}")
     table = point_table(folder)
     counts = aggregate(
-        on_map.dropDuplicates(["point_id"]), table.keys, n_points="count(*)", n_labelled="count(land_class)"
+        on_map.dropDuplicates(["point_id"]),
+        table.keys,
+        n_points="count(*)",
+        n_labelled="count(land_class)",
     )
     return for_each_batch(counts, folder, table.merge)

@@ -22,7 +22,11 @@ def dated_manifest(folder: str) -> KeyedTable:
 
 
 def reproject_arriving_files(
-    spark: SparkSession, source: str, job: dated.DatedJob, folder: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    source: str,
+    job: dated.DatedJob,
+    folder: str,
+    files_per_batch: int = 10_000,
 ) -> DataStreamWriter:
     """Watch ``source``, run ``job`` on new files, and add them to :func:`dated_manifest`.
 
@@ -36,7 +40,9 @@ def reproject_arriving_files(
         known = manifest.history(session).select("path").hint("merge")
         passed_over = scan_files(session, source, job.storage).where(PASSED_OVER)
         unreported = passed_over.join(known, "path", "left_anti").select(files.columns)
-        manifest.merge(job.run(files.where(f"NOT ({PASSED_OVER})").union(unreported)).manifest, batch_id)
+        manifest.merge(
+            job.run(files.where(f"NOT ({PASSED_OVER})").union(unreported)).manifest, batch_id
+        )
 
     return for_each_batch(watch_folder(spark, source, files_per_batch), folder, store)
 

@@ -53,8 +53,10 @@ def activity_table(folder: str) -> KeyedTable:
     return KeyedTable(f"{folder}/activity", ["path", "period"], schema)
 
 
-def track_activity(events: DataFrame, folder: str, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
-    """Keep :func:`activity_table` current. Its state is keyed by path, so no folder is a hot key."""
+def track_activity(
+    events: DataFrame, folder: str, gap: timedelta = SESSION_GAP
+) -> DataStreamWriter:
+    """Keep :func:`activity_table` current. State is keyed by path, so no folder is a hot key."""
     since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'0001-01-01 00:00:00', event_time)"
     facts = events.selectExpr(
         "event_id",
@@ -84,7 +86,9 @@ def find_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     runs over one row per folder and period, however many events there are.
     """
     activity = checkpoint(assign(activity, folder=folder_of("path")))
-    periods = aggregate(activity, ["folder", "period"], opens="min(first_time)", closes="max(last_time)")
+    periods = aggregate(
+        activity, ["folder", "period"], opens="min(first_time)", closes="max(last_time)"
+    )
     in_order = "OVER (PARTITION BY folder ORDER BY period)"
     pause = f"timestampdiff(MICROSECOND, lag(closes) {in_order}, opens)"
     numbered = assign(periods, pause=pause).selectExpr(

@@ -100,7 +100,12 @@ def _custom_settings(keys: dict[int, int | str]) -> dict[str, object] | None:
         shift = ",".join(map(repr, base.to_wgs84))
         settings = {"a": radius, "b": radius * (1 - flattening), "towgs84": shift or 0}
     elif _SEMI_MAJOR in keys:
-        names = {"a": _SEMI_MAJOR, "b": _SEMI_MINOR, "rf": _INVERSE_FLATTENING, "towgs84": _TO_WGS84}
+        names = {
+            "a": _SEMI_MAJOR,
+            "b": _SEMI_MINOR,
+            "rf": _INVERSE_FLATTENING,
+            "towgs84": _TO_WGS84,
+        }
         settings = {name: keys[key] for name, key in names.items() if key in keys}
     else:
         return None

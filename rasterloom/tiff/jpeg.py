@@ -49,7 +49,9 @@ def unpack_jpeg(pieces: Iterator[bytes]) -> Iterator[bytes]:
         own, blocks = np.split(blocks, [h * v], axis=2)
         samples = (own * segments[_QUANTISATION, table]) @ _PATTERNS + 128
         plane = samples.reshape(down, across, v, h, 8, 8).transpose(0, 2, 4, 1, 3, 5)
-        planes.append(plane.reshape(down * v * 8, -1).repeat(tallest // v, 0).repeat(widest // h, 1))
+        planes.append(
+            plane.reshape(down * v * 8, -1).repeat(tallest // v, 0).repeat(widest // h, 1)
+        )
     yield _to_bytes(np.dstack(planes)[:height, :width]).tobytes()
 
 
@@ -84,7 +86,7 @@ def _read_segments(data: bytes) -> tuple[dict, bytes]:
 
 @lru_cache(maxsize=16)
 def _code_table(definition: bytes) -> list[tuple[int, int, int]]:
-    """For each 16 bits that may come next: the code's length, its run of zeros, its value's bits."""
+    """By the next 16 bits: the code's length, its run of zeros and the size of its value."""
     lengths = [length for length, count in enumerate(definition[:16], 1) for _ in range(count)]
     table = []
     for length, symbol in zip(lengths, definition[16:]):

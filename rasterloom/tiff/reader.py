@@ -80,7 +80,9 @@ class GeoTiff:
             pixels = np.concatenate([pixels, np.where(masks[0][:1], 255, 0).astype(pixels.dtype)])
         return pixels
 
-    def chunks(self, share: int = 0, shares: int = 1) -> Iterator[tuple[Window, np.ndarray, np.ndarray]]:
+    def chunks(
+        self, share: int = 0, shares: int = 1
+    ) -> Iterator[tuple[Window, np.ndarray, np.ndarray]]:
         """Decode one of ``shares`` parts of the file, as windows with their pixels and validity.
 
         Windows without a valid pixel are passed over. In a sparse file they all point to one
@@ -94,7 +96,9 @@ class GeoTiff:
         height -= height % layout.block_height if height > layout.block_height else 0
         windows = list(grid.window.split(width, height))
         blank = set()
-        for window in windows[len(windows) * share // shares : len(windows) * (share + 1) // shares]:
+        for window in windows[
+            len(windows) * share // shares : len(windows) * (share + 1) // shares
+        ]:
             blocks = frozenset(place for image in self._images for place in image.places(window))
             if blocks not in blank:
                 pixels = self.read(window)
@@ -198,7 +202,9 @@ class _Image:
         if self._bits != 8 * size:
             packed = np.frombuffer(raw, np.uint8).reshape(height, -1)
             bits = np.unpackbits(packed, axis=1, count=shape[1] * shape[2] * self._bits)
-            return bits.reshape(*shape, self._bits) @ (1 << np.arange(self._bits)[::-1]).astype("u2")
+            return bits.reshape(*shape, self._bits) @ (1 << np.arange(self._bits)[::-1]).astype(
+                "u2"
+            )
         if self._predictor == 3:
             steps = np.frombuffer(raw, np.uint8).reshape(height, -1, self._samples)
             by_significance = steps.cumsum(axis=1, dtype=np.uint8).reshape(height, size, -1)

@@ -22,13 +22,17 @@ _UNASSOCIATED_ALPHA = 2
 _TYPE_CODES = {np.dtype(name): code for code, name in FIELD_TYPES.items()}
 
 
-def encode_blocks(profile: Profile, window: Window, pixels: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def encode_blocks(
+    profile: Profile, window: Window, pixels: np.ndarray
+) -> Iterator[tuple[int, bytes]]:
     """Compress a window that begins on a block boundary. Each block comes with its number."""
     tiled, width, height, _ = profile.layout
     planes, down, across = profile.block_counts
     for plane, bands in enumerate(np.split(pixels, planes)):
         for block in window.split(width, height):
-            padded = np.zeros((height if tiled else block.height, width, len(bands)), _stored(profile))
+            padded = np.zeros(
+                (height if tiled else block.height, width, len(bands)), _stored(profile)
+            )
             padded[: block.height, : block.width] = bands[block.within(window)].transpose(1, 2, 0)
             index = (plane * down + block.y // height) * across + block.x // width
             yield index, zlib.compress(padded)
@@ -92,13 +96,17 @@ def _describe(profile: Profile) -> dict[Tag, np.ndarray]:
         tags[Tag.TILE_WIDTH] = np.uint32([block_width])
     if palette:
         unused = 2 ** (8 * dtype.itemsize) - len(palette) // 3
-        tags[Tag.COLOUR_MAP] = np.pad(np.uint16(palette).reshape(3, -1), ((0, 0), (0, unused))).ravel()
+        tags[Tag.COLOUR_MAP] = np.pad(
+            np.uint16(palette).reshape(3, -1), ((0, 0), (0, unused))
+        ).ravel()
     texts = {
         Tag.DOCUMENT_NAME: profile.origin,
         Tag.METADATA: profile.metadata,
         Tag.NODATA: None if profile.nodata is None else repr(profile.nodata).removesuffix(".0"),
     }
-    tags.update({tag: np.frombuffer(f"{text}\0".encode(), "S1") for tag, text in texts.items() if text})
+    tags.update(
+        {tag: np.frombuffer(f"{text}\0".encode(), "S1") for tag, text in texts.items() if text}
+    )
     return {tag: values for tag, values in tags.items() if len(values)}
 
 

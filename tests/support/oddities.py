@@ -28,11 +28,17 @@ def write_tables_with_odd_rows(samples, folder):
         "ground_points": _ground_points(),
         "control_points": _control_points(),
         "clip_areas": _areas(),
-        "rain_stations": [(-1, "edge", 180.0, 0.0), (-2, "corner", -180.0, 90.0), (-3, "lost", NAN, 0.0)],
+        "rain_stations": [
+            (-1, "edge", 180.0, 0.0),
+            (-2, "corner", -180.0, 90.0),
+            (-3, "lost", NAN, 0.0),
+        ],
     }
     for name, rows in added.items():
         table = pq.read_table(samples / f"{name}.parquet")
-        odd = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
+        odd = pa.Table.from_pylist(
+            [dict(zip(table.column_names, row)) for row in rows], table.schema
+        )
         pq.write_table(pa.concat_tables([table, odd]), folder / f"{name}.parquet")
 
 
@@ -55,21 +61,46 @@ def _rasters():
         ("imagery", "EPSG:4326", _SITE, noise((3, 8, 70), "uint16", 900, 990), "uint16", 0),
         ("imagery", "EPSG:4326", _SITE, noise((1, 4, 4), "uint16"), "uint16", 0),
         ("canopy", "EPSG:32733", (20, 35, 4e5, 4, -60, 7e6), extremes, "uint8", 255),
-        ("canopy", "EPSG:32660", (30, 0, 833800, 0, -30, 300), noise((1, 9, 20), "uint8"), "uint8", -1),
-        ("Canopy/é", "EPSG:4326", (STEP, 0, 20, 0, -STEP, 80), noise((1, 66, 70), "f4"), "complex", NAN),
+        (
+            "canopy",
+            "EPSG:32660",
+            (30, 0, 833800, 0, -30, 300),
+            noise((1, 9, 20), "uint8"),
+            "uint8",
+            -1,
+        ),
+        (
+            "Canopy/é",
+            "EPSG:4326",
+            (STEP, 0, 20, 0, -STEP, 80),
+            noise((1, 66, 70), "f4"),
+            "complex",
+            NAN,
+        ),
         ("", "EPSG:3857", (40, 0, -80, 0, -40, 80), noise((1, 4, 4), "f8", -9, 300), "uint8", NAN),
         ("rain", "EPSG:4269", (5, 0, 0, 0, 2.5, -90), noise((1, 72, 72), "f4"), "float32", 1e39),
         ("population", "EPSG:4326", (1, 2, 0, 2, 4, 0), noise((1, 5, 5), "uint8"), "uint8", None),
-        ("population", None, (None,) * 6, np.pad(np.ones((1, 3, 3)), ((0, 0), (1, 1), (1, 1))), "int32", None),
+        (
+            "population",
+            None,
+            (None,) * 6,
+            np.pad(np.ones((1, 3, 3)), ((0, 0), (1, 1), (1, 1))),
+            "int32",
+            None,
+        ),
         ("population", "EPSG:4326", _SITE, np.ones((1, 0, 4)), "uint8", None),
         ("empty", "EPSG:4326", _SITE, np.full((2, 300, 2), NAN), "float32", -9999.9),
     ]
-    headers, cells = [], [(404, 1, 0, 0, 1.0), (1, 0, 0, 0, 1.0), (1, 1, -1, 0, 1.0), (4, 1, 60, 60, None)]
+    headers, cells = (
+        [], [(404, 1, 0, 0, 1.0), (1, 0, 0, 0, 1.0), (1, 1, -1, 0, 1.0), (4, 1, 60, 60, None)]
+    )
     for raster_id, (layer, crs, affine, pixels, dtype, nodata) in enumerate(rasters, 1):
         bands, height, width = pixels.shape
         when = MAY if raster_id % 3 else None
         headers.append((raster_id, layer, when, crs, width, height, *affine, dtype, bands, nodata))
-        own = [(raster_id, b + 1, x, y, float(v)) for (b, y, x), v in np.ndenumerate(pixels) if v == v]
+        own = [
+            (raster_id, b + 1, x, y, float(v)) for (b, y, x), v in np.ndenumerate(pixels) if v == v
+        ]
         beyond = [(1, width, 0), (1, 0, height), (bands + 1, 0, 0), (1, 2**31 - 1, 2**31 - 1)]
         cells += own + own[::7] + [(raster_id, *place, 1.0) for place in beyond]
     return headers, cells
@@ -84,10 +115,14 @@ def _land_files():
         pixels = noise((2, 6, 6), "int16", 0, 4, seed)
         return tiffs.build(pixels, 32614, (30, 0, 5e5 + 30 * column, 0, -30, 4e6), nodata)
 
-    wide = tiffs.build(noise((1, 20, 1700), "uint8"), affine=_SITE, rows_per_strip=3, compression="deflate")
+    wide = tiffs.build(
+        noise((1, 20, 1700), "uint8"), affine=_SITE, rows_per_strip=3, compression="deflate"
+    )
     tags = {"a<b": ' "x" & y\n', "雨": ""}
     return {
-        "top.tif": tiffs.build(noise((3, 5, 7), "uint32", 3e9, 4e9), tags=tags, planar=True, point=True),
+        "top.tif": tiffs.build(
+            noise((3, 5, 7), "uint32", 3e9, 4e9), tags=tags, planar=True, point=True
+        ),
         "odd/wide.tif": wide,
         "odd/torn.tif": wide[:30000] + bytes(50) + wide[30050:],
         "odd/_hidden/.a [1]+%20(b).tif": tiffs.build(noise((1, 1, 1), "f8"), nodata="nan"),

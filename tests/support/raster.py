@@ -14,7 +14,9 @@ KERNELS = {
     "bilinear": (1, lambda t: 1 - t),
     "cubic": (
         2,
-        lambda t: np.where(t <= 1, 1.5 * t**3 - 2.5 * t**2 + 1, -0.5 * t**3 + 2.5 * t**2 - 4 * t + 2),
+        lambda t: np.where(
+            t <= 1, 1.5 * t**3 - 2.5 * t**2 + 1, -0.5 * t**3 + 2.5 * t**2 - 4 * t + 2
+        ),
     ),
     "cubic_spline": (2, lambda t: np.where(t <= 1, 3 * t**3 - 6 * t**2 + 4, (2 - t) ** 3) / 6),
     "lanczos": (3, lambda t: np.sinc(t) * np.sinc(t / 3)),
@@ -67,7 +69,9 @@ class Raster:
 
     @cached_property
     def bounds(self):
-        x, y = self.ground(np.array([0, 1, 0, 1]) * self.width, np.array([0, 0, 1, 1]) * self.height)
+        x, y = self.ground(
+            np.array([0, 1, 0, 1]) * self.width, np.array([0, 0, 1, 1]) * self.height
+        )
         return x.min(), y.min(), x.max(), y.max()
 
     @property
@@ -113,8 +117,12 @@ class Raster:
                 across, down = np.abs(i + 0.5 - u), np.abs(j + 0.5 - v)
                 weight = kernel(across) * kernel(down) * (np.maximum(across, down) < radius)
                 cell = self.at(i, j)
-                total, weights = total + weight * np.nan_to_num(cell), weights + weight * ~np.isnan(cell)
-        missing = np.isnan(self.at(np.floor(u + 1e-9), np.floor(v + 1e-9))) | (np.abs(weights) < 1e-6)
+                total, weights = (
+                    total + weight * np.nan_to_num(cell), weights + weight * ~np.isnan(cell)
+                )
+        missing = np.isnan(self.at(np.floor(u + 1e-9), np.floor(v + 1e-9))) | (
+            np.abs(weights) < 1e-6
+        )
         return total / np.where(missing, np.nan, weights)
 
     def footprint(self, code, bounds=None):
@@ -130,7 +138,9 @@ class Raster:
             return None
         bounds, width, height = self.bounds, self.width, self.height
         if world:
-            width, height = 360 * width / (bounds[2] - bounds[0]), 170.12 * height / (bounds[3] - bounds[1])
+            width, height = (
+                360 * width / (bounds[2] - bounds[0]), 170.12 * height / (bounds[3] - bounds[1])
+            )
             bounds = -180, -85.06, 180, 85.06
         if not (footprint := self.footprint(code, bounds)):
             return None
@@ -197,7 +207,9 @@ class Raster:
         return values
 
     def _summarise_boxes(self, target, method):
-        corners = target.ground(*np.meshgrid(np.arange(target.width + 1), np.arange(target.height + 1)))
+        corners = target.ground(
+            *np.meshgrid(np.arange(target.width + 1), np.arange(target.height + 1))
+        )
         u, v = self.position(target.code, *corners)
         result = np.full((self.bands, target.height, target.width), np.nan)
         for py, px in np.ndindex(target.height, target.width):

@@ -45,7 +45,9 @@ class Tables:
             stored = np.full(shape, np.nan)
             stored[*places[:, inside]] = own.value[inside]
             affine = tuple(header[term] for term in "abcdef")
-            rasters.append(Raster(header["crs"], affine, stored, header["dtype"], header["nodata"], header))
+            rasters.append(
+                Raster(header["crs"], affine, stored, header["dtype"], header["nodata"], header)
+            )
         return rasters
 
     def regional(self, layer=None):
@@ -75,7 +77,9 @@ class Tables:
 
 
 def date_token(name):
-    found = re.search(r"(?<=3IMERG\.)\d{8}", name, re.A) or re.search(r"\d{4}\.\d\d\.\d\d", name, re.A)
+    found = re.search(r"(?<=3IMERG\.)\d{8}", name, re.A) or re.search(
+        r"\d{4}\.\d\d\.\d\d", name, re.A
+    )
     return found and found[0].replace(".", "")
 
 

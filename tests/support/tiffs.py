@@ -43,7 +43,9 @@ def build(
             if tile:
                 padding = (0, 0), (0, tile - block.shape[1]), (0, tile - block.shape[2])
                 block = np.pad(block, padding, constant_values=77)
-            blocks.append(_compress(_predict(block.transpose(1, 2, 0), predictor, order), compression))
+            blocks.append(
+                _compress(_predict(block.transpose(1, 2, 0), predictor, order), compression)
+            )
 
     start = 16 if big else 8
     pointer = 16 if big else 4
@@ -57,7 +59,9 @@ def build(
         284: (3, [1 + planar]),
         317: (3, [predictor]),
         339: (3, ["_uif".index(pixels.dtype.kind)] * bands),
-        324 if tile else 273: (pointer, [start + sum(map(len, blocks[:k])) for k in range(len(blocks))]),
+        324
+        if tile
+        else 273: (pointer, [start + sum(map(len, blocks[:k])) for k in range(len(blocks))]),
         325 if tile else 279: (pointer, list(map(len, blocks))),
         **({322: (3, [tile]), 323: (3, [tile])} if tile else {278: (4, [block_height])}),
     }
@@ -90,7 +94,9 @@ def assemble(body, directories, order="<", big=False):
             raw = struct.pack(f"{order}{len(values)}{_FORMATS[kind]}", *values)
             if len(raw) > room:
                 raw, data = struct.pack(order + wide, len(data)), data + raw
-            table += struct.pack(f"{order}HH{wide}", tag, kind, len(values)) + raw.ljust(room, b"\0")
+            table += struct.pack(f"{order}HH{wide}", tag, kind, len(values)) + raw.ljust(
+                room, b"\0"
+            )
         struct.pack_into(order + wide, data, link, len(data))
         data += table + bytes(room)
         link = len(data) - room
@@ -127,7 +133,9 @@ def _parse(data):
     width, height, bands = first[256], first[257], first.get(277, 1)
     dtype = np.dtype(f"{order}{'_uif'[first.get(339, 1)]}{first[258] // 8}")
     tiled, planar = 322 in fields, first.get(284) == 2 and bands > 1
-    across, down = (first[322], first[323]) if tiled else (width, min(first.get(278, height), height))
+    across, down = (
+        (first[322], first[323]) if tiled else (width, min(first.get(278, height), height))
+    )
     compression = {code: name for name, code in COMPRESSIONS.items()}[first[259]]
 
     pixels = np.zeros((bands, height + down, width + across), dtype.name)
@@ -159,7 +167,9 @@ def _parse(data):
         "layout": (tiled, across, down, "band" if planar else "pixel"),
     }
     nodata = float(texts[42113]) if 42113 in texts else None
-    return Raster(code and f"EPSG:{code}", affine, pixels[:, :height, :width], dtype.name, nodata, facts)
+    return Raster(
+        code and f"EPSG:{code}", affine, pixels[:, :height, :width], dtype.name, nodata, facts
+    )
 
 
 def _predict(block, predictor, order):

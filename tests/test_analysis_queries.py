@@ -6,7 +6,13 @@ import numpy as np
 
 from rasterloom.queries import analysis
 from tests.support.compare import assert_rows, rows_of
-from tests.support.plain import connected_sets, four_neighbours, group_by, most_frequent, observations
+from tests.support.plain import (
+    connected_sets,
+    four_neighbours,
+    group_by,
+    most_frequent,
+    observations,
+)
 
 
 def valid(values):
@@ -64,14 +70,18 @@ def test_undeclared_nodata(spark, tables):
             extreme = len(set(values)) > 1 and candidate in (values.min(), values.max())
             finding = len(border), candidate, count, extreme and count >= len(border) / 5
         expected.append((raster["raster_id"], *finding))
-    columns = "raster_id bigint, n_border bigint, candidate double, n_candidate bigint, suggested boolean"
+    columns = (
+        "raster_id bigint, n_border bigint, candidate double, n_candidate bigint, suggested boolean"
+    )
     assert_rows(analysis.undeclared_nodata(spark, tables.folder), expected, columns)
 
 
 def test_quantiles_are_values_of_the_right_rank(spark, tables):
     pools = {key: np.concatenate(parts) for key, parts in pooled_bands(tables, "layer").items()}
     rows = sorted(rows_of(analysis.approx_value_quantiles(spark, tables.folder)))
-    assert [row[:3] for row in rows] == [(*key, pct) for key in sorted(pools) for pct in (2, 25, 50, 75, 98)]
+    assert [row[:3] for row in rows] == [
+        (*key, pct) for key in sorted(pools) for pct in (2, 25, 50, 75, 98)
+    ]
     for layer, band, pct, n, value in rows:
         values = pools[layer, band]
         assert n == len(values) and value in values
@@ -102,13 +112,24 @@ def test_class_areas(spark, tables):
     for warped in filter(None, (raster.reproject(5070) for raster in tables.regional("landcover"))):
         classes = Counter(valid(warped.values[0]))
         for value, n in classes.items():
-            expected.append((warped["raster_id"], value, n, n * warped.affine[0] ** 2 / 1e4, n / classes.total()))
+            expected.append(
+                (
+                    warped["raster_id"],
+                    value,
+                    n,
+                    n * warped.affine[0] ** 2 / 1e4,
+                    n / classes.total(),
+                )
+            )
     columns = "raster_id bigint, land_class double, n_pixels bigint, hectares double, share double"
     assert_rows(analysis.class_areas(spark, tables.folder), expected, columns, key=2)
 
 
 def test_land_cover_change(spark, tables):
-    dated = ([value for raster, value in seen if raster["acquired_at"]] for seen in land_cover(tables).values())
+    dated = (
+        [value for raster, value in seen if raster["acquired_at"]]
+        for seen in land_cover(tables).values()
+    )
     changes = Counter((values[0], values[-1]) for values in dated if len(values) > 1)
     expected = [(*change, n, 0.09 * n) for change, n in changes.items()]
     columns = "from_class double, to_class double, n_pixels bigint, hectares double"
@@ -121,7 +142,9 @@ def test_class_patches(spark, tables):
     for value, pixels in group_by(top, lambda pixel: top[pixel][1]).items():
         for patch in connected_sets(pixels, four_neighbours):
             winners = {top[pixel][0]["raster_id"] for pixel in patch}
-            expected.append((*min(patch, key=lambda pixel: pixel[::-1]), value, len(patch), len(winners)))
+            expected.append(
+                (*min(patch, key=lambda pixel: pixel[::-1]), value, len(patch), len(winners))
+            )
     columns = "first_gx int, first_gy int, land_class double, n_pixels bigint, n_rasters int"
     assert_rows(analysis.class_patches(spark, tables.folder), expected, columns, key=2)
 
@@ -133,7 +156,10 @@ def test_valid_regions(spark, tables):
         for region in connected_sets(pixels, four_neighbours):
             first, (xs, ys) = min(region, key=lambda pixel: pixel[::-1]), zip(*region)
             expected.append((raster["raster_id"], *first, len(region), min(xs), max(xs), max(ys)))
-    columns = "raster_id bigint, first_px int, first_py int, n_cells bigint, px_min int, px_max int, py_max int"
+    columns = (
+        "raster_id bigint, first_px int, first_py int, n_cells bigint, px_min int, "
+        "px_max int, py_max int"
+    )
     assert_rows(analysis.valid_regions(spark, tables.folder), expected, columns, key=3)
 
 
@@ -152,7 +178,9 @@ def test_classifier_is_right_on_held_out_points(spark, tables):
     rows = rows_of(analysis.classify_land_cover(spark, tables.folder))
     predicted = {row[:3]: row[3] for row in rows}
     assert len(rows) == len(samples) and predicted.keys() == samples.keys()
-    assert len({(samples[pixel], label) for pixel, label in predicted.items()}) == len(set(samples.values()))
+    assert len({(samples[pixel], label) for pixel, label in predicted.items()}) == len(
+        set(samples.values())
+    )
 
     pairs = [
         (point["point_id"] % 5 == 0, point["land_class"], predicted[raster["raster_id"], *cell])

@@ -82,7 +82,9 @@ def test_read_cells(spark, tables):
             py, px = np.nonzero(~np.isnan(pixels))
             values = pixels[py, px]
             extremes = (values.min(), values.max()) if len(values) else (None, None)
-            expected.append((path, band, len(values), *extremes, values.sum(), values @ (px + 2 * py)))
+            expected.append(
+                (path, band, len(values), *extremes, values.sum(), values @ (px + 2 * py))
+            )
     columns = (
         "path string, band int, n_valid bigint, value_min double, value_max double, "
         "value_sum double, moment double"
@@ -93,7 +95,17 @@ def test_read_cells(spark, tables):
 def test_recompress_files(spark, tables):
     sizes = {file["path"]: len(file["content"]) for file in tables.files("land_files")}
     expected = [
-        (path, sizes[path], "deflate", r.width, r.height, r.dtype, r.sentinel, r["tags"], *r.checksums())
+        (
+            path,
+            sizes[path],
+            "deflate",
+            r.width,
+            r.height,
+            r.dtype,
+            r.sentinel,
+            r["tags"],
+            *r.checksums(),
+        )
         for path, r in readable(tables)
     ]
     result = archives.recompress_files(spark, tables.folder)
@@ -121,26 +133,50 @@ def test_merge_tiles(spark, tables):
         return path.rpartition("/")[0], r.crs, r.dtype, r.bands, r.affine[0], r.affine[4]
 
     placed = sorted((path, r) for path, r in readable(tables) if r.placed)
-    upright = [(p, r) for p, r in placed if r.affine[1] == r.affine[3] == 0 < min(r.affine[0], -r.affine[4])]
+    upright = [
+        (p, r)
+        for p, r in placed
+        if r.affine[1] == r.affine[3] == 0 < min(r.affine[0], -r.affine[4])
+    ]
     expected = []
     for (*_, bands, a, e), files in group_by(upright, tile_set).items():
         tiles = [raster for _, raster in files]
         left, top = min(t.affine[2] for t in tiles), max(t.affine[5] for t in tiles)
         xs = [math.floor((t.affine[2] - left) / a + 0.5) for t in tiles]
         ys = [math.floor((t.affine[5] - top) / e + 0.5) for t in tiles]
-        width, height = max(x + t.width for x, t in zip(xs, tiles)), max(y + t.height for y, t in zip(ys, tiles))
+        width, height = max(x + t.width for x, t in zip(xs, tiles)), max(
+            y + t.height for y, t in zip(ys, tiles)
+        )
         canvas = np.full((bands, height, width), np.nan)
         for x, y, tile in zip(xs, ys, tiles):
             place = canvas[:, y : y + tile.height, x : x + tile.width]
             np.copyto(place, tile.values, where=np.isnan(place))
-        expected.append((files[0][0], len(files), left, top, width, height, *Raster(None, (), canvas).checksums()))
-    columns = f"first_path string, n_files bigint, x_min double, y_max double, width int, height int, {CHECKSUMS}"
+        expected.append(
+            (
+                files[0][0],
+                len(files),
+                left,
+                top,
+                width,
+                height,
+                *Raster(None, (), canvas).checksums(),
+            )
+        )
+    columns = (
+        "first_path string, n_files bigint, x_min double, y_max double, width int, "
+        f"height int, {CHECKSUMS}"
+    )
     assert_rows(archives.merge_tiles(spark, tables.folder), expected, columns)
 
 
 def test_copy_files(spark, tables):
     expected = [
-        (f["path"], f"tiles/{f['path']}", len(f["content"]), hashlib.sha256(f["content"]).hexdigest())
+        (
+            f["path"],
+            f"tiles/{f['path']}",
+            len(f["content"]),
+            hashlib.sha256(f["content"]).hexdigest(),
+        )
         for f in tables.rows("land_files")
     ]
     columns = "path string, object_key string, n_bytes bigint, sha256 string"
@@ -153,14 +189,24 @@ def test_sequencefile_roundtrip(spark, tables):
         + ((r.width, r.height, r.bands) if (r := f["raster"]) else (None, None, None))
         for f in tables.files("land_files")
     ]
-    columns = "record_key string, n_bytes bigint, sha256 string, width int, height int, band_count int"
+    columns = (
+        "record_key string, n_bytes bigint, sha256 string, width int, height int, band_count int"
+    )
     assert_rows(archives.sequencefile_roundtrip(spark, tables.folder), expected, columns, key=3)
 
 
 def test_key_collisions(spark, tables):
     expected = [
-        (name, len(files), len({f["content"] for f in files}), sum(len(f["content"]) for f in files))
-        + (min(f["path"] for f in files), max(map(itemgetter("modification_time", "path"), files))[1])
+        (
+            name,
+            len(files),
+            len({f["content"] for f in files}),
+            sum(len(f["content"]) for f in files),
+        )
+        + (
+            min(f["path"] for f in files),
+            max(map(itemgetter("modification_time", "path"), files))[1],
+        )
         for name, files in group_by(tables.files("land_files"), itemgetter("name")).items()
         if len(files) > 1
     ]
@@ -183,7 +229,10 @@ def test_tile_inventory(spark, tables):
 
 
 def test_missing_tiles(spark, tables):
-    named = ((re.fullmatch(r"(?i)(.*)_(\d+)_(\d+)\.tiff?", f["path"]), f) for f in tables.rows("land_files"))
+    named = (
+        (re.fullmatch(r"(?i)(.*)_(\d+)_(\d+)\.tiff?", f["path"]), f)
+        for f in tables.rows("land_files")
+    )
     tiles = {(name[1], int(name[2]), int(name[3])): file["length"] for name, file in named if name}
     expected = []
     for tile_set, members in group_by(tiles, itemgetter(0)).items():
@@ -191,7 +240,9 @@ def test_missing_tiles(spark, tables):
         rectangle = product([tile_set], *(range(min(axis), max(axis) + 1) for axis in axes))
         expected += [tile for tile in rectangle if not tiles.get(tile)]
     runs = rows_of(archives.missing_tiles(spark, tables.folder))
-    found = [(name, row, column) for name, row, first, last in runs for column in range(first, last + 1)]
+    found = [
+        (name, row, column) for name, row, first, last in runs for column in range(first, last + 1)
+    ]
     assert sorted(found) == sorted(expected) != []
 
 
@@ -200,7 +251,11 @@ def test_plan_workload(spark, tables):
     for folder, files in group_by(tables.files("land_files"), itemgetter("folder")).items():
         plans = [(r, grid) for f in files if (r := f["raster"]) and (grid := r.default_grid(5070))]
         sizes = [(grid.width * grid.height * r.bands, r.stored.itemsize) for r, grid in plans]
-        held = len(files), sum(len(f["content"]) for f in files), max(f["modification_time"] for f in files)
+        held = (
+            len(files),
+            sum(len(f["content"]) for f in files),
+            max(f["modification_time"] for f in files),
+        )
         pixels = sum(r.stored.size for r, _ in plans), sum(count for count, _ in sizes)
         n_crs = len({r.crs for r, _ in plans})
         expected.append((folder, *held, len(plans), *pixels, sum(map(math.prod, sizes)), n_crs))
@@ -230,10 +285,17 @@ def test_sequencefile_job(spark, tables):
 def test_sequencefile_job_with_options(spark, tables):
     expected = []
     for file in tables.files("land_files"):
-        status, out = warp_file(file["raster"] and replace(file["raster"], nodata=0.0), 3857, "bilinear")
-        described = (file["name"], out.width, out.height, 0.0, *out.checksums()) if out else [None] * 7
+        status, out = warp_file(
+            file["raster"] and replace(file["raster"], nodata=0.0), 3857, "bilinear"
+        )
+        described = (
+            (file["name"], out.width, out.height, 0.0, *out.checksums()) if out else [None] * 7
+        )
         expected.append((file["path"], status, *described))
-    columns = f"path string, status string, record_key string, width int, height int, nodata double, {CHECKSUMS}"
+    columns = (
+        "path string, status string, record_key string, width int, height int, "
+        f"nodata double, {CHECKSUMS}"
+    )
     assert_rows(land.job_sequencefile_options(spark, tables.folder), expected, columns, rel=1e-8)
 
 
@@ -249,7 +311,9 @@ def test_retile_and_reproject(spark, tables):
 
 
 def test_national_grids_keep_the_mean_of_each_file(spark, tables):
-    sources = {path: r for path, r in readable(tables) if r.default_grid(5070) and r.sentinel is not None}
+    sources = {
+        path: r for path, r in readable(tables) if r.default_grid(5070) and r.sentinel is not None
+    }
     rows = rows_of(land.job_any_epsg(spark, tables.folder))
     assert Counter(row[1] for row in rows)["EPSG:5069"] == len(tables.rows("land_files"))
     compared = Counter()
@@ -267,7 +331,9 @@ def test_refresh_outputs(spark, tables):
     changes = [e for e in tables.files("land_uploads") if e["event_type"] in ("put", "delete")]
     winners = {e["path"]: e for e in sorted(changes, key=itemgetter("event_time", "event_id"))}
     expected = []
-    for path in base.keys() | {path for path, event in winners.items() if event["event_type"] == "put"}:
+    for path in base.keys() | {
+        path for path, event in winners.items() if event["event_type"] == "put"
+    }:
         event, file = winners.get(path), base.get(path)
         if not event or (file and event["event_time"] <= file["modification_time"]):
             action, raster = "unchanged", file["raster"]
@@ -299,11 +365,18 @@ def test_run_requests(spark, tables):
             continue
         sources = [file["raster"] for file in files if file["raster"]]
         if override is not None:
-            sources = [replace(r, nodata=override) for r in sources if sentinel_of(override, r.dtype) is not None]
+            sources = [
+                replace(r, nodata=override)
+                for r in sources
+                if sentinel_of(override, r.dtype) is not None
+            ]
         sums = [out.checksums() for r in sources if (out := warp_file(r, code, method)[1])]
         totals = sum(n for n, _, _ in sums), sum(total for _, total, _ in sums)
         expected.append((request["request_id"], "done", len(files), len(sums), *totals))
-    columns = "request_id bigint, status string, n_matched bigint, n_written bigint, n_valid bigint, value_sum double"
+    columns = (
+        "request_id bigint, status string, n_matched bigint, n_written bigint, "
+        "n_valid bigint, value_sum double"
+    )
     assert_rows(land.job_run_requests(spark, tables.folder), expected, columns, rel=1e-8)
 
 
@@ -321,7 +394,10 @@ def test_resolve_nodata(spark, tables):
                 held = sentinel_of(override, dtype)
                 choice = "out_of_range" if held is None else "override", held
             expected.append((request["request_id"], file["path"], dtype, own, *choice))
-    columns = "request_id bigint, path string, dtype string, source_nodata double, origin string, nodata double"
+    columns = (
+        "request_id bigint, path string, dtype string, source_nodata double, "
+        "origin string, nodata double"
+    )
     assert_rows(land.resolve_nodata(spark, tables.folder), expected, columns, key=2, rel=0)
 
 

@@ -68,12 +68,16 @@ def test_every_registered_system_round_trips():
         lon = (origin.lon_0 + np.array([-2.0, 0.0, 2.5]) + 180) % 360 - 180
         lat = np.clip(origin.lat_1 or origin.lat_0, -80, 80) + np.array([-3.0, 0.5, 4.0])
         there = transform("EPSG:4326", f"EPSG:{code}", lon, lat)
-        np.testing.assert_allclose(transform(f"EPSG:{code}", "EPSG:4326", *there), (lon, lat), atol=2e-7)
+        np.testing.assert_allclose(
+            transform(f"EPSG:{code}", "EPSG:4326", *there), (lon, lat), atol=2e-7
+        )
 
 
 @pytest.mark.parametrize("code", [32601, 32615, 32733])
 def test_utm_is_right_to_a_micrometre_far_from_its_meridian(code):
-    lon, lat = np.meshgrid(code % 100 * 6 - 183 + np.linspace(-30, 30, 13), np.linspace(-80, 84, 15))
+    lon, lat = np.meshgrid(
+        code % 100 * 6 - 183 + np.linspace(-30, 30, 13), np.linspace(-80, 84, 15)
+    )
     found = transform("EPSG:4326", f"EPSG:{code}", lon, lat)
     np.testing.assert_allclose(found, earth.transform(4326, code, lon, lat), rtol=0, atol=1e-6)
 

@@ -19,7 +19,10 @@ def or_null(values):
 def usable_control_points(tables):
     rasters = defaultdict(dict)
     for point in tables.rows("control_points"):
-        row = np.array([point["u"], point["v"], *earth.transform(4326, 5070, point["lon"], point["lat"])], float)
+        row = np.array(
+            [point["u"], point["v"], *earth.transform(4326, 5070, point["lon"], point["lat"])],
+            float,
+        )
         rasters[point["raster_id"]] |= {point["gcp_id"]: row} if np.isfinite(row).all() else {}
     return rasters
 
@@ -52,7 +55,9 @@ def test_raster_footprints(spark, tables):
     for r in (raster for raster in tables.rasters if raster.placed):
         left, bottom, right, top = r.bounds
         cell = (right - left) / r.width, (top - bottom) / r.height
-        expected.append((r["raster_id"], *r.bounds, *cell, r.is_global, *(r.footprint(4326) or [None] * 4)))
+        expected.append(
+            (r["raster_id"], *r.bounds, *cell, r.is_global, *(r.footprint(4326) or [None] * 4))
+        )
     columns = (
         "raster_id bigint, x_min double, y_min double, x_max double, y_max double, "
         "cell_width double, cell_height double, is_global boolean, "
@@ -78,12 +83,18 @@ def test_target_grid(spark, tables):
 
 def test_footprint_overlaps(spark, tables):
     expected = []
-    for (first, (layer, p)), (second, (other, q)) in combinations(albers_footprints(tables).items(), 2):
+    for (first, (layer, p)), (second, (other, q)) in combinations(
+        albers_footprints(tables).items(), 2
+    ):
         if layer == other and min(sides := overlap_sides(p, q)) > 1:
             smaller = min(np.prod(overlap_sides(box, box)) for box in (p, q))
             expected.append((first, second, layer, np.prod(sides), np.prod(sides) / smaller))
-    columns = "first_id bigint, second_id bigint, layer string, overlap_m2 double, overlap_share double"
-    assert_rows(geometry.footprint_overlaps(spark, tables.folder), expected, columns, key=2, rel=1e-7)
+    columns = (
+        "first_id bigint, second_id bigint, layer string, overlap_m2 double, overlap_share double"
+    )
+    assert_rows(
+        geometry.footprint_overlaps(spark, tables.folder), expected, columns, key=2, rel=1e-7
+    )
 
 
 def test_mosaic_groups(spark, tables):
@@ -91,7 +102,11 @@ def test_mosaic_groups(spark, tables):
 
     def linked(raster_id):
         layer, box = footprints[raster_id]
-        return [k for k, (other, q) in footprints.items() if other == layer and min(overlap_sides(box, q)) >= -1]
+        return [
+            k
+            for k, (other, q) in footprints.items()
+            if other == layer and min(overlap_sides(box, q)) >= -1
+        ]
 
     expected = []
     for group in connected_sets(footprints, linked):
@@ -111,8 +126,12 @@ def test_fit_georeference(spark, tables):
         affine, residuals = fit_affine(list(points.values()))
         fit = [None] * 7 if affine is None else [*affine, np.sqrt(np.mean(residuals**2))]
         expected.append((raster_id, len(points), *fit))
-    columns = "raster_id bigint, n_points bigint, " + ", ".join(f"{c} double" for c in [*"abcdef", "rmse_m"])
-    assert_rows(geometry.fit_georeference(spark, tables.folder), expected, columns, rel=0, tolerance=1e-5)
+    columns = "raster_id bigint, n_points bigint, " + ", ".join(
+        f"{c} double" for c in [*"abcdef", "rmse_m"]
+    )
+    assert_rows(
+        geometry.fit_georeference(spark, tables.folder), expected, columns, rel=0, tolerance=1e-5
+    )
 
 
 def test_reject_control_blunders(spark, tables):
@@ -122,7 +141,9 @@ def test_reject_control_blunders(spark, tables):
         for gcp_id, *verdict in drop_blunders(points)
     ]
     columns = "gcp_id bigint, raster_id bigint, dropped_in int, residual_m double"
-    assert_rows(geometry.reject_control_blunders(spark, tables.folder), expected, columns, tolerance=1e-5)
+    assert_rows(
+        geometry.reject_control_blunders(spark, tables.folder), expected, columns, tolerance=1e-5
+    )
 
 
 def test_rectify_unplaced_rasters(spark, tables):
@@ -131,6 +152,8 @@ def test_rectify_unplaced_rasters(spark, tables):
         affine, _ = fit_affine(list(points[raster["raster_id"]].values()))
         if affine and (warped := replace(raster, crs="EPSG:5070", affine=affine).reproject(5070)):
             for band, px, py, value in warped.cells():
-                expected.append((raster["raster_id"], band, px, py, *warped.ground(px + 0.5, py + 0.5), value))
+                expected.append(
+                    (raster["raster_id"], band, px, py, *warped.ground(px + 0.5, py + 0.5), value)
+                )
     columns = "raster_id bigint, band int, px int, py int, x double, y double, value double"
     assert_rows(warps.rectify_unplaced_rasters(spark, tables.folder), expected, columns, key=4)

@@ -24,14 +24,23 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.folders import read_tree, stamps, write_tree
 from tests.support.oddities import MAY, STEP, noise
 
-WORLD = tiffs.build(noise((2, 36, 72), "f4"), affine=(5, 0, -180, 0, -5, 90), nodata=-9999.9, tags={"k": "v"})
+WORLD = tiffs.build(
+    noise((2, 36, 72), "f4"), affine=(5, 0, -180, 0, -5, 90), nodata=-9999.9, tags={"k": "v"}
+)
 TILE = tiffs.build(noise((2, 40, 50), "uint8"), nodata=7, tags={"k": "v"}, tile=16, planar=True)
 
 
 def assert_same_raster(content, expected):
     found = tiffs.parse(content)
-    assert (found.crs, found.dtype, found.sentinel) == (expected.crs, expected.dtype, expected.sentinel)
-    assert found.affine == pytest.approx(expected.affine, rel=1e-9) and found["compression"] == "deflate"
+    assert (found.crs, found.dtype, found.sentinel) == (
+        expected.crs,
+        expected.dtype,
+        expected.sentinel,
+    )
+    assert (
+        found.affine == pytest.approx(expected.affine, rel=1e-9)
+        and found["compression"] == "deflate"
+    )
     np.testing.assert_array_equal(found.stored, expected.as_file().stored)
 
 
@@ -50,11 +59,15 @@ def test_the_dated_job_resumes_without_redoing_or_doubling(spark, tmp_path):
     before = stamps(out)
 
     manifest, n_written = reproject_dated_files(spark, source, str(out), "rain", resume=True)
-    assert n_written == 2 and rows_of(manifest.where("status = 'kept'").select("name")) == [(finished,)]
+    assert n_written == 2 and rows_of(manifest.where("status = 'kept'").select("name")) == [
+        (finished,)
+    ]
     assert len(stamps(out)) == 3 and stamps(out)[finished] == before[finished]
     for content in read_tree(out).values():
         assert_same_raster(content, tiffs.parse(WORLD).reproject(3857, world=True))
-        assert tiffs.parse(content).outline() == pytest.approx((56, 56, 711889.094, -20037508.343, 20048966.104))
+        assert tiffs.parse(content).outline() == pytest.approx(
+            (56, 56, 711889.094, -20037508.343, 20048966.104)
+        )
 
     before = stamps(out)
     assert reproject_dated_files(spark, source, str(out), "rain", resume=True).n_written == 0
@@ -73,7 +86,8 @@ def test_a_strict_job_names_the_first_bad_file_and_writes_nothing(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "options", [{"method": "bicubic"}, {"dst_crs": "EPSG:29999"}, {"nodata": "none"}, {"partitions": 0}]
+    "options",
+    [{"method": "bicubic"}, {"dst_crs": "EPSG:29999"}, {"nodata": "none"}, {"partitions": 0}],
 )
 def test_bad_options_are_refused_before_any_work(options):
     with pytest.raises(ValueError):
@@ -82,25 +96,32 @@ def test_bad_options_are_refused_before_any_work(options):
 
 def test_records_keep_the_block_layout_and_lose_the_tags(spark, tmp_path):
     stripped = tiffs.build(noise((1, 30, 30), "int16"), nodata=7, rows_per_strip=4, tags={"k": "v"})
-    source = write_tree(tmp_path / "in", {f"{k}/same.tif": [TILE, stripped][k % 2] for k in range(9)})
+    source = write_tree(
+        tmp_path / "in", {f"{k}/same.tif": [TILE, stripped][k % 2] for k in range(9)}
+    )
     outcome = reproject_to_sequencefile(spark, source, f"{tmp_path}/out", partitions=2, nodata=0)
     parts = list((tmp_path / "out").glob("part-*"))
     assert outcome.n_written == 9 and len(parts) == 2
-    assert b"io.Text" in parts[0].read_bytes()[:80] and b"io.BytesWritable" in parts[0].read_bytes()[:80]
+    head = parts[0].read_bytes()[:80]
+    assert b"io.Text" in head and b"io.BytesWritable" in head
 
     records = rows_of(read_sequencefile(spark, f"{tmp_path}/out"))
     assert [key for key, _ in records] == ["same.tif"] * 9
     for _, content in records:
         found = tiffs.parse(content)
         assert found["tags"] == []
-        assert found["layout"] == ((True, 16, 16, "band") if found.bands == 2 else (False, found.width, 4, "pixel"))
+        assert found["layout"] == (
+            (True, 16, 16, "band") if found.bands == 2 else (False, found.width, 4, "pixel")
+        )
         original = tiffs.parse(TILE if found.bands == 2 else stripped)
         assert_same_raster(content, replace(original, nodata=0).reproject(5070))
 
 
 def test_an_override_that_a_dtype_cannot_hold_sets_the_file_aside(spark, tmp_path):
     source = write_tree(tmp_path / "in", {"bytes.tif": TILE})
-    manifest, n_written = reproject_to_sequencefile(spark, source, f"{tmp_path}/out", nodata="-9999.0")
+    manifest, n_written = reproject_to_sequencefile(
+        spark, source, f"{tmp_path}/out", nodata="-9999.0"
+    )
     assert (rows_of(manifest), n_written) == ([("bytes.tif", "bad_nodata", None)], 0)
     assert read_sequencefile(spark, f"{tmp_path}/out").isEmpty()
 
@@ -119,7 +140,10 @@ def test_a_large_file_is_checked_in_shares(spark, tmp_path):
     # The second file is damaged on purpose, far from its start.
     files = {"whole.tif": whole, "torn.tif": whole[:4_000_000] + bytes(9) + whole[4_000_009:]}
     catalog = inspect_files(scan_files(spark, write_tree(tmp_path, files)), bytes_per_share=1 << 20)
-    expected = [("torn.tif", "damaged", None, None, None), ("whole.tif", None, *tiffs.parse(whole).checksums())]
+    expected = [
+        ("torn.tif", "damaged", None, None, None),
+        ("whole.tif", None, *tiffs.parse(whole).checksums()),
+    ]
     assert_rows(catalog.select("path", "problem", "n_valid", "value_sum", "moment"), expected)
 
 
@@ -131,7 +155,9 @@ def test_colour_tables_and_alpha_bands_are_carried_through(spark, tmp_path):
         "palette.tif": tiffs.build(noise((1, 20, 20), "uint8"), more=palette),
         "alpha.tif": tiffs.build(see_through, more={338: (3, [2])}),
     }
-    CollectionJob(method="average").to_folder(scan_files(spark, write_tree(tmp_path / "in", files)), f"{tmp_path}/out")
+    CollectionJob(method="average").to_folder(
+        scan_files(spark, write_tree(tmp_path / "in", files)), f"{tmp_path}/out"
+    )
     outputs = read_tree(tmp_path / "out")
     assert tiffs.read_fields(outputs["palette.tif"])[1][320] == tuple(range(768))
     grey, alpha = tiffs.parse(outputs["alpha.tif"]).stored
@@ -151,13 +177,22 @@ def test_a_datum_shift_moves_the_raster(spark, tmp_path):
 
 def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     def events(*rows):
-        stamped = [(k, path, kind, datetime(2021, 6, k), MAY, content) for k, path, kind, content in rows]
+        stamped = [
+            (k, path, kind, datetime(2021, 6, k), MAY, content) for k, path, kind, content in rows
+        ]
         return spark.createDataFrame(stamped, SCHEMAS["land_uploads"])
 
     tree = WarpedTree(str(tmp_path), CollectionJob())
-    assert tree.load(spark.createDataFrame([(path, MAY, 0, TILE) for path in "abcd"], SCHEMAS["land_files"])) == 4
+    assert tree.load(
+        spark.createDataFrame([(path, MAY, 0, TILE) for path in "abcd"], SCHEMAS["land_files"])
+    ) == 4
     before = stamps(tmp_path)
-    changes = events((5, "a", "put", WORLD), (6, "b", "delete", None), (7, "c", "put", b""), (8, "e", "delete", None))
+    changes = events(
+        (5, "a", "put", WORLD),
+        (6, "b", "delete", None),
+        (7, "c", "put", b""),
+        (8, "e", "delete", None),
+    )
     assert tree.refresh(changes) == 1
     assert {path for path, stamp in before.items() if stamps(tmp_path)[path] != stamp} <= {
         "files/a",
@@ -169,33 +204,53 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     before = stamps(tmp_path)
     assert tree.refresh(changes.union(events((1, "b", "put", TILE), (2, "e", "put", TILE)))) == 0
     assert stamps(tmp_path) == before
-    expected = [("a", "replaced", True), ("b", "removed", False), ("c", "replaced", False), ("d", "unchanged", True)]
+    expected = [
+        ("a", "replaced", True),
+        ("b", "removed", False),
+        ("c", "replaced", False),
+        ("d", "unchanged", True),
+    ]
     assert_rows(tree.manifest(spark).selectExpr("path", "action", "uri IS NOT NULL"), expected)
 
 
 def test_tiles_merge_back_into_their_source(spark, tmp_path, capsys):
-    scene = tiffs.build(noise((3, 70, 101), "uint16"), 5070, (30, 0, 9e5, 0, -30, 2e6), 7, rows_per_strip=9)
+    scene = tiffs.build(
+        noise((3, 70, 101), "uint16"), 5070, (30, 0, 9e5, 0, -30, 2e6), 7, rows_per_strip=9
+    )
     source = write_tree(tmp_path / "in", {"scene.tif": scene})
-    assert run_command(capsys, "retile", source, tmp_path / "tiles", "--tile-size=32") == {"written": 12}
+    assert run_command(capsys, "retile", source, tmp_path / "tiles", "--tile-size=32") == {
+        "written": 12
+    }
     assert run_command(capsys, "merge", tmp_path / "tiles", tmp_path / "out") == {"written": 1}
     assert_same_raster(read_tree(tmp_path / "out")["scene.tif/0_0.tif"], tiffs.parse(scene))
 
 
 def test_a_tall_stack_of_tiles_merges_the_same_when_flattened_first(spark, tmp_path):
     stack = {
-        f"{k:02}.tif": tiffs.build(noise((2, 4, 9), "uint8", 0, 1.2, k) * k, 5070, (1, 0, 1530 * min(k, 1) + k % 3, 0, -1, 0), 0)
+        f"{k:02}.tif": tiffs.build(
+            noise((2, 4, 9), "uint8", 0, 1.2, k) * k,
+            5070,
+            (1, 0, 1530 * min(k, 1) + k % 3, 0, -1, 0),
+            0,
+        )
         for k in range(40)
     }
-    catalog = inspect_files(scan_files(spark, write_tree(tmp_path / "in", stack | {"other/a.tif": TILE})))
+    catalog = inspect_files(
+        scan_files(spark, write_tree(tmp_path / "in", stack | {"other/a.tif": TILE}))
+    )
     merge_tile_sets(catalog, f"{tmp_path}/direct")
     merge_tile_sets(catalog, f"{tmp_path}/flattened", tiles_per_task=5)
     assert read_tree(tmp_path / "flattened") == read_tree(tmp_path / "direct") != {}
 
 
 def test_the_command_line_reports_counts_and_errors(spark, tmp_path, capsys):
-    source = write_tree(tmp_path / "in", {"2021.03.01.tif": WORLD, "motif": TILE, "skipped.TIF": TILE})
+    source = write_tree(
+        tmp_path / "in", {"2021.03.01.tif": WORLD, "motif": TILE, "skipped.TIF": TILE}
+    )
     arguments = "dated", source, "s3://bucket/wm", f"--bucket-root={tmp_path}", "--extension=tif"
-    report = run_command(capsys, *arguments, "--dst-crs=epsg:3395", f"--manifest={tmp_path}/manifest")
+    report = run_command(
+        capsys, *arguments, "--dst-crs=epsg:3395", f"--manifest={tmp_path}/manifest"
+    )
     assert report == {"written": 1, "inputs": {"no_date": 1, "written": 1}}
     ((name, content),) = read_tree(tmp_path / "bucket/wm").items()
     assert name.startswith("3IMERG.20210301") and tiffs.parse(content).crs == "EPSG:3395"

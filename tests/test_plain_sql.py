@@ -3,7 +3,16 @@
 import duckdb
 import pytest
 
-from rasterloom.queries import analysis, archives, land, plain_sql, products, rainfall, streams, warps
+from rasterloom.queries import (
+    analysis,
+    archives,
+    land,
+    plain_sql,
+    products,
+    rainfall,
+    streams,
+    warps,
+)
 from rasterloom.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
 

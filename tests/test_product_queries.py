@@ -19,7 +19,9 @@ TILE = "raster_id bigint, tile_row int, tile_col int, width int, height int"
 def clipped(tables):
     """(area_id, raster, cell) for every cell inside an area."""
     rings = {
-        area["area_id"]: np.array([(p["lon"], p["lat"]) if p else (None, None) for p in area["ring"]], float)
+        area["area_id"]: np.array(
+            [(p["lon"], p["lat"]) if p else (None, None) for p in area["ring"]], float
+        )
         for area in tables.rows("clip_areas")
         if len(area["ring"] or []) >= 3
     }
@@ -28,12 +30,18 @@ def clipped(tables):
         lon, lat = earth.transform(raster.code, 4326, *raster.centres())
         low, high = (lon.min(), lat.min()), (lon.max(), lat.max())
         for area_id, ring in rings.items():
-            if np.isfinite(ring).all() and (ring.min(0) <= high).all() and (ring.max(0) >= low).all():
+            if np.isfinite(ring).all() and (ring.min(0) <= high).all() and (
+                ring.max(0) >= low
+            ).all():
                 inside = np.zeros(lon.shape, bool)
                 for (x1, y1), (x2, y2) in zip(ring, np.roll(ring, 1, axis=0)):
                     if y1 != y2:
-                        inside ^= ((y1 > lat) != (y2 > lat)) & (lon > x1 + (x2 - x1) * (lat - y1) / (y2 - y1))
-                rows += [(area_id, raster, cell) for cell in raster.cells() if inside[cell[2], cell[1]]]
+                        inside ^= ((y1 > lat) != (y2 > lat)) & (
+                            lon > x1 + (x2 - x1) * (lat - y1) / (y2 - y1)
+                        )
+                rows += [
+                    (area_id, raster, cell) for cell in raster.cells() if inside[cell[2], cell[1]]
+                ]
     return rows
 
 
@@ -42,7 +50,9 @@ def test_mosaic(spark, tables):
         (*pixel, seen[-1][0]["raster_id"], seen[-1][1], len(seen))
         for pixel, seen in observations(tables.regional(), 5070, 30, 30).items()
     ]
-    columns = "layer string, band int, gx int, gy int, raster_id bigint, value double, n_rasters int"
+    columns = (
+        "layer string, band int, gx int, gy int, raster_id bigint, value double, n_rasters int"
+    )
     assert_rows(products.mosaic_albers(spark, tables.folder), expected, columns, key=4)
 
 
@@ -50,7 +60,9 @@ def test_web_tiles(spark, tables):
     half, tiles = math.pi * earth.R, defaultdict(list)
     for zoom in (10, 11, 12):
         size = 2 * half / (256 << zoom)
-        for (layer, band, x, y), seen in observations(tables.regional(), 3857, size, -size, -half, half).items():
+        for (layer, band, x, y), seen in observations(
+            tables.regional(), 3857, size, -size, -half, half
+        ).items():
             if 0 <= min(x, y) and max(x, y) < 256 << zoom:
                 value, weight = seen[-1][1], x % 256 + 2 * (y % 256) + 3 * band
                 tiles[layer, zoom, x // 256, y // 256].append((1, value, value * weight))
@@ -76,10 +88,13 @@ def test_write_geotiffs(spark, tables):
     for r in (raster for raster in tables.rasters if raster.placed):
         dtype = r.dtype if "int" in r.dtype or r.dtype == "float32" else "float64"
         header = f"EPSG:{r.code}", r.width, r.height, r.bands, dtype, r.sentinel, *r.affine
-        expected.append((r["raster_id"], f"{r['raster_id']}.tif", *header, *r.as_file().checksums()))
+        expected.append(
+            (r["raster_id"], f"{r['raster_id']}.tif", *header, *r.as_file().checksums())
+        )
     columns = (
         "raster_id bigint, name string, crs string, width int, height int, band_count int, "
-        f"dtype string, nodata double, {', '.join(f'{term} double' for term in 'abcdef')}, {CHECKSUMS}"
+        "dtype string, nodata double, a double, b double, c double, d double, e double, f double, "
+        f"{CHECKSUMS}"
     )
     assert_rows(products.write_geotiffs(spark, tables.folder), expected, columns)
 
@@ -103,7 +118,11 @@ def test_overview_pyramid(spark, tables):
             for band, px, py, value in raster.cells():
                 covered[band, px >> level, py >> level].append(value)
             for pixel, values in covered.items():
-                value = most_frequent(values)[0] if raster["layer"] == "landcover" else sum(values) / len(values)
+                value = (
+                    most_frequent(values)[0]
+                    if raster["layer"] == "landcover"
+                    else sum(values) / len(values)
+                )
                 expected.append((raster["raster_id"], level, *pixel, len(values), value))
     columns = "raster_id bigint, level int, band int, px int, py int, n_cells bigint, value double"
     assert_rows(products.overview_pyramid(spark, tables.folder), expected, columns, key=5)
@@ -114,7 +133,9 @@ def test_terrain_slope(spark, tables):
     for warped in filter(None, (raster.reproject(5070) for raster in tables.regional("elevation"))):
         heights = {(px, py): value for band, px, py, value in warped.cells() if band == 1}
         for pixel, height in heights.items():
-            left, right, upper, lower = around = [heights.get(other) for other in four_neighbours(pixel)]
+            left, right, upper, lower = around = [
+                heights.get(other) for other in four_neighbours(pixel)
+            ]
             if None not in around:
                 slope = math.atan(math.hypot(right - left, lower - upper) / (2 * warped.affine[0]))
                 expected.append((warped["raster_id"], *pixel, height, math.degrees(slope)))
@@ -126,12 +147,16 @@ def test_fill_nodata_gaps(spark, tables):
     expected = []
     for raster in (raster for raster in tables.rasters if raster["layer"] != "landcover"):
         for band, values in enumerate(raster.values, 1):
-            known = {(x, y): value for (y, x), value in np.ndenumerate(values) if not math.isnan(value)}
+            known = {
+                (x, y): value for (y, x), value in np.ndenumerate(values) if not math.isnan(value)
+            }
             missing = set(np.ndindex(raster.width, raster.height)) - known.keys()
             for step in range(1, 6):
                 around = {p: [known[q] for q in four_neighbours(p) if q in known] for p in missing}
                 filled = {pixel: sum(near) / len(near) for pixel, near in around.items() if near}
-                expected += [(raster["raster_id"], band, *p, step, value) for p, value in filled.items()]
+                expected += [
+                    (raster["raster_id"], band, *p, step, value) for p, value in filled.items()
+                ]
                 known, missing = known | filled, missing - filled.keys()
     columns = "raster_id bigint, band int, px int, py int, fill_round int, value double"
     assert_rows(products.fill_nodata_gaps(spark, tables.folder), expected, columns, key=4)
@@ -157,7 +182,14 @@ def test_align_layers(spark, tables):
 
 def test_sample_points(spark, tables):
     expected = [
-        (point["point_id"], raster["raster_id"], band + 1, *cell, value, raster.interpolate(u, v, "bilinear")[band])
+        (
+            point["point_id"],
+            raster["raster_id"],
+            band + 1,
+            *cell,
+            value,
+            raster.interpolate(u, v, "bilinear")[band],
+        )
         for point, raster, u, v, cell in tables.points_on_rasters
         for band, value in enumerate(raster.values[:, cell[1], cell[0]])
         if not math.isnan(value)
@@ -166,7 +198,9 @@ def test_sample_points(spark, tables):
         "point_id bigint, raster_id bigint, band int, px int, py int, "
         "nearest_value double, bilinear_value double"
     )
-    assert_rows(products.sample_points(spark, tables.folder), expected, columns, key=3, tolerance=1e-6)
+    assert_rows(
+        products.sample_points(spark, tables.folder), expected, columns, key=3, tolerance=1e-6
+    )
 
 
 def test_clip_to_areas(spark, tables):
@@ -177,9 +211,15 @@ def test_clip_to_areas(spark, tables):
 
 def test_zonal_statistics(spark, tables):
     expected = []
-    for zone, rows in group_by(clipped(tables), lambda row: (row[0], row[1]["layer"], row[2][0])).items():
-        values, rasters = [cell[3] for *_, cell in rows], {raster["raster_id"] for _, raster, _ in rows}
-        expected.append((*zone, len(rasters), len(values), min(values), max(values), np.mean(values)))
+    for zone, rows in group_by(
+        clipped(tables), lambda row: (row[0], row[1]["layer"], row[2][0])
+    ).items():
+        values, rasters = (
+            [cell[3] for *_, cell in rows], {raster["raster_id"] for _, raster, _ in rows}
+        )
+        expected.append(
+            (*zone, len(rasters), len(values), min(values), max(values), np.mean(values))
+        )
     columns = (
         "area_id bigint, layer string, band int, n_rasters bigint, n_cells bigint, "
         "value_min double, value_max double, value_mean double"

@@ -20,11 +20,15 @@ DAY = timedelta(days=1)
 def dated_outputs(tables, extension):
     for file in tables.files("rain_files"):
         if file["path"].endswith(extension):
-            yield file, *(warp_file(file["raster"], 3857, world=True) if file["token"] else ("no_date", None))
+            yield file, *(
+                warp_file(file["raster"], 3857, world=True) if file["token"] else ("no_date", None)
+            )
 
 
 def deliveries(tables):
-    usable = (f for f in tables.files("rain_files") if f["date"] and f["raster"] and f["raster"].placed)
+    usable = (
+        f for f in tables.files("rain_files") if f["date"] and f["raster"] and f["raster"].placed
+    )
     return {(file["name"], file["content"]): file for file in usable}.values()
 
 
@@ -58,7 +62,10 @@ def test_dated_job_into_an_object_store(spark, tables):
         described = (*place, out.width, out.height, *out.checksums()) if out else [None] * 7
         expected.append((file["path"], status, *described))
     result = rainfall.job_dated_object_store(spark, tables.folder)
-    columns = f"path string, status string, bucket string, key_prefix string, width int, height int, {CHECKSUMS}"
+    columns = (
+        "path string, status string, bucket string, key_prefix string, width int, "
+        f"height int, {CHECKSUMS}"
+    )
     assert_rows(without_unique_names(result, "key_prefix", "object_key"), expected, columns)
 
 
@@ -68,7 +75,9 @@ def test_dated_stream(spark, tables):
         + ((f"rainfall-wm-3IMERG.{file['token']}", *out.checksums()) if out else (None,) * 4)
         for file, status, out in dated_outputs(tables, "tif")
     ]
-    result = without_unique_names(streams.stream_dated_files(spark, tables.folder), "prefix", "name")
+    result = without_unique_names(
+        streams.stream_dated_files(spark, tables.folder), "prefix", "name"
+    )
     assert_rows(result, expected, f"path string, status string, prefix string, {CHECKSUMS}")
 
 
@@ -78,7 +87,9 @@ def test_plan_output_names(spark, tables):
     expected = []
     for file in files:
         selected, token = file["path"].endswith("tif"), file["token"]
-        named = (f"rainfall-wm-3IMERG.{token}", counts[token]) if selected and token else (None, None)
+        named = (
+            (f"rainfall-wm-3IMERG.{token}", counts[token]) if selected and token else (None, None)
+        )
         expected.append((file["path"], file["name"], selected, token, file["date"], *named))
     columns = (
         "path string, name string, selected boolean, token string, file_date date, "
@@ -105,7 +116,10 @@ def test_daily_composite(spark, tables):
         for band, px, py, value in file["raster"].warp(world).cells():
             if band == 1:
                 rates[file["date"], px, py].append(value)
-    expected = [(*pixel, len(values), sum(values) / len(values), max(values)) for pixel, values in rates.items()]
+    expected = [
+        (*pixel, len(values), sum(values) / len(values), max(values))
+        for pixel, values in rates.items()
+    ]
     columns = f"file_date date, px int, py int, {RATES}"
     assert_rows(rainfall.rain_daily_composite(spark, tables.folder), expected, columns, key=3)
 
@@ -119,14 +133,22 @@ def test_station_series(spark, tables):
                 rates[station_id, file["date"]].append(value)
     expected = []
     for (station_id, day), values in rates.items():
-        week = [np.mean(held) for back in range(7) if (held := rates.get((station_id, day - back * DAY)))]
+        week = [
+            np.mean(held)
+            for back in range(7)
+            if (held := rates.get((station_id, day - back * DAY)))
+        ]
         expected.append((station_id, day, len(values), np.mean(values), max(values), np.mean(week)))
     columns = f"station_id bigint, file_date date, {RATES}, week_mean double"
     assert_rows(rainfall.rain_station_series(spark, tables.folder), expected, columns, key=2)
 
 
 def test_archive_gaps(spark, tables):
-    usable = [f for f, _, out in dated_outputs(tables, "tif") if out and f["date"] and f["path"].count("/") > 1]
+    usable = [
+        f
+        for f, _, out in dated_outputs(tables, "tif")
+        if out and f["date"] and f["path"].count("/") > 1
+    ]
     expected = [
         (feed, before + DAY, after - DAY, (after - before).days - 1)
         for feed, files in group_by(usable, lambda file: file["path"].split("/")[1]).items()

@@ -32,7 +32,9 @@ BY_HAND = [
 def resample_file(content, grid, method):
     source = GeoTiff(content)
     canvas = np.full((source.profile.band_count, grid.height, grid.width), np.nan)
-    resampling.resample_window(source, source.profile._replace(grid=grid), grid.window, method, canvas)
+    resampling.resample_window(
+        source, source.profile._replace(grid=grid), grid.window, method, canvas
+    )
     return canvas
 
 
@@ -50,15 +52,23 @@ def test_files_by_hand(method, grid, expected):
 @pytest.mark.parametrize(("method", "grid", "expected"), BY_HAND[::2])
 def test_cells_by_hand(spark, method, grid, expected):
     rows = [(1, 1, x, y, float(value)) for (_, y, x), value in np.ndenumerate(TINY)]
-    target = grid_struct("crs", grid.width, grid.height, *(f"{term}D" for term in (grid.a, grid.e, grid.c, grid.f)))
+    target = grid_struct(
+        "crs", grid.width, grid.height, *(f"{term}D" for term in (grid.a, grid.e, grid.c, grid.f))
+    )
     plans = assign(one_raster(spark, grid.crs, 4, 4, (1, 0, 0, 0, -1, 0)), target=target)
-    warped = warp_cells(spark.createDataFrame(rows, SCHEMAS["raster_cells"]), plans, grid.crs, method)
-    assert [row[2] for row in sorted(rows_of(warped.select("py", "px", "value")))] == pytest.approx(expected)
+    warped = warp_cells(
+        spark.createDataFrame(rows, SCHEMAS["raster_cells"]), plans, grid.crs, method
+    )
+    assert [row[2] for row in sorted(rows_of(warped.select("py", "px", "value")))] == pytest.approx(
+        expected
+    )
 
 
 def test_the_default_grid_by_hand(spark):
     rasters = one_raster(spark, "EPSG:4326", 72, 36, (0.75, 0, -125, 0, -0.75, 50))
-    (found,) = rows_of(plan_warp(rasters, "EPSG:5070").select("target.*").select("width", "height", *"acf"))
+    (found,) = rows_of(
+        plan_warp(rasters, "EPSG:5070").select("target.*").select("width", "height", *"acf")
+    )
     assert found == pytest.approx((81, 48, 68735.702, -2983074.271, 3318033.755), abs=0.001)
 
 
@@ -81,7 +91,9 @@ def test_large_windows_match_the_plain_warp(monkeypatch, method, source, affine,
     np.testing.assert_array_equal(resample_file(content, grid, method), expected.stored)
 
 
-@pytest.mark.parametrize(("method", "crs"), [("nearest", 5070), ("average", 5070), ("cubic", 32614)])
+@pytest.mark.parametrize(
+    ("method", "crs"), [("nearest", 5070), ("average", 5070), ("cubic", 32614)]
+)
 def test_coarse_cells_reach_every_pixel_of_a_bent_grid(spark, method, crs):
     affine = (2.5, 0, -170, 0, -1.2, 88) if crs == 5070 else (0.8, 0, -150, 0, -0.6, 85)
     source = tiffs.parse(tiffs.build(noise((1, 130, 135), "f8"), affine=affine))

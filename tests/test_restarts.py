@@ -45,7 +45,7 @@ def crash_and_restart(monkeypatch):
 
 @pytest.fixture
 def run_twice(spark, tmp_path, crash_and_restart):
-    """Deliver ``first`` and stop; deliver ``second`` and crash; restart. Returns the job's folder."""
+    """Deliver ``first`` and stop; deliver ``second`` and crash; restart. Returns the folder."""
 
     def run(job, table, first, second):
         inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/job"
@@ -55,7 +55,9 @@ def run_twice(spark, tmp_path, crash_and_restart):
 
         spark.createDataFrame(first, SCHEMAS[table]).coalesce(1).write.parquet(inbox)
         drain(writer())
-        spark.createDataFrame(second, SCHEMAS[table]).coalesce(1).write.parquet(inbox, mode="append")
+        spark.createDataFrame(second, SCHEMAS[table]).coalesce(1).write.parquet(
+            inbox, mode="append"
+        )
         crash_and_restart(writer)
         return folder
 
@@ -68,7 +70,9 @@ def upload(event_id, path, kind, hours, content=None):
 
 def test_dated_files(spark, tmp_path, crash_and_restart):
     def writer():
-        return reproject.reproject_arriving_files(spark, inbox, DatedJob(f"{tmp_path}/out"), f"{tmp_path}/job")
+        return reproject.reproject_arriving_files(
+            spark, inbox, DatedJob(f"{tmp_path}/out"), f"{tmp_path}/job"
+        )
 
     inbox = write_tree(tmp_path / "in box", {"a b/2021.05.01 é%41.tif": world(1)})
     drain(writer())
@@ -77,9 +81,17 @@ def test_dated_files(spark, tmp_path, crash_and_restart):
     os.utime(f"{inbox}/2021.05.02.tif", (0, 0))
     crash_and_restart(writer)
 
-    expected = [("a b/2021.05.01 é%41.tif", "written"), ("2021.05.02.tif", "written"), ("2021.05.03.tif", "unreadable")]
-    assert_rows(reproject.dated_manifest(f"{tmp_path}/job").read(spark).select("path", "status"), expected)
-    assert len(read_tree(tmp_path / "out")) == 2 and before.items() <= stamps(tmp_path / "out").items()
+    expected = [
+        ("a b/2021.05.01 é%41.tif", "written"),
+        ("2021.05.02.tif", "written"),
+        ("2021.05.03.tif", "unreadable"),
+    ]
+    assert_rows(
+        reproject.dated_manifest(f"{tmp_path}/job").read(spark).select("path", "status"), expected
+    )
+    assert len(read_tree(tmp_path / "out")) == 2 and before.items() <= stamps(
+        tmp_path / "out"
+    ).items()
 
 
 def test_sequencefile(spark, run_twice):
@@ -106,7 +118,9 @@ def test_a_late_put_does_not_bring_back_a_deleted_path(spark, run_twice):
 
 def test_a_late_event_joins_two_sessions(spark, run_twice):
     first = [upload(1, "x/a", "put", 0, b"12"), upload(2, "x/a", "delete", 12)]
-    folder = run_twice(uploads.track_activity, "land_uploads", first, [*first, upload(3, "x/b", "put", 6, b"3")])
+    folder = run_twice(
+        uploads.track_activity, "land_uploads", first, [*first, upload(3, "x/b", "put", 6, b"3")]
+    )
     sessions = uploads.find_sessions(uploads.activity_table(folder).read(spark))
     assert_rows(sessions, [("x", MAY, MAY + 12 * HOUR, 3, 2, 1, 3)])
 
@@ -120,5 +134,10 @@ def test_daily_rain(spark, run_twice):
 
 def test_point_tiles(spark, run_twice):
     first = [(1, MAY, MAY, "EPSG:4326", 0.0, 0.0, 10)]
-    folder = run_twice(daily.track_point_tiles, "ground_points", first, [*first, (2, MAY, MAY, "EPSG:3857", 1.0, -1.0, None)])
+    folder = run_twice(
+        daily.track_point_tiles,
+        "ground_points",
+        first,
+        [*first, (2, MAY, MAY, "EPSG:3857", 1.0, -1.0, None)],
+    )
     assert_rows(daily.point_table(folder).read(spark), [(MAY.date(), 512, 512, 2, 1)])

@@ -28,11 +28,18 @@ def fixed_plans(spark):
 def random_boxes(seed, count, sizes):
     random = np.random.default_rng(seed)
     corners = random.integers(-60, 60, (count, 2)).astype(float)
-    return list(map(tuple, np.hstack([corners, corners + random.choice(sizes, (count, 2))]).tolist()))
+    return list(
+        map(tuple, np.hstack([corners, corners + random.choice(sizes, (count, 2))]).tolist())
+    )
 
 
 def largest_share(rows):
-    sizes = [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    sizes = [
+        size
+        for _, size in rows_of(
+            rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        )
+    ]
     return sum(sizes), max(sizes) / sum(sizes)
 
 
@@ -41,7 +48,10 @@ def test_a_hot_key_is_shared_among_tasks(spark, fixed_plans):
     one = spark.range(95_000).selectExpr("id AS key", "id AS other")
     total, share = largest_share(lookup_join(many, one, ["key"], "id", "left"))
     assert total == 100_000 and share < 0.3
-    for joined in (balanced_join(many, one, ["key"], "id", "other"), balanced_join(one, many, ["key"], "other", "id")):
+    for joined in (
+        balanced_join(many, one, ["key"], "id", "other"),
+        balanced_join(one, many, ["key"], "other", "id"),
+    ):
         total, share = largest_share(joined)
         assert total == 95_000 and share < 0.3
 
@@ -49,27 +59,47 @@ def test_a_hot_key_is_shared_among_tasks(spark, fixed_plans):
 def test_overlap_join_finds_each_pair_once_among_boxes_of_all_sizes(spark):
     left, right = random_boxes(1, 300, [0, 0.5, 4, 16, 300]), random_boxes(2, 300, [0, 1, 8, 64])
     sides = (
-        Boxes(spark.createDataFrame(list(enumerate(boxes)), f"{name}_id int, {name} {BOX}"), name, f"{name}_id")
+        Boxes(
+            spark.createDataFrame(list(enumerate(boxes)), f"{name}_id int, {name} {BOX}"),
+            name,
+            f"{name}_id",
+        )
         for name, boxes in (("p", left), ("q", right))
     )
-    expected = [(i, j) for i, j in product(range(300), repeat=2) if min(overlap_sides(left[i], right[j])) >= 0]
+    expected = [
+        (i, j)
+        for i, j in product(range(300), repeat=2)
+        if min(overlap_sides(left[i], right[j])) >= 0
+    ]
     assert_rows(overlap_join(*sides).select("p_id", "q_id"), expected, key=2)
 
 
 def test_mosaic_groups_are_exact_with_a_tall_stack(spark):
-    stack = [(x / 99, y / 99, 20 + u / 99, 20 + v / 99) for x, y, u, v in random_boxes(3, 200, [1, 50])]
+    stack = [
+        (x / 99, y / 99, 20 + u / 99, 20 + v / 99) for x, y, u, v in random_boxes(3, 200, [1, 50])
+    ]
     boxes = stack + random_boxes(4, 200, [1, 2, 3, 9])
-    frame = spark.createDataFrame([(k, "a", box) for k, box in enumerate(boxes)], f"raster_id long, layer string, footprint {BOX}")
-    groups = connected_sets(range(400), lambda k: [j for j in range(400) if min(overlap_sides(boxes[k], boxes[j])) >= -1])
+    frame = spark.createDataFrame(
+        [(k, "a", box) for k, box in enumerate(boxes)],
+        f"raster_id long, layer string, footprint {BOX}",
+    )
+    groups = connected_sets(
+        range(400),
+        lambda k: [j for j in range(400) if min(overlap_sides(boxes[k], boxes[j])) >= -1],
+    )
     expected = [(member, min(group), len(group)) for group in groups for member in group]
-    assert_rows(footprints.find_mosaic_groups(frame).select("raster_id", "group_id", "group_size"), expected)
+    assert_rows(
+        footprints.find_mosaic_groups(frame).select("raster_id", "group_id", "group_size"), expected
+    )
 
 
 def test_components_by_contraction(spark):
     nodes = np.random.default_rng(5).permutation(300).tolist()
     chain, star, pair = nodes[:150], nodes[150:298], nodes[298:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair)]
-    labels = dict(rows_of(connected_components(spark.createDataFrame(edges, "src long, dst long"), 100)))
+    labels = dict(
+        rows_of(connected_components(spark.createDataFrame(edges, "src long, dst long"), 100))
+    )
     found = group_by(nodes, lambda node: labels.get(node, node))
     assert list(found.values()) == [chain, star, pair]
 
@@ -86,10 +116,14 @@ def test_blunders_of_a_crowded_raster_go_in_the_same_order(spark):
     for raster_id, count in ((1, 120), (2, 9)):
         pixels = random.uniform(0, 500, (count, 2))
         errors = random.normal(0, 3, (count, 2)) * np.where(np.arange(count) % 9, 1, 90)[:, None]
-        points = dict(enumerate(np.hstack([pixels, pixels @ [[30, 2], [1, -30]] + 1e6 + errors]), len(rows)))
+        points = dict(
+            enumerate(np.hstack([pixels, pixels @ [[30, 2], [1, -30]] + 1e6 + errors]), len(rows))
+        )
         rows += [(gcp_id, raster_id, *point.tolist()) for gcp_id, point in points.items()]
         expected += [(gcp_id, raster_id, *verdict) for gcp_id, *verdict in drop_blunders(points)]
-    frame = spark.createDataFrame(rows, "gcp_id long, raster_id long, u double, v double, x double, y double")
+    frame = spark.createDataFrame(
+        rows, "gcp_id long, raster_id long, u double, v double, x double, y double"
+    )
     found = georeference.reject_blunders(frame, points_per_task=20, suspects_per_pass=6)
     assert_rows(found, expected, tolerance=1e-6)
 
@@ -104,7 +138,9 @@ def test_stations_too_many_to_broadcast_give_the_same_series(spark, tables):
 @pytest.mark.parametrize("distinct", [0, 1, 3, 8])
 def test_there_are_as_many_centres_as_distinct_spectra_allow(spark, distinct):
     spectra = [(float(k), 0.0, 5.0) for k in range(distinct)]
-    frame = spark.createDataFrame(spectra + spectra[:1] * 500, "band_1 double, band_2 double, band_3 double")
+    frame = spark.createDataFrame(
+        spectra + spectra[:1] * 500, "band_1 double, band_2 double, band_3 double"
+    )
     assert spectral.learn_centres(frame, 8) == spectra
 
 
@@ -112,7 +148,9 @@ def test_there_are_as_many_centres_as_distinct_spectra_allow(spark, distinct):
 def test_the_cell_warp_stays_in_compiled_jvm_code(spark, tables, fixed_plans, capsys, method):
     warped = warps.warp_albers(spark, tables.folder, method)
     warped.explain()
-    assert not re.search("Python|Arrow|Broadcast|Cartesian|SinglePartition", capsys.readouterr().out)
+    assert not re.search(
+        "Python|Arrow|Broadcast|Cartesian|SinglePartition", capsys.readouterr().out
+    )
     warped.explain("codegen")
     largest_that_the_jvm_compiles = 8000
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)

@@ -12,7 +12,13 @@ from rasterloom.storage import Storage
 from tests.support.compare import rows_of
 from tests.support.folders import read_tree, write_tree
 
-TREE = {"a.tif": b"1", "x/b.tif": b"", "x/_c.txt": b"333", "x/y/z/d.tif": b"4", "w [1]/é:%20.gz": b"5"}
+TREE = {
+    "a.tif": b"1",
+    "x/b.tif": b"",
+    "x/_c.txt": b"333",
+    "x/y/z/d.tif": b"4",
+    "w [1]/é:%20.gz": b"5",
+}
 
 
 @pytest.mark.parametrize(
@@ -33,7 +39,9 @@ def test_folders_and_globs(spark, tmp_path, pattern, paths):
 
 def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
     files = scan_files(spark, f"file://{write_tree(tmp_path, TREE)}/", folders_per_task=1)
-    assert sorted(rows_of(files.select("path", "length"))) == sorted((p, len(c)) for p, c in TREE.items())
+    assert sorted(rows_of(files.select("path", "length"))) == sorted(
+        (p, len(c)) for p, c in TREE.items()
+    )
 
 
 def test_a_missing_source_is_an_error(spark, tmp_path):
@@ -42,7 +50,9 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
 
 
 def test_copying_twice_to_a_bare_bucket_leaves_the_same_objects(spark, tmp_path):
-    files, store = scan_files(spark, write_tree(tmp_path / "in", TREE)), Storage(bucket_root=f"{tmp_path}/s3")
+    files, store = (
+        scan_files(spark, write_tree(tmp_path / "in", TREE)), Storage(bucket_root=f"{tmp_path}/s3")
+    )
     for _ in range(2):
         assert write_files(files, "S3://my_bucket", store).count == len(TREE)
         assert read_tree(tmp_path / "s3/my_bucket") == TREE

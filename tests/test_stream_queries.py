@@ -32,7 +32,9 @@ def test_sequencefile_stream(spark, tables):
 
 
 def test_catalog_stream(spark, tables):
-    winners = {e["path"]: e for e in events_in_order(tables) if e["event_type"] in ("put", "delete")}
+    winners = {
+        e["path"]: e for e in events_in_order(tables) if e["event_type"] in ("put", "delete")
+    }
     expected = [
         (path, event["event_id"], event["event_time"], bool(r := event["raster"]))
         + ((r.crs, r.width, r.height, r.bands, r.dtype, r.sentinel) if r else (None,) * 6)
@@ -80,7 +82,9 @@ def test_point_tile_stream(spark, tables):
             x, y = earth.transform(code, 3857, point["x"], point["y"])
             tile = np.floor(512 * np.array([x + half, half - y]) / half + 1e-9)
             if ((tile >= 0) & (tile <= 1023)).all():
-                labelled[point["observed_at"].date(), *tile.astype(int)].append(point["land_class"] is not None)
+                labelled[point["observed_at"].date(), *tile.astype(int)].append(
+                    point["land_class"] is not None
+                )
     expected = [(*key, len(flags), sum(flags)) for key, flags in labelled.items()]
     columns = "observed_date date, tile_x int, tile_y int, n_points bigint, n_labelled bigint"
     assert_rows(streams.stream_point_tiles(spark, tables.folder), expected, columns, key=3)

@@ -42,7 +42,9 @@ def java_recompress(spark, data, compression):
     imageio, output = jvm.javax.imageio, jvm.java.io.ByteArrayOutputStream()
     image = imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(data))
     encoder = imageio.ImageIO.getImageWritersByFormatName("tiff").next()
-    options, stream = encoder.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(output)
+    options, stream = (
+        encoder.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(output)
+    )
     options.setCompressionMode(imageio.ImageWriteParam.MODE_EXPLICIT)
     options.setCompressionType(compression)
     encoder.setOutput(stream)
@@ -57,7 +59,9 @@ def java_recompress(spark, data, compression):
     st.sampled_from(DTYPES),
     st.sampled_from(list(tiffs.COMPRESSIONS)),
     st.sampled_from([{"tile": 16}, {"rows_per_strip": 7}, {}]),
-    st.fixed_dictionaries({"planar": st.booleans(), "big": st.booleans(), "order": st.sampled_from("<>")}),
+    st.fixed_dictionaries(
+        {"planar": st.booleans(), "big": st.booleans(), "order": st.sampled_from("<>")}
+    ),
     st.booleans(),
     st.data(),
 )
@@ -65,7 +69,9 @@ def test_any_window_of_any_encoding(shape, dtype, compression, blocks, form, pre
     pixels = noise(shape, dtype, 0, 250 if dtype == "uint8" else 30000)
     pixels[:, : shape[1] // 2] = 9
     predictor = (2 if dtype in INTEGERS else 3) if predicted else 1
-    tiff = GeoTiff(tiffs.build(pixels, compression=compression, predictor=predictor, **blocks, **form))
+    tiff = GeoTiff(
+        tiffs.build(pixels, compression=compression, predictor=predictor, **blocks, **form)
+    )
     whole = tiff.profile.grid.window
     windows = list(whole.split(data.draw(st.integers(5, 40)), data.draw(st.integers(5, 40))))
     for window in data.draw(st.permutations(windows)):
@@ -90,16 +96,27 @@ def test_written_files_parse_without_loss(shape, dtype, tiled, interleave):
     bands, height, width = shape
     grid = Grid("EPSG:4269", width, height, 0.1, 0.02, -100.0, 0.03, 0.1, 40.0)
     layout = Layout(True, 16, 32, interleave) if tiled else Layout(False, width, 3, interleave)
-    pixels, metadata = noise(shape, dtype), '<GDALMetadata><Item name="é"> &lt; </Item></GDALMetadata>'
-    parsed = tiffs.parse(writer.encode_file(Profile(grid, dtype, bands, 7.0, layout, metadata=metadata), pixels))
-    assert (parsed.crs, parsed.affine, parsed.nodata, parsed["tags"]) == ("EPSG:4269", grid[3:], 7, ["é= < "])
+    pixels, metadata = (
+        noise(shape, dtype), '<GDALMetadata><Item name="é"> &lt; </Item></GDALMetadata>'
+    )
+    parsed = tiffs.parse(
+        writer.encode_file(Profile(grid, dtype, bands, 7.0, layout, metadata=metadata), pixels)
+    )
+    assert (parsed.crs, parsed.affine, parsed.nodata, parsed["tags"]) == (
+        "EPSG:4269",
+        grid[3:],
+        7,
+        ["é= < "],
+    )
     np.testing.assert_array_equal(parsed.stored, pixels, strict=True)
 
 
 @pytest.mark.parametrize(("limit", "signature"), [(2**32, b"II*\0"), (500, b"II+\0")])
 def test_blocks_may_come_in_any_order_or_not_at_all(monkeypatch, limit, signature):
     monkeypatch.setattr(writer, "CLASSIC_LIMIT", limit)
-    profile, pixels = Profile(GRID, "int16", 1, -1.0, Layout(True, 16, 16)), noise((1, 21, 37), "int16")
+    profile, pixels = (
+        Profile(GRID, "int16", 1, -1.0, Layout(True, 16, 16)), noise((1, 21, 37), "int16")
+    )
     indexes, blocks = zip(*list(writer.encode_blocks(profile, GRID.window, pixels))[:0:-1])
     data = writer.file_head(profile, indexes, list(map(len, blocks))) + b"".join(blocks)
     pixels[:, :16, :16] = -1
@@ -107,7 +124,9 @@ def test_blocks_may_come_in_any_order_or_not_at_all(monkeypatch, limit, signatur
     np.testing.assert_array_equal(tiffs.parse(data).stored, pixels)
 
 
-@pytest.mark.parametrize(("dtype", "bands"), [("uint8", 1), ("uint8", 3), ("uint16", 3), ("float32", 1)])
+@pytest.mark.parametrize(
+    ("dtype", "bands"), [("uint8", 1), ("uint8", 3), ("uint16", 3), ("float32", 1)]
+)
 @pytest.mark.parametrize("layout", [Layout(True, 16, 16), Layout(False, 37, 5)])
 def test_java_opens_written_files(spark, dtype, bands, layout):
     pixels = noise((bands, 21, 37), dtype)
@@ -118,7 +137,9 @@ def test_java_opens_written_files(spark, dtype, bands, layout):
 @pytest.mark.parametrize("compression", ["LZW", "PackBits", "Deflate", "ZLib"])
 def test_files_written_by_java_are_read(spark, compression):
     pixels = noise((1, 30, 900), "uint8", 0, 40)
-    np.testing.assert_array_equal(read_all(java_recompress(spark, tiffs.build(pixels), compression)), pixels)
+    np.testing.assert_array_equal(
+        read_all(java_recompress(spark, tiffs.build(pixels), compression)), pixels
+    )
 
 
 @pytest.mark.parametrize(("bands", "photometric", "tolerance"), [(1, 1, 1), (3, 2, 6)])
@@ -127,12 +148,16 @@ def test_jpeg_decodes_as_in_java(spark, bands, photometric, tolerance):
     ramps = np.fromfunction(lambda band, y, x: 20 + (band + 1) * x + y, (bands, 27, 45))
     pixels = (ramps + noise((1, 27, 45), "f8", 0, 40)).astype("uint8")
     data = java_recompress(spark, tiffs.build(pixels, more={262: (3, [photometric])}), "JPEG")
-    assert (GeoTiff(data).compression, GeoTiff(data).profile.colour.photometric) == ("jpeg", photometric)
+    assert (GeoTiff(data).compression, GeoTiff(data).profile.colour.photometric) == (
+        "jpeg",
+        photometric,
+    )
     assert np.abs(read_all(data) - java_read(spark, data)).max() <= tolerance
 
 
 @pytest.mark.parametrize(
-    ("code", "compress"), [(34925, lzma.compress), (50000, lambda raw: pa.compress(raw, "zstd", True))]
+    ("code", "compress"),
+    [(34925, lzma.compress), (50000, lambda raw: pa.compress(raw, "zstd", True))],
 )
 def test_newer_lossless_compressions(code, compress):
     pixels = noise((1, 9, 11), "uint16")
@@ -143,9 +168,13 @@ def test_newer_lossless_compressions(code, compress):
 @pytest.mark.parametrize("bits", [1, 2, 4, 12])
 def test_packed_bits(bits):
     pixels = noise((1, 4, 11), "uint16", 0, 2**bits)
-    rows = ("".join(f"{value:0{bits}b}" for value in row) + "0" * (-11 * bits % 8) for row in pixels[0])
+    rows = (
+        "".join(f"{value:0{bits}b}" for value in row) + "0" * (-11 * bits % 8) for row in pixels[0]
+    )
     packed = b"".join(int(row, 2).to_bytes(len(row) // 8) for row in rows)
-    np.testing.assert_array_equal(read_all(tiffs.build(pixels, blocks=[packed], more={258: (3, [bits])})), pixels)
+    np.testing.assert_array_equal(
+        read_all(tiffs.build(pixels, blocks=[packed], more={258: (3, [bits])})), pixels
+    )
 
 
 def test_a_mask_image_becomes_an_alpha_band():
@@ -159,7 +188,9 @@ def test_a_mask_image_becomes_an_alpha_band():
 
 @pytest.mark.parametrize("code", [4267, 3857, 5069, 32733, 2263, 3031, 5041, 3035, 6933, 27700])
 def test_user_defined_systems_survive_a_file(code):
-    profile = Profile(GRID._replace(crs=EXTENDED.definitions[code]), "uint8", 1, None, Layout(False, 37, 21))
+    profile = Profile(
+        GRID._replace(crs=EXTENDED.definitions[code]), "uint8", 1, None, Layout(False, 37, 21)
+    )
     data = writer.encode_file(profile, profile.blank(21, 37))
     assert tiffs.parse(data).crs == "EPSG:32767"
     place = np.array(10.0), np.array(50.0)
@@ -173,7 +204,9 @@ def test_user_defined_systems_survive_a_file(code):
 @pytest.mark.parametrize("compression", tiffs.COMPRESSIONS)
 def test_damage_raises_only_content_errors(compression):
     # The files are cut off and scrambled on purpose.
-    data = tiffs.build(noise((2, 9, 9), "int16"), nodata=3, compression=compression, rows_per_strip=4)
+    data = tiffs.build(
+        noise((2, 9, 9), "int16"), nodata=3, compression=compression, rows_per_strip=4
+    )
     for length in range(len(data)):
         with pytest.raises(CONTENT_ERRORS):
             list(GeoTiff(data[:length]).chunks())

@@ -41,7 +41,9 @@ def test_world_mercator(spark, tables):
 def test_local_utm(spark, tables):
     expected = []
     for raster in tables.regional():
-        lon, lat = earth.transform(raster.code, 4326, *raster.ground(raster.width / 2, raster.height / 2))
+        lon, lat = earth.transform(
+            raster.code, 4326, *raster.ground(raster.width / 2, raster.height / 2)
+        )
         zone = min(max(math.floor((lon + 180) / 6 + 1e-9) + 1, 1), 60)
         warped = raster.reproject((32700 if lat < 0 else 32600) + zone)
         expected += [(raster["raster_id"], warped.crs, *cell) for cell in warped.cells()]
@@ -65,7 +67,9 @@ def test_approximate_warp_stays_within_an_eighth_of_a_pixel(spark, tables):
         times_given = np.zeros(target.stored.shape, int)
         np.add.at(times_given, (band - 1, py, px), 1)
         offsets = (-0.125, 0.125)
-        around = [source.at(np.floor(true_u + i), np.floor(true_v + j)) for i in offsets for j in offsets]
+        around = [
+            source.at(np.floor(true_u + i), np.floor(true_v + j)) for i in offsets for j in offsets
+        ]
         assert times_given.max() <= 1 and times_given[~np.isnan(sum(around))].all()
     assert not found and 1e-6 < worst <= 0.125
 
@@ -74,7 +78,9 @@ def test_roundtrip_error(spark, tables):
     expected = []
     for raster in tables.regional():
         if there := raster.reproject(3857):
-            for band, (before, after) in enumerate(zip(raster.values, there.warp(raster).values), 1):
+            for band, (before, after) in enumerate(
+                zip(raster.values, there.warp(raster).values), 1
+            ):
                 errors = np.abs(after - before)[~np.isnan(before)]
                 kept = errors[~np.isnan(errors)]
                 sizes = (kept.mean(), kept.max()) if len(kept) else (None, None)
@@ -91,17 +97,25 @@ def test_roundtrip_error(spark, tables):
 def test_resampling_comparison(spark, tables):
     pooled = defaultdict(list)
     for method in METHODS:
-        for (source, warped), (_, nearest) in zip(in_albers(tables, method), in_albers(tables, "nearest")):
+        for (source, warped), (_, nearest) in zip(
+            in_albers(tables, method), in_albers(tables, "nearest")
+        ):
             for before, after, plain in zip(source.values, warped.stored, nearest.stored):
                 if (found := ~np.isnan(after)).any():
                     excess = np.maximum(np.nanmin(before) - after, after - np.nanmax(before))
-                    pooled[source["layer"], method].append(np.array([after, excess, after - plain])[:, found])
+                    pooled[source["layer"], method].append(
+                        np.array([after, excess, after - plain])[:, found]
+                    )
     expected = []
     for key, parts in pooled.items():
         values, excess, change = np.hstack(parts)
-        expected.append((*key, len(values), values.mean(), (excess > 0.001).sum(), np.nanmean(abs(change))))
+        expected.append(
+            (*key, len(values), values.mean(), (excess > 0.001).sum(), np.nanmean(abs(change)))
+        )
     columns = (
         "layer string, method string, n_pixels bigint, value_mean double, n_overshoot bigint, "
         "mean_abs_diff double"
     )
-    assert_rows(warps.resampling_comparison(spark, tables.folder), expected, columns, key=2, rel=1e-7)
+    assert_rows(
+        warps.resampling_comparison(spark, tables.folder), expected, columns, key=2, rel=1e-7
+    )
