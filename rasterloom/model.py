@@ -71,6 +71,17 @@ class Grid(NamedTuple):
     def window(self) -> Window:
         return Window(0, 0, self.width, self.height)
 
+    def to_ground(self, u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Without rotation, a row ``u`` and a column ``v`` stay a row and a column."""
+        if self.b == self.d == 0:
+            return self.a * u + self.c, self.e * v + self.f
+        return self.a * u + self.b * v + self.c, self.d * u + self.e * v + self.f
+
+    def to_pixel(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, _, _, a, b, c, d, e, f = self
+        across, up, determinant = x - c, y - f, a * e - b * d
+        return (e * across - b * up) / determinant, (a * up - d * across) / determinant
+
 
 class Layout(NamedTuple):
     """How a file divides its pixels into separately compressed blocks."""

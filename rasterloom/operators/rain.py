@@ -12,7 +12,7 @@ from rasterloom.functions.paths import file_name, has_suffix
 from rasterloom.functions.sql import aggregate, assign
 from rasterloom.geodesy.systems import STANDARD, transform_arrays
 from rasterloom.model import EDGE_NUDGE, Grid
-from rasterloom.operators.resampling import resample_window, to_pixels
+from rasterloom.operators.resampling import resample_window
 from rasterloom.operators.sampling import sample_at_points
 from rasterloom.operators.skew import lookup_join
 from rasterloom.plans.grids import describe_rasters
@@ -48,11 +48,10 @@ def composite_days(catalog: DataFrame, grid: Grid) -> DataFrame:
         open_source = source_opener(DEFAULT_STORAGE)
         for file in files:
             source = open_source(file.pop("source"))
+            output = source.profile._replace(grid=grid)
             for window in grid.window.split(PART_SIDE, PART_SIDE):
                 rates = np.full((1, window.height, window.width), np.nan)
-                resample_window(
-                    source, source.profile._replace(grid=grid), window, "nearest", rates
-                )
+                resample_window(source, output, window, "nearest", rates)
                 yield {**file, **window._asdict(), "rates": rates.ravel()}
 
     schema = "file_date date, delivery string, x int, y int, width int, rates array<double>"
@@ -108,9 +107,7 @@ def weigh_by_area(catalog: DataFrame) -> DataFrame:
         count, peaks, area, volume = 0, [], 0.0, 0.0
         for window, pixels, valid in tiff.chunks():
             rows, columns = np.nonzero(valid[0])
-            latitude = (
-                grid.d * (columns + window.x + 0.5) + grid.e * (rows + window.y + 0.5) + grid.f
-            )
+            _, latitude = grid.to_ground(columns + window.x + 0.5, rows + window.y + 0.5)
             weights = abs(grid.a * grid.e - grid.b * grid.d) * np.cos(np.radians(latitude))
             rates = pixels[0][valid[0]].astype(np.float64)
             count, area, volume = count + len(rates), area + weights.sum(), volume + weights @ rates
@@ -133,7 +130,7 @@ def _look_up_stations(catalog: DataFrame, stations: DataFrame) -> DataFrame:
         @lru_cache(maxsize=16)
         def cells_under(grid: Grid) -> np.ndarray:
             x, y = transform_arrays(STANDARD.find("EPSG:4326"), STANDARD.find(grid.crs), lon, lat)
-            return np.floor(np.add(to_pixels(grid, x, y), EDGE_NUDGE))
+            return np.floor(np.add(grid.to_pixel(x, y), EDGE_NUDGE))
 
         for file in files:
             tiff = open_source(file.pop("source"))

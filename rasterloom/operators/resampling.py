@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from functools import lru_cache, partial
+from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
-from numpy.polynomial import chebyshev
 
 from rasterloom.functions import kernels
-from rasterloom.geodesy.systems import STANDARD, Registry, transform_arrays
-from rasterloom.model import EDGE_NUDGE, Grid, Profile, Window
+from rasterloom.geodesy.systems import STANDARD, Registry
+from rasterloom.model import EDGE_NUDGE, Profile, Window
+from rasterloom.operators.positions import SourcePositions
 
-_Positions = tuple[np.ndarray, np.ndarray]
+# For each band in turn: which pixels have a value, and those values.
+_Samples = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _MOST_SOURCE_VALUES = 64 << 20
 _SLAB_PIXELS = 1 << 15
 _BORDER = 4
 
-# Positions in a large window are interpolated between 12 × 12 projected nodes, provided that as
-# many points again confirm the result to this many source pixels.
-_NODES = 12
-_LARGE_WINDOW = 10_000
-_INTERPOLATION_ERROR = 1e-8
-
 
 class Source(Protocol):
     profile: Profile
@@ -47,13 +40,11 @@ def resample_window(
     """
     by_area = method in kernels.AREA_METHODS
     offset, extra = (0.0, 1) if by_area else (0.5, 0)
-    u, v = _source_positions(
-        partial(_project, output.grid, source.profile.grid, registry),
-        window.x + offset + np.arange(window.width + extra),
-        window.y + offset + np.arange(window.height + extra),
-    )
-    needed = _window_around(u, v, source.profile.grid)
-    if needed is None:
+    columns = window.x + offset + np.arange(window.width + extra)
+    rows = window.y + offset + np.arange(window.height + extra)
+    positions = SourcePositions(source.profile.grid, output.grid, columns, rows, registry)
+    extent = positions.extent()
+    if not (needed := extent and extent.grown(_BORDER).overlap(source.profile.grid.window)):
         return
     if needed.width * needed.height * len(canvas) > _MOST_SOURCE_VALUES and canvas[0].size > 1:
         for quarter in window.split(-(-window.width // 2), -(-window.height // 2)):
@@ -70,110 +61,58 @@ def resample_window(
 
     sample = _sample_areas if by_area else _sample_centres
     for slab in window.split(window.width, max(_SLAB_PIXELS // window.width, 1)):
-        rows = slice(slab.y - window.y, slab.y - window.y + slab.height + extra)
-        samples = sample(values, valid, u[rows] - frame.x, v[rows] - frame.y, method)
+        u, v = positions.of_rows(slice(slab.y - window.y, slab.y - window.y + slab.height + extra))
+        samples = sample(values, valid, u - frame.x, v - frame.y, method)
         for band, (found, sampled) in zip(canvas[slab.within(window)], samples):
             band[found] = sampled if method in ("nearest", "mode") else _store(sampled, output)
 
 
-def to_pixels(grid: Grid, x: np.ndarray, y: np.ndarray) -> _Positions:
-    across, up, determinant = x - grid.c, y - grid.f, grid.a * grid.e - grid.b * grid.d
-    return (
-        (grid.e * across - grid.b * up) / determinant, (grid.a * up - grid.d * across) / determinant
-    )
-
-
-def _project(target: Grid, source: Grid, registry: Registry, columns, rows) -> _Positions:
-    x = target.a * columns + (target.b * rows if target.b else 0) + target.c
-    y = (target.d * columns if target.d else 0) + target.e * rows + target.f
-    return to_pixels(
-        source, *transform_arrays(registry.find(target.crs), registry.find(source.crs), x, y)
-    )
-
-
-def _source_positions(project: Callable, columns: np.ndarray, rows: np.ndarray) -> _Positions:
-    """Source positions for all combinations of ``rows`` and ``columns``."""
-    if len(columns) * len(rows) < _LARGE_WINDOW or min(len(columns), len(rows)) <= _NODES:
-        return project(columns[None, :], rows[:, None])
-    nodes = (chebyshev.chebpts2(_NODES) + 1) / 2
-    known = project(
-        (columns[0] + np.ptp(columns) * nodes)[None, :], (rows[0] + np.ptp(rows) * nodes)[:, None]
-    )
-    down, across = _interpolation(len(rows)), _interpolation(len(columns))
-    u, v = (down @ (at - at[0, 0]) @ across.T + at[0, 0] for at in known)
-
-    i, j = np.ix_(*(np.linspace(1, len(axis) - 2, _NODES).astype(int) for axis in (rows, columns)))
-    error = np.abs(np.subtract(project(columns[j], rows[i]), (u[i, j], v[i, j]))).max()
-    if not error < _INTERPOLATION_ERROR:
-        return project(columns[None, :], rows[:, None])
-
-    # On a cell's edge even that error could pick the wrong cell.
-    close_u, close_v = (np.abs(at - np.rint(at)) < 10 * _INTERPOLATION_ERROR for at in (u, v))
-    i, j = np.nonzero(close_u | close_v)
-    u[i, j], v[i, j] = project(columns[j], rows[i])
-    return u, v
-
-
-@lru_cache(maxsize=64)
-def _interpolation(count: int) -> np.ndarray:
-    """The matrix from values at the nodes to values at ``count`` evenly spaced places."""
-    at_nodes = chebyshev.chebvander(chebyshev.chebpts2(_NODES), _NODES - 1)
-    return chebyshev.chebvander(np.linspace(-1, 1, count), _NODES - 1) @ np.linalg.inv(at_nodes)
-
-
-def _window_around(u: np.ndarray, v: np.ndarray, grid: Grid) -> Window | None:
-    ends = [extreme.reduce(at, axis=None) for extreme in (np.fmin, np.fmax) for at in (u, v)]
-    if np.isnan(ends).any():
-        return None
-    left, top, right, bottom = (math.floor(end) for end in np.clip(ends, -(2.0**40), 2.0**40))
-    return Window(left, top, right - left, bottom - top).grown(_BORDER).overlap(grid.window)
-
-
-def _sample_centres(values, valid, u, v, method):
-    """Per band: which pixels have a value, and those values."""
+def _sample_centres(
+    values: np.ndarray, valid: np.ndarray, u: np.ndarray, v: np.ndarray, method: str
+) -> _Samples:
     _, height, width = values.shape
-    column, row = (
-        np.fmin(np.fmax(at + EDGE_NUDGE, 0), size - 1).astype(np.intp)
-        for at, size in ((u, width), (v, height))
-    )
-    under = row * width + column
-    reach = kernels.radius(method)
-    for cells, present in zip(values.reshape(len(values), -1), valid.reshape(len(values), -1)):
-        found = present[under]
-        if not reach:
-            yield found, cells[under[found]]
+    under = _cell_index(v + EDGE_NUDGE, height - 1) * width + _cell_index(u + EDGE_NUDGE, width - 1)
+    for cells, present in zip(values, valid):
+        found = present.take(under)
+        if method == "nearest":
+            yield found, cells.take(under[found])
             continue
-        (left, past_u), (top, past_v) = (np.divmod(at[found] - 0.5, 1) for at in (u, v))
-        first = ((top - reach + 1) * width + left - reach + 1).astype(np.intp)
-        with np.errstate(invalid="ignore"):
-            across, down = (kernels.tap_weights(np, method, past) for past in (past_u, past_v))
-        total, weight = (
-            sum(
-                row_weight * sum(
-                    w * layer[j * width + i :].take(first) for i, w in enumerate(across)
-                )
-                for j, row_weight in enumerate(down)
-            )
-            for layer in (cells, present)
-        )
+        total, weight = _convolve([cells, present], u[found], v[found], method)
         usable = np.abs(weight) >= kernels.SMALLEST_WEIGHT
         found[found] = usable
         yield found, total[usable] / weight[usable]
 
 
-def _sample_areas(values, valid, u, v, method):
-    """Like :func:`_sample_centres`, where ``u`` and ``v`` are the positions of pixel corners."""
+def _convolve(layers: list[np.ndarray], u: np.ndarray, v: np.ndarray, method: str) -> np.ndarray:
+    """For each layer, the sum of its cells around each position, weighted by the kernel."""
+    reach, width = kernels.radius(method), layers[0].shape[1]
+    left, top = np.floor(u - 0.5), np.floor(v - 0.5)
+    first_tap = ((top - reach + 1) * width + left - reach + 1).astype(np.intp)
+    with np.errstate(invalid="ignore"):
+        across = kernels.tap_weights(np, method, u - 0.5 - left)
+        down = kernels.tap_weights(np, method, v - 0.5 - top)
+    sums = np.zeros((len(layers), len(u)))
+    for total, layer in zip(sums, layers):
+        for row, row_weight in enumerate(down):
+            cells = layer[row:].ravel()
+            total += row_weight * sum(w * cells[k:].take(first_tap) for k, w in enumerate(across))
+    return sums
+
+
+def _sample_areas(
+    values: np.ndarray, valid: np.ndarray, u: np.ndarray, v: np.ndarray, method: str
+) -> _Samples:
+    """Here ``u`` and ``v`` are the positions of pixel corners."""
     _, height, width = values.shape
     (left, columns), (top, rows) = _box_side(u, width), _box_side(v, height)
     sizes = columns * rows
     pixel = np.repeat(np.arange(len(sizes)), sizes)
-    down, across = np.divmod(
-        np.arange(len(pixel)) - (sizes.cumsum() - sizes)[pixel], columns[pixel]
-    )
+    within_box = np.arange(len(pixel)) - (sizes.cumsum() - sizes)[pixel]
+    down, across = np.divmod(within_box, columns[pixel])
     covered = (top[pixel] + down) * width + left[pixel] + across
-    for cells, present in zip(values.reshape(len(values), -1), valid.reshape(len(values), -1)):
-        kept = present[covered]
-        owner, samples = pixel[kept], cells[covered[kept]]
+    for cells, present in zip(values, valid):
+        kept = present.take(covered)
+        owner, samples = pixel[kept], cells.take(covered[kept])
         counts = np.bincount(owner, minlength=len(sizes))
         found = counts > 0
         if method == "average":
@@ -183,12 +122,17 @@ def _sample_areas(values, valid, u, v, method):
         yield found.reshape(len(u) - 1, -1), result
 
 
+def _cell_index(at: np.ndarray, last: int) -> np.ndarray:
+    """Round down into ``0 ... last``. NaN becomes 0."""
+    return np.fmin(np.fmax(at, 0), last).astype(np.intp)
+
+
 def _box_side(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Along one axis, the first cell of each pixel's box and the number of cells in it."""
     corners = np.stack([at[:-1, :-1], at[:-1, 1:], at[1:, :-1], at[1:, 1:]])
     first = np.floor(corners.min(axis=0) + EDGE_NUDGE)
     stop = np.maximum(np.ceil(corners.max(axis=0) - EDGE_NUDGE), first + 1)
-    first, stop = (np.fmin(np.fmax(end, 0), size).astype(np.intp).ravel() for end in (first, stop))
+    first, stop = (_cell_index(end, size).ravel() for end in (first, stop))
     return first, stop - first
 
 
