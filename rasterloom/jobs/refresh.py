@@ -94,9 +94,8 @@ class WarpedTree:
     def retired(self, spark: SparkSession) -> DataFrame:
         """The stored files that the manifest no longer names."""
         current = self.manifest(spark).where("uri IS NOT NULL").select("path").hint("merge")
-        return scan_files(spark, self.output_folder, self.job.storage).join(
-            current, "path", "left_anti"
-        )
+        stored = scan_files(spark, self.output_folder, self.job.storage)
+        return stored.join(current, "path", "left_anti")
 
     @property
     def output_folder(self) -> str:

@@ -121,12 +121,11 @@ def _reject_in_passes(points: DataFrame, settle: Callable, suspects_per_pass: in
         )
         if not measured["size"]:
             return scored.select(verdicts.columns)
-        marked = points.join(dropped.hint("merge"), "gcp_id", "left")
-        points = checkpoint(
-            assign(marked, dropped_in="coalesce(dropped_in, int(n_at_first - n_left))").drop(
-                "n_left"
-            )
+        marked = assign(
+            points.join(dropped.hint("merge"), "gcp_id", "left"),
+            dropped_in="coalesce(dropped_in, int(n_at_first - n_left))",
         )
+        points = checkpoint(marked.drop("n_left"))
 
 
 def _with_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:

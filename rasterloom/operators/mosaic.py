@@ -33,10 +33,8 @@ def observe(cells: DataFrame, rasters: DataFrame, crs: str, resolution: float) -
 
     That pixel has its centre at ``resolution`` × (gx + ½, gy + ½), for any integers.
     """
-    plans = assign(with_recency(rasters), target=endless_grid(crs, resolution))
-    return warp_cells(cells, plans, crs, keep=_OBSERVER).withColumnsRenamed(
-        {"px": "gx", "py": "gy"}
-    )
+    pixels = _warp_to_common_grid(cells, with_recency(rasters), crs, resolution, _OBSERVER)
+    return pixels.withColumnsRenamed({"px": "gx", "py": "gy"})
 
 
 def newest_on_top(observations: DataFrame) -> DataFrame:
@@ -67,12 +65,13 @@ def tabulate_change(observations: DataFrame, resolution: float) -> DataFrame:
     )
 
 
-def estimate_cover(observations: DataFrame, rasters: DataFrame, resolution: float) -> DataFrame:
+def estimate_cover(cells: DataFrame, rasters: DataFrame, crs: str, resolution: float) -> DataFrame:
     """The ground that each layer covers, overlaps counted once, to about one percent.
 
     Pixels go into a HyperLogLog sketch where they are made, so none of them is shuffled.
     """
-    covered = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(gx, gy), {_SKETCH_BITS}))"
+    observations = _warp_to_common_grid(cells, rasters, crs, resolution, ["layer"])
+    covered = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(px, py), {_SKETCH_BITS}))"
     pixels = aggregate(observations, ["layer"], n_rasters="0L", n_pixels=covered)
     members = aggregate(rasters, ["layer"], n_rasters="count(*)", n_pixels="0L")
     return aggregate(
@@ -107,5 +106,11 @@ def render_web_tiles(cells: DataFrame, rasters: DataFrame, zooms: Sequence[int])
     )
 
 
+def _warp_to_common_grid(
+    cells: DataFrame, rasters: DataFrame, crs: str, resolution: float, keep: Sequence[str]
+) -> DataFrame:
+    return warp_cells(cells, assign(rasters, target=endless_grid(crs, resolution)), crs, keep=keep)
+
+
 def _hectares(resolution: float) -> str:
     return double(resolution**2 / SQUARE_METRES_PER_HECTARE)

@@ -70,7 +70,9 @@ class SourcePositions:
         shares = (chebyshev.chebpts2(_NODES) + 1) / 2
         across, down = (axis[0] + np.ptp(axis) * shares for axis in (self._columns, self._rows))
         self._at_nodes = self._project(across[None, :], down[:, None])
-        i, j = (np.linspace(1, len(axis) - 2, _NODES, dtype=int) for axis in (self._rows, self._columns))
+        i, j = (
+            np.linspace(1, len(axis) - 2, _NODES, dtype=int) for axis in (self._rows, self._columns)
+        )
         truth = self._project(self._columns[None, j], self._rows[i, None])
         return bool(np.abs(np.subtract(truth, self._interpolate(i, j))).max() < _TOLERANCE)
 

@@ -11,10 +11,13 @@ from rasterloom.plans.grids import ENVELOPE
 
 _FARTHEST_PIXEL = 2**31 - 2
 
-# The lattice has 5 × 5 probes, at steps i, j = -2 ... 2 from the block's middle. It extends one
-# pixel beyond the block. The mean of the steps' squares is 2.
-_PROBES = 25
-_STEP_U, _STEP_V = "((w + 2) / 4)", "((h + 2) / 4)"
+# The lattice extends one pixel beyond the block. Its probes lie at these shares of its width and
+# height from the middle.
+_SHARES = (-0.5, -0.25, 0.0, 0.25, 0.5)
+_PROBES = len(_SHARES) ** 2
+
+# How many source columns and rows one target pixel spans.
+_SPAN_U, _SPAN_V = "(abs(u_x) + abs(u_y))", "(abs(v_x) + abs(v_y))"
 
 
 def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
@@ -29,17 +32,15 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
     x, y = to_pixel("x", "y", "target")
     fitted = _fit_lattice(assign(_project_lattice(windows, epsg), x=x, y=y), windows.columns)
 
-    determinant = "x_i * y_j - x_j * y_i"
-    a, b, d, e = (
-        f"try_divide({slope} * {step}, {determinant})"
-        for slope, step in (
-            ("y_j", _STEP_U),
-            ("-x_j", _STEP_U),
-            ("-y_i", _STEP_V),
-            ("x_i", _STEP_V),
-        )
+    # A name such as u_x is the change in source column u for a step along target axis x.
+    determinant = "x_u * y_v - x_v * y_u"
+    inverted = assign(
+        fitted,
+        u_x=f"try_divide(y_v, {determinant})",
+        u_y=f"try_divide(-x_v, {determinant})",
+        v_x=f"try_divide(-y_u, {determinant})",
+        v_y=f"try_divide(x_u, {determinant})",
     )
-    inverted = assign(fitted, u_x=a, u_y=b, v_x=d, v_y=e)
     guess = struct(
         a="u_x",
         b="u_y",
@@ -48,17 +49,9 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
         e="v_y",
         f="y0 + h / 2 - v_x * x_mean - v_y * y_mean",
     )
-    span_u, span_v = "(abs(u_x) + abs(u_y))", "(abs(v_x) + abs(v_y))"
-    box = {}
-    for axis, side in (("x", "target.width"), ("y", "target.height")):
-        # The source box of a target pixel, seen in the target again, sticks out of that pixel.
-        spill = f"abs({axis}_i) / {_STEP_U} * {span_u} + abs({axis}_j) / {_STEP_V} * {span_v}"
-        margin = f"(bend + coalesce({spill} - 1, 0) / 2)"
-        lowest = f"if({side} IS NULL, {-_FARTHEST_PIXEL}, 0)"
-        box[f"p{axis}_min"] = f"floor(greatest({axis}_min - {margin}, {lowest}))"
-        box[f"p{axis}_max"] = f"floor(least({axis}_max + {margin}, {side} - 1, {_FARTHEST_PIXEL}))"
-    span = f"coalesce(greatest({span_u}, {span_v}), {INFINITY})"
-    reached = compute(inverted, **box, guess=guess, slack=f"(bend + 1e-3D) * {span}")
+    slack = f"coalesce((bend + 1e-3D) * greatest({_SPAN_U}, {_SPAN_V}), {INFINITY})"
+    box = _pixel_range("x", "target.width") | _pixel_range("y", "target.height")
+    reached = compute(inverted, **box, guess=guess, slack=slack)
     return reached.where("px_min <= px_max AND py_min <= py_max").select(
         *windows.columns, *box, "guess", "slack"
     )
@@ -73,11 +66,26 @@ def with_degree_box(windows: DataFrame) -> DataFrame:
     return fitted.selectExpr(*windows.columns, f"{box} AS box")
 
 
+def _pixel_range(axis: str, size: str) -> dict[str, str]:
+    """The first and last target pixel within reach along ``axis``. A null ``size`` is endless."""
+    # A pixel that is averaged covers a box of cells, which sticks out of the pixel when rotated.
+    box_size = f"abs({axis}_u) * {_SPAN_U} + abs({axis}_v) * {_SPAN_V}"
+    margin = f"(bend + coalesce({box_size} - 1, 0) / 2)"
+    lowest = f"if({size} IS NULL, {-_FARTHEST_PIXEL}, 0)"
+    return {
+        f"p{axis}_min": f"floor(greatest({axis}_min - {margin}, {lowest}))",
+        f"p{axis}_max": f"floor(least({axis}_max + {margin}, {size} - 1, {_FARTHEST_PIXEL}))",
+    }
+
+
 def _project_lattice(windows: DataFrame, epsg: Epsg) -> DataFrame:
-    steps = ", ".join(f"({i}D, {j}D)" for j in range(-2, 3) for i in range(-2, 3))
-    x, y = to_ground(f"x0 + w / 2 + i * {_STEP_U}", f"y0 + h / 2 + j * {_STEP_V}")
-    probes = assign(windows.selectExpr("*", f"inline(array({steps})) AS (i, j)"), x=x, y=y)
-    return transform_columns(probes, ("x", "y"), "epsg", epsg, clamp=True)
+    """One row per probe: its offset ``du``, ``dv`` from the middle, and its projected place."""
+    shares = ", ".join(f"({across}D, {down}D)" for down in _SHARES for across in _SHARES)
+    du, dv = "across * (w + 2)", "down * (h + 2)"
+    x, y = to_ground(f"x0 + w / 2 + {du}", f"y0 + h / 2 + {dv}")
+    probes = windows.selectExpr("*", f"inline(array({shares})) AS (across, down)")
+    placed = assign(probes, du=du, dv=dv, x=x, y=y)
+    return transform_columns(placed, ("x", "y"), "epsg", epsg, clamp=True)
 
 
 def _fit_lattice(probes: DataFrame, keys: list[str]) -> DataFrame:
@@ -87,14 +95,15 @@ def _fit_lattice(probes: DataFrame, keys: list[str]) -> DataFrame:
     planes, and no edge bulges that far between two probes. Without all probes there is no fit,
     and the bend is the whole extent.
     """
-    moments = {}
+    moments = {"du_spread": "avg(du * du)", "dv_spread": "avg(dv * dv)"}
     for axis in "xy":
         moments[f"{axis}_mean"] = f"avg({axis})"
         moments[f"{axis}_spread"] = f"var_pop({axis})"
-        for step in "ij":
-            slope = f"sum({axis} * {step}) / {2 * _PROBES}"
-            moments[f"{axis}_{step}"] = f"if(count(x) % {_PROBES} = 0, {slope}, NULL)"
-    residual = "x_spread + y_spread - 2 * (x_i * x_i + x_j * x_j + y_i * y_i + y_j * y_j)"
+        for along in "uv":
+            slope = f"avg({axis} * d{along}) / avg(d{along} * d{along})"
+            moments[f"{axis}_{along}"] = f"if(count(x) = count(*), {slope}, NULL)"
+    explained = "du_spread * (x_u * x_u + y_u * y_u) + dv_spread * (x_v * x_v + y_v * y_v)"
+    residual = f"x_spread + y_spread - ({explained})"
     bend = f"coalesce(sqrt({_PROBES} * abs({residual})), hypot(x_max - x_min, y_max - y_min))"
     fitted = aggregate(probes, keys, **ENVELOPE, **moments).where("x_min IS NOT NULL")
     return assign(fitted, bend=bend)

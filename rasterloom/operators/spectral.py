@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +13,13 @@ from pyspark.sql import functions as F
 from rasterloom.functions.sql import aggregate, assign, compute, double
 from rasterloom.operators.blocks import block_pixels, block_windows, pack_blocks, slot, value_at
 from rasterloom.operators.sampling import sample_at_points
-from rasterloom.runtime import checkpoint_measured
+from rasterloom.runtime import checkpoint
 
 Centre = tuple[float, ...]
 
 BANDS = {"band_1": 1, "band_2": 2, "band_3": 3}
 _SEED = 1
+_MOST_CLASSES = 1000
 
 
 class Classification(NamedTuple):
@@ -42,10 +41,11 @@ def learn_centres(spectra: DataFrame, count: int) -> list[Centre]:
 
     There are fewer only if there are fewer distinct spectra.
     """
-    if spectra.isEmpty():
+    (variance,) = spectra.selectExpr(" + ".join(f"var_pop({name})" for name in BANDS)).first()
+    if variance is None:
         return []
-    spread = spectra.selectExpr(f"sqrt({' + '.join(f'var_pop({name})' for name in BANDS)})").first()
-    model = KMeans(k=count, seed=_SEED, tol=spread[0] / 100).fit(_with_features(spectra))
+    features = spectra.select(array_to_vector(F.array(*BANDS)).alias("features"))
+    model = KMeans(k=count, seed=_SEED, tol=variance**0.5 / 100).fit(features)
     centres = sorted({tuple(map(float, centre)) for centre in model.clusterCenters()})
 
     # A centre that k-means left empty, or never found, is moved onto the worst-served pixel.
@@ -93,7 +93,7 @@ def classify_pixels(
     """Learn ``land_class`` from the spectra under labelled points, then classify every pixel.
 
     Points that meet the SQL condition ``held_out`` stay out of training and measure the accuracy.
-    The model is a decision tree with leaves large enough to outvote wrong labels.
+    A pixel gets the class whose median spectrum is nearest. Wrong labels hardly move a median.
     """
     labelled = points.where("land_class IS NOT NULL")
     samples = sample_at_points(labelled, cells, images, keep=("point_id", "land_class"))
@@ -102,31 +102,25 @@ def classify_pixels(
         ["point_id", "land_class", "raster_id"],
         **{name: f"max(if(band = {band}, nearest_value, NULL))" for name, band in BANDS.items()},
     )
-    pairs, counts = checkpoint_measured(
-        assign(pairs.dropna(), held_out=held_out), n_training="count_if(NOT held_out)"
-    )
-    predict = _train(pairs.where("NOT held_out"), counts["n_training"])
-    pixels = predict(pixel_spectra(cells, images)).select(
-        "raster_id", "px", "py", "predicted_class"
-    )
-    score = predict(pairs.where("held_out")).selectExpr(
-        "count(*) AS n_held_out", "avg(int(predicted_class = land_class)) AS accuracy"
-    )
-    return Classification(pixels if counts["n_training"] else pixels.where("false"), score)
+    pairs = checkpoint(assign(pairs.dropna(), held_out=held_out))
+    signatures = _learn_signatures(pairs.where("NOT held_out"))
 
+    def predict(spectra: DataFrame) -> DataFrame:
+        nearest = assign_clusters(spectra, list(signatures.values()))
+        labels = ", ".join(map(str, signatures))
+        return assign(nearest, predicted_class=f"int(get(array({labels}), cluster_id))")
 
-def _train(pairs: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``predicted_class`` to spectra; null if there are no ``pairs``."""
-    if not count:
-        return lambda spectra: assign(spectra, predicted_class="int(NULL)")
-    labels = StringIndexer(inputCol="land_class", outputCol="label").fit(pairs)
-    learner = DecisionTreeClassifier(
-        maxDepth=8, maxBins=64, minInstancesPerNode=min(1 + count // 200, 20), seed=_SEED
+    pixels = predict(pixel_spectra(cells, images)).where("predicted_class IS NOT NULL")
+    score = predict(pairs.where("held_out")).selectExpr(
+        "count(*) AS n_held_out", "avg(int(predicted_class = land_class)) AS accuracy"
     )
-    tree = learner.fit(labels.transform(_with_features(pairs)))
-    classes = f"array({', '.join(labels.labels)})[int(prediction)]"
-    return lambda spectra: assign(tree.transform(_with_features(spectra)), predicted_class=classes)
+    return Classification(pixels.select("raster_id", "px", "py", "predicted_class"), score)
 
 
-def _with_features(spectra: DataFrame) -> DataFrame:
-    return spectra.withColumn("features", array_to_vector(F.array(*BANDS)))
+def _learn_signatures(pairs: DataFrame) -> dict[int, Centre]:
+    """The median spectrum of each class."""
+    medians = {name: f"approx_percentile({name}, 0.5)" for name in BANDS}
+    classes = aggregate(pairs, ["land_class"], **medians).take(_MOST_CLASSES + 1)
+    if len(classes) > _MOST_CLASSES:
+        raise ValueError(f"land_class has more than {_MOST_CLASSES} values, so it is not a label")
+    return {label: tuple(spectrum) for label, *spectrum in sorted(classes)}

@@ -2,7 +2,7 @@
 
 A table of *rasters* has one row per raster with ``crs``, ``width``, ``height``, the affine ``a``
 to ``f``, ``dtype``, ``band_count`` and ``nodata``. Planning adds ``target``, a struct of the same
-grid fields. It looks at one row at a time, so it needs no join and no pixels.
+grid fields. It needs no join and no pixels.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ ENVELOPE = {"x_min": "min(x)", "y_min": "min(y)", "x_max": "max(x)", "y_max": "m
 OWN_GRID = f"struct({', '.join(GRID_COLUMNS)})"
 
 # An outline has this many steps along each edge. It runs clockwise from the top-left corner, so
-# the bottom-right corner comes half way round.
+# the bottom-right corner comes at half way.
 _EDGE_STEPS = 20
 
 

@@ -44,8 +44,7 @@ def approx_distinct_values(spark: SparkSession, tables: str) -> DataFrame:
 def approx_covered_area(spark: SparkSession, tables: str) -> DataFrame:
     """The hectares that each layer really covers."""
     cells, rasters = read_decoded(spark, tables, "regional", band=1)
-    observations = mosaic.observe(cells, rasters, ALBERS, MOSAIC_METRES)
-    return mosaic.estimate_cover(observations, rasters, MOSAIC_METRES)
+    return mosaic.estimate_cover(cells, rasters, ALBERS, MOSAIC_METRES)
 
 
 def class_areas(spark: SparkSession, tables: str) -> DataFrame:

@@ -133,9 +133,7 @@ def sequencefile_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 def tile_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """List the land archive as a job sees it, by folder, without opening a file."""
-    return workload.count_by_folder(
-        scan_files(spark, f"{unpack_archive(spark, tables, 'land_files')}/*")
-    )
+    return workload.count_by_folder(scan_archive(spark, tables, "land_files"))
 
 
 def missing_tiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not current or configured.split("://")[-1].rstrip("/") + "/" not in current:
             context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rasterloom-"))
     return context.getCheckpointDir()
@@ -49,9 +49,13 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks a compute-heavy stage should have: one per shuffle partition, or per core.
+
+    On one machine, Spark's default of 200 partitions only counts if it was asked for.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if _on_one_machine(spark) else spark.conf.get(setting)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -67,3 +71,7 @@ def widen(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores; leave a larger one unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -146,9 +146,8 @@ def _render(parts: DataFrame, paint: Painter, deliver: _Deliver, tasks: int) ->
 
 
 def _typed(part: Record) -> Record:
-    return part | {
-        "profile": Profile.from_record(part["profile"]), "window": Window(**part["window"])
-    }
+    profile, window = Profile.from_record(part["profile"]), Window(**part["window"])
+    return part | {"profile": profile, "window": window}
 
 
 def _file_pieces(first: Record, rest: Iterator[Record]) -> Iterator[bytes]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rasterloom.functions.sql import quote
 from rasterloom.runtime import task_count
+from rasterloom.sinks.tables import write_table
 from rasterloom.storage import full_uri, split_uri
 
 # Spark's file source passes over empty files and names that begin with a dot or an underscore.
@@ -22,7 +25,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     """
     root = full_uri(folder)
     arrivals = (
-        _with_bounded_listing(spark)
+        _stream_session(spark)
         .readStream.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
@@ -40,17 +43,21 @@ def replay(rows: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataF
 
     The rows are divided into files by ranges of the ``arrival`` column, and read in ``batches``.
     """
-    spark = rows.sparkSession
-    files = task_count(spark)
-    rows.repartitionByRange(files * batches, arrival, rows.columns[0]).write.parquet(inbox)
+    spark = _stream_session(rows.sparkSession)
+    ranges = rows.repartitionByRange(task_count(spark) * batches, arrival, rows.columns[0])
+    files_per_batch = math.ceil(len(write_table(ranges, inbox).inputFiles()) / batches)
     reader = spark.readStream.schema(rows.schema)
-    return reader.options(maxFilesPerTrigger=files, maxFileAge=_ANY_AGE).parquet(inbox)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(inbox)
+
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with task counts that suit a stream.
 
-def _with_bounded_listing(spark: SparkSession) -> SparkSession:
-    """A copy of the session in which listing files does not start one task for each of them."""
+    Adaptive execution does not size a stream's shuffles, and its listings start one task per file.
+    """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+    for key in ("shuffle.partitions", "sources.parallelPartitionDiscovery.parallelism"):
+        session.conf.set(f"spark.sql.{key}", task_count(spark))
     return session

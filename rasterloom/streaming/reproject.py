@@ -40,9 +40,8 @@ def reproject_arriving_files(
         known = manifest.history(session).select("path").hint("merge")
         passed_over = scan_files(session, source, job.storage).where(PASSED_OVER)
         unreported = passed_over.join(known, "path", "left_anti").select(files.columns)
-        manifest.merge(
-            job.run(files.where(f"NOT ({PASSED_OVER})").union(unreported)).manifest, batch_id
-        )
+        outcome = job.run(files.where(f"NOT ({PASSED_OVER})").union(unreported))
+        manifest.merge(outcome.manifest, batch_id)
 
     return for_each_batch(watch_folder(spark, source, files_per_batch), folder, store)
 

@@ -88,17 +88,11 @@ class GeoTiff:
         Windows without a valid pixel are passed over. In a sparse file they all point to one
         block, which is decoded only once.
         """
-        grid, layout = self.profile.grid, self.profile.layout
-        budget = max(_CHUNK_VALUES // self.profile.band_count, 1)
-        blocks_across = max(budget // (layout.block_width * layout.block_height), 1)
-        width = min(blocks_across * layout.block_width, grid.width)
-        height = max(budget // width, 1)
-        height -= height % layout.block_height if height > layout.block_height else 0
-        windows = list(grid.window.split(width, height))
+        layout = self.profile.layout
+        windows = list(self.profile.grid.window.split(*self._chunk_size()))
+        start, stop = (len(windows) * k // shares for k in (share, share + 1))
         blank = set()
-        for window in windows[
-            len(windows) * share // shares : len(windows) * (share + 1) // shares
-        ]:
+        for window in windows[start:stop]:
             blocks = frozenset(place for image in self._images for place in image.places(window))
             if blocks not in blank:
                 pixels = self.read(window)
@@ -107,6 +101,16 @@ class GeoTiff:
                 elif window.width >= layout.block_width and window.height >= layout.block_height:
                     blank.add(blocks)
 
+    def _chunk_size(self) -> tuple[int, int]:
+        """A width and height that take whole blocks, unless a single block is already too much."""
+        grid, layout = self.profile.grid, self.profile.layout
+        budget = max(_CHUNK_VALUES // self.profile.band_count, 1)
+        blocks_across = max(budget // (layout.block_width * layout.block_height), 1)
+        width = min(blocks_across * layout.block_width, grid.width)
+        height = max(budget // width, 1)
+        height -= height % layout.block_height if height > layout.block_height else 0
+        return width, height
+
 
 class _Image:
     """The blocks of one directory."""
@@ -202,9 +206,8 @@ class _Image:
         if self._bits != 8 * size:
             packed = np.frombuffer(raw, np.uint8).reshape(height, -1)
             bits = np.unpackbits(packed, axis=1, count=shape[1] * shape[2] * self._bits)
-            return bits.reshape(*shape, self._bits) @ (1 << np.arange(self._bits)[::-1]).astype(
-                "u2"
-            )
+            place_values = 1 << np.arange(self._bits, dtype=np.uint16)[::-1]
+            return bits.reshape(*shape, self._bits) @ place_values
         if self._predictor == 3:
             steps = np.frombuffer(raw, np.uint8).reshape(height, -1, self._samples)
             by_significance = steps.cumsum(axis=1, dtype=np.uint8).reshape(height, size, -1)

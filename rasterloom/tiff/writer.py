@@ -96,17 +96,16 @@ def _describe(profile: Profile) -> dict[Tag, np.ndarray]:
         tags[Tag.TILE_WIDTH] = np.uint32([block_width])
     if palette:
         unused = 2 ** (8 * dtype.itemsize) - len(palette) // 3
-        tags[Tag.COLOUR_MAP] = np.pad(
-            np.uint16(palette).reshape(3, -1), ((0, 0), (0, unused))
-        ).ravel()
+        by_channel = np.uint16(palette).reshape(3, -1)
+        tags[Tag.COLOUR_MAP] = np.pad(by_channel, ((0, 0), (0, unused))).ravel()
     texts = {
         Tag.DOCUMENT_NAME: profile.origin,
         Tag.METADATA: profile.metadata,
         Tag.NODATA: None if profile.nodata is None else repr(profile.nodata).removesuffix(".0"),
     }
-    tags.update(
-        {tag: np.frombuffer(f"{text}\0".encode(), "S1") for tag, text in texts.items() if text}
-    )
+    for tag, text in texts.items():
+        if text:
+            tags[tag] = np.frombuffer(f"{text}\0".encode(), "S1")
     return {tag: values for tag, values in tags.items() if len(values)}
 
 
