@@ -11,6 +11,9 @@ import numpy as np
 # rounding noise the transform left.
 EDGE_NUDGE = 1e-9
 
+# What an alpha band that the library adds holds where there is data.
+OPAQUE = 255
+
 GRID_COLUMNS = ("crs", "width", "height", "a", "b", "c", "d", "e", "f")
 GRID_TYPE = (
     "struct<crs: string, width: int, height: int, "

@@ -9,7 +9,7 @@ from xml.etree import ElementTree
 
 import numpy as np
 
-from rasterloom.model import Colour, Layout, Profile, Window
+from rasterloom.model import OPAQUE, Colour, Layout, Profile, Window
 from rasterloom.tiff.codecs import DECODERS, PIECE_BYTES, Cursor
 from rasterloom.tiff.directory import Bytes, Directory, Tag, TiffError, read_directories
 from rasterloom.tiff.geokeys import read_grid
@@ -77,7 +77,8 @@ class GeoTiff:
         if self._stored_as_ycbcr:
             pixels = to_rgb(pixels)
         if masks:
-            pixels = np.concatenate([pixels, np.where(masks[0][:1], 255, 0).astype(pixels.dtype)])
+            alpha = np.where(masks[0][:1], OPAQUE, 0)
+            pixels = np.concatenate([pixels, alpha.astype(pixels.dtype)])
         return pixels
 
     def chunks(

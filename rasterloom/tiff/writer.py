@@ -94,7 +94,7 @@ def _describe(profile: Profile) -> dict[Tag, np.ndarray]:
     tags[Tag.TILE_HEIGHT if tiled else Tag.ROWS_PER_STRIP] = np.uint32([block_height])
     if tiled:
         tags[Tag.TILE_WIDTH] = np.uint32([block_width])
-    if palette:
+    if palette and dtype.itemsize <= 2:
         unused = 2 ** (8 * dtype.itemsize) - len(palette) // 3
         by_channel = np.uint16(palette).reshape(3, -1)
         tags[Tag.COLOUR_MAP] = np.pad(by_channel, ((0, 0), (0, unused))).ravel()

@@ -225,6 +225,15 @@ def test_tiles_merge_back_into_their_source(spark, tmp_path, capsys):
     assert_same_raster(read_tree(tmp_path / "out")["scene.tif/0_0.tif"], tiffs.parse(scene))
 
 
+def test_a_lost_tile_shows_in_an_alpha_band_when_there_is_no_sentinel(spark, tmp_path):
+    black = np.zeros((1, 1, 2), "uint8")
+    tiles = {f"{x}.tif": tiffs.build(black, 5070, (1, 0, x, 0, -1, 0)) for x in (0, 4)}
+    catalog = inspect_files(scan_files(spark, write_tree(tmp_path / "in", tiles)))
+    merge_tile_sets(catalog, f"{tmp_path}/out")
+    merged = tiffs.parse(read_tree(tmp_path / "out")["0.tif"])
+    assert (merged.dtype, merged.stored[1].tolist()) == ("uint8", [[255, 255, 0, 0, 255, 255]])
+
+
 def test_a_tall_stack_of_tiles_merges_the_same_when_flattened_first(spark, tmp_path):
     stack = {
         f"{k:02}.tif": tiffs.build(
@@ -243,6 +252,22 @@ def test_a_tall_stack_of_tiles_merges_the_same_when_flattened_first(spark, tmp_p
     assert read_tree(tmp_path / "flattened") == read_tree(tmp_path / "direct") != {}
 
 
+def test_the_other_commands_run(spark, tmp_path, capsys):
+    source = write_tree(tmp_path / "in", {"2021.03.01.tif": WORLD, "a.tif": TILE, "b.tif": b""})
+    inputs = {"unreadable": 1, "written": 2}
+    tiled = {"written": 3, "inputs": {"written": 3}, "skipped": {"empty": 1}}
+    for command, options, report in [
+        ("copy", [], {"written": 3}),
+        ("recompress", [], {"written": 2}),
+        ("validate", [], {"inputs": {"empty": 1, "ok": 2}}),
+        ("sequencefile", ["--sampling-method=mode"], {"written": 2, "inputs": inputs}),
+        ("reproject", [f"--tile-folder={tmp_path}/tiles", "--tile-size=50"], tiled),
+        ("watch", [f"--state={tmp_path}", "--once"], {"manifest": f"{tmp_path}/manifest"}),
+    ]:
+        assert run_command(capsys, command, source, tmp_path / command, *options) == report
+        assert read_tree(tmp_path / command)
+
+
 def test_the_command_line_reports_counts_and_errors(spark, tmp_path, capsys):
     source = write_tree(
         tmp_path / "in", {"2021.03.01.tif": WORLD, "motif": TILE, "skipped.TIF": TILE}
