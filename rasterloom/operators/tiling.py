@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from rasterloom.functions.coordinates import to_ground
 from rasterloom.functions.sql import aggregate, assign
-from rasterloom.operators.blocks import BLOCK_KEY, block_windows, valid_cells
+from rasterloom.operators.blocks import BLOCK_KEY, BLOCK_SIZE, block_windows, valid_cells
 
 TILE_KEY = ["raster_id", "tile_row", "tile_col"]
 
+# Up to this level, an overview pixel lies within one block.
+_BLOCK_LEVELS = BLOCK_SIZE.bit_length() - 1
+
 
 def tile_index(rasters: DataFrame, size: int) -> DataFrame:
     """Every tile of each raster's grid, with its size and, if placed, its first corner.
@@ -50,26 +53,33 @@ def build_overviews(cells: DataFrame, rasters: DataFrame, categorical: str) -> D
     """
     halvings = "if(greatest(width, height) > 1, length(bin(greatest(width, height) - 1)), 0)"
     rasters = assign(rasters, levels=halvings, by_mode=categorical).where("levels > 0")
-    halved = assign(
-        valid_cells(cells, rasters), px="px >> 1", py="py >> 1", category="if(by_mode, value, NULL)"
-    )
-    # Four cells become one row within their block, without a shuffle, before rows multiply.
-    first_level = aggregate(
-        halved,
+    valid = assign(valid_cells(cells, rasters), category="if(by_mode, value, NULL)")
+    within_blocks = _overview_levels(valid, 1, f"least(levels, {_BLOCK_LEVELS})", BLOCK_KEY)
+    across_blocks = _overview_levels(valid, _BLOCK_LEVELS + 1, "levels", ["raster_id"])
+    return within_blocks.union(across_blocks)
+
+
+def _overview_levels(valid: DataFrame, first: int, last: str, scope: list[str]) -> DataFrame:
+    """Levels ``first`` to ``last``. If ``scope`` is the block, they need no shuffle."""
+    # Cells are reduced to the first level inside their block, before rows multiply by the levels.
+    reduced = aggregate(
+        assign(valid, px=f"px >> {first}", py=f"py >> {first}"),
         [*BLOCK_KEY, "levels", "band", "px", "py", "category"],
         n="count(*)",
         total="sum(value)",
     )
-    all_levels = assign(
-        first_level.selectExpr("*", "explode(sequence(1, levels)) AS level"),
-        px="px >> (level - 1)",
-        py="py >> (level - 1)",
+    levels = f"explode(if({last} >= {first}, sequence({first}, {last}), NULL)) AS level"
+    repeated = assign(
+        reduced.selectExpr("*", levels),
+        px=f"px >> (level - {first})",
+        py=f"py >> (level - {first})",
     )
-    pixel = ["raster_id", "level", "band", "px", "py"]
-    tallies = aggregate(all_levels, [*pixel, "category"], n="sum(n)", total="sum(total)")
-    return aggregate(
+    pixel = [*scope, "level", "band", "px", "py"]
+    tallies = aggregate(repeated, [*pixel, "category"], n="sum(n)", total="sum(total)")
+    overviews = aggregate(
         tallies,
         pixel,
         n_cells="sum(n)",
         value="coalesce(min(struct(-n, category)).category, sum(total) / sum(n))",
     )
+    return overviews.drop("x0", "y0")
