@@ -97,7 +97,7 @@ def reject_blunders(
     def settle(rasters: Iterator[Record]) -> Iterator[Record]:
         return (_drop_worst(raster, tolerance) for raster in rasters)
 
-    verdicts = _judge(scored.where(f"n_points <= {points_per_task}"), settle)
+    verdicts = _settle_by_raster(scored.where(f"n_points <= {points_per_task}"), settle)
     if measured["most"] > points_per_task:
         crowded = scored.where(f"n_points > {points_per_task}")
         crowded = crowded.selectExpr(*points.columns, "n_points AS n_at_first")
@@ -106,13 +106,13 @@ def reject_blunders(
 
 
 def _reject_in_passes(points: DataFrame, settle: Callable, suspects_per_pass: int) -> DataFrame:
-    """In each pass, judge only the points with the largest residuals, and fit again."""
+    """In each pass, look only at the points with the largest residuals, and fit again."""
     points = checkpoint(assign(points, dropped_in="int(NULL)"))
     worst_first = "row_number() OVER (PARTITION BY raster_id ORDER BY residual_m DESC, gcp_id)"
     while True:
         scored = _with_residuals(points, fit_affines(points.where("dropped_in IS NULL")))
         ranked = assign(scored.where("dropped_in IS NULL"), rank=worst_first)
-        verdicts = _judge(ranked.where(f"rank <= {suspects_per_pass}"), settle)
+        verdicts = _settle_by_raster(ranked.where(f"rank <= {suspects_per_pass}"), settle)
         dropped, measured = checkpoint_measured(
             verdicts.where("dropped_in > 0").selectExpr(
                 "gcp_id", "n_points - dropped_in AS n_left"
@@ -134,7 +134,7 @@ def _with_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
     return assign(paired, x_off=f"x - {x}", y_off=f"y - {y}", residual_m="hypot(x_off, y_off)")
 
 
-def _judge(scored: DataFrame, settle: Callable) -> DataFrame:
+def _settle_by_raster(scored: DataFrame, settle: Callable) -> DataFrame:
     moments = "raster_id n_points u_mean v_mean uu uv vv u_min u_max v_min v_max".split()
     fields = ("gcp_id", "u", "v", "x_off", "y_off")
     rasters = aggregate(

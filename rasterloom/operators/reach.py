@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rasterloom.functions.coordinates import DEGREES, Epsg, to_ground, to_pixel
+from rasterloom.functions.coordinates import DEGREES, Epsg, in_degrees, to_ground, to_pixel
 from rasterloom.functions.sql import INFINITY, aggregate, assign, compute, struct
 from rasterloom.operators.transform import transform_columns
 from rasterloom.plans.grids import ENVELOPE
@@ -19,6 +19,12 @@ _PROBES = len(_SHARES) ** 2
 # How many source columns and rows one target pixel spans.
 _SPAN_U, _SPAN_V = "(abs(u_x) + abs(u_y))", "(abs(v_x) + abs(v_y))"
 
+# Going into a projection and back may miss by two millimetres. This is a centimetre in cells.
+_CLOSURE = (
+    f"if({in_degrees('epsg')}, 1e-7D, 0.01D)"
+    " * try_divide(greatest(abs(e) + abs(b), abs(a) + abs(d)), abs(a * e - b * d))"
+)
+
 
 def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
     """Relate each window to its ``target`` grid, which is in the system ``epsg``.
@@ -49,7 +55,7 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
         e="v_y",
         f="y0 + h / 2 - v_x * x_mean - v_y * y_mean",
     )
-    slack = f"coalesce((bend + 1e-3D) * greatest({_SPAN_U}, {_SPAN_V}), {INFINITY})"
+    slack = f"coalesce((bend + 1e-3D) * greatest({_SPAN_U}, {_SPAN_V}) + {_CLOSURE}, {INFINITY})"
     box = _pixel_range("x", "target.width") | _pixel_range("y", "target.height")
     reached = compute(inverted, **box, guess=guess, slack=slack)
     return reached.where("px_min <= px_max AND py_min <= py_max").select(

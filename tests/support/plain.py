@@ -54,14 +54,14 @@ def observations(rasters, code, step_x, step_y, x0=0.0, y0=0.0):
     return seen
 
 
-def fit_affine(points, judged=None):
-    """The least-squares affine for rows of (u, v, x, y), and the residuals of the ``judged``."""
+def fit_affine(points, measured=None):
+    """The least-squares affine for rows of (u, v, x, y), and the residuals of the ``measured``."""
     points = np.reshape(points, (-1, 4))
     if len(points) < 3 or np.linalg.matrix_rank(points[:, :2] - points[0, :2], tol=1e-9) < 2:
         return None, None
-    judged = points if judged is None else np.array(judged)
+    measured = points if measured is None else np.array(measured)
     fit, *_ = np.linalg.lstsq(np.c_[points[:, :2], np.ones(len(points))], points[:, 2:])
-    offsets = np.c_[judged[:, :2], np.ones(len(judged))] @ fit - judged[:, 2:]
+    offsets = np.c_[measured[:, :2], np.ones(len(measured))] @ fit - measured[:, 2:]
     return tuple(fit.T.ravel()), np.hypot(*offsets.T)
 
 
