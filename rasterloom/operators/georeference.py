@@ -22,7 +22,10 @@ from rasterloom.tasks import Record, map_records
 
 FEWEST_POINTS = 4
 POINTS_PER_TASK = 50_000
-SUSPECTS_PER_PASS = 1000
+SUSPECTS_PER_PASS = 16_000
+
+# Up to this length, Spark cuts a top-n list down before the shuffle.
+_LONGEST_LIST = 1000
 
 # Positions whose squared correlation is this close to 1 count as lying on one line.
 _COLLINEAR = "1e-12D"
@@ -106,13 +109,22 @@ def reject_blunders(
 
 
 def _reject_in_passes(points: DataFrame, settle: Callable, suspects_per_pass: int) -> DataFrame:
-    """In each pass, look only at the points with the largest residuals, and fit again."""
+    """In each pass, look only at points with large residuals, and fit again.
+
+    The suspects are the tops of several salted lists. No other point is worse than a list's last.
+    """
     points = checkpoint(assign(points, dropped_in="int(NULL)"))
-    worst_first = "row_number() OVER (PARTITION BY raster_id ORDER BY residual_m DESC, gcp_id)"
+    lists = max(suspects_per_pass // _LONGEST_LIST, 2)
+    length = max(suspects_per_pass // lists, 1)
+    worst_first = (
+        f"row_number() OVER (PARTITION BY raster_id, pmod(hash(gcp_id), {lists})"
+        " ORDER BY residual_m DESC, gcp_id)"
+    )
     while True:
         scored = _with_residuals(points, fit_affines(points.where("dropped_in IS NULL")))
         ranked = assign(scored.where("dropped_in IS NULL"), rank=worst_first)
-        verdicts = _settle_by_raster(ranked.where(f"rank <= {suspects_per_pass}"), settle)
+        worst_unseen = f"max(if(rank = {length}, residual_m, 0))"
+        verdicts = _settle_by_raster(ranked.where(f"rank <= {length}"), settle, worst_unseen)
         dropped, measured = checkpoint_measured(
             verdicts.where("dropped_in > 0").selectExpr(
                 "gcp_id", "n_points - dropped_in AS n_left"
@@ -134,14 +146,15 @@ def _with_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
     return assign(paired, x_off=f"x - {x}", y_off=f"y - {y}", residual_m="hypot(x_off, y_off)")
 
 
-def _settle_by_raster(scored: DataFrame, settle: Callable) -> DataFrame:
+def _settle_by_raster(scored: DataFrame, settle: Callable, worst_unseen: str = "0D") -> DataFrame:
     moments = "raster_id n_points u_mean v_mean uu uv vv u_min u_max v_min v_max".split()
     fields = ("gcp_id", "u", "v", "x_off", "y_off")
     rasters = aggregate(
         spread(scored, "raster_id"),
         moments,
         points=f"sort_array(collect_list(struct({', '.join(fields)})))",
-    ).select(*moments, *(f"points.{name}" for name in fields))
+        worst_unseen=worst_unseen,
+    ).select(*moments, "worst_unseen", *(f"points.{name}" for name in fields))
     schema = (
         "raster_id bigint, n_points bigint, "
         "gcp_id array<bigint>, dropped_in array<int>, residual_m array<double>"
@@ -172,7 +185,7 @@ def _drop_worst(raster: Record, tolerance: float) -> Record:
         np.repeat([raster["u_min"], raster["u_max"]], 2),
         np.tile([raster["v_min"], raster["v_max"]], 2),
     )
-    worst_unseen = residuals.min() if len(rows) < total else -np.inf
+    worst_unseen = raster["worst_unseen"] - _TIE_METRES if len(rows) < total else -np.inf
     drift = 0.0
     dropped_in = np.zeros(len(rows), np.int32)
     for turn in range(1, min(total - FEWEST_POINTS, len(rows)) + 1):
