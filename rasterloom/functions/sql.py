@@ -30,7 +30,10 @@ def struct(**fields: object) -> str:
 
 
 def assign(rows: DataFrame, /, **columns: object) -> DataFrame:
-    """Add or replace columns, given as SQL."""
+    """Add or replace columns, given as SQL.
+
+    A name in an expression means the existing column if there is one, else an earlier new one.
+    """
     return rows.selectExpr(_all_but(rows, columns), *(f"{v} AS {k}" for k, v in columns.items()))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -13,6 +14,8 @@ from rasterloom.storage import DEFAULT_STORAGE, full_uri
 
 VERSION = "_version"
 
+_SELF_CONTAINED = "_SELF_CONTAINED"
+
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return the stored table.
@@ -34,34 +37,52 @@ class KeyedTable:
     A merge appends only the changed rows, under a version number, so it costs as much as the
     change and not as the table. The highest version of a key is current. Repeating a merge, as
     happens after a crash, only stores rows that are already there.
+
+    Every ``versions_per_epoch`` versions, a new subfolder starts with a copy of the current rows.
+    Earlier subfolders are not read any more, and their owner may let them expire.
     """
 
     folder: str
     keys: Sequence[str]
     schema: str
+    versions_per_epoch: int = 100
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Store ``changes``, at most one row per key. The signature suits ``foreachBatch``."""
-        rows = changes.selectExpr(
-            *StructType.fromDDL(self.schema).names, f"{version}L AS {VERSION}"
-        )
-        rows.write.mode("append").parquet(full_uri(self.folder))
+        epoch = f"{full_uri(self.folder)}/epoch-{version // self.versions_per_epoch:08d}"
+        self._append(changes, version, epoch)
+        if version and version % self.versions_per_epoch == 0:
+            self._append(self.read(changes.sparkSession), version, epoch)
+            DEFAULT_STORAGE.write(f"{epoch}/{_SELF_CONTAINED}", [])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if nothing was ever merged."""
         history = self.history(spark)
-        values = [name for name in history.columns if name not in (*self.keys, VERSION)]
-        current = aggregate(
-            history, self.keys, row=f"max_by(struct({', '.join(values)}), {VERSION})"
-        )
+        values = ", ".join(name for name in history.columns if name not in (*self.keys, VERSION))
+        current = aggregate(history, self.keys, row=f"max_by(struct({values}), {VERSION})")
         return current.select(*self.keys, "row.*")
 
     def history(self, spark: SparkSession) -> DataFrame:
-        """Every stored version of every row."""
+        """The recent versions of every key."""
         schema = StructType([*StructType.fromDDL(self.schema), StructField(VERSION, LongType())])
-        if not DEFAULT_STORAGE.exists(self.folder):
+        if not (epochs := self._live_epochs()):
             return spark.createDataFrame([], schema).where("false")
-        return spark.read.schema(schema).parquet(full_uri(self.folder))
+        return spark.read.schema(schema).parquet(*epochs)
 
     def next_version(self, spark: SparkSession) -> int:
         return self.history(spark).selectExpr(f"coalesce(max({VERSION}) + 1, 0)").first()[0]
+
+    def _append(self, rows: DataFrame, version: int, epoch: str) -> None:
+        columns = StructType.fromDDL(self.schema).names
+        rows.selectExpr(*columns, f"{version}L AS {VERSION}").write.mode("append").parquet(epoch)
+
+    def _live_epochs(self) -> list[str]:
+        """The subfolders from the last one back to one that holds every key."""
+        filesystem, path = DEFAULT_STORAGE.locate(self.folder)
+        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        live = []
+        for name in sorted((entry.base_name for entry in entries), reverse=True):
+            live.append(f"{full_uri(self.folder)}/{name}")
+            if DEFAULT_STORAGE.exists(f"{live[-1]}/{_SELF_CONTAINED}"):
+                break
+        return live

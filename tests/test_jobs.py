@@ -194,11 +194,8 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
         (8, "e", "delete", None),
     )
     assert tree.refresh(changes) == 1
-    assert {path for path, stamp in before.items() if stamps(tmp_path)[path] != stamp} <= {
-        "files/a",
-        "manifest/_SUCCESS",
-        "manifest/._SUCCESS.crc",
-    }
+    rewritten = {path for path, stamp in before.items() if stamps(tmp_path)[path] != stamp}
+    assert {path for path in rewritten if "_SUCCESS" not in path} == {"files/a"}
     assert sorted(row.path for row in tree.retired(spark).collect()) == ["b", "c"]
 
     before = stamps(tmp_path)

@@ -101,3 +101,12 @@ def test_a_keyed_table_survives_a_repeated_merge(spark, tmp_path):
         table.merge(spark.createDataFrame(rows, table.schema), version)
     assert sorted(rows_of(table.read(spark))) == [(1, None), (2, "kept")]
     assert table.next_version(spark) == 2
+
+
+def test_a_keyed_table_stops_reading_old_versions(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/table", ["key"], "key int, value int", versions_per_epoch=2)
+    table.merge(spark.sql("SELECT 7 AS key, 7 AS value"), 0)
+    for version in (1, 2, 2, 3):
+        table.merge(spark.sql(f"SELECT 1 AS key, {version} AS value"), version)
+    assert sorted(rows_of(table.read(spark))) == [(1, 3), (7, 7)]
+    assert {version for *_, version in rows_of(table.history(spark))} == {2, 3}
