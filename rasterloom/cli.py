@@ -102,7 +102,8 @@ def _copy(spark: SparkSession, options: Options) -> Report:
 
 def _validate(spark: SparkSession, options: Options) -> Report:
     """Check every file, and store its header and status as a Parquet table."""
-    checked = archive.validate(_catalog(spark, options), options.registry).drop("source", "target")
+    catalog = _catalog(spark, options, options.headers_only)
+    checked = archive.validate(catalog, options.registry).drop("source", "target")
     return {"inputs": _count_statuses(write_table(checked, options.destination))}
 
 
@@ -110,8 +111,9 @@ def _files(spark: SparkSession, options: Options) -> DataFrame:
     return scan_files(spark, options.source, options.storage)
 
 
-def _catalog(spark: SparkSession, options: Options) -> DataFrame:
-    return inspect_files(_files(spark, options), options.storage, options.registry)
+def _catalog(spark: SparkSession, options: Options, headers_only: bool = False) -> DataFrame:
+    files = _files(spark, options)
+    return inspect_files(files, options.storage, options.registry, headers_only=headers_only)
 
 
 def _dated_job(o: Options) -> dated.DatedJob:
@@ -166,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     by_date, watch, records, folder = map(command, (_dated, _watch, _sequencefile, _reproject))
-    tiles, *_ = map(command, (_retile, _merge, _recompress, _copy, _validate))
+    tiles, *_, check = map(command, (_retile, _merge, _recompress, _copy, _validate))
     for sub in (by_date, watch):
         sub.add_argument("--data-name", default="", help="put before each output's name")
         sub.add_argument("--dst-crs", default=dated.DEFAULT_CRS)
@@ -188,4 +190,5 @@ def _parser() -> argparse.ArgumentParser:
         "--partitions", type=int, default=DEFAULT_PARTITIONS, help="most part files"
     )
     folder.add_argument("--tile-folder", help="where to keep the tiles")
+    check.add_argument("--headers-only", action="store_true", help="do not decode the pixels")
     return parser

@@ -36,6 +36,7 @@ METHODS = POINT_METHODS + AREA_METHODS
 
 
 def require_method(method: str) -> None:
+    """Raise unless ``method`` is exactly one of :data:`METHODS`."""
     if method not in METHODS:
         raise ValueError(f"unknown resampling method {method!r}; choose from {', '.join(METHODS)}")
 

@@ -20,6 +20,7 @@ _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def storable_dtype(dtype: str) -> str:
+    """The dtype that a file gets for this header text."""
     listed = ", ".join(f"'{name}'" for name in (*INTEGER_RANGES, "float32"))
     return f"if({dtype} IN ({listed}), {dtype}, 'float64')"
 

@@ -11,6 +11,7 @@ DATE_PATTERNS = (r"3IMERG\.([0-9]{8})", r"([0-9]{4}\.[0-9]{2}\.[0-9]{2})")
 
 
 def file_name(path: str) -> str:
+    """What comes after the last slash."""
     return f"substring_index({path}, '/', -1)"
 
 

@@ -26,6 +26,7 @@ def finite(*values: str) -> str:
 
 
 def struct(**fields: object) -> str:
+    """A struct with these fields, given as SQL."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
 

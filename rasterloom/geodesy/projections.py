@@ -18,6 +18,8 @@ Step = Callable[[Any, Any, Any], tuple[Any, Any]]
 
 
 class Ellipsoid(NamedTuple):
+    """The shape of the earth. ``e`` is its eccentricity and ``e2`` the square of that."""
+
     radius: float
     flattening: float
 
@@ -49,6 +51,8 @@ class Parameters(NamedTuple):
 
 
 class Projection(NamedTuple):
+    """The steps from degrees to the plane, and back. Degrees themselves need none."""
+
     forward: Sequence[Step] = ()
     inverse: Sequence[Step] = ()
 
@@ -82,6 +86,7 @@ _CONFORMAL_TO_GEODETIC = (
 
 
 def mercator(p: Parameters) -> Projection:
+    """Conformal cylinder. On a sphere it is the projection of web maps."""
     scale = p.ellipsoid.radius * p.k_0 * _parallel_radius(p.ellipsoid, p.lat_ts or 0.0)
 
     def to_plane(m, lon, lat):
@@ -96,6 +101,7 @@ def mercator(p: Parameters) -> Projection:
 
 
 def transverse_mercator(p: Parameters) -> Projection:
+    """Mercator about a meridian, as in UTM. Right to a micrometre within 30° of that meridian."""
     n = _third_flattening(p.ellipsoid)
     scale = p.k_0 * p.ellipsoid.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64 + n**6 / 256)
     outward, inward = _series(_SPHERE_TO_PLANE, n), _series(_PLANE_TO_SPHERE, n)
@@ -133,6 +139,7 @@ def utm_parameters(zone: Any, south: Any, ellipsoid: Ellipsoid = WGS84) -> Param
 
 
 def albers(p: Parameters) -> Projection:
+    """Equal-area cone with one or two standard parallels."""
     shape = p.ellipsoid
     lat_2 = p.lat_1 if p.lat_2 is None else p.lat_2
     r1, r2 = (_parallel_radius(shape, lat) for lat in (p.lat_1, lat_2))
@@ -150,6 +157,7 @@ def albers(p: Parameters) -> Projection:
 
 
 def lambert_conformal(p: Parameters) -> Projection:
+    """Conformal cone with one or two standard parallels."""
     lat_2 = p.lat_1 if p.lat_2 is None else p.lat_2
     r1, r2 = (_parallel_radius(p.ellipsoid, lat) for lat in (p.lat_1, lat_2))
     psi1, psi2 = (_isometric(math, p.ellipsoid, lat) for lat in (p.lat_1, lat_2))
@@ -158,6 +166,7 @@ def lambert_conformal(p: Parameters) -> Projection:
 
 
 def polar_stereographic(p: Parameters) -> Projection:
+    """The conformal cone, flattened into a plane at one pole."""
     if abs(p.lat_0) != 90:
         raise ValueError("only the polar aspect of the stereographic projection is supported")
     true_scale = 90 if p.lat_ts is None else abs(p.lat_ts)
@@ -167,6 +176,7 @@ def polar_stereographic(p: Parameters) -> Projection:
 
 
 def lambert_azimuthal(p: Parameters) -> Projection:
+    """Equal-area plane that touches the earth at the origin."""
     shape = p.ellipsoid
     q_pole = _zone_area(math, shape, 90)
     radius = shape.radius * math.sqrt(q_pole / 2)
@@ -194,6 +204,7 @@ def lambert_azimuthal(p: Parameters) -> Projection:
 
 
 def cylindrical_equal_area(p: Parameters) -> Projection:
+    """Equal-area cylinder that is true to scale at ``lat_ts``."""
     shape = p.ellipsoid
     k = p.k_0 * _parallel_radius(shape, p.lat_ts or 0.0)
     x_scale, y_scale = shape.radius * k, shape.radius / (2 * k)
@@ -210,6 +221,7 @@ def cylindrical_equal_area(p: Parameters) -> Projection:
 
 
 def sinusoidal(p: Parameters) -> Projection:
+    """Equal-area, with every parallel true to scale."""
     if p.ellipsoid.flattening:
         raise ValueError("the sinusoidal projection is supported on a sphere only")
     radius = p.ellipsoid.radius

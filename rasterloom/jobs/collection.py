@@ -79,6 +79,8 @@ class CollectionJob:
         Outputs have the source's block layout and none of its tags. Names may repeat, so each
         output carries the SQL value ``identity`` of its input as its TIFF document name.
         """
+        if self.storage.exists(destination):
+            raise FileExistsError(f"{destination} exists already")
         plans, n_written = self._plan(files)
         profile = output_profile(
             "target", layout=source_layout("target"), metadata="string(NULL)", origin=identity
@@ -88,7 +90,7 @@ class CollectionJob:
             due(plans), self.storage, f"concat({identity}, '/', {key})", profile, quote(self.method)
         )
         encoded = encode_geotiffs(parts, warp_painter(self.storage, self.registry), partitions)
-        write_sequencefile(encoded, destination, partitions)
+        write_sequencefile(encoded, self.storage.resolve(destination), partitions)
         return Outcome(_manifest(files, plans, record_key=key), n_written)
 
     def preview_records(self, files: DataFrame) -> Outcome:

@@ -39,6 +39,7 @@ def settle(plans: DataFrame, strict: bool = False) -> Outcome:
 
 
 def due(plans: DataFrame) -> DataFrame:
+    """The inputs that get an output."""
     return plans.where(f"status = '{WRITTEN}'")
 
 

@@ -36,6 +36,7 @@ class Window(NamedTuple):
     height: int
 
     def overlap(self, other: Window) -> Window | None:
+        """The pixels that both windows hold; None if there are none."""
         x, y = max(self.x, other.x), max(self.y, other.y)
         width = min(self.x + self.width, other.x + other.width) - x
         height = min(self.y + self.height, other.y + other.height) - y
@@ -81,6 +82,7 @@ class Grid(NamedTuple):
         return self.a * u + self.b * v + self.c, self.d * u + self.e * v + self.f
 
     def to_pixel(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inverse of :meth:`to_ground`."""
         _, _, _, a, b, c, d, e, f = self
         across, up, determinant = x - c, y - f, a * e - b * d
         return (e * across - b * up) / determinant, (a * up - d * across) / determinant

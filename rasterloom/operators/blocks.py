@@ -124,6 +124,7 @@ def block_pixels(blocks: DataFrame) -> DataFrame:
 
 
 def each_band(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``band`` from 1 to its ``band_count``."""
     return rows.selectExpr(
         "*", "explode(if(band_count > 0, sequence(1, band_count), NULL)) AS band"
     )
@@ -150,6 +151,7 @@ def block_array(block: Record) -> np.ndarray:
 
 
 def _pack_runs(cells: DataFrame) -> DataFrame:
+    """Pivot cells into arrays that begin at column ``start``, with null for an absent cell."""
     pivot = ", ".join(f"max(value) FILTER (WHERE step = {step})" for step in range(_RUN_LENGTH))
     usable = cells.where(f"band >= 1 AND px >= 0 AND py >= 0 AND {finite('value')}").selectExpr(
         "*", f"px % {_RUN_LENGTH} AS step", f"px - px % {_RUN_LENGTH} AS start"

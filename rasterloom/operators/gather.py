@@ -28,7 +28,7 @@ _REACH = ("px_min", "py_min", "px_max", "py_max")
 
 
 def resample_by_tile(blocks: DataFrame, methods: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Resample blocks that know their reach, with one column of values for each of ``methods``.
+    """Resample aimed blocks without a halo, giving one column of values for each of ``methods``.
 
     Returns the ``keep`` columns, ``band``, ``px`` and ``py`` of the pixels where some method gives
     a value. A target that is coarser than its source gets smaller tiles, so that a tile always
@@ -39,6 +39,7 @@ def resample_by_tile(blocks: DataFrame, methods: Sequence[str], keep: Sequence[s
     for axis in "xy":
         tiles = f"sequence(floor(p{axis}_min / side), floor(p{axis}_max / side))"
         visits = visits.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
+    # The plan is named by text, because Python would not find two structs with a NaN equal.
     visits = visits.selectExpr(
         f"struct({', '.join(keep)}) AS kept",
         f"to_json(struct(raster_id, target, {', '.join(keep)})) AS plan",
@@ -68,9 +69,8 @@ def resample_by_tile(blocks: DataFrame, methods: Sequence[str], keep: Sequence[s
 
 def _resample_tile(blocks: list[Record], methods: Sequence[str]) -> Iterator[Record]:
     first, side = blocks[0], blocks[0]["side"]
-    left, top, right, bottom = (
-        (min if edge.endswith("min") else max)(block[edge] for block in blocks) for edge in _REACH
-    )
+    left, top = (min(block[edge] for block in blocks) for edge in ("px_min", "py_min"))
+    right, bottom = (max(block[edge] for block in blocks) for edge in ("px_max", "py_max"))
     tile = Window(first["tile_x"] * side, first["tile_y"] * side, side, side)
     window = tile.overlap(Window(left, top, right - left + 1, bottom - top + 1))
 

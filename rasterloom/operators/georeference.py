@@ -147,6 +147,7 @@ def _with_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
 
 
 def _settle_by_raster(scored: DataFrame, settle: Callable, worst_unseen: str = "0D") -> DataFrame:
+    """Hand each raster's points, which the caller has bounded in number, to ``settle``."""
     moments = "raster_id n_points u_mean v_mean uu uv vv u_min u_max v_min v_max".split()
     fields = ("gcp_id", "u", "v", "x_off", "y_off")
     rasters = aggregate(

@@ -38,6 +38,7 @@ class SourcePositions:
             self._projected = self._project(columns[None, :], rows[:, None])
 
     def of_rows(self, rows: slice) -> Positions:
+        """The positions for some of the rows and all columns; NaN where there is none."""
         if not self._smooth:
             return self._projected[0][rows], self._projected[1][rows]
         u, v = self._interpolate(rows, slice(None))

@@ -21,6 +21,8 @@ _BORDER = 4
 
 
 class Source(Protocol):
+    """A raster whose pixels can be fetched by window, as bands of rows and columns."""
+
     profile: Profile
 
     def read(self, window: Window) -> np.ndarray: ...

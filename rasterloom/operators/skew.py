@@ -50,6 +50,7 @@ def balanced_join(
 
 
 def _busiest(loads: DataFrame) -> DataFrame:
+    """The keys worth splitting, with the number of ``pieces`` for each."""
     tasks = task_count(loads.sparkSession)
     return F.broadcast(
         loads.where(f"load > {ROWS_PER_PIECE}")

@@ -197,6 +197,7 @@ def sub_grid(x: str, y: str, width: str, height: str) -> str:
 def _plan_grid(
     rasters: DataFrame, crs: str, window: Box | None, measure: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
+    """Derive ``target`` from the ``footprint`` that ``measure`` finds for the column ``box``."""
     box, across, down = "bounds", "width", "height"
     if window:
         west, south, east, north = window

@@ -34,6 +34,7 @@ def unpack_archive(spark: SparkSession, tables: str, name: str) -> str:
 
 
 def scan_archive(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """The files of a table, listed from their restored tree."""
     return scan_files(spark, unpack_archive(spark, tables, name))
 
 

@@ -116,6 +116,7 @@ def encode_geotiffs(parts: DataFrame, paint: Painter, partitions: int) -> DataFr
 
 
 def _render(parts: DataFrame, paint: Painter, deliver: _Deliver, tasks: int) -> DataFrame:
+    """Paint and compress the parts, and hand each complete file to ``deliver``."""
     finished = f"{RECEIPT}, label {parts.schema['label'].dataType.simpleString()}, content binary"
     unfinished = (
         f"profile {PROFILE_TYPE}, first_block bigint, blocks array<bigint>, sizes array<bigint>"
@@ -151,10 +152,12 @@ def _typed(part: Record) -> Record:
 
 
 def _file_pieces(first: Record, rest: Iterator[Record]) -> Iterator[bytes]:
+    """The bytes of one file: a head made from all block sizes, then the blocks as they arrive."""
     indexes, sizes = [first["blocks"]], [first["sizes"]]
     while (row := next(rest))["content"] is None:
         indexes.append(row["blocks"])
         sizes.append(row["sizes"])
     profile = Profile.from_record(first["profile"])
     yield file_head(profile, np.concatenate(indexes), np.concatenate(sizes))
-    yield from map(itemgetter("content"), chain([row], rest))
+    for _, part in zip(sizes, chain([row], rest), strict=True):
+        yield part["content"]

@@ -80,6 +80,7 @@ def _split_glob(source: str, storage: Storage) -> tuple[str, list[str]]:
 def _walk(
     folders: Iterator[Record], root: str, patterns: list[str], storage: Storage, budget: int
 ) -> Iterator[Record]:
+    """List breadth first. Subfolders beyond the ``budget`` are yielded instead of entered."""
     filesystem, base = storage.locate(root)
     queue = deque(folder["path"] for folder in folders)
     while queue:

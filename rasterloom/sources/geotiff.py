@@ -41,6 +41,7 @@ def inspect_files(
     storage: Storage = DEFAULT_STORAGE,
     registry: Registry = STANDARD,
     bytes_per_share: int = BYTES_PER_SHARE,
+    headers_only: bool = False,
 ) -> DataFrame:
     """Build the catalog of ``files``, keeping their other columns. No bad file raises.
 
@@ -50,8 +51,11 @@ def inspect_files(
 
     A stored file is checked by one task per ``bytes_per_share``. Files that come with their
     ``content`` are checked where they are, without a shuffle, so they may also be a stream.
+
+    With ``headers_only`` no pixel is decoded. Cut-off files are still found, but damage inside a
+    block is not, and the checksums are null.
     """
-    examine = partial(_examine, storage=storage, registry=registry)
+    examine = partial(_examine, storage=storage, registry=registry, headers_only=headers_only)
     inputs = ["source", "share", "shares"]
     if "content" in files.columns:
         source = struct(uri="string(NULL)", length="bigint(length(content))", content="content")
@@ -59,7 +63,7 @@ def inspect_files(
         examined = extend_records(whole, inputs, examine, _FINDINGS).drop("share", "shares")
     else:
         stored = assign(files, source=STORED_SOURCE)
-        shares = _in_shares(stored, f"length / {bytes_per_share}")
+        shares = _in_shares(stored, "1" if headers_only else f"length / {bytes_per_share}")
         examined = aggregate(
             spread(extend_records(shares, inputs, examine, _FINDINGS), "path"),
             stored.columns,
@@ -119,7 +123,7 @@ def read_file_cells(catalog: DataFrame, storage: Storage = DEFAULT_STORAGE) -> D
                     yield {**place, "pixels": values.ravel()}
 
     count = f"if(source.uri IS NULL, 1, 1D * width * height * band_count / {VALUES_PER_SHARE})"
-    shares = _in_shares(catalog.where("n_valid > 0"), count)
+    shares = _in_shares(catalog.where("readable AND NOT n_valid <=> 0"), count)
     schema = "path string, band int, x int, y int, width int, height int, pixels array<double>"
     return (
         map_records(shares.select("path", "source", "share", "shares"), decode, schema)
@@ -151,25 +155,32 @@ def _in_shares(files: DataFrame, count: str) -> DataFrame:
     )
 
 
-def _examine(file: Record, storage: Storage, registry: Registry) -> Record:
-    n_valid, value_sum, moment = 0, 0.0, 0.0
+def _examine(file: Record, storage: Storage, registry: Registry, headers_only: bool) -> Record:
     try:
         tiff = source_opener(storage)(file["source"])
-        bands = tiff.profile.band_count - tiff.profile.colour.alpha
-        for window, pixels, valid in tiff.chunks(file["share"], file["shares"]):
-            values = np.where(valid[:bands], pixels[:bands], 0)
-            by_column, by_row = (values.sum(axis, dtype=np.float64) for axis in (1, 2))
-            n_valid += np.count_nonzero(valid[:bands])
-            value_sum += by_row.sum()
-            moment += by_column.sum(0) @ (window.x + np.arange(window.width))
-            moment += by_row.sum(0) @ (window.y + np.arange(window.height)) * 2
-            moment += by_row.sum(1) @ (1 + np.arange(bands)) * 3
+        findings = {} if headers_only else _checksums(tiff, file["share"], file["shares"])
     except CONTENT_ERRORS as error:
         return {"fault": (getattr(error, "problem", "damaged"), str(error))}
-    system = registry.find(tiff.profile.grid.crs)
-    placing = system is not None, system is not None and system.in_degrees
-    header = (tiff.profile, tiff.compression, tiff.tags(), *placing) if file["share"] == 0 else None
-    return {"header": header, "n_valid": n_valid, "value_sum": value_sum, "moment": moment}
+    if file["share"] == 0:
+        system = registry.find(tiff.profile.grid.crs)
+        known, in_degrees = bool(system), bool(system and system.in_degrees)
+        findings["header"] = tiff.profile, tiff.compression, tiff.tags(), known, in_degrees
+    return findings
+
+
+def _checksums(tiff: GeoTiff, share: int, shares: int) -> Record:
+    """Over the valid pixels: their number, their sum, and that of value·(px + 2·py + 3·band)."""
+    n_valid, value_sum, moment = 0, 0.0, 0.0
+    bands = tiff.profile.band_count - tiff.profile.colour.alpha
+    for window, pixels, valid in tiff.chunks(share, shares):
+        values = np.where(valid[:bands], pixels[:bands], 0)
+        by_column, by_row = (values.sum(axis, dtype=np.float64) for axis in (1, 2))
+        n_valid += np.count_nonzero(valid[:bands])
+        value_sum += by_row.sum()
+        moment += by_column.sum(0) @ (window.x + np.arange(window.width))
+        moment += by_row.sum(0) @ (window.y + np.arange(window.height)) * 2
+        moment += by_row.sum(1) @ (1 + np.arange(bands)) * 3
+    return {"n_valid": n_valid, "value_sum": value_sum, "moment": moment}
 
 
 class _PagedFile:

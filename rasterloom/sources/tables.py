@@ -38,6 +38,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``. Giving its schema saves the job that infers one."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -30,14 +30,19 @@ class Storage:
     region: str | None = None
     bucket_root: str | None = None
 
+    def resolve(self, uri: str) -> str:
+        """``uri`` itself, or the place that stands in for it."""
+        scheme, _, rest = uri.partition("://")
+        if self.bucket_root and scheme.lower() in S3_SCHEMES:
+            return f"{self.bucket_root.rstrip('/')}/{rest}"
+        return uri
+
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """Return the file system that holds ``uri`` and the path within it."""
-        scheme, host, path = split_uri(uri)
+        scheme, host, path = split_uri(self.resolve(uri))
         if scheme == "file":
             return fs.LocalFileSystem(), path
         if scheme in S3_SCHEMES:
-            if self.bucket_root:
-                return self.locate(f"{self.bucket_root.rstrip('/')}/{host}{path}")
             return _s3_client(self.region or None), host + path
         filesystem, root = _client(scheme, host)
         return filesystem, root.rstrip("/") + path

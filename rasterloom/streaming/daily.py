@@ -16,6 +16,7 @@ from rasterloom.streaming.sink import for_each_batch
 
 
 def rain_table(folder: str) -> KeyedTable:
+    """One row per date that a file has named."""
     schema = "file_date date, n_files bigint, n_valid bigint, max_rate double, mean_rate double"
     return KeyedTable(f"{folder}/days", ["file_date"], schema)
 
@@ -38,6 +39,7 @@ def track_daily_rain(files: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def point_table(folder: str) -> KeyedTable:
+    """One row per day and map tile that has a point."""
     schema = "observed_date date, tile_x int, tile_y int, n_points bigint, n_labelled bigint"
     return KeyedTable(f"{folder}/tiles", ["observed_date", "tile_x", "tile_y"], schema)
 

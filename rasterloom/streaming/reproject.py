@@ -18,6 +18,7 @@ from rasterloom.streaming.sink import for_each_batch
 
 
 def dated_manifest(folder: str) -> KeyedTable:
+    """The status, and the output if there is one, of every file that has arrived."""
     return KeyedTable(f"{folder}/manifest", ["path"], dated.MANIFEST)
 
 
@@ -47,6 +48,7 @@ def reproject_arriving_files(
 
 
 def upload_manifest(folder: str) -> KeyedTable:
+    """The status, and the record key if there is one, of every upload."""
     schema = "event_id bigint, path string, status string, record_key string"
     return KeyedTable(f"{folder}/manifest", ["event_id"], schema)
 

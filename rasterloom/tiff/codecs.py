@@ -129,6 +129,7 @@ class Cursor:
         self._ahead = b""
 
     def read(self, start: int, stop: int) -> bytes:
+        """The decoded bytes from ``start``, which must not lie behind, up to ``stop``."""
         parts = []
         while True:
             used = self._ahead[: stop - self.position]

@@ -11,6 +11,8 @@ import numpy as np
 
 
 class Tag(IntEnum):
+    """Tag numbers from the TIFF 6.0 and GeoTIFF standards and their common extensions."""
+
     SUBFILE_TYPE = 254
     WIDTH = 256
     HEIGHT = 257
@@ -81,6 +83,8 @@ class TiffError(ValueError):
 
 
 class Directory:
+    """The tags of the image whose table is at ``offset``."""
+
     def __init__(self, data: Bytes, order: str, big: bool, offset: int):
         self.data, self.order = data, order
         self._pointer = struct.Struct(order + ("Q" if big else "I"))
@@ -137,6 +141,7 @@ def read_directories(data: Bytes) -> Iterator[Directory]:
 
 
 def take(data: Bytes, offset: int, length: int) -> bytes:
+    """Exactly ``length`` bytes; a file that ends before them is damaged."""
     if offset + length > len(data):
         raise TiffError("the file is cut off")
     return data[offset : offset + length]

@@ -57,6 +57,7 @@ def read_grid(directory: Directory) -> Grid:
 
 
 def grid_tags(grid: Grid) -> dict[Tag, np.ndarray]:
+    """The tags that record as much of a georeference as ``grid`` has."""
     crs, _, _, a, b, c, d, e, f = grid
     tags = {}
     if a is not None and b == d == 0 and a > 0 > e:

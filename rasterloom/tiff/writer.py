@@ -39,6 +39,7 @@ def encode_blocks(
 
 
 def encode_file(profile: Profile, pixels: np.ndarray) -> bytes:
+    """A whole file from all of its pixels."""
     indexes, blocks = zip(*encode_blocks(profile, profile.grid.window, pixels))
     return b"".join([file_head(profile, indexes, list(map(len, blocks))), *blocks])
 

@@ -147,6 +147,18 @@ def test_a_large_file_is_checked_in_shares(spark, tmp_path):
     assert_rows(catalog.select("path", "problem", "n_valid", "value_sum", "moment"), expected)
 
 
+def test_headers_alone_show_a_cut_off_file(spark, tmp_path):
+    files = scan_files(spark, write_tree(tmp_path, {"whole.tif": TILE, "cut.tif": TILE[:-9]}))
+    catalog = inspect_files(files, headers_only=True).select("path", "problem", "width", "n_valid")
+    assert_rows(catalog, [("cut.tif", "damaged", None, None), ("whole.tif", None, 50, None)])
+
+
+def test_an_existing_data_set_is_never_overwritten(spark, tmp_path):
+    source = write_tree(tmp_path, {"a.tif": TILE})
+    with pytest.raises(FileExistsError):
+        reproject_to_sequencefile(spark, source, source)
+
+
 def test_colour_tables_and_alpha_bands_are_carried_through(spark, tmp_path):
     palette = {262: (3, [3]), 320: (3, range(768))}
     see_through = noise((2, 20, 20), "uint8")

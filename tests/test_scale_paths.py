@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from rasterloom.operators import footprints, georeference, rain, regions, spectral
+from rasterloom.operators.blocks import thin_cells
 from rasterloom.operators.components import connected_components
 from rasterloom.operators.skew import balanced_join, lookup_join
 from rasterloom.operators.spatial import Boxes, overlap_join
@@ -157,6 +158,12 @@ def test_the_cell_warp_stays_in_compiled_jvm_code(spark, tables, fixed_plans, ca
     assert max(map(int, sizes)) < largest_that_the_jvm_compiles
 
 
+def test_ids_too_many_to_broadcast_leave_the_cells_alone(spark, tables):
+    cells, rasters = read_decoded(spark, tables.folder, "is_global")
+    assert thin_cells(cells, rasters, most_ids=0) is cells
+    assert thin_cells(cells, rasters).count() == cells.join(rasters, "raster_id").count()
+
+
 def test_a_band_filter_reaches_the_scan(spark, tables, capsys):
     read_decoded(spark, tables.folder, band=1)[0].explain("formatted")
     assert "EqualTo(band,1)" in capsys.readouterr().out

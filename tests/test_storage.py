@@ -1,5 +1,7 @@
 """Listing and writing files."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyarrow import fs
 
@@ -94,6 +96,12 @@ def test_scratch_space_lies_under_the_checkpoint_setting(spark):
     assert shared_folder(spark).startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_keyed_table_survives_a_repeated_merge(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/table", ["key"], "key int, value string")
     assert table.read(spark).isEmpty()
