@@ -8,37 +8,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rasterloom.functions.sql import aggregate, assign
+from rasterloom.functions.sql import aggregate
 from rasterloom.operators.skew import lookup_join
-from rasterloom.runtime import checkpoint, checkpoint_measured
+from rasterloom.runtime import checkpoint
 from rasterloom.tasks import ship_package
 
-EDGES_PER_TASK = 2_000_000
+EDGES_IN_MEMORY = 2_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Label the ends of ``edges`` (``src``, ``dst``: bigint) as rows of ``node`` and ``component``.
 
-    A component is named after one of its nodes, which may itself have no row.
+    A component is named after its least node, which itself has no row.
 
-    The graph is contracted across the cluster: in each pass a hash divides the nodes into those
-    that stay and those that merge into a neighbour that stays. That removes a steady share of the
-    nodes, so even long chains need only a logarithmic number of passes. Once a count shows that
-    at most ``edges_per_task`` edges are left, one task finishes them.
+    This is alternating star contraction (Kiveris et al., 2014). Each task rewires the edges that it
+    holds, about ``edges_in_memory`` at a time, into stars around their least nodes; then every
+    edge skips from its star's centre to that centre's own. Both steps keep the components, and
+    together they shorten even a long chain geometrically, until the stars no longer touch.
     """
-    merges: list[DataFrame] = []
-    edges, remaining = _simplify(edges)
-    while remaining > edges_per_task:
-        merges.append(checkpoint(_choose_merges(edges, seed=len(merges))))
-        edges, remaining = _simplify(_contract(edges, merges[-1]))
-
     ship_package(edges.sparkSession)
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
-    for merged in reversed(merges):
-        hosts = labels.withColumnRenamed("node", "host")
-        inherited = lookup_join(merged, hosts, ["host"], "node", "left")
-        labels = checkpoint(labels.union(inherited.selectExpr("node", "coalesce(component, host)")))
-    return labels
+    stars = _contract(edges.selectExpr("src AS node", "dst AS component"), edges_in_memory)
+    while True:
+        by_node = stars.repartition("node").sortWithinPartitions("node")
+        stars = checkpoint(_contract(by_node, edges_in_memory))
+        if _are_disjoint(stars):
+            return stars
+        stars = _skip_centres(stars)
 
 
 def label_graph(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
@@ -53,30 +48,38 @@ def label_graph(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    simple, measured = checkpoint_measured(ordered.where("src != dst").distinct(), size="count(*)")
-    return simple, measured["size"]
+def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    """Afterwards a node has one edge per load at most, which also makes it safe to shuffle by."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ends in _loads(batches, edges_in_memory):
+            nodes, (src, dst) = np.unique(ends, return_inverse=True)
+            centres = nodes[label_graph(len(nodes), src, dst)]
+            leaves = nodes != centres
+            yield pa.record_batch({"node": nodes[leaves], "component": centres[leaves]})
+
+    return edges.mapInArrow(to_stars, "node bigint, component bigint")
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-    offers = links.where(f"xxhash64(node, {seed}) < 0 AND xxhash64(other, {seed}) >= 0")
-    return aggregate(offers, ["node"], host="min(other)")
+def _loads(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """Join batches into loads of about ``size`` edges, cut between nodes wherever possible."""
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["node"].to_numpy(), batch["component"].to_numpy()]])
+        if held.shape[1] >= size:
+            cut = held.shape[1] - np.argmax(held[0, ::-1] != held[0, -1])
+            yield held[:, :cut]
+            held = held[:, cut:]
+    if held.size:
+        yield held
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    for end, other_end in (("src", "dst"), ("dst", "src")):
-        hosts = merged.withColumnRenamed("node", end)
-        moved = lookup_join(edges, hosts, [end], other_end, "left")
-        edges = assign(moved, **{end: f"coalesce(host, {end})"}).drop("host")
-    return edges
+def _are_disjoint(stars: DataFrame) -> bool:
+    ends = stars.selectExpr("stack(2, node, component, component, component) AS (node, centre)")
+    return aggregate(ends, ["node"], torn="min(centre) != max(centre)").where("torn").count() == 0
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, (src, dst) = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch(
-            {"node": nodes, "component": nodes[label_graph(len(nodes), src, dst)]}
-        )
+def _skip_centres(stars: DataFrame) -> DataFrame:
+    above = aggregate(stars, ["node"], above="min(component)").toDF("component", "above")
+    joined = lookup_join(stars, above, ["component"], "node", "left")
+    return joined.selectExpr("node", "coalesce(above, component) AS component")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rasterloom.functions.sql import aggregate, assign
 from rasterloom.operators.blocks import block_array, block_windows, pack_blocks
-from rasterloom.operators.components import EDGES_PER_TASK, connected_components, label_graph
+from rasterloom.operators.components import EDGES_IN_MEMORY, connected_components, label_graph
 from rasterloom.runtime import checkpoint, spread
 from rasterloom.tasks import Record, map_records
 
@@ -29,7 +29,7 @@ def find_valid_regions(
     cells: DataFrame,
     rasters: DataFrame,
     block_size: int = _BLOCK_SIZE,
-    edges_per_task: int = EDGES_PER_TASK,
+    edges_in_memory: int = EDGES_IN_MEMORY,
 ) -> DataFrame:
     """The regions of valid band-1 cells that share edges, per raster, with size and extent.
 
@@ -44,7 +44,7 @@ def find_valid_regions(
 
     needed = blocks.select("raster_id", "x0", "y0", "w", "h", "halo", "band_count", "pixels")
     regions = aggregate(
-        _stitch(map_records(needed, label, _PIECES), edges_per_task),
+        _stitch(map_records(needed, label, _PIECES), edges_in_memory),
         ["region", "scope"],
         first="min(struct(first_y, first_x))",
         n_cells="sum(size)",
@@ -61,7 +61,7 @@ def find_valid_regions(
 
 
 def find_patches(
-    mosaic: DataFrame, block_size: int = _BLOCK_SIZE, edges_per_task: int = EDGES_PER_TASK
+    mosaic: DataFrame, block_size: int = _BLOCK_SIZE, edges_in_memory: int = EDGES_IN_MEMORY
 ) -> DataFrame:
     """The patches of equal ``value`` in one band of one mosaic, with how many rasters make each.
 
@@ -82,7 +82,7 @@ def find_patches(
             kinds[rows, columns], sources[rows, columns] = block["value"], block["raster_id"]
             yield from _pieces(0, kinds, block, sources)
 
-    pieces = _stitch(map_records(blocks, label, _PIECES), edges_per_task)
+    pieces = _stitch(map_records(blocks, label, _PIECES), edges_in_memory)
     patches = aggregate(
         pieces.selectExpr("*", "posexplode(sources) AS (nth, source)"),
         ["region", "kind"],
@@ -99,12 +99,12 @@ def find_patches(
     )
 
 
-def _stitch(pieces: DataFrame, edges_per_task: int) -> DataFrame:
+def _stitch(pieces: DataFrame, edges_in_memory: int) -> DataFrame:
     """Add ``region``, which is equal for pieces that are joined through seams."""
     pieces = checkpoint(assign(pieces, node="monotonically_increasing_id()"))
     seams = pieces.selectExpr("scope", "kind", "explode(seams) AS seam", "node")
     edges = aggregate(seams, ["scope", "kind", "seam"], src="min(node)", dst="max(node)")
-    labels = connected_components(edges, edges_per_task)
+    labels = connected_components(edges, edges_in_memory)
     joined = pieces.join(labels.hint("merge"), "node", "left")
     return assign(joined, region="coalesce(component, node)")
 
