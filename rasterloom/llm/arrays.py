@@ -39,17 +39,14 @@ class Ragged(NamedTuple):
         return np.diff(self.offsets)
 
     def take(self, rows: np.ndarray) -> Ragged:
-        starts, lengths = self.offsets[rows], self.lengths[rows]
+        starts = self.offsets[rows]
+        lengths = self.offsets[1:][rows] - starts
         return Ragged.from_lengths(self.values[expand_ranges(starts, lengths)], lengths)
 
     def append(self, other: Ragged) -> Ragged:
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
         return Ragged(np.concatenate([self.values, other.values]), offsets)
 
-    def head(self, n_rows: int) -> Ragged:
-        offsets = self.offsets[: n_rows + 1]
-        return Ragged(self.values[: offsets[-1]], offsets)
-
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

@@ -35,20 +35,18 @@ def map_batches(
 def replace_column(
     rows: DataFrame,
     column: str,
-    start_task: Callable[[], Callable[[pa.Array], Columns]],
+    convert: Callable[[pa.Array], Columns],
     schema: str,
     chunk_size: int,
 ) -> DataFrame:
     """Swap ``column`` for the columns of ``schema``, and pass the others through.
 
-    ``start_task`` is called once per task and returns the function that converts a chunk. Input
-    columns with a name from ``schema`` are replaced.
+    ``convert`` gets the column chunk by chunk. Input columns named in ``schema`` are replaced.
     """
     added = StructType.fromDDL(schema)
     rows = rows.drop(*(name for name in added.names if name != column))
 
     def convert_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        convert = start_task()
         for chunk in chunks(batches, column, chunk_size):
             yield [*chunk.drop_columns(column).columns, *convert(chunk[column])]
 

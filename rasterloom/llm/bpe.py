@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rasterloom.llm.arrays import Ragged
 from rasterloom.llm.batches import Columns, replace_column
-from rasterloom.llm.pair_merging import Encoder
+from rasterloom.llm.pair_merging import encoder_for
 from rasterloom.llm.vocabulary import Vocabulary
 
 CHUNK_BYTES = 1 << 20
@@ -28,19 +26,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def start_task() -> Callable[[pa.Array], Columns]:
-        encoder, token_lengths = Encoder(shared.value), shared.value.tokens.lengths
-
-        def encode(column: pa.Array) -> Columns:
-            texts = Ragged.from_bytes(column)
-            ids = encoder.encode(texts)
-            lengths = token_lengths[ids.values]
-            starts = np.cumsum(lengths) - lengths - np.repeat(texts.offsets[:-1], ids.lengths)
-            return ids.to_lists(), Ragged(starts.astype(np.int32), ids.offsets).to_lists()
-
-        return encode
+    def encode(column: pa.Array) -> Columns:
+        texts = Ragged.from_bytes(column)
+        ids = encoder_for(shared.value).encode(texts)
+        lengths = shared.value.tokens.lengths[ids.values]
+        starts = np.cumsum(lengths) - lengths - np.repeat(texts.offsets[:-1], ids.lengths)
+        return ids.to_lists(), Ragged(starts.astype(np.int32), ids.offsets).to_lists()
 
-    return replace_column(docs, "text", start_task, "ids array<int>, offsets array<int>", CHUNK_BYTES)
+    return replace_column(docs, "text", encode, "ids array<int>, offsets array<int>", CHUNK_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,4 +55,4 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return column, Ragged(spelled.values, spelled.offsets[np.append(0, ends)]).to_binary()
 
     schema = "ids array<int>, decoded binary"
-    return replace_column(encoded, "ids", lambda: decode, schema, _CHUNK_TOKENS)
+    return replace_column(encoded, "ids", decode, schema, _CHUNK_TOKENS)

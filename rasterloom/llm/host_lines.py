@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasterloom.llm.staging import StagedTable
-from rasterloom.llm.text_sql import has_word, let, lines
+from rasterloom.llm.text_sql import has_word, let, lines, without_items
 
 
 def frequent_lines(
@@ -70,11 +70,8 @@ def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: s
 
 
 def without_lines(text: str, numbers: str) -> str:
-    """SQL for ``text`` less the lines with the ascending ``numbers``, in time linear in both."""
-    between = f"""zip_with(
-        concat(array(-1), {numbers}), concat({numbers}, array(size(every))),
-        (cut, next_cut) -> slice(every, cut + 2, next_cut - cut - 1))"""
-    remaining = let("every", lines(text), rf"array_join(flatten({between}), '\n')")
+    """SQL for ``text`` less the lines with the ascending ``numbers``."""
+    remaining = let("every", lines(text), rf"array_join({without_items('every', numbers)}, '\n')")
     return f"if(size({numbers}) = 0, {text}, {remaining})"
 
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import count, repeat
 
 import numpy as np
-import pyarrow as pa
 
 from rasterloom.llm.arrays import Ragged
 from rasterloom.llm.pretokenizer import piece_offsets
 from rasterloom.llm.vocabulary import NO_MERGE, Vocabulary
 
-_CACHE_BYTES = 2 << 20
+_CACHE_BYTES = 3 << 20
 
 # Pieces up to this length merge side by side in arrays, in time quadratic in the length. Longer
 # ones merge one by one with a heap. Both give the same tokens.
@@ -21,32 +21,40 @@ _SHORT_PIECE = 48
 
 
 class Encoder:
-    """Encodes batches of texts. The first pieces seen, mostly the frequent ones, stay cached."""
+    """Encodes batches of texts. A piece that occurs twice in a batch is cached while there is room."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        known = np.flatnonzero(vocabulary.tokens.lengths * vocabulary.whole_pieces)
-        self._cached_pieces = vocabulary.tokens.take(known).to_binary()
-        self._cached_ids = Ragged.from_lengths(known.astype(np.int32), np.ones_like(known))
         self._byte_ranks = vocabulary.rank_of(vocabulary.byte_ids[:, None], vocabulary.byte_ids)
+        self._cache_rows: dict[bytes, int] = {}
+        self._cached_ids = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+        self._cached_bytes = 0
+        if vocabulary.whole_pieces:
+            ids = np.flatnonzero(vocabulary.tokens.lengths).astype(np.int32)
+            self._remember(vocabulary.tokens.take(ids), Ragged(ids, np.arange(len(ids) + 1)))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each UTF-8 text."""
         offsets = piece_offsets(texts)
-        pieces = Ragged(texts.values, offsets).to_binary()
-
-        # A dictionary lists values in the order first seen, so cached pieces keep their numbers.
-        n_cached = len(self._cached_pieces)
-        numbered = pa.concat_arrays([self._cached_pieces, pieces]).dictionary_encode()
-        distinct = numbered.dictionary
-        known_ids = self._cached_ids.append(self._merge(Ragged.from_bytes(distinct[n_cached:])))
-        n_fitting = np.searchsorted(Ragged.from_bytes(distinct).offsets, _CACHE_BYTES) - 1
-        n_kept = max(n_cached, n_fitting)
-        self._cached_pieces, self._cached_ids = distinct[:n_kept], known_ids.head(n_kept)
-
-        ids = known_ids.take(numbered.indices.to_numpy()[n_cached:])
+        numbered = Ragged(texts.values, offsets).to_binary().dictionary_encode()
+        distinct, numbers = Ragged.from_bytes(numbered.dictionary), numbered.indices.to_numpy()
+
+        rows = np.fromiter(map(self._cache_rows.get, _as_bytes(distinct), repeat(-1)), np.int64)
+        hits, misses = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        known = self._cached_ids.take(rows[hits]).append(self._merge(distinct.take(misses)))
+        rows[np.append(hits, misses)] = np.arange(len(rows))
+        if self._cached_bytes < _CACHE_BYTES:
+            recurring = misses[np.bincount(numbers)[misses] > 1]
+            self._remember(distinct.take(recurring), known.take(rows[recurring]))
+
+        ids = known.take(rows[numbers])
         return Ragged(ids.values, ids.offsets[np.searchsorted(offsets, texts.offsets)])
 
+    def _remember(self, pieces: Ragged, ids: Ragged) -> None:
+        self._cache_rows.update(zip(_as_bytes(pieces), count(len(self._cache_rows))))
+        self._cached_ids = self._cached_ids.append(ids)
+        self._cached_bytes += len(pieces.values)
+
     def _merge(self, pieces: Ragged) -> Ragged:
         """Overwrite the start of each piece's byte ids with its tokens, and drop the remainder."""
         ids, used = self._vocabulary.byte_ids[pieces.values], np.zeros(len(pieces.values), bool)
@@ -70,24 +78,25 @@ class Encoder:
                 return
             ranks = np.vstack([ranks, self._byte_ranks[raw[:, :-1], raw[:, 1:]]])
             best = ranks.argmin(axis=1)
-            done = ranks[np.arange(len(best)), best] == NO_MERGE
-            yield starts[done], ids[done]
-            starts = starts[~done]
-            ids, ranks = self._merge_at(ids[~done], ranks[~done], best[~done])
+            going = ranks[np.arange(len(best)), best] != NO_MERGE
+            yield starts[~going], ids.compress(~going, axis=0)
+            starts, ids, ranks = (rows.compress(going, axis=0) for rows in (starts, ids, ranks))
+            ids, ranks = self._merge_at(ids, ranks, best[going])
 
     def _merge_at(
         self, ids: np.ndarray, ranks: np.ndarray, at: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(at))
-        before = np.arange(ranks.shape[1]) < at[:, None]
-        ids = np.where(before, ids[:, :-1], ids[:, 1:])
-        ids[rows, at] = self._vocabulary.merged[ranks[rows, at]]
-        ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:])
-        for left in (at - 1, at):
-            changed = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
-            pair = ids[changed, left[changed]], ids[changed, left[changed] + 1]
-            ranks[changed, left[changed]] = self._vocabulary.rank_of(*pair)
-        return ids, ranks
+        """Join ``ids[row, at]`` with its successor, and rank the two pairs that this changes."""
+        n_rows, width = ranks.shape
+        rows = np.arange(n_rows)
+        joined = rows * width + at
+        ids = np.delete(ids, joined + rows)
+        ids[joined] = self._vocabulary.merged[ranks.take(joined)]
+        ranks = np.delete(ranks, joined)
+        for left, exists in ((joined - 1, at > 0), (joined, at < width - 1)):
+            left = left[exists]
+            ranks[left - rows[exists]] = self._vocabulary.rank_of(ids[left], ids[left + 1])
+        return ids.reshape(n_rows, width), ranks.reshape(n_rows, width - 1)
 
     def _merge_long(self, pieces: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for row in np.flatnonzero(pieces.lengths > _SHORT_PIECE):
@@ -120,3 +129,13 @@ class Encoder:
         pairs, ranks = self._vocabulary.pairs[:-1], self._vocabulary.ranks[:-1]
         keys = zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
         return dict(zip(keys, zip(ranks.tolist(), self._vocabulary.merged[ranks].tolist())))
+
+
+@lru_cache(maxsize=1)
+def encoder_for(vocabulary: Vocabulary) -> Encoder:
+    """One encoder per worker process, so that its cache serves task after task."""
+    return Encoder(vocabulary)
+
+
+def _as_bytes(pieces: Ragged) -> np.ndarray:
+    return pieces.to_binary().to_numpy(zero_copy_only=False)

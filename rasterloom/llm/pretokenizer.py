@@ -57,7 +57,10 @@ class State(IntEnum):
 
 
 class _Automaton(NamedTuple):
-    """Tables over symbols and numbered functions. A symbol is a kind, plus 8 at a text's start."""
+    """Tables over symbols and numbered functions, of which any pair fits into one byte.
+
+    A symbol is a kind, plus the number of kinds at the start of a text.
+    """
 
     function_of: np.ndarray
     composed: np.ndarray
@@ -71,13 +74,13 @@ def piece_offsets(texts: Ragged) -> np.ndarray:
     opens_text = np.zeros(len(data) + 1, bool)
     opens_text[texts.offsets] = True
     positions = np.flatnonzero(((data & 0xC0) != 0x80) | opens_text[:-1])
-    first = opens_text[positions]
-    symbols = _refine(_classify(data, positions), data[positions], first) + first * np.uint8(8)
+    first, leads = opens_text.take(positions), data.take(positions)
+    symbols = _refine(_classify(data, positions, leads), leads, first) + first * np.uint8(len(Kind))
 
     automaton = _automaton()
     before = np.roll(_scan(automaton, symbols), 1)
-    opens = automaton.opens_piece.take(symbols * np.uint8(len(State)) + before)
-    return np.append(positions[opens], len(data))
+    opens = _look_up(automaton.opens_piece, symbols * np.uint8(len(State)) + before)
+    return np.append(positions.compress(opens.view(bool)), len(data))
 
 
 def _scan(automaton: _Automaton, symbols: np.ndarray) -> np.ndarray:
@@ -85,17 +88,22 @@ def _scan(automaton: _Automaton, symbols: np.ndarray) -> np.ndarray:
 
     It ends as soon as every composition is constant, since earlier symbols cannot change those.
     """
-    functions, reach = automaton.function_of.take(symbols), 1
-    while ((states := automaton.constant_state.take(functions)) >= len(State)).any():
-        pairs = functions[:-reach] * np.uint16(len(automaton.composed)) + functions[reach:]
-        functions[reach:] = automaton.composed.take(pairs)
+    functions, reach = _look_up(automaton.function_of, symbols), 1
+    while ((states := _look_up(automaton.constant_state, functions)) >= len(State)).any():
+        pairs = functions[:-reach] * np.uint8(len(automaton.composed)) + functions[reach:]
+        functions[reach:] = _look_up(automaton.composed, pairs)
         reach *= 2
     return states
 
 
-def _classify(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    table, leads = _kinds_by_code_point(), data[positions]
-    kinds = table.take(leads)
+def _look_up(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``table.take(indexes)`` for bytes, without widening every index to 64 bits."""
+    return np.frombuffer(bytearray(indexes).translate(table.tobytes().ljust(256)), np.uint8)
+
+
+def _classify(data: np.ndarray, positions: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    table = _kinds_by_code_point()
+    kinds = _look_up(table[:256], leads)
     wide = np.flatnonzero(leads >= 0xC0)
     n_more = 1 + (leads[wide] >= 0xE0).astype(np.int32) + (leads[wide] >= 0xF0)
     points = leads[wide] & (0x3F >> n_more)
@@ -108,7 +116,7 @@ def _classify(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def _refine(kinds: np.ndarray, leads: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Fold the pattern's lookahead into the classes. It never looks into the next text."""
-    blank = kinds == Kind.BLANK
+    blank = kinds == Kind.BLANK.value
     last = np.flatnonzero(blank[:-1] & ~blank[1:] & ~first[1:])
     kinds[last] = np.where(leads[last] == ord(" "), Kind.SPACE_BEFORE_WORD, Kind.BLANK_BEFORE_WORD)
 

@@ -27,3 +27,10 @@ def lines(text: str) -> str:
 
 def has_word(text: str) -> str:
     return f"{text} RLIKE r'{NOT_BLANK}'"
+
+
+def without_items(items: str, indexes: str) -> str:
+    """The array ``items`` less those at the ascending ``indexes``, in time linear in both."""
+    return f"""flatten(zip_with(
+        concat(array(-1), {indexes}), concat({indexes}, array(size({items}))),
+        (cut, next_cut) -> slice({items}, cut + 2, next_cut - cut - 1)))"""

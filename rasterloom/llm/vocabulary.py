@@ -16,7 +16,7 @@ from rasterloom.llm.arrays import Ragged
 NO_MERGE = np.iinfo(np.int32).max
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
     """Tokens and merge rules as arrays: a few megabytes, whatever the size of the corpus.
 
