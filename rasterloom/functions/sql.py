@@ -30,6 +30,15 @@ def struct(**fields: object) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is evaluated exactly once.
+
+    A column alias is not enough: Catalyst may inline it into a lambda, and so evaluate it again
+    for every element of an array.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def assign(rows: DataFrame, /, **columns: object) -> DataFrame:
     """Add or replace columns, given as SQL.
 
@@ -99,6 +108,7 @@ class Sql:
     __rmul__ = _operator("{1} * {0}", neutral=1)
     __truediv__ = _operator("try_divide({}, {})")
     __rtruediv__ = _operator("try_divide({1}, {0})")
+    __mod__ = _operator("pmod({}, {})")
     __lt__ = _operator("{} < {}")
     __le__ = _operator("{} <= {}")
 

@@ -32,11 +32,31 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(request, tmp_path_factory):
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def scattered(spark):
+    """Keep small shuffles in many partitions and joins unbroadcast, as they are on large inputs."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def tables(request, tmp_path_factory, data_root):
     """The sample tables, with rows added that are made up to be awkward."""
-    root = Path(os.environ["TEST_DATA_DIR"])
     if chosen := request.config.getoption("--tables", None):
-        return Tables(root / chosen)
+        return Tables(data_root / chosen)
     folder = tmp_path_factory.mktemp("tables")
-    write_tables_with_odd_rows(root / "sf0.01", folder)
+    write_tables_with_odd_rows(data_root / "sf0.01", folder)
     return Tables(folder)
