@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rasterloom.functions.sql import let
 from rasterloom.llm.staging import StagedTable
-from rasterloom.llm.text_sql import has_word, let, lines, without_items
+from rasterloom.llm.text_sql import has_word, lines, without_items
 
 
 def frequent_lines(
-    docs: DataFrame, host: str, line_key: str, line_weight: str, max_pages: int, max_share: float
+    docs: DataFrame, host: str, normalised: str, weight: str, max_pages: int, max_share: float
 ) -> DataFrame:
     """Find lines in more than ``max_pages`` pages and over ``max_share`` of their host's pages.
 
-    ``line_key`` and ``line_weight`` are SQL over ``line``; lines with equal keys are the same.
+    ``normalised`` is SQL for the form in which a ``line`` is compared, and ``weight`` SQL over both.
     Blank lines are never frequent, and pages without a word do not count. Returns one row per page
     that has frequent lines: ``page``, and ``found`` with their ascending ``numbers`` and their
     total ``weight``.
@@ -28,7 +29,8 @@ def frequent_lines(
     seen = StagedTable(
         pages.selectExpr("page", "host", f"posexplode({lines('text')}) AS (number, line)")
         .where(has_word("line"))
-        .selectExpr("* EXCEPT (line)", f"xxhash64({line_key}) AS key", f"{line_weight} AS weight"),
+        .withColumn("normalised", F.expr(normalised))
+        .selectExpr("page", "host", "number", "xxhash64(normalised) AS key", f"{weight} AS weight"),
         "lines",
     )
     repeated = _count_pages(seen.rows, "host", "key").where(F.col("pages") > max_pages)

@@ -33,8 +33,8 @@ def drop_boilerplate_lines(
     found = frequent_lines(
         docs,
         host,
-        line_key=_TRIMMED_LINE,
-        line_weight="length(line)",
+        normalised=_TRIMMED_LINE,
+        weight="length(line)",
         max_pages=min_pages - 1,
         max_share=ratio,
     )

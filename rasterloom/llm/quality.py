@@ -9,12 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rasterloom.functions.sql import let
 from rasterloom.llm.columns import unwrap
 from rasterloom.llm.host_lines import frequent_lines, with_found_lines, without_lines
-from rasterloom.llm.text_sql import BLANK, has_word, let, lines, words
+from rasterloom.llm.text_sql import BLANK, has_word, lines, words
 
 # Lines are compared without regard to case, spacing and the numbers in them.
-_NORMALISED_LINE = f"trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0'), r'{BLANK}+', ' '))"
+_SINGLE_SPACED = rf"regexp_replace(line, r'{BLANK}{{2,}}|[\x09-\x0D]', ' ')"
+_NORMALISED_LINE = f"lower(regexp_replace(trim({_SINGLE_SPACED}), '[0-9]+', '0'))"
+_LINE_WORDS = "1 + octet_length(normalised) - octet_length(replace(normalised, ' '))"
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,8 @@ def apply_quality_rules(
     found = frequent_lines(
         docs,
         host,
-        line_key=_NORMALISED_LINE,
-        line_weight=f"size({words('line')})",
+        normalised=_NORMALISED_LINE,
+        weight=_LINE_WORDS,
         max_pages=rules.max_line_documents,
         max_share=rules.max_line_share,
     )
@@ -96,15 +99,27 @@ def _word_counts(text: str) -> str:
 
 
 def _count_repeat_words(w: str) -> str:
-    """Sort the windows, each followed by its position, so that equal ones become neighbours."""
-    tagged = f"""sort_array(transform(
-        sequence(0, size({w}) - 3), i -> concat_ws(' ', {w}[i], {w}[i + 1], {w}[i + 2], i)))"""
-    windows = "transform(tagged, entry -> substring_index(entry, ' ', 3))"
-    twins = "filter(sequence(1, size(windows) - 1), k -> windows[k] = windows[k - 1])"
-    entries = f"flatten(transform({twins}, k -> array(tagged[k - 1], tagged[k])))"
-    starts = f"transform({entries}, entry -> int(substring_index(entry, ' ', -1)))"
-    covered = f"array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2))))"
-    return let("tagged", tagged, let("windows", windows, f"size({covered})"))
+    """Find windows with equal hashes first, which is cheap, and compare only those as text."""
+    window = f"{w}[i], {w}[i + 1], {w}[i + 2]"
+    suspects = _with_twins(
+        f"transform(sequence(0, size({w}) - 3), i -> shiftleft(bigint(hash({window})), 32) + i)",
+        key="shiftright({}, 32)",
+        position="int({} & 2147483647)",
+    )
+    starts = _with_twins(
+        f"transform({suspects}, i -> struct(concat_ws(' ', {window}) AS three, i AS start))",
+        key="{}.three",
+        position="{}.start",
+    )
+    return f"size(array_distinct(flatten(transform({starts}, i -> array(i, i + 1, i + 2)))))"
+
+
+def _with_twins(entries: str, key: str, position: str) -> str:
+    """The ``position`` of each entry that shares its ``key``. Sorting makes those neighbours."""
+    own, before, after = (key.format(f"get(ordered, k + {step})") for step in (0, -1, 1))
+    twins = f"filter(ordered, (entry, k) -> {own} IN ({before}, {after}))"
+    found = f"transform({twins}, entry -> {position.format('entry')})"
+    return let("ordered", f"sort_array({entries})", found)
 
 
 def _count_duplicate_lines(text: str) -> str:

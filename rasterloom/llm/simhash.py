@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rasterloom.functions.sql import aggregate
+from rasterloom.functions.sql import aggregate, let
 from rasterloom.llm.arrays import Ragged
 from rasterloom.llm.batches import Columns, replace_column
 from rasterloom.llm.staging import StagedTable
-from rasterloom.llm.text_sql import let, words
+from rasterloom.llm.text_sql import words
 from rasterloom.operators.components import connected_components
 from rasterloom.operators.skew import lookup_join
 

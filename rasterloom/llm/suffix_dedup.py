@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rasterloom.functions.sql import aggregate
+from rasterloom.functions.sql import aggregate, let
 from rasterloom.llm.arrays import Ragged, expand_ranges
 from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.columns import unwrap
@@ -22,7 +22,6 @@ from rasterloom.llm.exchange import bucket_count
 from rasterloom.llm.prefix_doubling import POSITIONS_PER_TASK, repeated_spans
 from rasterloom.llm.repeat_regions import candidate_regions, window_anchors
 from rasterloom.llm.staging import StagedTable
-from rasterloom.llm.text_sql import let
 
 MIN_LENGTH = 50
 

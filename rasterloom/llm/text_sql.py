@@ -6,15 +6,6 @@ BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated exactly once.
-
-    A column alias is not enough: Catalyst may inline it into a lambda, and so evaluate it again
-    for every element of an array.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def words(text: str) -> str:
     """The runs of characters other than ASCII white space. A null text has none."""
     return f"regexp_extract_all(coalesce({text}, ''), r'{NOT_BLANK}+', 0)"
