@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasterloom.llm.columns import unwrap
 from rasterloom.llm.line_dedup import drop_boilerplate_lines
 from rasterloom.llm.packing import cut_pieces, place_pieces
 from rasterloom.llm.quality import apply_quality_rules
@@ -21,13 +22,13 @@ from rasterloom.llm.vocabulary import Vocabulary
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
-    return _as_documents(apply_quality_rules(docs).where("kept"), docs)
+    return _as_documents(apply_quality_rules(_with_original(docs)).where("kept"))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines. A document goes only if that takes its last word."""
-    cleaned = drop_boilerplate_lines(docs)
-    return _as_documents(cleaned.where(f"n_removed_lines = 0 OR {has_word('text')}"), docs)
+    cleaned = drop_boilerplate_lines(_with_original(docs))
+    return _as_documents(cleaned.where(f"n_removed_lines = 0 OR {has_word('text')}"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +38,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what earlier documents already say. A document goes only if that takes its last word."""
-    cleaned = remove_repeated_substrings(docs)
-    return _as_documents(cleaned.where(f"size(spans) = 0 OR {has_word('text')}"), docs)
+    cleaned = remove_repeated_substrings(_with_original(docs))
+    return _as_documents(cleaned.where(f"size(spans) = 0 OR {has_word('text')}"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ``ids`` and their place. A null text is one end token."""
     pieces = cut_pieces(docs, Vocabulary.from_tokenizer_json(tokenizer_file(TOKENIZER_JSON)))
-    return place_pieces(pieces.select(*pieces.columns[:-1], F.crc32("ids").alias("ids_crc32"), "ids"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -71,7 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _as_documents(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` counted anew."""
-    counted = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
-    return counted.drop(*set(counted.columns).difference(docs.columns))
+def _with_original(docs: DataFrame) -> DataFrame:
+    """What the operators read, beside the whole row, which none of their columns can replace."""
+    return docs.selectExpr("doc_id", "source", "text", "struct(*) AS doc")
+
+
+def _as_documents(cleaned: DataFrame) -> DataFrame:
+    """The original rows with their cleaned ``text``, and ``n_chars`` counted anew."""
+    return unwrap(cleaned, text="text", n_chars="bigint(length(text))")
