@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def exact_column(name: str) -> Column:
+    """The column with this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def unwrap(rows: DataFrame, **results: str) -> DataFrame:
     """The fields of the struct ``doc``, with ``results`` (SQL) replacing or following them.
 

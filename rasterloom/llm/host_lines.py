@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasterloom.functions.sql import let
+from rasterloom.llm.columns import exact_column
 from rasterloom.llm.staging import StagedTable
 from rasterloom.llm.text_sql import has_word, lines, without_items
 
@@ -62,7 +63,7 @@ def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: s
     keyed = docs.select(
         _page_id(docs, host).alias("page"),
         *(F.expr(sql).alias(name) for name, sql in measures.items()),
-        *(docs[place].alias(f"column_{place}") for place in range(len(docs.columns))),
+        *(exact_column(name).alias(f"column_{place}") for place, name in enumerate(docs.columns)),
     )
     fields = (F.col(f"column_{place}").alias(name) for place, name in enumerate(docs.columns))
     nothing = F.expr("struct(CAST(array() AS array<int>) AS numbers, 0L AS weight)")
