@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rasterloom.functions.sql import aggregate, let
-from rasterloom.llm.arrays import Ragged, expand_ranges
+from rasterloom.llm.arrays import Ragged, expand_ranges, scramble
 from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.columns import unwrap
 from rasterloom.llm.exchange import bucket_count
@@ -98,7 +98,8 @@ def _cut_regions(
             inside = expand_ranges(text.offsets[:-1], n_windows)
             anchors = window_anchors(text.values, min_length)[inside]
             least = np.minimum.reduceat(anchors, np.cumsum(n_windows) - n_windows)
-            yield [*chunk.columns, least.view(np.int64)]
+            # Long regions have small least anchors. Unscrambled, they would all share one range.
+            yield [*chunk.columns, scramble(least).view(np.int64)]
 
     whole = cut.where(F.length("bytes") >= min_length)
     return StagedTable(map_batches(whole, add_least_anchor, _REGIONS), "regions")
