@@ -51,7 +51,7 @@ def group_indexes(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def per_bucket(
     dealt: DataFrame, n_buckets: int, work: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Give each bucket a task of its own, and call ``work`` with its rows if it has any."""
+    """Give each of ``n_buckets`` consecutive buckets a task, and its rows, if any, to ``work``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if received := list(batches):
@@ -62,7 +62,12 @@ def per_bucket(
 
 def records_of(rows: pa.Table) -> np.ndarray:
     """All the records in the rows of a bucket, as one ``uint64`` array per column."""
-    return np.hstack([unpack(packed.as_py()) for packed in rows["records"]])
+    shapes = [_HEADER.unpack_from(packed.as_buffer()) for packed in rows["records"]]
+    lengths = [length for length, _ in shapes]
+    records = np.empty((shapes[0][1], sum(lengths)), np.uint64)
+    for packed, place in zip(rows["records"], np.hsplit(records, np.cumsum(lengths))):
+        place[:] = unpack(packed.as_py())
+    return records
 
 
 def pack(*columns: np.ndarray) -> bytes:

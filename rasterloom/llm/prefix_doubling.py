@@ -18,11 +18,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rasterloom.llm.arrays import Ragged, dense_ranks, expand_ranges, leading_bytes, run_starts
-from rasterloom.llm.batches import Columns, chunks, map_batches, resolve_schema
+from rasterloom.llm.arrays import Ragged, dense_ranks, expand_ranges, leading_bytes
+from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.exchange import bucket_count, pack, per_bucket, records_of, unpack
 from rasterloom.llm.staging import StagedTable
 
@@ -36,7 +38,7 @@ _SAMPLES_PER_RANGE = 32
 _SEED_LENGTH = 8
 _SHARDS = "shard bigint, regions binary, codes binary, ranks binary, sample binary"
 _PAIRS = "bucket int, shard bigint, size int, records binary"
-_ANSWERS = "shard bigint, bucket int, records binary"
+_ANSWERS = "shard bigint, range int, records binary"
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 
@@ -155,7 +157,7 @@ def _rerank(
         return replace(shard, codes=codes, ranks=ranks[repeated]).to_row(next_offset, sample_rate)
 
     answers = _sort_pairs(shards.rows, offset, n_ranges, occurs_twice, rank)
-    return _deliver(shards, answers, adopt, _SHARDS)
+    return _deliver(shards, answers, n_ranges, adopt, _SHARDS)
 
 
 def _mark_later_copies(shards: StagedTable, offset: int, n_ranges: int, length: int) -> StagedTable:
@@ -180,7 +182,7 @@ def _mark_later_copies(shards: StagedTable, offset: int, n_ranges: int, length:
         return doc_id[region], text_hash[region], first + shift, after + shift + length - 1
 
     answers = _sort_pairs(shards.rows, offset, n_ranges, least_document, is_preceded)
-    return _deliver(shards, answers, covered, _SPANS)
+    return _deliver(shards, answers, n_ranges, covered, _SPANS)
 
 
 def _sort_pairs(
@@ -221,21 +223,21 @@ def _sort_pairs(
 def _deliver(
     shards: StagedTable,
     answers: StagedTable,
+    n_tasks: int,
     work: Callable[[Shard, np.ndarray], Columns],
     schema: str,
 ) -> StagedTable:
     """Store what ``work`` makes of each shard and its answers, then drop both tables."""
-    spark_type, arrow_schema = resolve_schema(schema)
 
-    def run(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        if not len(replies):
-            return arrow_schema.empty_table()
-        (shard,) = Shard.from_rows(rows)
-        columns = work(shard, records_of(replies.sort_by("bucket")))
-        return pa.table(list(columns), schema=arrow_schema)
+    def run(rows: pa.Table) -> Iterator[Columns]:
+        replies = rows.filter(rows["records"].is_valid())
+        for shard in Shard.from_rows(rows.filter(rows["codes"].is_valid())):
+            if len(own := replies.filter(pc.equal(replies["shard"], shard.number))):
+                yield work(shard, records_of(own.sort_by("range")))
 
-    matched = shards.rows.drop("sample").groupBy("shard").cogroup(answers.rows.groupBy("shard"))
-    result = StagedTable(matched.applyInArrow(run, spark_type), "suffix-ranks")
+    both = shards.rows.drop("sample").unionByName(answers.rows, allowMissingColumns=True)
+    dealt = both.withColumn("bucket", F.pmod(F.hash("shard"), F.lit(n_tasks)))
+    result = StagedTable(per_bucket(dealt, n_tasks, run, schema), "suffix-ranks")
     shards.drop()
     answers.drop()
     return result

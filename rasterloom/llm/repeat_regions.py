@@ -19,8 +19,8 @@ from rasterloom.llm.arrays import Ragged, dense_ranks, leading_bytes, run_starts
 from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.exchange import DEALT, bucket_count, deal, per_bucket, records_of
 
-_ANCHORS_PER_BUCKET = 1_500_000
-_CHUNK_BYTES = 4 << 20
+_ANCHORS_PER_BUCKET = 1_000_000
+_CHUNK_BYTES = 3 << 20
 _CACHED_BYTES = 1 << 16
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
