@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rasterloom.llm.arrays import run_starts
+from rasterloom.llm.columns import exact_column
 from rasterloom.tasks import ship_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -53,13 +54,17 @@ def replace_column(
     ``convert`` gets the column chunk by chunk. Input columns named in ``schema`` are replaced.
     """
     added = StructType.fromDDL(schema)
-    rows = rows.drop(*(name for name in added.names if name != column))
+    passed = rows.drop(column, *added.names).columns
+
+    # Arrow functions cannot take every column name, so the others travel under their numbers.
+    numbered = rows.select(*(exact_column(name).alias(f"_{k}") for k, name in enumerate(passed)), column)
 
     def convert_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, column, chunk_size):
-            yield [*chunk.drop_columns(column).columns, *convert(chunk[column])]
+            yield [*chunk.columns[:-1], *convert(chunk[column])]
 
-    return map_batches(rows, convert_chunks, StructType([*rows.drop(column).schema, *added]))
+    result = StructType([*numbered.schema.fields[:-1], *added])
+    return map_batches(numbered, convert_chunks, result).toDF(*passed, *added.names)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
