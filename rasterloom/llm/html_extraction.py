@@ -30,11 +30,11 @@ NEIGHBOURS_PER_SIDE = 2
 
 _PAGES_PER_BLOCK = 256
 _CHUNK_BYTES = 2 << 20
-_OUTLINE = "outline struct<hashes: array<bigint>, standings: binary, longest: array<bigint>>"
+_OUTLINE = "outline struct<hashes: array<bigint>, standings: binary, sizes: array<int>>"
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
-# A neighbour that has most of a page's longest few lines may be the same article again.
-_TELLING_LINES = 3
+# A neighbour that has more than this share of a page's possible main text is the same page again.
+_COPY_SHARE = 0.9
 
 Outline = dict[str, Any]
 
@@ -95,7 +95,9 @@ def shared_lines(page: Outline, neighbours: list[Outline], full_count: int) -> l
 
 
 def _is_copy(page: Outline, other: Outline) -> bool:
-    return 2 * len(set(page["longest"]).intersection(other["hashes"])) > len(page["longest"])
+    theirs = set(other["hashes"])
+    common = sum(size for line, size in zip(page["hashes"], page["sizes"]) if line in theirs)
+    return common > _COPY_SHARE * sum(page["sizes"])
 
 
 def _with_neighbours(outlines: DataFrame, per_side: int) -> DataFrame:
@@ -124,10 +126,9 @@ def _outline(column: pa.Array) -> Columns:
     outlines = []
     for lines in map(page_lines, column.to_pylist()):
         hashes = [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
-        sizes = {value: len(line.text) for value, line in zip(hashes, lines) if line.standing}
-        longest = sorted(sizes, key=sizes.get)[-_TELLING_LINES:]
+        sizes = [len(line.text) if line.standing else 0 for line in lines]
         standings = bytes(line.standing for line in lines)
-        outlines.append({"hashes": hashes, "standings": standings, "longest": longest})
+        outlines.append({"hashes": hashes, "standings": standings, "sizes": sizes})
     return [outlines]
 
 
