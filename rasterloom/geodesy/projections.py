@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-Step = Callable[[Any, Any, Any], tuple[Any, Any]]
+Step = Callable[..., Sequence[Any]]
 
 
 class Ellipsoid(NamedTuple):

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from rasterloom.geodesy import definitions, projections
-from rasterloom.geodesy.projections import WGS84, Ellipsoid, Parameters, Projection
+from rasterloom.geodesy.projections import WGS84, Ellipsoid, Parameters, Projection, Step
 
 _METHODS = {
     "longlat": lambda parameters: Projection(),
@@ -26,6 +26,7 @@ _METHODS = {
     "sinu": projections.sinusoidal,
 }
 _EPSG = re.compile(r"EPSG:([1-9][0-9]*)", re.IGNORECASE)
+_LAST_LATITUDE = 89.9999999999
 
 
 class CoordinateSystem(NamedTuple):
@@ -104,6 +105,31 @@ def from_definition(text: str) -> CoordinateSystem:
     return CoordinateSystem(method, parameters, projection, unit, shift if any(shift) else ())
 
 
+def transform_steps(source: CoordinateSystem, target: CoordinateSystem) -> list[Step]:
+    """The whole way between two systems, for NumPy and for Spark SQL alike.
+
+    Each step takes the values that the one before gave, which in a datum shift are more than two.
+    """
+    steps = [*source.projection.inverse, limit_latitude]
+    if source.unit != 1:
+        steps.insert(0, lambda m, x, y: (x * source.unit, y * source.unit))
+    if abs(source.parameters.lat_0) == 90:
+        steps.append(lambda m, lon, lat: ((lon + 180) % 360 - 180, lat))
+    if source.to_wgs84 != target.to_wgs84:
+        steps += _datum_shift(source, target)
+    steps += target.projection.forward
+    if target.unit != 1:
+        steps.append(lambda m, x, y: (x / target.unit, y / target.unit))
+    return steps
+
+
+def limit_latitude(m, lon, lat, clamp: bool = False):
+    """A latitude beyond a pole is no place. With ``clamp`` it becomes one next to that pole."""
+    if clamp:
+        return lon, m.where(m.abs(lat) < _LAST_LATITUDE, lat, m.sign(lat) * _LAST_LATITUDE)
+    return lon, m.where(m.abs(lat) <= 90, lat, m.nan)
+
+
 def transform_arrays(
     source: CoordinateSystem, target: CoordinateSystem, x: np.ndarray, y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -113,19 +139,13 @@ def transform_arrays(
     formula mixes them, which for cylindrical projections is never.
     """
     with np.errstate(all="ignore"):
-        first, second = x * source.unit, y * source.unit
-        for step in source.projection.inverse:
-            first, second = step(np, first, second)
-        second = np.where(np.abs(second) <= 90, second, np.nan)
-        if abs(source.parameters.lat_0) == 90:
-            first = (first + 180) % 360 - 180
-        if source.to_wgs84 != target.to_wgs84:
-            first, second = _shift_datum(source, target, first, second)
-        for step in target.projection.forward:
-            first, second = step(np, first, second)
+        values = x, y
+        for step in transform_steps(source, target):
+            values = step(np, *values)
+        first, second = values
         placed = np.isfinite(first) & np.isfinite(second) & np.isfinite(x) & np.isfinite(y)
         if source is not target:
-            x, y = first / target.unit, second / target.unit
+            x, y = first, second
         return np.where(placed, x, np.nan), np.where(placed, y, np.nan)
 
 
@@ -138,29 +158,41 @@ def _take_ellipsoid(settings: dict[str, str]) -> Ellipsoid:
     return Ellipsoid(radius, 1 / inverse if inverse else 1 - polar_radius / radius)
 
 
-def _shift_datum(source: CoordinateSystem, target: CoordinateSystem, lon, lat):
+def _datum_shift(source: CoordinateSystem, target: CoordinateSystem) -> list[Step]:
     """Move places on one ellipsoid to another through earth-centred WGS84 coordinates.
 
     Places are taken to lie on the WGS84 ellipsoid, which makes the two directions agree.
     """
-    lam, phi = np.broadcast_arrays(np.radians(lon), np.radians(lat))
-    up = np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi), 0 * phi])
-    shape = source.parameters.ellipsoid
-    centred = up * shape.radius / np.sqrt(1 - shape.e2 * up[2] ** 2)
-    centred[2], centred[3] = centred[2] * (1 - shape.e2), 1
-    x, y, z, _ = centred = np.tensordot(_helmert(source), centred, 1)
-    height = np.sqrt(x * x + y * y + z * z / (1 - WGS84.e2)) - WGS84.radius
-    x, y, z, _ = np.tensordot(np.linalg.inv(_helmert(target)), centred - height * up, 1)
-
-    # Bowring's closed form is exact to well below a millimetre near the surface.
-    shape, ring = target.parameters.ellipsoid, np.hypot(x, y)
-    reduced = np.atan2(z, ring * (1 - shape.flattening))
-    pull = shape.e2 * shape.radius
-    phi = np.atan2(
-        z + pull / (1 - shape.flattening) * np.sin(reduced) ** 3, ring - pull * np.cos(reduced) ** 3
-    )
-    turn = (np.degrees(np.atan2(y, x) - lam) + 180) % 360 - 180
-    return lon + turn, np.degrees(phi)
+    old, new = source.parameters.ellipsoid, target.parameters.ellipsoid
+    outward, inward = _helmert(source)[:3].tolist(), np.linalg.inv(_helmert(target))[:3].tolist()
+
+    def to_direction(m, lon, lat):
+        lam, phi = m.radians(lon), m.radians(lat)
+        return lon, m.cos(phi) * m.cos(lam), m.cos(phi) * m.sin(lam), m.sin(phi)
+
+    def to_wgs84(m, lon, *up):
+        reach = old.radius / m.sqrt(1 - old.e2 * up[2] * up[2])
+        x, y, z = up[0], up[1], up[2] * (1 - old.e2)
+        return lon, *up, *(reach * (a * x + b * y + c * z) + d for a, b, c, d in outward)
+
+    def to_surface(m, lon, up_x, up_y, up_z, x, y, z):
+        height = m.sqrt(x * x + y * y + z * z / (1 - WGS84.e2)) - WGS84.radius
+        return lon, x - height * up_x, y - height * up_y, z - height * up_z
+
+    def from_wgs84(m, lon, x, y, z):
+        return lon, *(a * x + b * y + c * z + d for a, b, c, d in inward)
+
+    def to_meridian(m, lon, x, y, z):
+        turn, ring = (m.degrees(m.atan2(y, x)) - lon + 180) % 360 - 180, m.hypot(x, y)
+        return lon + turn, ring, z, m.atan2(z, ring * (1 - new.flattening))
+
+    def to_degrees(m, lon, ring, z, reduced):
+        # Bowring's closed form is exact to well below a millimetre near the surface.
+        pull = new.e2 * new.radius
+        north = z + pull / (1 - new.flattening) * m.pow(m.sin(reduced), 3)
+        return lon, m.degrees(m.atan2(north, ring - pull * m.pow(m.cos(reduced), 3)))
+
+    return [to_direction, to_wgs84, to_surface, from_wgs84, to_meridian, to_degrees]
 
 
 def _helmert(system: CoordinateSystem) -> np.ndarray:

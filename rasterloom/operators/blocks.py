@@ -17,18 +17,17 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rasterloom.functions.sql import aggregate, assign, compute, finite, struct
-from rasterloom.operators.skew import lookup_join
-from rasterloom.runtime import checkpoint, checkpoint_measured, spread
+from rasterloom.operators.skew import MOST_BROADCAST_KEYS, keep_at_scan, lookup_join
+from rasterloom.runtime import checkpoint, spread, task_count
 from rasterloom.tasks import Record
 
 BLOCK_SIZE = 64
 BLOCK_KEY = ["raster_id", "x0", "y0"]
 
 _RUN_LENGTH = 32
-_IDS_PER_BROADCAST = 4_000_000
+_LANES_PER_TASK = 8
 
 
 def block_windows(rasters: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
@@ -45,17 +44,14 @@ def block_windows(rasters: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
 
 
 def thin_cells(
-    cells: DataFrame, rasters: DataFrame, most_ids: int = _IDS_PER_BROADCAST
+    cells: DataFrame, rasters: DataFrame, most_ids: int = MOST_BROADCAST_KEYS
 ) -> DataFrame:
     """Drop the cells of other rasters at the scan, which pays when ``rasters`` are few.
 
     Their ids are broadcast only if a count finds at most ``most_ids``. Otherwise all cells pass,
     and the unwanted ones go when they meet no header.
     """
-    ids, measured = checkpoint_measured(rasters.select("raster_id"), size="count(*)")
-    if measured["size"] > most_ids:
-        return cells
-    return cells.join(F.broadcast(ids), "raster_id", "left_semi")
+    return keep_at_scan(cells, rasters, "raster_id", most_ids)
 
 
 def valid_cells(cells: DataFrame, rasters: DataFrame) -> DataFrame:
@@ -83,29 +79,36 @@ def pack_blocks(
 
     Windows with no cell in reach are left out, or with ``keep_empty`` get null ``pixels``.
     """
-
-    def corners(first: str, last: str) -> str:
-        low = f"greatest({first} - {halo}, 0)"
-        return f"explode(sequence({low} - {low} % {size}, try_add({last}, {halo}), {size}))"
-
-    start = f"greatest(start, x0 - {halo})"
-    length = f"x0 - {start} + {size + halo}"
-    cropped = struct(
-        band="band", py="py", start=start, run=f"slice(run, {start} - start + 1, {length})"
-    )
-    runs = (
-        _pack_runs(cells)
-        .selectExpr("*", f"{corners('start', f'start + {_RUN_LENGTH - 1}')} AS x0")
-        .selectExpr("*", f"{corners('py', 'py')} AS y0")
-        .selectExpr(*BLOCK_KEY, f"{cropped} AS run")
-    )
-    gathered = aggregate(spread(runs, *BLOCK_KEY), BLOCK_KEY, runs="sort_array(collect_list(run))")
+    gathered = _gather(_runs_by_block(cells, halo, size), BLOCK_KEY)
     joined = gathered.join(
         windows.hint("shuffle_hash"), BLOCK_KEY, "right" if keep_empty else "inner"
     )
     return _lay_out(assign(joined, halo=halo))
 
 
+def occupied_blocks(
+    cells: DataFrame, rasters: DataFrame, halo: int = 0, size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The blocks that have a cell in reach, at a cost that does not depend on the grids' sizes.
+
+    Blocks are dealt into lanes, and a header is copied to each lane that its grid can have. That
+    is once for a small raster, and a few times per task for the largest.
+    """
+    n_lanes = _LANES_PER_TASK * task_count(cells.sparkSession)
+    lane = f"pmod(hash(int(x0), int(y0)), {n_lanes})"
+    across, down = (f"sequence(0, {side} - 1, {size})" for side in ("width", "height"))
+    own = f"array_distinct(flatten(transform({down}, y0 -> transform({across}, x0 -> {lane}))))"
+    large = f"ceil(width / {size}) * ceil(height / {size}) > {n_lanes}"
+    headers = rasters.where("width > 0 AND height > 0").selectExpr(
+        "*", f"explode(if({large}, sequence(0, {n_lanes - 1}), {own})) AS lane"
+    )
+    key = ["raster_id", "lane"]
+    gathered = _gather(assign(_runs_by_block(cells, halo, size), lane=lane), key)
+    inside = gathered.join(headers.hint("shuffle_hash"), key).where("x0 < width AND y0 < height")
+    sizes = {"w": f"least({size}, width - x0)", "h": f"least({size}, height - y0)"}
+    return _lay_out(assign(inside.drop("lane"), **sizes, halo=halo))
+
+
 def attach_pixels(visits: DataFrame, visitor: str, cells: DataFrame, halo: int = 0) -> DataFrame:
     """Like :func:`pack_blocks`, for windows that repeat once for each ``visitor``.
 
@@ -159,6 +162,31 @@ def _pack_runs(cells: DataFrame) -> DataFrame:
     return aggregate(usable, ["raster_id", "band", "py", "start"], run=f"array({pivot})")
 
 
+def _runs_by_block(cells: DataFrame, halo: int, size: int) -> DataFrame:
+    """Each run once for every block whose window or halo it enters, cropped to that."""
+
+    def corners(first: str, last: str) -> str:
+        low = f"greatest({first} - {halo}, 0)"
+        return f"explode(sequence({low} - {low} % {size}, try_add({last}, {halo}), {size}))"
+
+    start = f"greatest(start, x0 - {halo})"
+    length = f"x0 - {start} + {size + halo}"
+    cropped = struct(
+        band="band", py="py", start=start, run=f"slice(run, {start} - start + 1, {length})"
+    )
+    return (
+        _pack_runs(cells)
+        .selectExpr("*", f"{corners('start', f'start + {_RUN_LENGTH - 1}')} AS x0")
+        .selectExpr("*", f"{corners('py', 'py')} AS y0")
+        .selectExpr(*BLOCK_KEY, f"{cropped} AS run")
+    )
+
+
+def _gather(runs: DataFrame, dealt_by: list[str]) -> DataFrame:
+    keys = list(dict.fromkeys([*dealt_by, *BLOCK_KEY]))
+    return aggregate(spread(runs, *dealt_by), keys, runs="sort_array(collect_list(run))")
+
+
 def _lay_out(blocks: DataFrame) -> DataFrame:
     """Mask the sorted runs of each block and join them up, with nulls in the gaps between them."""
     inside = "filter(runs, r -> r.band <= band_count AND r.py < height AND r.start < width)"

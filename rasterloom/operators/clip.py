@@ -19,6 +19,11 @@ from rasterloom.operators.reach import with_degree_box
 from rasterloom.operators.spatial import Boxes, overlap_ends, overlap_join
 from rasterloom.operators.transform import transform_columns
 
+# An intricate area is cut into belts of latitude with about this many edges each. Belts are kept
+# several blocks tall, because a block is visited once for every belt that it meets.
+_EDGES_PER_BELT = 64
+_THINNEST_BELT = 0.05
+
 
 def clip_cells(cells: DataFrame, rasters: DataFrame, areas: DataFrame) -> DataFrame:
     """One row for each area and valid cell whose centre is inside it by the even-odd rule.
@@ -27,7 +32,7 @@ def clip_cells(cells: DataFrame, rasters: DataFrame, areas: DataFrame) -> DataFr
     corners, all finite; its edges are straight in degrees and its last corner joins the first.
     """
     visits = overlap_join(
-        Boxes(_outlines(areas), "area_box", "area_id"),
+        Boxes(_in_belts(_outlines(areas)), "area_box", "area_id"),
         Boxes(with_degree_box(block_windows(rasters)), "box", ", ".join(BLOCK_KEY)),
     )
     blocks = attach_pixels(_sort_edges_into_slabs(visits), "area_id", cells)
@@ -89,6 +94,22 @@ def _outlines(areas: DataFrame) -> DataFrame:
     )
 
 
+def _in_belts(outlines: DataFrame) -> DataFrame:
+    """Divide each area by latitude, so that a block is sent only the edges at its own height."""
+    extent = "(area_box.y_max - area_box.y_min)"
+    count = f"greatest(floor(least(size(edges) / {_EDGES_PER_BELT}, {extent} / {_THINNEST_BELT}D)), 1)"
+    belts = assign(outlines, n_belts=count).selectExpr("*", "explode(sequence(1, n_belts)) AS belt")
+    south, north = (f"area_box.y_min + {extent} * ({k} / n_belts)" for k in ("(belt - 1)", "belt"))
+    box = struct(
+        x_min="area_box.x_min",
+        y_min=south,
+        x_max="area_box.x_max",
+        y_max=f"if(belt = n_belts, area_box.y_max, {north})",
+    )
+    crossing = "filter(edges, s -> s.high >= area_box.y_min AND s.low <= area_box.y_max)"
+    return compute(belts, area_box=box).selectExpr("area_id", "area_box", f"{crossing} AS edges")
+
+
 def _sort_edges_into_slabs(visits: DataFrame) -> DataFrame:
     """Slice the latitudes that area and block share, and list the edges that cross each slice.
 

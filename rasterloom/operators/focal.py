@@ -12,8 +12,7 @@ from rasterloom.operators.blocks import (
     BLOCK_KEY,
     block_array,
     block_pixels,
-    block_windows,
-    pack_blocks,
+    occupied_blocks,
     slot,
     value_at,
 )
@@ -30,7 +29,7 @@ def derive_slope(cells: DataFrame, rasters: DataFrame) -> DataFrame:
 
     The rasters' coordinates must be in the unit of their heights.
     """
-    pixels = assign(block_pixels(pack_blocks(cells, block_windows(rasters), halo=1)), here=slot(1))
+    pixels = assign(block_pixels(occupied_blocks(cells, rasters, halo=1)), here=slot(1))
     across = f"({value_at('here', right=1)} - {value_at('here', right=-1)}) / hypot(a, d)"
     down = f"({value_at('here', down=1)} - {value_at('here', down=-1)}) / hypot(b, e)"
     slopes = compute(
@@ -50,7 +49,7 @@ def fill_gaps(cells: DataFrame, rasters: DataFrame, distance: int = 5) -> DataFr
     before the step. A value travels one pixel per step, so a halo of ``distance`` lets each block
     run all steps by itself, in place of one shuffle per step.
     """
-    blocks = pack_blocks(cells, block_windows(rasters.where("band_count > 0")), halo=distance)
+    blocks = occupied_blocks(cells, rasters.where("band_count > 0"), halo=distance)
     needed = blocks.select(*BLOCK_KEY, "w", "h", "width", "height", "band_count", "halo", "pixels")
 
     def fill(blocks: Iterator[Record]) -> Iterator[Record]:

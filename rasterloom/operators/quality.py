@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rasterloom.functions import kernels
-from rasterloom.functions.sql import aggregate, double
-from rasterloom.operators.blocks import BLOCK_KEY, block_windows, pack_blocks, valid_cells
+from rasterloom.functions.sql import aggregate, assign, double
+from rasterloom.operators.blocks import BLOCK_KEY, each_band, occupied_blocks
 from rasterloom.operators.gather import resample_by_tile
-from rasterloom.operators.warp import aim, warp_cells
+from rasterloom.operators.skew import lookup_join
+from rasterloom.operators.warp import aim, sample_centres, warp_cells
 from rasterloom.plans.grids import plan_warp, warped_rasters
 from rasterloom.runtime import checkpoint
 
@@ -16,14 +17,13 @@ from rasterloom.runtime import checkpoint
 def measure_roundtrip(cells: DataFrame, rasters: DataFrame, via_crs: str) -> DataFrame:
     """Warp to ``via_crs`` and back by nearest neighbour; count the cells lost and changed."""
     plans = checkpoint(plan_warp(rasters, via_crs))
-    there = warp_cells(cells, plans, via_crs)
+    blocks = checkpoint(occupied_blocks(cells, plans))
+    there = sample_centres(aim(blocks, via_crs), via_crs, "nearest", keep=["raster_id"])
     back = warp_cells(there, warped_rasters(plans))
 
-    windows = block_windows(plans)
-    returned = pack_blocks(back, windows).selectExpr(*BLOCK_KEY, "pixels AS returned")
+    returned = occupied_blocks(back, plans).selectExpr(*BLOCK_KEY, "pixels AS returned")
     compared = (
-        pack_blocks(cells, windows)
-        .join(returned.hint("merge"), BLOCK_KEY, "left")
+        blocks.join(returned.hint("merge"), BLOCK_KEY, "left")
         .selectExpr("*", "posexplode(pixels) AS (slot, value)")
         .where("value IS NOT NULL")
         .selectExpr(
@@ -49,17 +49,20 @@ def compare_methods(
     """Run every resampling method and report, by layer, how each differs from nearest neighbour.
 
     A pixel overshoots if it lies more than ``tolerance`` outside the range of its source band.
-    All methods share one pass over the blocks.
+    The cells are packed once, and all methods share one pass over the blocks.
     """
+    blocks = checkpoint(occupied_blocks(cells, plan_warp(rasters, dst_crs)))
     bands = aggregate(
-        valid_cells(cells, rasters), ["raster_id", "band"], low="min(value)", high="max(value)"
+        assign(each_band(blocks), own="slice(pixels, (band - 1) * w * h + 1, w * h)"),
+        ["raster_id", "band"],
+        low="min(array_min(own))",
+        high="max(array_max(own))",
     )
     ranges = aggregate(
         bands, ["raster_id"], ranges="sort_array(collect_list(struct(band, low, high)))"
     )
-    plans = plan_warp(rasters, dst_crs).join(ranges.hint("merge"), "raster_id")
-    blocks = pack_blocks(cells, aim(block_windows(plans), dst_crs))
-    pixels = resample_by_tile(blocks, kernels.METHODS, keep=("layer", "ranges"))
+    ranged = lookup_join(blocks, ranges, ["raster_id"], "x0, y0")
+    pixels = resample_by_tile(aim(ranged, dst_crs), kernels.METHODS, keep=("layer", "ranges"))
     named = ", ".join(f"'{method}', {method}" for method in kernels.METHODS)
     results = pixels.selectExpr(
         "layer",

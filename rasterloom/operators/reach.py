@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rasterloom.functions.coordinates import DEGREES, Epsg, in_degrees, to_ground, to_pixel
-from rasterloom.functions.sql import INFINITY, aggregate, assign, compute, struct
-from rasterloom.operators.transform import transform_columns
-from rasterloom.plans.grids import ENVELOPE
+from rasterloom.functions.coordinates import DEGREES, to_ground, to_pixel
+from rasterloom.functions.sql import INFINITY, assign, compute, double, struct
+from rasterloom.operators.transform import Route, standard_route
+from rasterloom.plans.grids import envelope
 
 _FARTHEST_PIXEL = 2**31 - 2
 
 # The lattice extends one pixel beyond the block. Its probes lie at these shares of its width and
 # height from the middle.
 _SHARES = (-0.5, -0.25, 0.0, 0.25, 0.5)
-_PROBES = len(_SHARES) ** 2
+_LATTICE = "array({})".format(
+    ", ".join(struct(u=double(across), v=double(down)) for down in _SHARES for across in _SHARES)
+)
+_SIDES = {"u": "(w + 2)", "v": "(h + 2)"}
 
 # How many source columns and rows one target pixel spans.
 _SPAN_U, _SPAN_V = "(abs(u_x) + abs(u_y))", "(abs(v_x) + abs(v_y))"
 
 # Going into a projection and back may miss by two millimetres. This is a centimetre in cells.
 _CLOSURE = (
-    f"if({in_degrees('epsg')}, 1e-7D, 0.01D)"
+    "if(in_degrees, 1e-7D, 0.01D)"
     " * try_divide(greatest(abs(e) + abs(b), abs(a) + abs(d)), abs(a * e - b * d))"
 )
 
 
-def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
-    """Relate each window to its ``target`` grid, which is in the system ``epsg``.
+def with_reach(windows: DataFrame, route: Route) -> DataFrame:
+    """Relate each window to its ``target`` grid, to whose system ``route`` leads.
 
     Adds these columns, and drops windows that miss the target:
 
@@ -35,8 +38,8 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
     * ``guess``: the affine from target to source pixels that fits the lattice best;
     * ``slack``: a bound, in source pixels, on the error of that affine within the window.
     """
-    x, y = to_pixel("x", "y", "target")
-    fitted = _fit_lattice(assign(_project_lattice(windows, epsg), x=x, y=y), windows.columns)
+    x, y = to_pixel("p.x", "p.y", "target")
+    fitted = _fit_lattice(windows, f"transform({_project_lattice(route)}, p -> {struct(x=x, y=y)})")
 
     # A name such as u_x is the change in source column u for a step along target axis x.
     determinant = "x_u * y_v - x_v * y_u"
@@ -65,7 +68,7 @@ def with_reach(windows: DataFrame, epsg: Epsg) -> DataFrame:
 
 def with_degree_box(windows: DataFrame) -> DataFrame:
     """Add ``box``: longitudes and latitudes between which the whole window lies."""
-    fitted = _fit_lattice(_project_lattice(windows, DEGREES), windows.columns)
+    fitted = _fit_lattice(windows, _project_lattice(standard_route("epsg", DEGREES, clamp=True)))
     box = struct(
         x_min="x_min - bend", y_min="y_min - bend", x_max="x_max + bend", y_max="y_max + bend"
     )
@@ -84,32 +87,32 @@ def _pixel_range(axis: str, size: str) -> dict[str, str]:
     }
 
 
-def _project_lattice(windows: DataFrame, epsg: Epsg) -> DataFrame:
-    """One row per probe: its offset ``du``, ``dv`` from the middle, and its projected place."""
-    shares = ", ".join(f"({across}D, {down}D)" for down in _SHARES for across in _SHARES)
-    du, dv = "across * (w + 2)", "down * (h + 2)"
-    x, y = to_ground(f"x0 + w / 2 + {du}", f"y0 + h / 2 + {dv}")
-    probes = windows.selectExpr("*", f"inline(array({shares})) AS (across, down)")
-    placed = assign(probes, du=du, dv=dv, x=x, y=y)
-    return transform_columns(placed, ("x", "y"), "epsg", epsg, clamp=True)
+def _project_lattice(route: Route) -> str:
+    """SQL for the array of a window's probes, moved along ``route``."""
+    x, y = to_ground(f"x0 + w / 2 + s.u * {_SIDES['u']}", f"y0 + h / 2 + s.v * {_SIDES['v']}")
+    return route.move_points(f"transform({_LATTICE}, s -> {struct(x=x, y=y)})")
 
 
-def _fit_lattice(probes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per window: the probes' envelope, a plane fitted to each coordinate, and the ``bend``.
+def _fit_lattice(windows: DataFrame, probes: str) -> DataFrame:
+    """Add the envelope of the ``probes``, a plane fitted to each coordinate, and the ``bend``.
 
     The bend is the root of the summed squared residuals. No probe is farther than that from the
     planes, and no edge bulges that far between two probes. Without all probes there is no fit,
-    and the bend is the whole extent.
+    and the bend is the whole extent. All this happens within the window's row, so it may as well
+    carry the window's pixels.
     """
-    moments = {"du_spread": "avg(du * du)", "dv_spread": "avg(dv * dv)"}
+
+    def total(term: str) -> str:
+        return f"aggregate(zip_with(probes, {_LATTICE}, (p, s) -> {term}), 0D, (sum, t) -> sum + t)"
+
+    spread = double(len(_SHARES) * sum(share * share for share in _SHARES))
+    planes, residuals = {}, []
     for axis in "xy":
-        moments[f"{axis}_mean"] = f"avg({axis})"
-        moments[f"{axis}_spread"] = f"var_pop({axis})"
-        for along in "uv":
-            slope = f"avg({axis} * d{along}) / avg(d{along} * d{along})"
-            moments[f"{axis}_{along}"] = f"if(count(x) = count(*), {slope}, NULL)"
-    explained = "du_spread * (x_u * x_u + y_u * y_u) + dv_spread * (x_v * x_v + y_v * y_v)"
-    residual = f"x_spread + y_spread - ({explained})"
-    bend = f"coalesce(sqrt({_PROBES} * abs({residual})), hypot(x_max - x_min, y_max - y_min))"
-    fitted = aggregate(probes, keys, **ENVELOPE, **moments).where("x_min IS NOT NULL")
-    return assign(fitted, bend=bend)
+        planes[f"{axis}_mean"] = f"{total(f'p.{axis}')} / {len(_SHARES) ** 2}"
+        for along, side in _SIDES.items():
+            planes[f"{axis}_{along}"] = f"{total(f'p.{axis} * s.{along}')} / {spread} / {side}"
+        tilt = " + ".join(f"{axis}_{along} * s.{along} * {side}" for along, side in _SIDES.items())
+        residuals.append(f"pow(p.{axis} - {axis}_mean - ({tilt}), 2)")
+    fitted = compute(compute(windows, probes=probes), **envelope("probes"), **planes)
+    bend = f"coalesce(sqrt({total(' + '.join(residuals))}), hypot(x_max - x_min, y_max - y_min))"
+    return compute(fitted.where("x_min IS NOT NULL"), bend=bend)

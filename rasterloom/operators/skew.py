@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rasterloom.functions.sql import aggregate
-from rasterloom.runtime import task_count
+from rasterloom.runtime import checkpoint_measured, task_count
 
 ROWS_PER_PIECE = 1000
+MOST_BROADCAST_KEYS = 4_000_000
 
 # Only this many keys per task are ever salted, which bounds the broadcast. Any other key makes
 # less than an eighth of what an average task has to do.
@@ -49,6 +50,18 @@ def balanced_join(
     return left.join(right.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
+def keep_at_scan(
+    rows: DataFrame, wanted: DataFrame, key: str, most_keys: int = MOST_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop, without a shuffle, the ``rows`` whose numeric ``key`` is not in ``wanted``.
+
+    The keys are broadcast only if a count finds at most ``most_keys``. Otherwise all rows pass, so
+    the caller must still join them later.
+    """
+    keys, measured = checkpoint_measured(wanted.select(key), size="count(*)")
+    return rows if measured["size"] > most_keys else rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def _busiest(loads: DataFrame) -> DataFrame:
     """The keys worth splitting, with the number of ``pieces`` for each."""
     tasks = task_count(loads.sparkSession)

@@ -1,55 +1,104 @@
-"""Transform coordinate columns in generated JVM code, between systems that may differ by row."""
+"""Transform coordinates in Spark SQL, between systems that may differ by row."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rasterloom.functions.coordinates import ALBERS, WEB_MERCATOR, Epsg
-from rasterloom.functions.sql import SQL_MATH, Sql, assign, compute, finite
+from rasterloom.functions.sql import SQL_MATH, Sql, assign, compute, finite, let, struct
 from rasterloom.geodesy.projections import Projection, Step, transverse_mercator, utm_parameters
-from rasterloom.geodesy.systems import STANDARD
+from rasterloom.geodesy.systems import STANDARD, limit_latitude
 
 _Pair = tuple[str, str]
 
-_MOVING = ("_first", "_second")
-_LAST_LATITUDE = "89.9999999999D"
+# A stage takes SQL for the values so far and gives SQL for the next ones.
+Stage = Callable[[Sequence[str]], list[str]]
 
 
-def transform_columns(
-    rows: DataFrame,
-    place: _Pair,
-    source: Epsg,
-    target: Epsg,
-    into: _Pair | None = None,
-    clamp: bool = False,
-) -> DataFrame:
-    """Transform the two columns ``place``, in place or ``into`` two other columns.
+class Route(NamedTuple):
+    """The way from one system to another: ``legs`` of stages, each leg compiled on its own.
 
-    ``source`` and ``target`` are codes of the standard registry. An ``int`` leaves one formula in
-    the plan; SQL text selects the formula by row. Within one system nothing changes.
+    ``known`` is SQL for whether a row has such a way, and ``same`` for whether it stays put. Both
+    coordinates become null for a place that has no position: one of them is missing, or the place
+    lies outside what either system can express.
+    """
 
-    Both results are null for a place that has no position: a coordinate or a code is missing, or
-    the place lies outside what either system can express. With ``clamp``, a place at or beyond a
-    pole is moved next to it instead.
+    legs: Sequence[Sequence[Stage]]
+    known: str
+    same: str
+
+    def move_columns(self, rows: DataFrame, place: _Pair, into: _Pair | None = None) -> DataFrame:
+        """Transform the columns ``place`` in generated code, in place or ``into`` two others."""
+        moved, values = rows, place
+        for leg in self.legs:
+            for position, stage in enumerate(leg, 1):
+                columns = {f"_moving_{k}": sql for k, sql in enumerate(stage(values))}
+                add = compute if position == len(leg) else assign
+                moved, values = add(moved, **columns), list(columns)
+        settled = dict(zip(into or place, self._settle(place, values)))
+        return assign(moved, **settled).drop(*set(moved.columns).difference(rows.columns))
+
+    def move_points(self, points: str) -> str:
+        """SQL that transforms a short array of structs with ``x`` and ``y`` within its row."""
+        moved, values = "given", ["p.x", "p.y"]
+        for stage in (stage for leg in self.legs for stage in leg):
+            fields = {f"v{k}": sql for k, sql in enumerate(stage(values))}
+            moved = f"transform({moved}, p -> {struct(**fields)})"
+            values = [f"p.{name}" for name in fields]
+        x, y = self._settle(("origin.x", "origin.y"), values)
+        return let("given", points, f"zip_with(given, {moved}, (origin, p) -> {struct(x=x, y=y)})")
+
+    def _settle(self, before: Sequence[str], after: Sequence[str]) -> list[str]:
+        placed = f"{finite(*before, *after[:2])} AND {self.known}"
+        return [f"if({placed}, if({self.same}, {old}, {new}), NULL)" for old, new in zip(before, after)]
+
+
+def standard_route(source: Epsg, target: Epsg, clamp: bool = False) -> Route:
+    """The route between two codes of the standard registry.
+
+    An ``int`` leaves one formula in the plan; SQL text selects the formula by row. With ``clamp``,
+    a place at or beyond a pole is moved next to it instead of losing its position.
     """
     inverse = {test: projection.inverse for test, projection in _projections(source).items()}
     forward = {test: projection.forward for test, projection in _projections(target).items()}
+    on_earth = side_by_side({"true": [partial(limit_latitude, clamp=clamp)]})
+    return Route(
+        [side_by_side(inverse), on_earth + side_by_side(forward)],
+        known=f"{source} IS NOT NULL AND {target} IS NOT NULL",
+        same=f"{source} = {target}",
+    )
 
-    moved, (lon, lat) = _run_steps(rows, place, inverse)
-    if clamp:
-        lat = f"if(abs({lat}) < {_LAST_LATITUDE}, {lat}, sign({lat}) * {_LAST_LATITUDE})"
-    else:
-        lat = f"if(abs({lat}) <= 90, {lat}, NULL)"
-    moved, result = _run_steps(moved, (lon, lat), forward)
-
-    placed = f"{finite(*place, *result)} AND {source} IS NOT NULL AND {target} IS NOT NULL"
-    settled = {
-        name: f"if({placed}, if({source} = {target}, {before}, {after}), NULL)"
-        for name, before, after in zip(into or place, place, result)
-    }
-    return assign(moved, **settled).drop(*_MOVING)
+
+def transform_columns(
+    rows: DataFrame, place: _Pair, source: Epsg, target: Epsg, into: _Pair | None = None
+) -> DataFrame:
+    """Move the two columns ``place`` along the :func:`standard_route`."""
+    return standard_route(source, target).move_columns(rows, place, into)
+
+
+def side_by_side(chains: Mapping[str, Sequence[Step]]) -> list[Stage]:
+    """One stage for the n-th steps of all ``chains``, each of which applies where its key holds.
+
+    Rows whose chain is shorter pass through.
+    """
+
+    def stage(position: int, values: Sequence[str]) -> list[str]:
+        results = {
+            test: steps[position](SQL_MATH, *map(Sql, values))
+            for test, steps in chains.items()
+            if position < len(steps)
+        }
+        columns = []
+        for k in range(max(map(len, results.values()))):
+            cases = (f"WHEN {test} THEN {new[k]}" for test, new in results.items() if k < len(new))
+            columns.append(f"CASE {' '.join(cases)} ELSE {values[k] if k < 2 else 'NULL'} END")
+        return columns
+
+    return [partial(stage, position) for position in range(max(map(len, chains.values()), default=0))]
 
 
 def _projections(epsg: Epsg) -> dict[str, Projection]:
@@ -62,23 +111,3 @@ def _projections(epsg: Epsg) -> dict[str, Projection]:
         f"{epsg} = {ALBERS}": _projections(ALBERS)["true"],
         f"{epsg} > 32600": transverse_mercator(zone),
     }
-
-
-def _run_steps(
-    rows: DataFrame, values: _Pair, chains: dict[str, Sequence[Step]]
-) -> tuple[DataFrame, _Pair]:
-    """Run the n-th steps of all chains side by side. Rows whose chain is shorter pass through."""
-    length = max(map(len, chains.values()))
-    for position in range(length):
-        results = {
-            test: steps[position](SQL_MATH, *map(Sql, values))
-            for test, steps in chains.items()
-            if position < len(steps)
-        }
-        columns = {}
-        for k, name in enumerate(_MOVING):
-            cases = " ".join(f"WHEN {test} THEN {pair[k]}" for test, pair in results.items())
-            columns[name] = f"CASE {cases} ELSE {values[k]} END"
-        add = compute if position == length - 1 else assign
-        rows, values = add(rows, **columns), _MOVING
-    return rows, values

@@ -9,25 +9,33 @@ Average and mode, which cover an area, go through :mod:`rasterloom.operators.gat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rasterloom.functions import kernels
-from rasterloom.functions.coordinates import Epsg, fixed_epsg, known_epsg, to_ground, to_pixel
+from rasterloom.functions.coordinates import fixed_epsg, known_epsg, to_ground, to_pixel
 from rasterloom.functions.nodata import dtype_limits, store_as
 from rasterloom.functions.sql import SQL_MATH, Sql, assign, compute, double, struct
 from rasterloom.model import EDGE_NUDGE, GRID_COLUMNS
-from rasterloom.operators.blocks import block_windows, each_band, pack_blocks, slot, value_at
+from rasterloom.operators.blocks import each_band, occupied_blocks, slot, value_at
 from rasterloom.operators.gather import resample_by_tile
 from rasterloom.operators.reach import with_reach
-from rasterloom.operators.transform import transform_columns
+from rasterloom.operators.transform import Route, standard_route
 from rasterloom.plans.grids import Box, plan_warp
 
-_RASTER_COLUMNS = ("raster_id", *GRID_COLUMNS, "epsg", "dtype", "band_count", "nodata")
+_RASTER_COLUMNS = ("raster_id", *GRID_COLUMNS, "epsg", "in_degrees", "dtype", "band_count", "nodata")
 _NUDGE = double(EDGE_NUDGE)
 _DISTANCE_OUTSIDE = "greatest(x0 - u, u - x0 - w, y0 - v, v - y0 - h)"
 
 
+class Crossing(NamedTuple):
+    """The routes from a raster's system to its target's, and back."""
+
+    outward: Route
+    back: Route
+
+
 def reproject_cells(
     cells: DataFrame,
     rasters: DataFrame,
@@ -56,12 +64,21 @@ def warp_cells(
     """
     kernels.require_method(method)
     needed = plans.select(*dict.fromkeys([*keep, *_RASTER_COLUMNS, "target"]))
-    blocks = pack_blocks(cells, aim(block_windows(needed), dst_crs), kernels.radius(method))
+    blocks = aim(occupied_blocks(cells, needed, kernels.radius(method)), dst_crs)
     if method in kernels.AREA_METHODS:
         return resample_by_tile(blocks, [method], keep).withColumnRenamed(method, "value")
     return sample_centres(blocks, dst_crs, method, keep)
 
 
+def warp_across(cells: DataFrame, plans: DataFrame, crossing: Crossing, method: str) -> DataFrame:
+    """:func:`warp_cells` along any routes, by one of the methods that sample at a point."""
+    kernels.require_method(method)
+    if method in kernels.AREA_METHODS:
+        raise ValueError(f"{method} is only available between the standard coordinate systems")
+    blocks = with_reach(occupied_blocks(cells, plans, kernels.radius(method)), crossing.outward)
+    return _sample(blocks, crossing.back, method, keep=["raster_id"])
+
+
 def warp_approximately(
     cells: DataFrame, rasters: DataFrame, dst_crs: str, tolerance: float = 0.125
 ) -> DataFrame:
@@ -71,11 +88,10 @@ def warp_approximately(
     at its border are still projected, so that two blocks never disagree about which of them owns
     a pixel. The positions that were used are returned as ``u`` and ``v``.
     """
-    windows = aim(block_windows(plan_warp(rasters, dst_crs)), dst_crs)
+    blocks = aim(occupied_blocks(cells, plan_warp(rasters, dst_crs)), dst_crs)
     trusted = f"slack <= {double(tolerance)} AND {_DISTANCE_OUTSIDE} < -slack"
-    pixels = _target_pixels(pack_blocks(cells, windows))
-    pixels = compute(pixels, rough_u=f"if({trusted}, u, NULL)", rough_v="v")
-    pixels = _locate(pixels, dst_crs, wanted="rough_u IS NULL")
+    pixels = compute(_target_pixels(blocks), rough_u=f"if({trusted}, u, NULL)", rough_v="v")
+    pixels = _locate(pixels, _standard_crossing(dst_crs).back, wanted="rough_u IS NULL")
     located = assign(pixels, u="coalesce(rough_u, u)", v="if(rough_u IS NULL, v, rough_v)")
     return read_nearest(located).selectExpr(
         "raster_id", "band", "px", "py", "u", "v", "nearest AS value"
@@ -86,19 +102,14 @@ def aim(windows: DataFrame, dst_crs: str | None) -> DataFrame:
     """Give windows their reach in the ``target``, which is in ``dst_crs`` if that is given."""
     if dst_crs is None:
         windows = compute(windows, target_epsg=known_epsg("target.crs"))
-    return with_reach(windows, _target_epsg(dst_crs))
+    return with_reach(windows, _standard_crossing(dst_crs).outward)
 
 
 def sample_centres(
     blocks: DataFrame, dst_crs: str | None, method: str, keep: Sequence[str]
 ) -> DataFrame:
     """Sample aimed blocks at the centre of each target pixel."""
-    pixels = read_nearest(_locate(_target_pixels(blocks), dst_crs))
-    if method == "nearest":
-        return pixels.selectExpr(*keep, "band", "px", "py", "nearest AS value")
-    means = interpolate(pixels, method).where("mean IS NOT NULL")
-    stored = store_as("mean", "limits", "nodata")
-    return means.selectExpr(*keep, "band", "px", "py", f"{stored} AS value")
+    return _sample(blocks, _standard_crossing(dst_crs).back, method, keep)
 
 
 def read_nearest(positions: DataFrame) -> DataFrame:
@@ -144,8 +155,18 @@ def interpolate(positions: DataFrame, method: str) -> DataFrame:
     return assign(rows, mean=f"if({usable}, total / weight, NULL)")
 
 
-def _target_epsg(dst_crs: str | None) -> Epsg:
-    return fixed_epsg(dst_crs) if dst_crs else "target_epsg"
+def _standard_crossing(dst_crs: str | None) -> Crossing:
+    target = fixed_epsg(dst_crs) if dst_crs else "target_epsg"
+    return Crossing(standard_route("epsg", target, clamp=True), standard_route(target, "epsg"))
+
+
+def _sample(blocks: DataFrame, back: Route, method: str, keep: Sequence[str]) -> DataFrame:
+    pixels = read_nearest(_locate(_target_pixels(blocks), back))
+    if method == "nearest":
+        return pixels.selectExpr(*keep, "band", "px", "py", "nearest AS value")
+    means = interpolate(pixels, method).where("mean IS NOT NULL")
+    stored = store_as("mean", "limits", "nodata")
+    return means.selectExpr(*keep, "band", "px", "py", f"{stored} AS value")
 
 
 def _target_pixels(blocks: DataFrame) -> DataFrame:
@@ -170,11 +191,11 @@ def _target_pixels(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _locate(pixels: DataFrame, dst_crs: str | None, wanted: str = "true") -> DataFrame:
+def _locate(pixels: DataFrame, back: Route, wanted: str = "true") -> DataFrame:
     """Set ``u`` and ``v`` to the exact source position of each ``wanted`` pixel's centre."""
     x, y = (
         f"if({wanted}, {at}, NULL)" for at in to_ground("px + 0.5D", "py + 0.5D", "target_affine")
     )
-    moved = transform_columns(assign(pixels, x=x, y=y), ("x", "y"), _target_epsg(dst_crs), "epsg")
+    moved = back.move_columns(assign(pixels, x=x, y=y), ("x", "y"))
     u, v = to_pixel("x", "y", "source_affine")
     return assign(moved, u=u, v=v)

@@ -2,28 +2,25 @@
 
 A table of *rasters* has one row per raster with ``crs``, ``width``, ``height``, the affine ``a``
 to ``f``, ``dtype``, ``band_count`` and ``nodata``. Planning adds ``target``, a struct of the same
-grid fields. It needs no join and no pixels.
+grid fields. It needs no pixels, and runs in the JVM within each row.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rasterloom.functions import coordinates
 from rasterloom.functions.coordinates import DEGREES, WEB_MERCATOR, Epsg, fixed_epsg
 from rasterloom.functions.nodata import sentinel
-from rasterloom.functions.sql import aggregate, assign, compute, double, finite, quote, struct
+from rasterloom.functions.sql import assign, compute, double, finite, let, quote, struct
 from rasterloom.geodesy.projections import WGS84
-from rasterloom.geodesy.systems import STANDARD, Registry, transform_arrays
+from rasterloom.geodesy.systems import STANDARD, Registry
 from rasterloom.model import EDGE_NUDGE, GRID_COLUMNS
-from rasterloom.operators.transform import transform_columns
+from rasterloom.operators.routes import with_route
+from rasterloom.operators.transform import Route, standard_route, transform_columns
 from rasterloom.runtime import spread
-from rasterloom.tasks import Record, extend_records
 
 Box = tuple[float, float, float, float]
 
@@ -31,7 +28,6 @@ Box = tuple[float, float, float, float]
 WORLD_WINDOW = (-180.0, -85.06, 180.0, 85.06)
 HALF_WORLD = math.pi * WGS84.radius
 BOX_COLUMNS = ("x_min", "y_min", "x_max", "y_max")
-ENVELOPE = {"x_min": "min(x)", "y_min": "min(y)", "x_max": "max(x)", "y_max": "max(y)"}
 OWN_GRID = f"struct({', '.join(GRID_COLUMNS)})"
 
 # An outline has this many steps along each edge. It runs clockwise from the top-left corner, so
@@ -75,75 +71,68 @@ def with_placement(rasters: DataFrame) -> DataFrame:
     )
 
 
-def with_footprint(rasters: DataFrame, epsg: Epsg, box: str = "bounds") -> DataFrame:
-    """Add ``footprint``: the envelope of the outline of ``box`` in another system.
+def with_footprint(rasters: DataFrame, epsg: Epsg) -> DataFrame:
+    """Add ``footprint``: the envelope of the outline of the ``bounds`` in another system.
 
     Its field ``diagonal`` is the distance from the top-left to the bottom-right corner there. It
     is null if the raster is not placed or some point of the outline has no position.
     """
-
-    def between(start: str, end: str, step: str) -> str:
-        steps = f"greatest(0, least({step}, {3 * _EDGE_STEPS} - {step}, {_EDGE_STEPS}))"
-        share = f"({steps} / {_EDGE_STEPS})"
-        return f"{box}.{start} * (1 - {share}) + {box}.{end} * {share}"
-
-    outline = assign(
-        spread(rasters, "raster_id").selectExpr(
-            "*", f"explode(sequence(0, {4 * _EDGE_STEPS - 1})) AS k"
-        ),
-        x=between("x_min", "x_max", "k"),
-        y=between("y_max", "y_min", f"(k - {_EDGE_STEPS})"),
-    )
-    across, down = (
-        f"sum(CASE k WHEN 0 THEN -{axis} WHEN {2 * _EDGE_STEPS} THEN {axis} END)" for axis in "xy"
-    )
-    footprint = struct(**ENVELOPE, diagonal=f"hypot({across}, {down})")
-    return aggregate(
-        transform_columns(outline, ("x", "y"), "epsg", epsg),
-        rasters.columns,
-        footprint=f"if(placed AND count(x) = count(*), {footprint}, NULL)",
-    )
+    route = standard_route("epsg", epsg)
+    return compute(spread(rasters, "raster_id"), footprint=_footprint("bounds", route))
 
 
 def with_default_grid(rasters: DataFrame, epsg: Epsg, window: Box | None = None) -> DataFrame:
-    """Add ``target``: a north-up grid over the footprint, or null if there is no footprint.
-
-    Pixels are square, and as many fit along the diagonal as in the source. A ``window`` in the
-    source's coordinates takes the place of its bounds, at the source's cell size.
-    """
-    return _plan_grid(
-        rasters, f"concat('EPSG:', {epsg})", window, lambda rows: with_footprint(rows, epsg, "box")
-    )
+    """:func:`with_grid_along` the standard route to the system ``epsg``."""
+    crs, route = f"concat('EPSG:', {epsg})", standard_route("epsg", epsg)
+    return with_grid_along(spread(rasters, "raster_id"), route, crs, window)
 
 
 def with_file_grid(
-    catalog: DataFrame, dst_crs: str, window: Box | None = None, registry: Registry = STANDARD
+    catalog: DataFrame,
+    dst_crs: str,
+    window: Box | None = None,
+    registry: Registry = STANDARD,
+    resolution: float | None = None,
 ) -> DataFrame:
-    """:func:`with_default_grid` for files, which may be in any system of ``registry``.
+    """:func:`with_grid_along` for files, which may be in any system of ``registry``.
 
     ``dst_crs`` is SQL for the name of the target system.
     """
-    steps = np.arange(4 * _EDGE_STEPS)
-    across = np.clip(np.minimum(steps, 3 * _EDGE_STEPS - steps), 0, _EDGE_STEPS) / _EDGE_STEPS
-    down = np.roll(across, _EDGE_STEPS)
-
-    def measure(file: Record) -> Record:
-        if not file["placed"] or not (target := registry.find(file["dst_crs"])):
-            return {}
-        left, bottom, right, top = file["box"].values()
-        outline = left * (1 - across) + right * across, top * (1 - down) + bottom * down
-        x, y = transform_arrays(registry.find(file["crs"]), target, *outline)
-        if np.isnan(x).any():
-            return {}
-        diagonal = math.hypot(x[2 * _EDGE_STEPS] - x[0], y[2 * _EDGE_STEPS] - y[0])
-        return {"footprint": (x.min(), y.min(), x.max(), y.max(), diagonal)}
-
-    inputs = ["placed", "crs", "box", F.expr(f"{dst_crs} AS dst_crs")]
-    fields = ", ".join(f"{name}: double" for name in (*BOX_COLUMNS, "diagonal"))
-    schema = f"footprint struct<{fields}>"
-    return _plan_grid(
-        catalog, dst_crs, window, lambda rows: extend_records(rows, inputs, measure, schema)
-    )
+    if registry == STANDARD:
+        ends = {"_from": coordinates.known_epsg("crs"), "_to": coordinates.known_epsg(dst_crs)}
+        routed, route = compute(catalog, **ends), standard_route(*ends)
+    else:
+        routed, route = with_route(catalog, "_route", "crs", dst_crs, registry)
+    return with_grid_along(routed, route, dst_crs, window, resolution).drop("_from", "_to", "_route")
+
+
+def with_grid_along(
+    rasters: DataFrame,
+    route: Route,
+    crs: str,
+    window: Box | None = None,
+    resolution: float | None = None,
+) -> DataFrame:
+    """Add ``target``: a north-up grid in ``crs`` (SQL) over the footprint, or null without one.
+
+    Pixels are square, and as many fit along the diagonal as in the source. A ``window`` in the
+    source's coordinates takes the place of its bounds, at the source's cell size. With a
+    ``resolution``, pixels have that size and their edges lie on its multiples, so that all outputs
+    line up; a global raster then gets no grid.
+    """
+    box, across, down = "bounds", "width", "height"
+    if window:
+        west, south, east, north = window
+        box = struct(**dict(zip(BOX_COLUMNS, map(double, window))))
+        across = f"try_divide({double(east - west)} * width, bounds.x_max - bounds.x_min)"
+        down = f"try_divide({double(north - south)} * height, bounds.y_max - bounds.y_min)"
+    if resolution:
+        grid = f"if(regional, {_lattice_grid(crs, double(resolution))}, NULL)"
+    else:
+        grid = _fitted_grid(crs, f"try_divide(footprint.diagonal, hypot({across}, {down}))")
+    proposed = let("footprint", _footprint(box, route), grid)
+    usable = "if(grid.a > 0 AND grid.width > 0 AND grid.height > 0, grid, NULL)"
+    return compute(rasters, target=let("grid", proposed, usable))
 
 
 def plan_warp(rasters: DataFrame, dst_crs: str, window: Box | None = None) -> DataFrame:
@@ -183,6 +172,11 @@ def web_grid(zoom: str, tile_size: int) -> str:
     return grid_struct(f"'EPSG:{WEB_MERCATOR}'", pixels, pixels, size, f"-{size}", f"-{half}", half)
 
 
+def envelope(points: str) -> dict[str, str]:
+    """SQL for the ``BOX_COLUMNS`` of those of the array ``points`` that have a position."""
+    return {edge: f"array_{edge[2:]}({points}.{edge[0]})" for edge in BOX_COLUMNS}
+
+
 def grid_struct(crs: str, width: str, height: str, a: str, e: str, c: str, f: str) -> str:
     """A grid without rotation."""
     return struct(crs=crs, width=width, height=height, a=a, b="0D", c=c, d="0D", e=e, f=f)
@@ -194,29 +188,36 @@ def sub_grid(x: str, y: str, width: str, height: str) -> str:
     return struct(crs="crs", width=width, height=height, a="a", b="b", c=c, d="d", e="e", f=f)
 
 
-def _plan_grid(
-    rasters: DataFrame, crs: str, window: Box | None, measure: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Derive ``target`` from the ``footprint`` that ``measure`` finds for the column ``box``."""
-    box, across, down = "bounds", "width", "height"
-    if window:
-        west, south, east, north = window
-        box = struct(**dict(zip(BOX_COLUMNS, map(double, window))))
-        across = f"try_divide({double(east - west)} * width, bounds.x_max - bounds.x_min)"
-        down = f"try_divide({double(north - south)} * height, bounds.y_max - bounds.y_min)"
+def _footprint(box: str, route: Route) -> str:
+    def between(start: str, end: str, step: str) -> str:
+        steps = f"greatest(0, least({step}, {3 * _EDGE_STEPS} - {step}, {_EDGE_STEPS}))"
+        share = f"({steps} / {_EDGE_STEPS})"
+        return f"{box}.{start} * (1 - {share}) + {box}.{end} * {share}"
+
+    x, y = between("x_min", "x_max", "k"), between("y_max", "y_min", f"(k - {_EDGE_STEPS})")
+    outline = f"transform(sequence(0, {4 * _EDGE_STEPS - 1}), k -> {struct(x=x, y=y)})"
+    across, down = (f"ring[{2 * _EDGE_STEPS}].{axis} - ring[0].{axis}" for axis in "xy")
+    measures = struct(**envelope("ring"), diagonal=f"hypot({across}, {down})")
+    if_complete = f"if(exists(ring, p -> p.x IS NULL), NULL, {measures})"
+    return f"if(placed, {let('ring', route.move_points(outline), if_complete)}, NULL)"
+
+
+def _fitted_grid(crs: str, size: str) -> str:
     columns, rows = (
-        f"try_cast(greatest(1, floor("
-        f"try_divide(footprint.{axis}_max - footprint.{axis}_min, size) + 0.5D)) AS int)"
+        _pixel_count(f"floor(try_divide(footprint.{axis}_max - footprint.{axis}_min, {size}) + 0.5D)")
         for axis in "xy"
     )
-    sized = assign(
-        measure(assign(rasters, box=box)),
-        size=f"try_divide(footprint.diagonal, hypot({across}, {down}))",
-        columns=columns,
-        rows=rows,
-    )
-    grid = grid_struct(
-        crs, "columns", "rows", "size", "-size", "footprint.x_min", "footprint.y_max"
-    )
-    planned = compute(sized, target=f"if(size > 0 AND columns > 0 AND rows > 0, {grid}, NULL)")
-    return planned.drop("box", "footprint", "size", "columns", "rows")
+    return grid_struct(crs, columns, rows, size, f"-{size}", "footprint.x_min", "footprint.y_max")
+
+
+def _lattice_grid(crs: str, size: str) -> str:
+    nudge = double(EDGE_NUDGE)
+    left, bottom = (f"double(floor(footprint.{axis}_min / {size} + {nudge}))" for axis in "xy")
+    right, top = (f"double(ceil(footprint.{axis}_max / {size} - {nudge}))" for axis in "xy")
+    columns, rows = _pixel_count(f"{right} - {left}"), _pixel_count(f"{top} - {bottom}")
+    grid = grid_struct(crs, columns, rows, size, f"-{size}", f"{left} * {size}", f"{top} * {size}")
+    return f"if(footprint IS NULL, NULL, {grid})"
+
+
+def _pixel_count(count: str) -> str:
+    return f"try_cast(greatest(1, {count}) AS int)"
