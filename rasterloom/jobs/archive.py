@@ -34,9 +34,12 @@ def validate(catalog: DataFrame, registry: Registry = STANDARD) -> DataFrame:
 def recompress(catalog: DataFrame, destination: str, storage: Storage = DEFAULT_STORAGE) -> Written:
     """Rewrite each readable file under its own path with DEFLATE, changing no pixel or tag.
 
-    The result has each file's ``bytes_before`` beside its new ``length``.
+    The result has each file's ``bytes_before`` beside its new ``length``. A catalog of headers is
+    enough: a file that turns out to be damaged is rejected.
     """
-    profile = output_profile("grid", layout=source_layout("grid"), origin="origin")
+    profile = output_profile(
+        "grid", layout=source_layout("grid"), origin="origin", geokeys="geokeys"
+    )
     outputs = assign(catalog.where("readable"), grid=OWN_GRID).selectExpr(
         "source",
         "path AS output",

@@ -1,8 +1,9 @@
-"""Reproject a mixed collection of GeoTIFFs, each onto its own default grid."""
+"""Reproject a mixed collection of GeoTIFFs, each onto a grid of its own."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,13 @@ from rasterloom.functions.nodata import sentinel
 from rasterloom.functions.paths import file_name
 from rasterloom.functions.sql import assign, quote
 from rasterloom.geodesy.systems import STANDARD, Registry
-from rasterloom.jobs.outcome import Outcome, due, if_written, settle
-from rasterloom.operators.file_warp import warp_painter, warp_parts, warp_status
-from rasterloom.operators.staging import spool_large_contents
+from rasterloom.jobs.outcome import Outcome, due, if_written, settle, with_faults
+from rasterloom.operators.file_warp import warp_painter, warp_parts, warp_status, warped_profile
+from rasterloom.operators.staging import spool_contents
 from rasterloom.plans.grids import with_file_grid
 from rasterloom.plans.requests import DEFAULT_CRS, DEFAULT_METHOD
-from rasterloom.sinks.geotiff import encode_geotiffs, output_profile, source_layout, write_geotiffs
-from rasterloom.sinks.sequencefile import DEFAULT_PARTITIONS, write_sequencefile
+from rasterloom.sinks.geotiff import source_layout, spread_parts, write_geotiffs
+from rasterloom.sinks.sequencefile import DEFAULT_PARTITIONS, pack_geotiffs, require_unused
 from rasterloom.sources.folders import scan_files
 from rasterloom.sources.geotiff import inspect_files
 from rasterloom.storage import DEFAULT_STORAGE, Storage, full_uri
@@ -34,13 +35,18 @@ def reproject_to_sequencefile(
     method: str = DEFAULT_METHOD,
     nodata: str | float | None = None,
     *,
+    region: str | None = None,
     strict: bool = False,
     storage: Storage = DEFAULT_STORAGE,
     registry: Registry = STANDARD,
 ) -> Outcome:
-    """Run :class:`CollectionJob` over a folder or glob, into one SequenceFile data set."""
+    """Run :class:`CollectionJob` over a folder or glob, into one SequenceFile data set.
+
+    Source and destination may be in buckets of an object store in ``region``.
+    """
     if partitions < 1:
         raise ValueError("there must be at least one partition")
+    storage = replace(storage, region=region or storage.region)
     job = CollectionJob(dst_crs, method, nodata, strict, storage, registry)
     return job.to_sequencefile(scan_files(spark, source, storage), destination, partitions)
 
@@ -53,6 +59,9 @@ class CollectionJob:
     becomes data. A file that cannot be warped is reported as ``unreadable``, ``unplaced``,
     ``bad_nodata`` (its dtype cannot hold the override) or ``no_grid``; if ``strict``, it stops
     the job before anything is written. Manifests keep the columns that identify the inputs.
+
+    Each file gets its default grid, or with a ``resolution`` a grid of that pixel size on a lattice
+    that all outputs share. Its pixels are read once; only a strict job reads them beforehand too.
     """
 
     dst_crs: str = DEFAULT_CRS
@@ -61,11 +70,14 @@ class CollectionJob:
     strict: bool = False
     storage: Storage = DEFAULT_STORAGE
     registry: Registry = STANDARD
+    resolution: float | None = None
 
     def __post_init__(self) -> None:
         kernels.require_method(self.method)
         self.registry.require(self.dst_crs)
         self._override()
+        if self.resolution is not None and not 0 < self.resolution < math.inf:
+            raise ValueError("the resolution must be a positive number")
 
     def to_sequencefile(
         self,
@@ -77,54 +89,52 @@ class CollectionJob:
         """Store each output as a record under its source's name, in at most ``partitions`` files.
 
         Outputs have the source's block layout and none of its tags. Names may repeat, so each
-        output carries the SQL value ``identity`` of its input as its TIFF document name.
+        output carries the SQL value ``identity`` of its input as its TIFF document name. A run
+        that failed may be repeated with the same ``destination``; a finished one is never replaced.
         """
-        if self.storage.exists(destination):
-            raise FileExistsError(f"{destination} exists already")
-        plans, n_written = self._plan(files)
-        profile = output_profile(
-            "target", layout=source_layout("target"), metadata="string(NULL)", origin=identity
-        )
+        require_unused(destination, self.storage)
+        plans = self._plan(files, self.strict)
+        changes = {"layout": source_layout("target"), "metadata": "string(NULL)", "origin": identity}
+        profile = warped_profile(self.dst_crs, self.registry, **changes)
         key = file_name("path")
-        parts = warp_parts(
-            due(plans), self.storage, f"concat({identity}, '/', {key})", profile, quote(self.method)
-        )
-        encoded = encode_geotiffs(parts, warp_painter(self.storage, self.registry), partitions)
-        write_sequencefile(encoded, self.storage.resolve(destination), partitions)
-        return Outcome(_manifest(files, plans, record_key=key), n_written)
+        output = f"concat({identity}, '/', {key})"
+        parts = warp_parts(due(plans), self.storage, output, profile, quote(self.method))
+        paint = warp_painter(self.storage, self.registry)
+        written = pack_geotiffs(parts, paint, destination, partitions, self.storage)
+        manifest = _manifest(files, with_faults(plans, output, written), record_key=key)
+        return Outcome(manifest, written.count)
 
     def preview_records(self, files: DataFrame) -> Outcome:
         """The manifest that :meth:`to_sequencefile` gives, without writing anything."""
-        plans, _ = self._plan(files)
+        plans = self._plan(files, decode=True)
         return Outcome(_manifest(files, plans, record_key=file_name("path")), 0)
 
     def to_folder(self, files: DataFrame, destination: str) -> Outcome:
         """Store each output, with its source's tags, under its source's relative path."""
-        uri = f"concat({quote(full_uri(destination))}, '/', path)"
-        plans, _ = self._plan(files)
-        parts = warp_parts(
-            due(plans), self.storage, "path", output_profile("target"), quote(self.method)
-        )
+        self.storage.require_writable(destination)
+        plans = self._plan(files, self.strict)
+        profile = warped_profile(self.dst_crs, self.registry)
+        parts = warp_parts(due(plans), self.storage, "path", profile, quote(self.method))
         paint = warp_painter(self.storage, self.registry)
-        written = write_geotiffs(parts, paint, destination, self.storage)
-        return Outcome(_manifest(files, plans, uri=uri), written.count)
+        written = write_geotiffs(spread_parts(parts), paint, destination, self.storage)
+        uri = f"concat({quote(full_uri(destination))}, '/', path)"
+        return Outcome(_manifest(files, with_faults(plans, "path", written), uri=uri), written.count)
 
     def _override(self) -> str | None:
         if self.nodata is None or not str(self.nodata).strip():
             return None
         return f"double('{float(self.nodata)}')"
 
-    def _plan(self, files: DataFrame) -> Outcome:
-        catalog = inspect_files(files, self.storage, self.registry)
+    def _plan(self, files: DataFrame, decode: bool) -> DataFrame:
+        stored = spool_contents(files, self.storage)
+        catalog = inspect_files(stored, self.storage, self.registry, headers_only=not decode)
         dst_crs = quote(self.registry.require(self.dst_crs))
-        plans = with_file_grid(catalog, dst_crs, registry=self.registry)
-        if "content" in files.columns:
-            plans = spool_large_contents(plans, self.storage)
+        plans = with_file_grid(catalog, dst_crs, None, self.registry, self.resolution)
         status = warp_status()
         if override := self._override():
             plans = assign(plans, nodata=sentinel(override, "dtype"))
             status = warp_status(bad_nodata="nodata IS NULL")
-        return settle(assign(plans, status=status), self.strict)
+        return settle(assign(plans, status=status), self.storage, self.strict)
 
 
 def _manifest(files: DataFrame, plans: DataFrame, **outputs: str) -> DataFrame:

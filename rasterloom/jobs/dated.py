@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rasterloom.functions import paths
 from rasterloom.functions.sql import assign, quote
 from rasterloom.geodesy.systems import STANDARD, Registry
-from rasterloom.jobs.outcome import Outcome, due, if_written, settle
-from rasterloom.operators.file_warp import warp_painter, warp_parts, warp_status
+from rasterloom.jobs.outcome import Outcome, due, if_written, settle, with_faults
+from rasterloom.operators.file_warp import warp_painter, warp_parts, warp_status, warped_profile
+from rasterloom.operators.staging import spool_contents
 from rasterloom.plans.grids import WORLD_WINDOW, Box, with_file_grid
 from rasterloom.runtime import checkpoint
-from rasterloom.sinks.geotiff import output_profile, write_geotiffs
+from rasterloom.sinks.geotiff import spread_parts, write_geotiffs
 from rasterloom.sources.folders import scan_files
 from rasterloom.sources.geotiff import inspect_files
 from rasterloom.storage import DEFAULT_STORAGE, Storage, full_uri
@@ -51,6 +52,9 @@ class DatedJob:
     dtype, sentinel and tags, and is named ``[<data_name>-]<label>.<date>_<hash of the path>.tif``.
     A file that cannot be warped is reported as ``no_date``, ``unreadable``, ``unplaced``,
     ``not_degrees`` or ``no_grid``; if ``strict``, it stops the job before anything is written.
+
+    Each source's pixels are read once, and a file without a date is never opened. Only a strict job
+    reads everything beforehand too.
     """
 
     destination: str
@@ -74,15 +78,16 @@ class DatedJob:
     def resume(self, files: DataFrame) -> Outcome:
         """Like :meth:`run`, but leave alone the outputs that are already complete.
 
-        Those are found by decoding what the destination holds, and have the status ``kept``.
-        Their sources are not read. A half-written output is replaced.
+        Those are found from the headers in the destination, which show a cut-off file, and have
+        the status ``kept``. Their sources are not read. A half-written output is replaced.
         """
         if not self.storage.exists(self.destination):
             return self.run(files)
         named = self._name(files)
         stored = scan_files(files.sparkSession, self.destination, self.storage)
         expected = stored.join(named.selectExpr("name AS path").hint("merge"), "path", "left_semi")
-        complete = inspect_files(expected, self.storage, self.registry).where(f"crs = {self._crs}")
+        headers = inspect_files(expected, self.storage, self.registry, headers_only=True)
+        complete = headers.where(f"crs = {self._crs}")
         finished = checkpoint(complete.selectExpr("path AS name", "uri")).hint("merge")
 
         written = self._write(named.join(finished, "name", "left_anti"))
@@ -90,27 +95,35 @@ class DatedJob:
         manifest = written.manifest.unionByName(assign(kept, status="'kept'"))
         return Outcome(manifest, written.n_written)
 
+    def select(self, files: DataFrame) -> DataFrame:
+        """The files that the job looks at."""
+        return files.where(paths.has_suffix("path", self.extension))
+
     @property
     def _crs(self) -> str:
         return quote(self.registry.require(self.dst_crs))
 
     def _name(self, files: DataFrame) -> DataFrame:
         return assign(
-            files.where(paths.has_suffix("path", self.extension)),
+            self.select(files),
             prefix=paths.output_prefix(paths.date_token("path"), self.data_name, self.label),
             name=paths.output_name("coalesce(prefix, '')", "path"),
         )
 
     def _write(self, named: DataFrame) -> Outcome:
-        catalog = inspect_files(named, self.storage, self.registry)
+        self.storage.require_writable(self.destination)
+        dated = assign(spool_contents(named, self.storage), uri="if(prefix IS NULL, NULL, uri)")
+        catalog = inspect_files(dated, self.storage, self.registry, headers_only=not self.strict)
         status = f"if(prefix IS NULL, 'no_date', {warp_status(not_degrees='NOT in_degrees')})"
         planned = with_file_grid(catalog, self._crs, self.window, self.registry)
-        plans, _ = settle(assign(planned, status=status), self.strict)
+        plans = settle(assign(planned, status=status), self.storage, self.strict)
 
-        parts = warp_parts(due(plans), self.storage, "name", output_profile("target"))
+        profile = warped_profile(self.dst_crs, self.registry)
+        parts = warp_parts(due(plans), self.storage, "name", profile)
         paint = warp_painter(self.storage, self.registry)
-        written = write_geotiffs(parts, paint, self.destination, self.storage)
+        written = write_geotiffs(spread_parts(parts), paint, self.destination, self.storage)
 
         uri = f"concat({quote(full_uri(self.destination))}, '/', name)"
         columns = if_written(prefix="prefix", name="name", uri=uri)
-        return Outcome(plans.selectExpr("path", "status", *columns), written.count)
+        manifest = with_faults(plans, "name", written).selectExpr("path", "status", *columns)
+        return Outcome(manifest, written.count)

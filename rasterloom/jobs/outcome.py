@@ -5,9 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rasterloom.functions.sql import assign
 from rasterloom.operators.file_warp import WRITTEN
 from rasterloom.runtime import checkpoint_measured
+from rasterloom.sinks.files import Written
+from rasterloom.sources.geotiff import UNREADABLE, is_sound
+from rasterloom.storage import Storage
+from rasterloom.tasks import Record, extend_records
 
 
 class BadFileError(ValueError):
@@ -21,21 +27,38 @@ class Outcome(NamedTuple):
     n_written: int
 
 
-def settle(plans: DataFrame, strict: bool = False) -> Outcome:
+def settle(plans: DataFrame, storage: Storage, strict: bool = False) -> DataFrame:
     """Fix the ``status`` of every input before any output is written.
 
-    If ``strict``, the bad file with the smallest path raises :class:`BadFileError`.
+    A file whose header alone rules it out will not be read by any warp, so it is decoded here to
+    see whether it is unreadable as well. If ``strict``, the bad file with the smallest path raises
+    :class:`BadFileError`.
     """
+
+    def check(file: Record) -> Record:
+        return {"damaged": file["source"] and not is_sound(file["source"], storage)}
+
+    unread = f"readable AND n_valid IS NULL AND status != '{WRITTEN}'"
+    doubtful = F.expr(f"if({unread}, source, NULL) AS source")
+    checked = extend_records(plans, [doubtful], check, "damaged boolean")
     first_bad = f"min(if(status = '{WRITTEN}', NULL, struct(path, status)))"
     settled, measured = checkpoint_measured(
-        plans,
-        due=f"count_if(status = '{WRITTEN}')",
+        assign(checked, status=f"if(damaged, '{UNREADABLE}', status)").drop("damaged"),
         bad_path=f"{first_bad}.path",
         bad_status=f"{first_bad}.status",
     )
     if strict and measured["bad_path"] is not None:
         raise BadFileError(f"cannot reproject {measured['bad_path']}: {measured['bad_status']}")
-    return Outcome(settled, measured["due"])
+    return settled
+
+
+def with_faults(plans: DataFrame, output: str, written: Written) -> DataFrame:
+    """Correct the ``status`` of the inputs whose ``output`` (SQL) could not be made after all."""
+    if written.rejected is None:
+        return plans
+    faults = written.rejected.selectExpr("path AS output", "fault").hint("merge")
+    matched = assign(plans, output=output).join(faults, "output", "left")
+    return assign(matched, status="coalesce(fault, status)").drop("output", "fault")
 
 
 def due(plans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from rasterloom.plans.grids import with_file_grid
 from rasterloom.plans.requests import check_requests, choose_nodata, match_catalog
 from rasterloom.runtime import checkpoint
 from rasterloom.sinks.files import Written
-from rasterloom.sinks.geotiff import output_profile, write_geotiffs
+from rasterloom.sinks.geotiff import output_profile, spread_parts, write_geotiffs
 from rasterloom.storage import DEFAULT_STORAGE, Storage
 
 
@@ -34,7 +34,8 @@ def run_requests(
     warped, or whose dtype cannot hold the override, are counted as matched but not written.
     """
     checked = checkpoint(check_requests(requests))
-    pairs = choose_nodata(match_catalog(checked.where("fault IS NULL"), files, storage))
+    sound = checked.where("fault IS NULL")
+    pairs = choose_nodata(match_catalog(sound, files, storage, headers_only=True))
     writable = "target IS NOT NULL AND nodata_origin != 'out_of_range'"
     plans = checkpoint(assign(with_file_grid(pairs, "dst_crs"), writable=writable))
 
@@ -46,9 +47,17 @@ def run_requests(
         method="method",
         label="struct(request_id)",
     )
-    outputs = write_geotiffs(parts, warp_painter(storage, STANDARD), output_root, storage)
+    paint = warp_painter(storage, STANDARD)
+    outputs = write_geotiffs(spread_parts(parts), paint, output_root, storage)
 
-    counts = aggregate(plans, ["request_id"], n_matched="count(*)", n_written="count_if(writable)")
+    matched = plans.selectExpr("request_id", "false AS stored")
+    stored = outputs.files.selectExpr("request_id", "true AS stored")
+    counts = aggregate(
+        matched.union(stored),
+        ["request_id"],
+        n_matched="count_if(NOT stored)",
+        n_written="count_if(stored)",
+    )
     report = checked.join(counts.hint("merge"), "request_id", "left").selectExpr(
         "request_id",
         "coalesce(fault, if(n_matched IS NULL, 'no_files', 'done')) AS status",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from rasterloom.sources.folders import scan_files
 from rasterloom.sources.geotiff import inspect_files, placement_status, source_opener
 from rasterloom.storage import DEFAULT_STORAGE, Storage
 from rasterloom.tasks import Record
+from rasterloom.tiff.directory import TiffError
 
 DEFAULT_TILE_SIZE = 1024
 
@@ -44,14 +46,19 @@ def retile_and_reproject(
 ) -> TiledOutcome:
     """Tile every placed file of a folder or glob, then let ``job`` warp each tile to its own file.
 
-    Each tile gets its own grid, so neighbouring outputs need not line up.
+    Each tile gets its own grid, so neighbouring outputs need not line up, unless the job has a
+    resolution. A file of one tile is read once. A larger one is checked first, since its tiles are
+    stored by many tasks and a damaged file must get none.
     """
     files = scan_files(spark, source, job.storage)
-    catalog = checkpoint(inspect_files(files, job.storage, job.registry))
+    catalog = checkpoint(inspect_files(files, job.storage, job.registry, decode_above=tile_size))
     tiles = cut_into_tiles(catalog.where("placed"), tile_folder, tile_size, job.storage)
     skipped = catalog.where("NOT placed").selectExpr(
         "path", f"{placement_status()} AS status", "reason"
     )
+    if tiles.rejected is not None:
+        damaged = tiles.rejected.selectExpr("parent", "'damaged'", "'a block does not decode'")
+        skipped = skipped.union(damaged)
     return TiledOutcome(*job.to_folder(tiles.files, destination), skipped)
 
 
@@ -88,7 +95,7 @@ def cut_into_tiles(
     parts = tiles.selectExpr(
         "concat(path, '/', tile_row, '_', tile_col, '.tif') AS output",
         "struct(path AS parent, tile_row, tile_col) AS label",
-        f"{output_profile('grid')} AS profile",
+        f"{output_profile('grid', geokeys='geokeys')} AS profile",
         f"{struct(x=0, y=0, width='grid.width', height='grid.height')} AS window",
         "path",
         "source",
@@ -96,15 +103,17 @@ def cut_into_tiles(
         "x0",
     )
 
-    def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray]]:
+    def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray | None]]:
         open_source = source_opener(storage)
-        for _, neighbours in groupby(parts, lambda part: (part["path"], part["swath"])):
-            swath = pixels = None
+        for (file, area), neighbours in groupby(parts, itemgetter("source", "swath")):
+            source = open_source(file)
+            swath = Window(**area).overlap(source.profile.grid.window)
+            try:
+                pixels = source.read(swath)
+            except TiffError:
+                yield from ((part | {"damaged": True}, None) for part in neighbours)
+                continue
             for part in neighbours:
-                if swath is None:
-                    source = open_source(part["source"])
-                    swath = Window(**part["swath"]).overlap(source.profile.grid.window)
-                    pixels = source.read(swath)
                 yield part, pixels[part["window"]._replace(x=part["x0"], y=swath.y).within(swath)]
 
     by_swath = spread(parts, "path", "swath").sortWithinPartitions("path", "swath")

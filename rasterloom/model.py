@@ -21,9 +21,11 @@ GRID_TYPE = (
 )
 LAYOUT_TYPE = "struct<tiled: boolean, block_width: int, block_height: int, interleave: string>"
 COLOUR_TYPE = "struct<photometric: int, palette: array<int>, alpha: boolean>"
+GEOKEYS_TYPE = "struct<table: array<int>, doubles: array<double>, text: binary>"
 PROFILE_TYPE = (
     f"struct<grid: {GRID_TYPE}, dtype: string, band_count: int, nodata: double, "
-    f"layout: {LAYOUT_TYPE}, colour: {COLOUR_TYPE}, metadata: string, origin: string>"
+    f"layout: {LAYOUT_TYPE}, colour: {COLOUR_TYPE}, metadata: string, origin: string, "
+    f"geokeys: {GEOKEYS_TYPE}>"
 )
 
 
@@ -105,11 +107,20 @@ class Colour(NamedTuple):
     alpha: bool = False
 
 
+class GeoKeys(NamedTuple):
+    """The three tags in which a file describes its coordinate system, as it stores them."""
+
+    table: list[int]
+    doubles: list[float]
+    text: bytes
+
+
 class Profile(NamedTuple):
     """Everything about a file but its pixels.
 
     ``nodata`` is the sentinel as the dtype holds it, ``metadata`` the XML text that carries the
-    tags, and ``origin`` names the input that the file was made from.
+    tags, and ``origin`` names the input that the file was made from. ``geokeys``, if given, are
+    written in place of keys derived from the grid's ``crs``.
     """
 
     grid: Grid
@@ -120,6 +131,7 @@ class Profile(NamedTuple):
     colour: Colour = Colour()
     metadata: str | None = None
     origin: str | None = None
+    geokeys: GeoKeys | None = None
 
     @classmethod
     def from_record(cls, record: dict[str, Any]) -> Profile:
@@ -127,6 +139,7 @@ class Profile(NamedTuple):
             grid=Grid(**record["grid"]),
             layout=Layout(**record["layout"]),
             colour=Colour(**record["colour"]),
+            geokeys=record["geokeys"] and GeoKeys(**record["geokeys"]),
         )
 
     @property

@@ -1,12 +1,11 @@
 """Reproject catalogued files as parts of bounded size, which Spark spreads over the cluster.
 
 Each part fetches only the byte ranges of its source that it needs, so one file may have any size.
+Plans need only headers: damage inside a file is found by the tasks that warp it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -14,11 +13,16 @@ from rasterloom.functions.sql import first_case
 from rasterloom.geodesy.systems import Registry
 from rasterloom.operators.resampling import resample_window
 from rasterloom.operators.staging import tile_long_strips
-from rasterloom.runtime import spread
-from rasterloom.sinks.geotiff import Painter, split_into_parts
-from rasterloom.sources.geotiff import source_opener
+from rasterloom.sinks.geotiff import (
+    Painter,
+    output_profile,
+    source_painter,
+    split_into_parts,
+    system_keys,
+)
 from rasterloom.storage import Storage
 from rasterloom.tasks import Record
+from rasterloom.tiff.reader import GeoTiff
 
 WRITTEN = "written"
 
@@ -34,6 +38,12 @@ def warp_status(**more_conditions: str) -> str:
     )
 
 
+def warped_profile(dst_crs: str, registry: Registry, **changes: str) -> str:
+    """SQL for a file's profile on its ``target`` grid in ``dst_crs``."""
+    keys = system_keys(registry.require(dst_crs), registry.find(dst_crs))
+    return output_profile("target", geokeys=keys, **changes)
+
+
 def warp_parts(
     plans: DataFrame,
     storage: Storage,
@@ -50,18 +60,16 @@ def warp_parts(
         f"{method} AS method",
         f"{label} AS label",
     )
-    return spread(split_into_parts(outputs), "output", "window").sortWithinPartitions("source.uri")
+    return split_into_parts(outputs)
 
 
 def warp_painter(storage: Storage, registry: Registry) -> Painter:
     """Paints :func:`warp_parts`. The output's sentinel also marks what is missing in the source."""
 
-    def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray]]:
-        open_source = source_opener(storage)
-        for part in parts:
-            profile, window = part["profile"], part["window"]
-            source, canvas = open_source(part["source"]), profile.blank(window.height, window.width)
-            resample_window(source, profile, window, part["method"], canvas, registry)
-            yield part, canvas
+    def draw(source: GeoTiff, part: Record) -> np.ndarray | None:
+        profile, window = part["profile"], part["window"]
+        canvas = profile.blank(window.height, window.width)
+        reached = resample_window(source, profile, window, part["method"], canvas, registry)
+        return canvas if reached else None
 
-    return paint
+    return source_painter(draw, storage)

@@ -35,10 +35,11 @@ def resample_window(
     method: str,
     canvas: np.ndarray,
     registry: Registry = STANDARD,
-) -> None:
+) -> bool:
     """Paint those pixels of ``window`` in ``output`` that get a value onto ``canvas``.
 
-    The output's sentinel is also the one that marks missing cells in the source.
+    The output's sentinel is also the one that marks missing cells in the source. Returns whether
+    the window comes near the source at all.
     """
     by_area = method in kernels.AREA_METHODS
     offset, extra = (0.0, 1) if by_area else (0.5, 0)
@@ -47,12 +48,12 @@ def resample_window(
     positions = SourcePositions(source.profile.grid, output.grid, columns, rows, registry)
     extent = positions.extent()
     if not (needed := extent and extent.grown(_BORDER).overlap(source.profile.grid.window)):
-        return
+        return False
     if needed.width * needed.height * len(canvas) > _MOST_SOURCE_VALUES and canvas[0].size > 1:
         for quarter in window.split(-(-window.width // 2), -(-window.height // 2)):
             corner = canvas[quarter.within(window)]
             resample_window(source, output, quarter, method, corner, registry)
-        return
+        return True
 
     # A border of missing cells catches every position outside the source.
     frame, pixels = needed.grown(_BORDER), source.read(needed)
@@ -67,6 +68,7 @@ def resample_window(
         samples = sample(values, valid, u - frame.x, v - frame.y, method)
         for band, (found, sampled) in zip(canvas[slab.within(window)], samples):
             band[found] = sampled if method in ("nearest", "mode") else _store(sampled, output)
+    return True
 
 
 def _sample_centres(

@@ -1,21 +1,25 @@
-"""Put large sources into a form in which many tasks can each read their own window cheaply."""
+"""Put sources into a form in which many tasks can each read their own window cheaply."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rasterloom.functions.sql import assign, struct
+from rasterloom.functions.sql import assign
 from rasterloom.operators.skew import lookup_join
 from rasterloom.plans.grids import OWN_GRID
-from rasterloom.runtime import scratch_folder, spread
+from rasterloom.runtime import scratch_folder
 from rasterloom.sinks.files import Written
-from rasterloom.sinks.geotiff import PART_SIDE, output_profile, split_into_parts, write_geotiffs
-from rasterloom.sources.geotiff import STORED_SOURCE, source_opener
+from rasterloom.sinks.geotiff import (
+    PART_SIDE,
+    output_profile,
+    source_painter,
+    split_into_parts,
+    spread_parts,
+    write_geotiffs,
+)
+from rasterloom.sources.geotiff import STORED_SOURCE
 from rasterloom.storage import Storage
 from rasterloom.tasks import Record, extend_records
 
@@ -28,14 +32,9 @@ def rewrite_files(
     outputs: DataFrame, destination: str, storage: Storage, widest: int = PART_SIDE
 ) -> Written:
     """Write each output with the unchanged pixels of its ``source``, in parts at most this wide."""
-
-    def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray]]:
-        open_source = source_opener(storage)
-        return ((part, open_source(part["source"]).read(part["window"])) for part in parts)
-
-    parts = spread(split_into_parts(outputs, widest), "output", "window")
-    top_down = parts.sortWithinPartitions("output", "window.y")
-    return write_geotiffs(top_down, paint, destination, storage)
+    paint = source_painter(lambda source, part: source.read(part["window"]), storage)
+    parts = spread_parts(split_into_parts(outputs, widest))
+    return write_geotiffs(parts, paint, destination, storage)
 
 
 def tile_long_strips(plans: DataFrame, storage: Storage) -> DataFrame:
@@ -66,22 +65,22 @@ def tile_long_strips(plans: DataFrame, storage: Storage) -> DataFrame:
     return assign(paired, source="coalesce(copy, source)").drop("original", "copy")
 
 
-def spool_large_contents(plans: DataFrame, storage: Storage) -> DataFrame:
-    """Move contents whose ``target`` needs several parts into the shared folder.
+def spool_contents(files: DataFrame, storage: Storage, folder: str | None = None) -> DataFrame:
+    """Store each ``content`` where it is scanned, and leave its ``uri`` and ``length`` instead.
 
-    The parts then read their own byte ranges instead of each carrying a copy of the whole file.
+    Joins, checkpoints and stream state then move addresses, never bytes. Files are named by their
+    digest, so a retry writes the same ones. ``folder`` is by default a new shared one. Files that
+    are stored already pass through.
     """
-    folder = scratch_folder(plans.sparkSession, "spool")
+    if "content" not in files.columns:
+        return files
+    folder = folder or scratch_folder(files.sparkSession, "spool")
 
     def spool(file: Record) -> Record:
-        if file["content"] is None:
-            return {}
-        uri = f"{folder}/{hashlib.sha256(file['content']).hexdigest()}"
-        storage.write(uri, [file["content"]])
-        return {"spooled": uri}
-
-    large = f"greatest(target.width, target.height) > {PART_SIDE}"
-    inputs = [F.expr(f"if({large}, source.content, NULL) AS content")]
-    moved = struct(uri="spooled", length="source.length", content="binary(NULL)")
-    spooled = extend_records(plans, inputs, spool, "spooled string")
-    return assign(spooled, source=f"if(spooled IS NULL, source, {moved})").drop("spooled")
+        content = file["content"] or b""
+        digest = hashlib.sha256(content).hexdigest()
+        uri = f"{folder}/{digest[:2]}/{digest}"
+        return {"uri": uri, "length": storage.write(uri, [content])}
+
+    spooled = extend_records(files.drop("length"), ["content"], spool, "uri string, length bigint")
+    return spooled.drop("content")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rasterloom.functions.nodata import storable_dtype
 from rasterloom.functions.sql import assign, struct
-from rasterloom.operators.blocks import block_array, block_windows, pack_blocks
+from rasterloom.operators.blocks import block_array, block_windows, occupied_blocks, pack_blocks
 from rasterloom.plans.grids import OWN_GRID, sub_grid
 from rasterloom.sinks.files import Written
 from rasterloom.sinks.geotiff import PLAIN_COLOUR, TILE_SIZE, output_profile, write_geotiffs
@@ -18,22 +18,28 @@ from rasterloom.tasks import Record
 
 
 def export_rasters(
-    cells: DataFrame, rasters: DataFrame, destination: str, storage: Storage = DEFAULT_STORAGE
+    cells: DataFrame,
+    rasters: DataFrame,
+    destination: str,
+    storage: Storage = DEFAULT_STORAGE,
+    name: str = "concat(raster_id, '.tif')",
+    **profile: str,
 ) -> Written:
-    """Write each raster as ``<raster_id>.tif``, even if it has no cells.
+    """Write each raster under the path that the SQL ``name`` gives, even if it has no cells.
 
     Pixels without a valid cell take the sentinel, else 0. Blocks without cells cost no work.
+    ``profile`` may give SQL for fields such as ``metadata``.
     """
     windows = block_windows(rasters.where("band_count > 0"), TILE_SIZE)
     blocks = pack_blocks(cells, windows, size=TILE_SIZE, keep_empty=True)
     parts = assign(
         blocks.where("pixels IS NOT NULL OR (x0 = 0 AND y0 = 0)"),
-        output="concat(raster_id, '.tif')",
+        output=name,
         label="struct(raster_id)",
         grid=OWN_GRID,
         window=struct(x="x0", y="y0", width="w", height="h"),
     )
-    return _write_blocks(parts, destination, storage)
+    return _write_blocks(parts, destination, storage, **profile)
 
 
 def export_tiles(
@@ -47,7 +53,7 @@ def export_tiles(
 
     All tiles of a raster are cut from one grid, so they meet without gap or overlap.
     """
-    blocks = pack_blocks(cells, block_windows(rasters, tile_size), size=tile_size)
+    blocks = occupied_blocks(cells, rasters, size=tile_size)
     parts = assign(
         blocks.where("array_max(pixels) IS NOT NULL"),
         tile_row=f"int(y0 div {tile_size})",
@@ -60,10 +66,9 @@ def export_tiles(
     return _write_blocks(parts, destination, storage)
 
 
-def _write_blocks(parts: DataFrame, destination: str, storage: Storage) -> Written:
-    profile = output_profile(
-        "grid", dtype=storable_dtype("dtype"), colour=PLAIN_COLOUR, metadata="string(NULL)"
-    )
+def _write_blocks(parts: DataFrame, destination: str, storage: Storage, **fields: str) -> Written:
+    plain = {"dtype": storable_dtype("dtype"), "colour": PLAIN_COLOUR, "metadata": "string(NULL)"}
+    profile = output_profile("grid", **plain | fields)
     needed = parts.selectExpr(
         "output",
         "label",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,16 +12,33 @@ from rasterloom.runtime import checkpoint_measured, spread
 from rasterloom.storage import DEFAULT_STORAGE, Storage, child_uri
 from rasterloom.tasks import Record, extend_records, map_records
 
-RECEIPT = "path string, uri string, length bigint"
+RECEIPT = "path string, uri string, length bigint, fault string"
 
 _COPY_BYTES = 8 << 20
 
 
+class Output(NamedTuple):
+    """Inside a task: a file that is ready to be stored, or the ``fault`` that prevents it."""
+
+    path: str
+    label: Record | None
+    size: int = 0
+    chunks: Iterable[bytes] = ()
+    fault: str | None = None
+
+    def receipt(self, uri: str) -> Record:
+        return self._asdict() | {"uri": uri, "length": self.size, "chunks": None}
+
+
 class Written(NamedTuple):
-    """The stored ``files``, as a table that can be read like any scan, and their number."""
+    """The stored ``files``, as a table that can be read like any scan, and their number.
+
+    ``rejected`` has the ``path`` and ``fault`` of the files that were not stored, if there are any.
+    """
 
     files: DataFrame
     count: int
+    rejected: DataFrame | None
 
 
 def write_files(files: DataFrame, destination: str, storage: Storage = DEFAULT_STORAGE) -> Written:
@@ -59,8 +76,10 @@ def digest_files(files: DataFrame, storage: Storage = DEFAULT_STORAGE) -> DataFr
 
 def confirm(receipts: DataFrame) -> Written:
     """Carry out the writes behind ``receipts`` now, and only once, however it is used later."""
-    files, measured = checkpoint_measured(receipts, written="count(*)")
-    return Written(files, measured["written"])
+    kept, measured = checkpoint_measured(receipts, tried="count(*)", failed="count(fault)")
+    rejected = kept.where("fault IS NOT NULL") if measured["failed"] else None
+    files = kept.where("fault IS NULL").drop("fault")
+    return Written(files, measured["tried"] - measured["failed"], rejected)
 
 
 def _pieces(file: Record, storage: Storage) -> Iterator[bytes]:

@@ -1,39 +1,57 @@
 """Write DEFLATE GeoTIFFs of any size from a table of parts.
 
 An *output* row has ``output``, the file's relative path; ``profile``; and ``label``, a struct that
-is handed through to the result. A *part* row adds ``window``, which begins on a block boundary.
-A *painter* runs in a task and gives the pixels of each part.
+is handed through to the result. A *part* row adds ``window``, which holds whole blocks or, of very
+large strips, whole rows. A *painter* runs in a task and gives the pixels of each part, or None for
+a part that stays blank.
 
 A part that is the whole file is stored by the task that painted it, so tile-sized outputs never
 shuffle a pixel. The parts of a larger file are painted and compressed all over the cluster. Only
 their compressed blocks then meet in one task, which streams them out without holding them.
+
+A painter that reads a ``source`` file also vouches for it, so that no pass is spent on checking.
+It marks a part as ``damaged``, or lists the ``sound_blocks`` that it decoded. The few blocks that no
+part needed are decoded before the file is stored, and a damaged source gets no output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rasterloom.functions.sql import assign, struct
-from rasterloom.model import PROFILE_TYPE, Profile, Window
-from rasterloom.runtime import task_count
-from rasterloom.sinks.files import RECEIPT, Written, confirm
+from rasterloom.functions.sql import assign, double, struct
+from rasterloom.geodesy.systems import CoordinateSystem
+from rasterloom.model import GEOKEYS_TYPE, PROFILE_TYPE, Profile, Window
+from rasterloom.runtime import spread
+from rasterloom.sinks.files import RECEIPT, Output, Written, confirm
+from rasterloom.sources.geotiff import SOURCE_TYPE, UNREADABLE, is_sound, source_opener
 from rasterloom.storage import Storage, child_uri
 from rasterloom.tasks import Record, map_records
-from rasterloom.tiff.writer import encode_blocks, encode_file, file_head
+from rasterloom.tiff.directory import TiffError
+from rasterloom.tiff.geokeys import keys_for
+from rasterloom.tiff.reader import GeoTiff
+from rasterloom.tiff.writer import Piece, encode_file, encode_pieces, join_pieces
 
-Painter = Callable[[Iterator[Record]], Iterable[tuple[Record, np.ndarray]]]
-_Deliver = Callable[[str, Iterable[bytes]], Record]
+Painter = Callable[[Iterator[Record]], Iterable[tuple[Record, np.ndarray | None]]]
 
 TILE_SIZE = 256
 PART_SIDE = 6 * TILE_SIZE
 PLAIN_COLOUR = struct(photometric=1, palette="cast(NULL AS array<int>)", alpha=False)
+WHOLE_PART = "(window.width = profile.grid.width AND window.height = profile.grid.height)"
 
-_LARGEST_BLOCK = 16 << 20
+# The rows that make up a large file sort into a report on each part, then the description of each
+# piece, then the bytes of each piece.
+PIECE_ORDER = ("output", "kind", "first_block", "y")
+_REPORT, _DESCRIPTION, _CONTENT = range(3)
+_PIECES = (
+    f"output string, kind int, first_block bigint, y int, profile {PROFILE_TYPE}, damaged boolean, "
+    f"source {SOURCE_TYPE}, sound_blocks array<bigint>, blocks array<bigint>, sizes array<bigint>, "
+    "raw_size bigint, checksum bigint, content binary"
+)
 
 
 def output_profile(grid: str, **changes: str) -> str:
@@ -50,13 +68,21 @@ def output_profile(grid: str, **changes: str) -> str:
         interleave="'pixel'",
     )
     layout = f"if(greatest({grid}.width, {grid}.height) > {TILE_SIZE}, {tiles}, {strip})"
-    fields = {"grid": grid, "layout": layout, "origin": "string(NULL)", **changes}
+    unset = {"origin": "string(NULL)", "geokeys": f"cast(NULL AS {GEOKEYS_TYPE})"}
+    fields = {"grid": grid, "layout": layout, **unset, **changes}
     return struct(**{name: fields.get(name, name) for name in Profile._fields})
 
 
+def system_keys(crs: str, system: CoordinateSystem) -> str:
+    """SQL for the ``geokeys`` of a target system, which the writer itself need not know."""
+    table, doubles, _ = keys_for(crs, system)
+    table, doubles = ", ".join(map(str, table)), ", ".join(map(double, doubles))
+    return f"cast(struct(array({table}), array({doubles}), X'') AS {GEOKEYS_TYPE})"
+
+
 def source_layout(grid: str) -> str:
-    """SQL for a catalogued file's own layout on ``grid``. Strips too large for a task are split."""
-    rows = f"least(layout.block_height, {grid}.height, int(ceil({_LARGEST_BLOCK} / {grid}.width)))"
+    """SQL for a catalogued file's own layout on ``grid``."""
+    rows = f"least(layout.block_height, {grid}.height)"
     strips = struct(
         tiled=False, block_width=f"{grid}.width", block_height=rows, interleave="layout.interleave"
     )
@@ -64,16 +90,18 @@ def source_layout(grid: str) -> str:
 
 
 def split_into_parts(outputs: DataFrame, widest: int = PART_SIDE) -> DataFrame:
-    """Divide each output evenly into parts of whole blocks and about ``PART_SIDE``² pixels."""
+    """Divide each output evenly into parts of about ``PART_SIDE``² pixels."""
 
-    def share(side: str, most: str) -> str:
-        whole, block = f"profile.grid.{side}", f"profile.layout.block_{side}"
-        return f"int(ceil({whole} / ceil({whole} / ({most})) / {block}) * {block})"
+    def share(side: str, most: str, unit: str) -> str:
+        whole = f"profile.grid.{side}"
+        return f"int(ceil({whole} / ceil({whole} / ({most})) / {unit}) * {unit})"
 
+    across, down = "profile.layout.block_width", "profile.layout.block_height"
+    rows = f"if(profile.layout.tiled OR 1L * {across} * {down} <= {PART_SIDE**2}, {down}, 1)"
     sized = assign(
         outputs,
-        part_width=share("width", str(widest)),
-        part_height=share("height", f"{PART_SIDE**2} / part_width"),
+        part_width=share("width", str(widest), across),
+        part_height=share("height", f"{PART_SIDE**2} / part_width", rows),
     )
     window = struct(
         x="part_x",
@@ -90,74 +118,127 @@ def split_into_parts(outputs: DataFrame, widest: int = PART_SIDE) -> DataFrame:
     )
 
 
+def source_painter(
+    draw: Callable[[GeoTiff, Record], np.ndarray | None], storage: Storage
+) -> Painter:
+    """A painter that lets ``draw`` read each part's ``source``, and vouches for that file."""
+
+    def paint(parts: Iterator[Record]) -> Iterator[tuple[Record, np.ndarray | None]]:
+        open_source = source_opener(storage)
+        for part in parts:
+            source = open_source(part["source"])
+            try:
+                pixels = draw(source, part)
+                if _is_whole(part):
+                    source.check()
+            except TiffError:
+                yield part | {"damaged": True}, None
+            else:
+                yield part | {"sound_blocks": source.take_sound_blocks()}, pixels
+
+    return paint
+
+
 def write_geotiffs(parts: DataFrame, paint: Painter, destination: str, storage: Storage) -> Written:
     """Store each output as a file or object. The result also has the fields of its ``label``."""
     folder = storage.prepare(destination)
 
-    def deliver(output: str, pieces: Iterable[bytes]) -> Record:
-        uri = child_uri(folder, output)
-        return {"uri": uri, "length": storage.write(uri, pieces)}
+    def store(output: Output) -> Record:
+        uri = child_uri(folder, output.path)
+        if not output.fault:
+            storage.write(uri, output.chunks)
+        return output.receipt(uri) | {"output": output.path}
 
-    receipts = _render(parts, paint, deliver, task_count(parts.sparkSession))
-    return confirm(receipts.select("path", "uri", "length", "label.*"))
+    def store_or_compress(rows: Iterator[Record]) -> Iterator[Record]:
+        for part, pixels in paint(map(typed_part, rows)):
+            yield from [store(_encode(part, pixels))] if _is_whole(part) else _pieces(part, pixels)
 
+    def store_assembled(rows: Iterator[Record]) -> Iterator[Record]:
+        for stored, group in groupby(rows, lambda row: row["kind"] is None):
+            yield from group if stored else map(store, assemble(group, storage))
 
-def encode_geotiffs(parts: DataFrame, paint: Painter, partitions: int) -> DataFrame:
-    """Each output as ``path`` and ``content``, in at most ``partitions`` partitions.
+    receipt = f"{RECEIPT}, {_label_column(parts)}"
+    pieces = map_records(parts, store_or_compress, f"{receipt}, {_PIECES}")
+    in_order = spread(pieces, "output").sortWithinPartitions(*PIECE_ORDER)
+    return confirm(map_records(in_order, store_assembled, receipt).selectExpr("*", "label.*").drop("label"))
 
-    The limit applies after the painting, which keeps its full parallelism.
-    """
 
-    def deliver(output: str, pieces: Iterable[bytes]) -> Record:
-        return {"content": b"".join(pieces)}
+def render(whole_parts: Iterator[Record], paint: Painter) -> Iterator[Output]:
+    """Inside a task: paint and encode outputs that have only one part."""
+    return (_encode(part, pixels) for part, pixels in paint(map(typed_part, whole_parts)))
 
-    tasks = min(partitions, task_count(parts.sparkSession))
-    return _render(parts, paint, deliver, tasks).select("path", "content")
 
+def compress(parts: DataFrame, paint: Painter) -> DataFrame:
+    """Spread ``parts`` over the cluster and turn them into rows for :func:`assemble`."""
+
+    def to_pieces(rows: Iterator[Record]) -> Iterator[Record]:
+        for part, pixels in paint(map(typed_part, rows)):
+            yield from _pieces(part, pixels)
+
+    return map_records(spread_parts(parts), to_pieces, f"{_label_column(parts)}, {_PIECES}")
+
+
+def assemble(rows: Iterator[Record], storage: Storage) -> Iterator[Output]:
+    """Inside a task: the files whose pieces arrive in ``PIECE_ORDER``, each as a stream."""
+    for path, own in groupby(rows, itemgetter("output")):
+        kinds = (group for _, group in groupby(own, itemgetter("kind")))
+        first, *_ = reports = list(next(kinds))
+        if _is_damaged(reports, storage):
+            yield Output(path, first["label"], fault=UNREADABLE)
+            continue
+        pieces = [Piece(*itemgetter(*Piece._fields)(row)) for row in next(kinds, ())]
+        contents = map(itemgetter("content"), next(kinds, ()))
+        profile = Profile.from_record(first["profile"])
+        yield Output(path, first["label"], *join_pieces(profile, pieces, contents))
 
-def _render(parts: DataFrame, paint: Painter, deliver: _Deliver, tasks: int) -> DataFrame:
-    """Paint and compress the parts, and hand each complete file to ``deliver``."""
-    finished = f"{RECEIPT}, label {parts.schema['label'].dataType.simpleString()}, content binary"
-    unfinished = (
-        f"profile {PROFILE_TYPE}, first_block bigint, blocks array<bigint>, sizes array<bigint>"
-    )
 
-    def compress(rows: Iterator[Record]) -> Iterator[Record]:
-        for part, pixels in paint(map(_typed, rows)):
-            profile, named = part["profile"], {"path": part["output"], "label": part["label"]}
-            if part["window"] == profile.grid.window:
-                yield {**named, **deliver(part["output"], [encode_file(profile, pixels)])}
-                continue
-            indexes, blocks = zip(*encode_blocks(profile, part["window"], pixels))
-            named["first_block"] = indexes[0]
-            yield {**named, "profile": profile, "blocks": indexes, "sizes": list(map(len, blocks))}
-            yield {**named, "content": b"".join(blocks)}
-
-    def assemble(rows: Iterator[Record]) -> Iterator[Record]:
-        for _, pieces in groupby(rows, itemgetter("path")):
-            first = next(pieces)
-            if first["first_block"] is not None:
-                first |= deliver(first["path"], _file_pieces(first, pieces))
-            yield first
-
-    # Within a file, the rows that list block sizes sort before those that hold the blocks.
-    pieces = map_records(parts, compress, f"{finished}, {unfinished}").repartition(tasks, "path")
-    in_order = pieces.sortWithinPartitions("path", pieces.content.isNotNull(), "first_block")
-    return map_records(in_order, assemble, finished)
-
-
-def _typed(part: Record) -> Record:
+def spread_parts(parts: DataFrame) -> DataFrame:
+    """Deal parts over all tasks. Each task reads a ``source`` from the top down, then the next."""
+    return spread(parts, "output", "window").sortWithinPartitions("source.uri", "window.y")
+
+
+def typed_part(part: Record) -> Record:
     profile, window = Profile.from_record(part["profile"]), Window(**part["window"])
     return part | {"profile": profile, "window": window}
 
 
-def _file_pieces(first: Record, rest: Iterator[Record]) -> Iterator[bytes]:
-    """The bytes of one file: a head made from all block sizes, then the blocks as they arrive."""
-    indexes, sizes = [first["blocks"]], [first["sizes"]]
-    while (row := next(rest))["content"] is None:
-        indexes.append(row["blocks"])
-        sizes.append(row["sizes"])
-    profile = Profile.from_record(first["profile"])
-    yield file_head(profile, np.concatenate(indexes), np.concatenate(sizes))
-    for _, part in zip(sizes, chain([row], rest), strict=True):
-        yield part["content"]
+def filled(part: Record, pixels: np.ndarray | None) -> np.ndarray:
+    """The pixels that a painter gave, or blank ones if it gave none."""
+    window = part["window"]
+    return part["profile"].blank(window.height, window.width) if pixels is None else pixels
+
+
+def _is_whole(part: Record) -> bool:
+    return part["window"] == part["profile"].grid.window
+
+
+def _label_column(parts: DataFrame) -> str:
+    return f"label {parts.schema['label'].dataType.simpleString()}"
+
+
+def _encode(part: Record, pixels: np.ndarray | None) -> Output:
+    if part.get("damaged"):
+        return Output(part["output"], part["label"], fault=UNREADABLE)
+    content = encode_file(part["profile"], filled(part, pixels))
+    return Output(part["output"], part["label"], len(content), [content])
+
+
+def _pieces(part: Record, pixels: np.ndarray | None) -> Iterator[Record]:
+    """Blank tiles are left out, since a file holds just one that they all share."""
+    reported = "output", "label", "profile", "damaged", "source", "sound_blocks"
+    yield {"kind": _REPORT, **{name: part.get(name) for name in reported}}
+    if part.get("damaged") or (pixels is None and part["profile"].layout.tiled):
+        return
+    for piece, content in encode_pieces(part["profile"], part["window"], filled(part, pixels)):
+        place = {"output": part["output"], "first_block": piece.blocks[0], "y": part["window"].y}
+        yield {**place, "kind": _DESCRIPTION, **piece._asdict()}
+        yield {**place, "kind": _CONTENT, "content": content}
+
+
+def _is_damaged(reports: list[Record], storage: Storage) -> bool:
+    if any(report["damaged"] for report in reports):
+        return True
+    if reports[0]["sound_blocks"] is None:
+        return False
+    proved = np.concatenate([report["sound_blocks"] for report in reports])
+    return not is_sound(reports[0]["source"], storage, proved.tolist())

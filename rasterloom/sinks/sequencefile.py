@@ -1,24 +1,140 @@
-"""Pack files into a Hadoop SequenceFile data set of names and bytes."""
+"""Pack files into a Hadoop SequenceFile data set of names and bytes, in a folder or a bucket.
+
+Each task streams its records into one part file through :class:`Storage`. Outputs so go from the
+task that makes them straight to the store, with the same region and atomic writes as single files.
+"""
 
 from __future__ import annotations
 
+import re
+import struct
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rasterloom.functions.paths import file_name
-from rasterloom.sources.sequencefile import KEY_CLASS, VALUE_CLASS
+from rasterloom.runtime import task_count
+from rasterloom.sinks.files import RECEIPT, Output, Written, confirm
+from rasterloom.sinks.geotiff import PIECE_ORDER, WHOLE_PART, Painter, assemble, compress, render
+from rasterloom.sources.sequencefile import HEADER, SYNC_ESCAPE
+from rasterloom.storage import DEFAULT_STORAGE, PARTIAL_SUFFIX, Storage
+from rasterloom.tasks import Record, map_records
 
 DEFAULT_PARTITIONS = 250
 
-_OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+# The format holds a record's length in a signed 32-bit number.
+LARGEST_RECORD = 2**31 - 1
+
+_FINISHED = "_SUCCESS"
+_PART = re.compile(r"part-[0-9]{5,}")
+
+
+def require_unused(destination: str, storage: Storage = DEFAULT_STORAGE) -> list[str]:
+    """Raise unless ``destination`` can be written and is new, or was left by an unfinished run.
+
+    Returns the names of that run's part files.
+    """
+    storage.require_writable(destination)
+    names = [name for name in storage.names_in(destination) if not name.endswith(PARTIAL_SUFFIX)]
+    if not all(map(_PART.fullmatch, names)):
+        raise FileExistsError(f"{destination} exists already")
+    return names
 
 
 def write_sequencefile(
-    files: DataFrame, destination: str, partitions: int = DEFAULT_PARTITIONS
-) -> None:
+    files: DataFrame,
+    destination: str,
+    partitions: int = DEFAULT_PARTITIONS,
+    storage: Storage = DEFAULT_STORAGE,
+) -> Written:
     """Store each ``content`` under the name in its ``path``, in at most ``partitions`` part files.
 
-    Records with equal names all stay. ``destination`` must not exist yet. Spark has no DataFrame
-    sink for this format, hence the RDD.
+    Records with equal names all stay.
     """
-    records = files.selectExpr(f"{file_name('path')} AS name", "content").coalesce(partitions)
-    records.rdd.map(tuple).saveAsHadoopFile(destination, _OUTPUT_FORMAT, KEY_CLASS, VALUE_CLASS)
+
+    def as_outputs(rows: Iterator[Record]) -> Iterator[Output]:
+        for file in rows:
+            content = file["content"] or b""
+            yield Output(file["path"], None, len(content), [content])
+
+    records = files.select("path", "content").coalesce(partitions)
+    return _store_records(records, as_outputs, destination, storage)
+
+
+def pack_geotiffs(
+    parts: DataFrame, paint: Painter, destination: str, partitions: int, storage: Storage
+) -> Written:
+    """Render each output of ``parts`` into a record, in at most ``partitions`` part files."""
+
+    def as_outputs(rows: Iterator[Record]) -> Iterator[Output]:
+        for unpainted, group in groupby(rows, lambda row: row["window"] is not None):
+            yield from render(group, paint) if unpainted else assemble(group, storage)
+
+    return _store_records(deal_to_writers(parts, paint, partitions), as_outputs, destination, storage)
+
+
+def deal_to_writers(parts: DataFrame, paint: Painter, partitions: int) -> DataFrame:
+    """One partition per part file, with the outputs to paint there and the pieces of the others.
+
+    An output of one part arrives as a description and is painted by its writer, so none of its
+    bytes are shuffled. Only if there may be fewer writers than tasks is everything painted first.
+    """
+    tasks = task_count(parts.sparkSession)
+    unpainted = WHOLE_PART if tasks <= partitions else "false"
+    pieces = compress(parts.where(f"NOT {unpainted}"), paint)
+    rows = parts.where(unpainted).unionByName(pieces, allowMissingColumns=True)
+    return rows.repartition(min(tasks, partitions), "output").sortWithinPartitions(*PIECE_ORDER)
+
+
+def _store_records(
+    rows: DataFrame,
+    as_outputs: Callable[[Iterator[Record]], Iterable[Output]],
+    destination: str,
+    storage: Storage,
+) -> Written:
+    """Write a part file per partition, then mark the data set as finished.
+
+    Parts that an unfinished run left and this one does not replace are emptied, so that no record
+    is there twice.
+    """
+    leftovers = require_unused(destination, storage)
+    folder, sync = storage.prepare(destination), uuid.uuid4().bytes
+
+    def store(partition: Iterator[Record]) -> list[Record]:
+        uri, receipts = f"{folder}/part-{TaskContext.get().partitionId():05d}", []
+
+        def stream() -> Iterator[bytes]:
+            yield HEADER + sync
+            separator = b""
+            for output in as_outputs(partition):
+                key = _text(output.path.rpartition("/")[2])
+                length = len(key) + 4 + output.size
+                fault = output.fault or ("too_large" if length > LARGEST_RECORD else None)
+                receipts.append(output._replace(fault=fault).receipt(uri))
+                if not fault:
+                    yield separator + struct.pack(">ii", length, len(key)) + key
+                    yield struct.pack(">i", output.size)
+                    yield from output.chunks
+                    separator = SYNC_ESCAPE + sync
+
+        storage.write(uri, stream())
+        return receipts
+
+    written = confirm(map_records(rows, store, RECEIPT))
+    if leftovers or not written.count:
+        used = {row.uri for row in written.files.select("uri").distinct().collect()}
+        for uri in {f"{folder}/{name}" for name in ["part-00000", *leftovers]} - used:
+            storage.write(uri, [HEADER + sync])
+    storage.write(f"{folder}/{_FINISHED}", [])
+    return written
+
+
+def _text(name: str) -> bytes:
+    """Hadoop's Text: a length of one byte, or a byte that says how many hold it; then UTF-8."""
+    raw = name.encode()
+    if len(raw) < 128:
+        return bytes([len(raw)]) + raw
+    width = (len(raw).bit_length() + 7) // 8
+    return bytes([0x90 - width]) + len(raw).to_bytes(width) + raw

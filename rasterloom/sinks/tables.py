@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rasterloom.functions.sql import aggregate
-from rasterloom.storage import DEFAULT_STORAGE, full_uri
+from rasterloom.storage import DEFAULT_STORAGE, for_hadoop, full_uri
 
 VERSION = "_version"
 
@@ -22,6 +21,7 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
     Text columns in ``partition_by`` must not be null, since Spark stores null and empty text alike.
     """
+    folder = for_hadoop(folder)
     rows.write.partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     texts = [name for name in partition_by if rows.schema[name].dataType == StringType()]
@@ -55,9 +55,11 @@ class KeyedTable:
             self._append(self.read(changes.sparkSession), version, epoch)
             DEFAULT_STORAGE.write(f"{epoch}/{_SELF_CONTAINED}", [])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows; none if nothing was ever merged."""
+    def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
         history = self.history(spark)
+        if matching is not None:
+            history = history.join(matching, matching.columns, "left_semi")
         values = ", ".join(name for name in history.columns if name not in (*self.keys, VERSION))
         current = aggregate(history, self.keys, row=f"max_by(struct({values}), {VERSION})")
         return current.select(*self.keys, "row.*")
@@ -78,10 +80,8 @@ class KeyedTable:
 
     def _live_epochs(self) -> list[str]:
         """The subfolders from the last one back to one that holds every key."""
-        filesystem, path = DEFAULT_STORAGE.locate(self.folder)
-        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
         live = []
-        for name in sorted((entry.base_name for entry in entries), reverse=True):
+        for name in reversed(DEFAULT_STORAGE.names_in(self.folder)):
             live.append(f"{full_uri(self.folder)}/{name}")
             if DEFAULT_STORAGE.exists(f"{live[-1]}/{_SELF_CONTAINED}"):
                 break

@@ -9,8 +9,10 @@ reported, cannot read part of a file or more than 2 GiB, and holds the whole lis
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
+import time
 from collections import deque
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
@@ -24,9 +26,9 @@ from rasterloom.runtime import checkpoint_measured, spread
 from rasterloom.storage import DEFAULT_STORAGE, PARTIAL_SUFFIX, Storage, full_uri
 from rasterloom.tasks import Record, map_records
 
-FOLDERS_PER_TASK = 500
+SECONDS_PER_TASK = 1.0
 
-_ENTRIES = "path string, is_folder boolean, length bigint, modification_time timestamp_ntz"
+_ENTRIES = "path string, pending boolean, is_folder boolean, length bigint, modification_time timestamp_ntz"
 _WILDCARD = re.compile(r"[*?\[{]")
 _CHOICE = re.compile(r"(.*?)\{([^{}]*)\}(.*)", re.DOTALL)
 
@@ -35,28 +37,28 @@ def scan_files(
     spark: SparkSession,
     source: str,
     storage: Storage = DEFAULT_STORAGE,
-    folders_per_task: int = FOLDERS_PER_TASK,
+    seconds_per_task: float = SECONDS_PER_TASK,
 ) -> DataFrame:
     """Every file at or below ``source``: ``path``, ``uri``, ``length`` and ``modification_time``.
 
     ``source`` is a folder, a file, or a glob with ``*``, ``?``, ``[...]`` or ``{a,b}``. Paths
     count from the last folder before the first wildcard.
 
-    A task descends into at most ``folders_per_task`` subfolders and hands the others back to be
-    spread again, so a lopsided tree is still listed in parallel. The listing is checkpointed:
-    files that arrive later do not change it.
+    After ``seconds_per_task``, a task hands the subfolders and files that it finds back to be
+    spread again, so lopsided trees and flat folders are still examined in parallel. The listing is
+    checkpointed: files that arrive later do not change it.
     """
     root, patterns = _split_glob(full_uri(source), storage)
-    walk = partial(_walk, root=root, patterns=patterns, storage=storage, budget=folders_per_task)
-    folders, listings = spark.range(0, 1, 1, 1).selectExpr("'' AS path"), []
+    walk = partial(_walk, root=root, patterns=patterns, storage=storage, seconds=seconds_per_task)
+    folders, listings = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder"), []
     while True:
         entries, measured = checkpoint_measured(
-            map_records(folders, walk, _ENTRIES), pending="count_if(is_folder)"
+            map_records(folders, walk, _ENTRIES), pending="count_if(pending)"
         )
-        listings.append(entries.where("NOT is_folder"))
+        listings.append(entries.where("NOT pending"))
         if not measured["pending"]:
             break
-        folders = spread(entries.where("is_folder").select("path"), "path")
+        folders = spread(entries.where("pending").select("path", "is_folder"), "path")
     return reduce(DataFrame.union, listings).selectExpr(
         "path", f"concat({quote(f'{root}/')}, path) AS uri", "length", "modification_time"
     )
@@ -78,31 +80,53 @@ def _split_glob(source: str, storage: Storage) -> tuple[str, list[str]]:
 
 
 def _walk(
-    folders: Iterator[Record], root: str, patterns: list[str], storage: Storage, budget: int
+    handed: Iterator[Record], root: str, patterns: list[str], storage: Storage, seconds: float
 ) -> Iterator[Record]:
-    """List breadth first. Subfolders beyond the ``budget`` are yielded instead of entered."""
+    """Examine the ``handed`` entries, and for some ``seconds`` also what is found below them."""
     filesystem, base = storage.locate(root)
-    queue = deque(folder["path"] for folder in folders)
-    while queue:
-        folder = queue.popleft()
+    deadline = time.monotonic() + seconds
+
+    def measured(path: str, info: fs.FileInfo | None = None) -> Iterator[Record]:
+        info = info or filesystem.get_file_info(f"{base}/{path}")
+        if info.is_file:
+            yield {"path": path, "pending": False, "length": info.size, "modification_time": info.mtime}
+
+    def listed(folder: str, queue: deque[str]) -> Iterator[Record]:
         depth = folder.count("/") + 1 if folder else 0
-        for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
-            name = entry.path.rpartition("/")[2]
+        for name, is_folder, info in _children(filesystem, f"{base}/{folder}".rstrip("/")):
+            path = posixpath.join(folder, name)
             if depth < len(patterns) and not _matches(name, patterns[depth]):
                 continue
-            path = posixpath.join(folder, name)
-            if entry.type == fs.FileType.Directory:
-                if (budget := budget - 1) >= 0:
-                    queue.append(path)
-                else:
-                    yield {"path": path, "is_folder": True}
-            elif entry.is_file and depth + 1 >= len(patterns) and not name.endswith(PARTIAL_SUFFIX):
-                yield {
-                    "path": path,
-                    "is_folder": False,
-                    "length": entry.size,
-                    "modification_time": entry.mtime,
-                }
+            if not is_folder and (depth + 1 < len(patterns) or name.endswith(PARTIAL_SUFFIX)):
+                continue
+            if (is_folder or not info) and time.monotonic() > deadline:
+                yield {"path": path, "pending": True, "is_folder": is_folder}
+            elif is_folder:
+                queue.append(path)
+            else:
+                yield from measured(path, info)
+
+    for entry in handed:
+        queue: deque[str] = deque()
+        yield from listed(entry["path"], queue) if entry["is_folder"] else measured(entry["path"])
+        while queue and time.monotonic() <= deadline:
+            yield from listed(queue.popleft(), queue)
+        yield from ({"path": path, "pending": True, "is_folder": True} for path in queue)
+
+
+def _children(
+    filesystem: fs.FileSystem, folder: str
+) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
+    """Each name in ``folder``, whether it is a folder, and its details if the listing has them.
+
+    A mounted folder is read as a stream of bare names. PyArrow lists a remote one in one piece.
+    """
+    if filesystem.type_name == "local":
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir(), None) for entry in entries)
+    else:
+        for info in filesystem.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, info.type == fs.FileType.Directory, info
 
 
 def _matches(name: str, pattern: str) -> bool:

@@ -6,7 +6,8 @@ are, so planning can filter, join and shuffle catalog rows while the pixels stay
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -24,9 +25,12 @@ from rasterloom.tiff.reader import GeoTiff
 
 BYTES_PER_SHARE = 32 << 20
 VALUES_PER_SHARE = 1 << 21
+UNREADABLE = "unreadable"
+SOURCE_TYPE = "struct<uri: string, length: bigint, content: binary>"
 STORED_SOURCE = struct(uri="uri", length="length", content="binary(NULL)")
 
 _PAGE_BYTES = 2 << 20
+_HEADER_PAGE_BYTES = 4 << 10
 _PAGES_KEPT = 16
 _SUMS = ("n_valid", "value_sum", "moment")
 _FINDINGS = (
@@ -42,6 +46,7 @@ def inspect_files(
     registry: Registry = STANDARD,
     bytes_per_share: int = BYTES_PER_SHARE,
     headers_only: bool = False,
+    decode_above: int = 0,
 ) -> DataFrame:
     """Build the catalog of ``files``, keeping their other columns. No bad file raises.
 
@@ -53,17 +58,22 @@ def inspect_files(
     ``content`` are checked where they are, without a shuffle, so they may also be a stream.
 
     With ``headers_only`` no pixel is decoded. Cut-off files are still found, but damage inside a
-    block is not, and the checksums are null.
+    block is not, and the checksums are null. ``decode_above`` asks for that only for files with no
+    side longer than so many pixels.
     """
-    examine = partial(_examine, storage=storage, registry=registry, headers_only=headers_only)
+    limit = math.inf if headers_only else decode_above
+    examine = partial(_examine, storage=storage, registry=registry, decode_above=limit)
     inputs = ["source", "share", "shares"]
     if "content" in files.columns:
         source = struct(uri="string(NULL)", length="bigint(length(content))", content="content")
         whole = assign(files, source=source, share=0, shares=1).drop("content")
         examined = extend_records(whole, inputs, examine, _FINDINGS).drop("share", "shares")
+    elif headers_only:
+        whole = spread(assign(files, source=STORED_SOURCE, share=0, shares=1), "path")
+        examined = extend_records(whole, inputs, examine, _FINDINGS).drop("share", "shares")
     else:
         stored = assign(files, source=STORED_SOURCE)
-        shares = _in_shares(stored, "1" if headers_only else f"length / {bytes_per_share}")
+        shares = _in_shares(stored, f"length / {bytes_per_share}")
         examined = aggregate(
             spread(extend_records(shares, inputs, examine, _FINDINGS), "path"),
             stored.columns,
@@ -140,7 +150,9 @@ def source_opener(storage: Storage) -> Callable[[Record], GeoTiff]:
 
     @lru_cache(maxsize=1)
     def open_stored(uri: str) -> GeoTiff:
-        return GeoTiff(_PagedFile(storage, uri))
+        tiff = GeoTiff(data := _PagedFile(storage, uri))
+        data.page_bytes = _PAGE_BYTES
+        return tiff
 
     def open_source(source: Record) -> GeoTiff:
         return open_stored(source["uri"]) if source["uri"] else GeoTiff(source["content"] or b"")
@@ -148,6 +160,15 @@ def source_opener(storage: Storage) -> Callable[[Record], GeoTiff]:
     return open_source
 
 
+def is_sound(source: Record, storage: Storage, sound_blocks: Iterable[int] = ()) -> bool:
+    """Inside a task: whether all of a file decodes, given that its ``sound_blocks`` do."""
+    try:
+        source_opener(storage)(source).check(sound_blocks)
+    except CONTENT_ERRORS:
+        return False
+    return True
+
+
 def _in_shares(files: DataFrame, count: str) -> DataFrame:
     counted = assign(files, shares=f"int(greatest(ceil({count}), 1))")
     return spread(
@@ -155,10 +176,11 @@ def _in_shares(files: DataFrame, count: str) -> DataFrame:
     )
 
 
-def _examine(file: Record, storage: Storage, registry: Registry, headers_only: bool) -> Record:
+def _examine(file: Record, storage: Storage, registry: Registry, decode_above: float) -> Record:
     try:
         tiff = source_opener(storage)(file["source"])
-        findings = {} if headers_only else _checksums(tiff, file["share"], file["shares"])
+        is_decoded = max(tiff.profile.grid.width, tiff.profile.grid.height) > decode_above
+        findings = _checksums(tiff, file["share"], file["shares"]) if is_decoded else {}
     except CONTENT_ERRORS as error:
         return {"fault": (getattr(error, "problem", "damaged"), str(error))}
     if file["share"] == 0:
@@ -184,20 +206,24 @@ def _checksums(tiff: GeoTiff, share: int, shares: int) -> Record:
 
 
 class _PagedFile:
-    """A stored file that is fetched in pages, so that neighbouring blocks cost one request."""
+    """A stored file that is fetched in pages, so that neighbouring blocks cost one request.
+
+    Pages start small, so that reading a header does not fetch the pixels with it.
+    """
 
     def __init__(self, storage: Storage, uri: str):
         filesystem, path = storage.locate(uri)
         stream = filesystem.open_input_file(path)
+        self.page_bytes = _HEADER_PAGE_BYTES
         self._size = size = stream.size()
         self._page = lru_cache(_PAGES_KEPT)(
-            lambda start: stream.read_at(min(_PAGE_BYTES, size - start), start)
+            lambda start, length: stream.read_at(min(length, size - start), start)
         )
 
     def __len__(self) -> int:
         return self._size
 
     def __getitem__(self, part: slice) -> bytes:
-        start, stop, _ = part.indices(self._size)
-        pages = range(start - start % _PAGE_BYTES, stop, _PAGE_BYTES)
-        return b"".join(self._page(page)[max(start - page, 0) : stop - page] for page in pages)
+        (start, stop, _), length = part.indices(self._size), self.page_bytes
+        pages = range(start - start % length, stop, length)
+        return b"".join(self._page(at, length)[max(start - at, 0) : stop - at] for at in pages)

@@ -2,16 +2,60 @@
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rasterloom.runtime import spread
+from rasterloom.sources.folders import scan_files
+from rasterloom.storage import DEFAULT_STORAGE, S3_SCHEMES, Storage, for_hadoop
+from rasterloom.tasks import Record, map_records
+
 KEY_CLASS = "org.apache.hadoop.io.Text"
 VALUE_CLASS = "org.apache.hadoop.io.BytesWritable"
 
+# Version 6, the two class names, no compression and no metadata. A sync marker of 16 bytes follows,
+# and recurs between records after the escape.
+HEADER = b"SEQ\x06%c%s%c%s" % (
+    len(KEY_CLASS),
+    KEY_CLASS.encode(),
+    len(VALUE_CLASS),
+    VALUE_CLASS.encode(),
+) + bytes(6)
+SYNC_ESCAPE = b"\xff" * 4
+
+_SYNC_BYTES = 16
+_FILES = "path string, content binary"
 
-def read_sequencefile(spark: SparkSession, source: str) -> DataFrame:
+
+def read_sequencefile(
+    spark: SparkSession, source: str, storage: Storage = DEFAULT_STORAGE
+) -> DataFrame:
     """Each record under a folder or glob: its key as ``path`` and its value as ``content``.
 
-    Keys may repeat. Spark has no DataFrame source for this format, hence the RDD.
+    Keys may repeat. Spark has no DataFrame source for this format, hence the RDD. Stock Hadoop
+    cannot reach a bucket, so uncompressed part files there are streamed through ``storage``.
     """
-    records = spark.sparkContext.sequenceFile(source, KEY_CLASS, VALUE_CLASS)
-    return spark.createDataFrame(records, "path string, content binary", verifySchema=False)
+    if source.partition("://")[0].lower() in S3_SCHEMES:
+        parts = spread(scan_files(spark, source, storage).where("length > 0"), "path")
+        return map_records(parts.select("uri"), partial(_read_parts, storage=storage), _FILES)
+    records = spark.sparkContext.sequenceFile(for_hadoop(source), KEY_CLASS, VALUE_CLASS)
+    return spark.createDataFrame(records, _FILES, verifySchema=False)
+
+
+def _read_parts(parts: Iterator[Record], storage: Storage) -> Iterator[Record]:
+    for part in parts:
+        filesystem, path = storage.locate(part["uri"])
+        with filesystem.open_input_stream(path, compression=None, buffer_size=8 << 20) as stream:
+            if not stream.read(len(HEADER) + _SYNC_BYTES).startswith(HEADER):
+                raise ValueError(f"{part['uri']} is no uncompressed SequenceFile of names and bytes")
+            while opening := stream.read(4):
+                if opening == SYNC_ESCAPE:
+                    stream.read(_SYNC_BYTES)
+                    continue
+                key = stream.read(*struct.unpack(">i", stream.read(4)))
+                content = stream.read(*struct.unpack(">i", stream.read(4)))
+                name = key[1 if key[0] < 128 else 0x91 - key[0] :]
+                yield {"path": name.decode(), "content": content}

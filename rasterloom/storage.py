@@ -2,48 +2,49 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import Any
 
+import pyarrow as pa
 from pyarrow import fs
 
 S3_SCHEMES = ("s3", "s3a")
 OTHER_SCHEMES = ("hdfs", "viewfs", "gs", "abfs", "abfss")
 PARTIAL_SUFFIX = ".rasterloom-partial"
 
+# An object store moves an object by copying it, and S3 copies no more than this in one request.
+LARGEST_OBJECT_MOVE = 5 << 30
+
 _WITH_FOLDERS = ("local", "hdfs")
+_STREAM_BYTES = 8 << 20
 _URI = re.compile(r"(?P<scheme>.*?)://(?P<host>[^/]*)(?P<path>.*)", re.DOTALL)
+_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
 
 @dataclass(frozen=True)
 class Storage:
     """Chooses a file system by the scheme of a URI. Paths are taken as written, never unescaped.
 
-    ``region`` is handed to S3. ``bucket_root`` is a folder that stands in for S3, with one
-    subfolder per bucket, for rehearsing a run or for buckets that are mounted.
+    ``region`` is handed to S3. With ``bucket_root``, a :class:`RehearsalStore` that keeps its
+    objects in that folder takes the place of S3.
     """
 
     region: str | None = None
     bucket_root: str | None = None
 
-    def resolve(self, uri: str) -> str:
-        """``uri`` itself, or the place that stands in for it."""
-        scheme, _, rest = uri.partition("://")
-        if self.bucket_root and scheme.lower() in S3_SCHEMES:
-            return f"{self.bucket_root.rstrip('/')}/{rest}"
-        return uri
-
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """Return the file system that holds ``uri`` and the path within it."""
-        scheme, host, path = split_uri(self.resolve(uri))
+        scheme, host, path = split_uri(uri)
         if scheme == "file":
             return fs.LocalFileSystem(), path
         if scheme in S3_SCHEMES:
-            return _s3_client(self.region or None), host + path
+            return _s3_client(self.region or None, self.bucket_root), host + path
         filesystem, root = _client(scheme, host)
         return filesystem, root.rstrip("/") + path
 
@@ -54,39 +55,98 @@ class Storage:
     def exists(self, uri: str) -> bool:
         return self.kind(uri) != fs.FileType.NotFound
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names directly in a small folder; none if it does not exist."""
+        filesystem, path = self.locate(folder)
+        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return sorted(entry.base_name for entry in entries)
+
+    def require_writable(self, folder: str) -> None:
+        """Raise unless files can be stored under ``folder``. Nothing is left behind."""
+        filesystem, path = self.locate(full_uri(folder))
+        if filesystem.type_name in _WITH_FOLDERS:
+            while filesystem.get_file_info(path).type == fs.FileType.NotFound:
+                path = posixpath.dirname(path)
+        probe = _staging_path(path)
+        _write_stream(filesystem, probe, [])
+        filesystem.delete_file(probe)
+
     def prepare(self, folder: str) -> str:
         """Check a destination, create it if it is a missing folder, and return its full URI."""
         uri = full_uri(folder)
-        filesystem, path = self.locate(uri)
-        if filesystem.type_name in _WITH_FOLDERS:
-            filesystem.create_dir(path)
+        _make_folder(*self.locate(uri))
         return uri
 
+    def read(self, uri: str) -> bytes:
+        """The whole of a small file."""
+        filesystem, path = self.locate(uri)
+        with filesystem.open_input_file(path) as stream:
+            return stream.read()
+
     def write(self, uri: str, pieces: Iterable[bytes]) -> int:
         """Store ``pieces`` as one file, replacing any earlier one, and return its size.
 
-        In a folder the file appears under its name only when it is complete, so retried and
-        speculative tasks cannot damage each other's work. Object stores publish on close.
+        It is written under a staging name and moved into place only when complete. A failed write
+        therefore leaves the earlier file, and retried tasks cannot damage each other's work.
         """
         filesystem, path = self.locate(uri)
-        if filesystem.type_name not in _WITH_FOLDERS:
-            return _write_stream(filesystem, path, pieces)
-        folder = posixpath.dirname(path)
-        partial = f"{folder}/.{uuid.uuid4().hex}{PARTIAL_SUFFIX}"
-        filesystem.create_dir(folder)
+        _make_folder(filesystem, posixpath.dirname(path))
+        partial = _staging_path(posixpath.dirname(path))
         try:
             size = _write_stream(filesystem, partial, pieces)
-            filesystem.move(partial, path)
+            _publish(filesystem, partial, path, size)
         except BaseException:
             if filesystem.get_file_info(partial).is_file:
                 filesystem.delete_file(partial)
             raise
         return size
 
+    def duplicate(self, source: str, destination: str) -> None:
+        """Give a file that never changes in place a second name: a hard link, or else a copy."""
+        (filesystem, original), (_, path) = self.locate(source), self.locate(destination)
+        _make_folder(filesystem, posixpath.dirname(path))
+        if filesystem.type_name != "local":
+            filesystem.copy_file(original, path)
+        elif not os.path.exists(path):
+            os.link(original, path)
+
 
 DEFAULT_STORAGE = Storage()
 
 
+@fs.FileSystemHandler.register
+class RehearsalStore:
+    """An object store within the process, reached by ``bucket/key``, for rehearsing a run.
+
+    Like S3 it needs no folders, and it shows whatever a stream wrote, even if the writer failed.
+    """
+
+    def __init__(self, root: str, region: str | None):
+        filesystem, path = DEFAULT_STORAGE.locate(root)
+        self.region = region
+        self._objects = fs.SubTreeFileSystem(path, filesystem)
+
+    def __getattr__(self, name: str) -> Any:
+        return getattr(self._objects, name)
+
+    def get_type_name(self) -> str:
+        return "rehearsal"
+
+    def get_file_info_selector(self, selector: fs.FileSelector) -> list[fs.FileInfo]:
+        return self._objects.get_file_info(selector)
+
+    def open_input_stream(self, key: str) -> pa.NativeFile:
+        return self._objects.open_input_stream(key, compression=None)
+
+    def open_output_stream(self, key: str, metadata: object) -> pa.NativeFile:
+        self._objects.create_dir(posixpath.dirname(key))
+        return self._objects.open_output_stream(key, compression=None)
+
+    def copy_file(self, source: str, key: str) -> None:
+        self._objects.create_dir(posixpath.dirname(key))
+        self._objects.copy_file(source, key)
+
+
 def split_uri(uri: str) -> tuple[str, str, str]:
     """Split into scheme, host and path, refusing places that no file system can reach."""
     parts = _URI.fullmatch(uri)
@@ -105,6 +165,15 @@ def full_uri(uri: str) -> str:
     return f"{scheme}://{host}{path.rstrip('/')}"
 
 
+def for_hadoop(place: str) -> str:
+    """``place`` for Spark's own readers and writers.
+
+    To this library a bare path is a mounted folder, but Hadoop would look for it on its default
+    file system. Any URI is passed on as it is.
+    """
+    return place if _SCHEME.match(place) else full_uri(place)
+
+
 def child_uri(folder: str, relative_path: str) -> str:
     """Join a path that came from data to ``folder``, refusing one that would leave it."""
     if any(part in ("", ".", "..") for part in relative_path.split("/")):
@@ -112,13 +181,33 @@ def child_uri(folder: str, relative_path: str) -> str:
     return f"{folder}/{relative_path}"
 
 
+def _staging_path(folder: str) -> str:
+    return posixpath.join(folder, f".{uuid.uuid4().hex}{PARTIAL_SUFFIX}")
+
+
+def _make_folder(filesystem: fs.FileSystem, path: str) -> None:
+    if filesystem.type_name in _WITH_FOLDERS:
+        filesystem.create_dir(path)
+
+
 def _write_stream(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> int:
     with filesystem.open_output_stream(path, compression=None) as stream:
         return sum(stream.write(piece) for piece in pieces)
 
 
+def _publish(filesystem: fs.FileSystem, partial: str, path: str, size: int) -> None:
+    if filesystem.type_name in _WITH_FOLDERS or size <= LARGEST_OBJECT_MOVE:
+        filesystem.move(partial, path)
+        return
+    with filesystem.open_input_stream(partial, compression=None) as staged:
+        _write_stream(filesystem, path, iter(lambda: staged.read(_STREAM_BYTES), b""))
+    filesystem.delete_file(partial)
+
+
 @lru_cache
-def _s3_client(region: str | None) -> fs.FileSystem:
+def _s3_client(region: str | None, bucket_root: str | None) -> fs.FileSystem:
+    if bucket_root:
+        return fs.PyFileSystem(RehearsalStore(bucket_root, region))
     return fs.S3FileSystem(region=region)
 
 

@@ -38,19 +38,25 @@ def map_records(
     arrow_schema = pa.schema(to_arrow_type(spark_type))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for result in work(record for batch in batches for record in _records(batch)):
-            held.append(result)
-            size += sum(map(_field_size, result.values()))
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+        for load in in_loads(work(record for batch in batches for record in _records(batch))):
+            yield pa.RecordBatch.from_pylist(load, arrow_schema)
 
     return rows.mapInArrow(run, spark_type)
 
 
+def in_loads(records: Iterable[Record]) -> Iterator[list[Record]]:
+    """Group records into lists that take a bounded amount of memory."""
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += sum(map(_field_size, record.values()))
+        if size >= _BATCH_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def extend_records(
     rows: DataFrame, inputs: Iterable[str | Column], work: Callable[[Record], Record], schema: str
 ) -> DataFrame:

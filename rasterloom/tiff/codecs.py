@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 
 from rasterloom.tiff.directory import TiffError
-from rasterloom.tiff.jpeg import unpack_jpeg
 
 PIECE_BYTES = 1 << 20
 
@@ -100,7 +99,6 @@ def _unpack_zstd(pieces: Iterator[bytes]) -> Iterator[bytes]:
 DECODERS = {
     1: ("none", iter),
     5: ("lzw", _unpack_lzw),
-    7: ("jpeg", unpack_jpeg),
     8: ("deflate", _inflate),
     32773: ("packbits", _unpack_bits),
     32946: ("deflate", _inflate),

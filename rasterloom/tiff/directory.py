@@ -33,12 +33,12 @@ class Tag(IntEnum):
     TILE_LENGTHS = 325
     EXTRA_SAMPLES = 338
     SAMPLE_FORMAT = 339
-    JPEG_TABLES = 347
     PIXEL_SCALE = 33550
     TIE_POINTS = 33922
     TRANSFORMATION = 34264
     GEO_KEYS = 34735
     GEO_DOUBLES = 34736
+    GEO_TEXT = 34737
     METADATA = 42112
     NODATA = 42113
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 from rasterloom.geodesy.systems import EXTENDED, CoordinateSystem
-from rasterloom.model import Grid
+from rasterloom.model import GeoKeys, Grid
 from rasterloom.tiff.directory import Directory, Tag
 
 # GeoKey numbers and values from the GeoTIFF standard.
 _MODEL, _RASTER_TYPE, _GEOGRAPHIC, _PROJECTED, _METHOD = 1024, 1025, 2048, 3072, 3075
 _SEMI_MAJOR, _SEMI_MINOR, _INVERSE_FLATTENING, _TO_WGS84 = 2057, 2058, 2059, 2062
 _CONVERSION, _UNIT, _UNIT_SIZE = 3074, 3076, 3077
-_USER_DEFINED, _PIXEL_IS_POINT = 32767, 2
+_USER_DEFINED, _PIXEL_IS_AREA, _PIXEL_IS_POINT = 32767, 1, 2
 _UNITS = {9001: "m", 9002: "ft", 9003: "us-ft", 9036: "km"}
 _METHODS = {
     1: "tmerc",
@@ -56,7 +56,35 @@ def read_grid(directory: Directory) -> Grid:
     return Grid(_crs_name(keys), *size, *map(float, (a, b, c, d, e, f)))
 
 
-def grid_tags(grid: Grid) -> dict[Tag, np.ndarray]:
+def stored_keys(directory: Directory) -> GeoKeys | None:
+    """The image's own keys. Only the raster type is changed, to match the affine of its grid."""
+    table = [int(value) & 0xFFFF for value in directory.numbers(Tag.GEO_KEYS)]
+    for start in range(4, len(table) - 3, 4):
+        if table[start] == _RASTER_TYPE:
+            table[start + 3] = _PIXEL_IS_AREA
+    doubles = list(map(float, directory.numbers(Tag.GEO_DOUBLES)))
+    return GeoKeys(table, doubles, directory.raw(Tag.GEO_TEXT)) if table else None
+
+
+def keys_for(crs: str, system: CoordinateSystem | None) -> GeoKeys:
+    """Keys that name ``crs``. A code whose ``system`` is not known is taken to be projected."""
+    if not crs.startswith("EPSG:"):
+        keys = _custom_keys(system) if system else {_MODEL: 1, _PROJECTED: _USER_DEFINED}
+    elif system and system.in_degrees:
+        keys = {_MODEL: 2, _GEOGRAPHIC: int(crs.removeprefix("EPSG:"))}
+    else:
+        keys = {_MODEL: 1, _PROJECTED: int(crs.removeprefix("EPSG:"))}
+    table, doubles = [1, 1, 0, len(keys) + 1], []
+    for key, value in sorted({_RASTER_TYPE: _PIXEL_IS_AREA, **keys}.items()):
+        if isinstance(value, int):
+            table += [key, 0, 1, value]
+        else:
+            table += [key, Tag.GEO_DOUBLES.value, len(value), len(doubles)]
+            doubles += value
+    return GeoKeys(table, doubles, b"")
+
+
+def grid_tags(grid: Grid, keys: GeoKeys | None = None) -> dict[Tag, np.ndarray]:
     """The tags that record as much of a georeference as ``grid`` has."""
     crs, _, _, a, b, c, d, e, f = grid
     tags = {}
@@ -65,16 +93,9 @@ def grid_tags(grid: Grid) -> dict[Tag, np.ndarray]:
         tags[Tag.TIE_POINTS] = np.float64([0, 0, 0, c, f, 0])
     elif a is not None:
         tags[Tag.TRANSFORMATION] = np.float64([a, b, 0, c, d, e, 0, f, *[0] * 7, 1])
-    if crs:
-        keys = {_RASTER_TYPE: 1, **_crs_keys(crs)}
-        table, doubles = [1, 1, 0, len(keys)], []
-        for key, value in sorted(keys.items()):
-            if isinstance(value, int):
-                table += [key, 0, 1, value]
-            else:
-                table += [key, Tag.GEO_DOUBLES, len(value), len(doubles)]
-                doubles += value
-        tags[Tag.GEO_KEYS], tags[Tag.GEO_DOUBLES] = np.uint16(table), np.float64(doubles)
+    if keys := keys or (crs and keys_for(crs, EXTENDED.find(crs))):
+        tags[Tag.GEO_KEYS], tags[Tag.GEO_DOUBLES] = np.uint16(keys.table), np.float64(keys.doubles)
+        tags[Tag.GEO_TEXT] = np.frombuffer(keys.text, "S1")
     return tags
 
 
@@ -132,15 +153,6 @@ def _custom_settings(keys: dict[int, int | str]) -> dict[str, object] | None:
     return {"proj": method, **settings}
 
 
-def _crs_keys(crs: str) -> dict[int, int | list[float]]:
-    system = EXTENDED.find(crs)
-    if not crs.startswith("EPSG:"):
-        return _custom_keys(system) if system else {_MODEL: 1, _PROJECTED: _USER_DEFINED}
-    code = int(crs.removeprefix("EPSG:"))
-    in_degrees = system.in_degrees if system else 4000 <= code < 5000
-    return {_MODEL: 2, _GEOGRAPHIC: code} if in_degrees else {_MODEL: 1, _PROJECTED: code}
-
-
 def _custom_keys(system: CoordinateSystem) -> dict[int, int | list[float]]:
     parameters = system.parameters
     radius, flattening = parameters.ellipsoid

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import product
 from xml.etree import ElementTree
 
 import numpy as np
 
 from rasterloom.model import OPAQUE, Colour, Layout, Profile, Window
-from rasterloom.tiff.codecs import DECODERS, PIECE_BYTES, Cursor
+from rasterloom.tiff.codecs import CONTENT_ERRORS, DECODERS, PIECE_BYTES, Cursor
 from rasterloom.tiff.directory import Bytes, Directory, Tag, TiffError, read_directories
-from rasterloom.tiff.geokeys import read_grid
-from rasterloom.tiff.jpeg import to_rgb
+from rasterloom.tiff.geokeys import read_grid, stored_keys
 
 _CHUNK_VALUES = 1 << 21
 _MASK_SUBFILE = 4
 _ALPHA_SAMPLES = ([1], [2])
-_RGB, _YCBCR = 2, 6
 
 # How samples are stored and the dtype that they are read as, by sample format and bits.
 _SAMPLE_TYPES = {
@@ -35,7 +34,11 @@ _SAMPLE_TYPES = {
 
 
 class GeoTiff:
-    """An open file. A separate mask image appears as one more band, an alpha band."""
+    """An open file. A separate mask image appears as one more band, an alpha band.
+
+    A damaged block raises :class:`TiffError` when it is read. The file remembers which blocks have
+    proved sound, so that checking it afterwards need not decode any of them again.
+    """
 
     def __init__(self, data: Bytes):
         main, *others = read_directories(data)
@@ -45,9 +48,7 @@ class GeoTiff:
         masks = [other for other in others if other.number(Tag.SUBFILE_TYPE, 0) == _MASK_SUBFILE]
         if masks and not alpha:
             self._images.append(_Image(masks[0]))
-        photometric = main.number(Tag.PHOTOMETRIC, 1)
         self.compression = image.compression
-        self._stored_as_ycbcr = (photometric, image.compression) == (_YCBCR, "jpeg")
         self.profile = Profile(
             grid=read_grid(main),
             dtype=image.dtype,
@@ -55,12 +56,13 @@ class GeoTiff:
             nodata=_sentinel(main.text(Tag.NODATA), np.dtype(image.dtype)),
             layout=image.layout,
             colour=Colour(
-                _RGB if self._stored_as_ycbcr else photometric,
+                main.number(Tag.PHOTOMETRIC, 1),
                 main.numbers(Tag.COLOUR_MAP) or None,
                 alpha or bool(masks),
             ),
             metadata=main.text(Tag.METADATA),
             origin=main.text(Tag.DOCUMENT_NAME),
+            geokeys=stored_keys(main),
         )
 
     def tags(self) -> list[str]:
@@ -73,14 +75,28 @@ class GeoTiff:
 
     def read(self, window: Window) -> np.ndarray:
         """The pixels of a window within the grid, by band, row and column."""
-        pixels, *masks = (image.read(window) for image in self._images)
-        if self._stored_as_ycbcr:
-            pixels = to_rgb(pixels)
+        with _as_damage():
+            pixels, *masks = (image.read(window) for image in self._images)
         if masks:
             alpha = np.where(masks[0][:1], OPAQUE, 0)
             pixels = np.concatenate([pixels, alpha.astype(pixels.dtype)])
         return pixels
 
+    def take_sound_blocks(self) -> list[int]:
+        """The offsets of the blocks that were decoded to their end since the last call."""
+        offsets = [offset for image in self._images for offset in image.sound]
+        for image in self._images:
+            image.sound.clear()
+        return offsets
+
+    def check(self, sound_blocks: Iterable[int] = ()) -> None:
+        """Decode every block that has not proved sound, here or as one of ``sound_blocks``."""
+        proved = set(sound_blocks)
+        with _as_damage():
+            for image in self._images:
+                image.sound |= proved
+                image.check()
+
     def chunks(
         self, share: int = 0, shares: int = 1
     ) -> Iterator[tuple[Window, np.ndarray, np.ndarray]]:
@@ -130,7 +146,6 @@ class _Image:
         stored, self.dtype = _SAMPLE_TYPES[sample_type]
         self._stored = np.dtype(directory.order + stored)
         self.compression, self._decoder = DECODERS[compression]
-        self._preamble = directory.raw(Tag.JPEG_TABLES) if self.compression == "jpeg" else b""
 
         apart = self.band_count > 1 and directory.number(Tag.PLANAR_CONFIGURATION, 1) == 2
         self._planes, self._samples = (self.band_count, 1) if apart else (1, self.band_count)
@@ -152,6 +167,7 @@ class _Image:
             raise TiffError("the file is cut off")
         self._fill = _sentinel(directory.text(Tag.NODATA), np.dtype(self.dtype)) or 0
         self._unfinished: dict[int, tuple[int, Cursor]] = {}
+        self.sound: set[int] = set()
 
     def places(self, window: Window) -> Iterator[tuple[int, int]]:
         return (self._places[index] for _, index, _ in self._blocks(window))
@@ -170,6 +186,15 @@ class _Image:
                 bands[part.within(window)] = rows[:, start : start + part.width].transpose(2, 0, 1)
         return pixels
 
+    def check(self) -> None:
+        while self._unfinished:
+            self._finish(*self._unfinished.popitem()[1])
+        for index in range(self._planes * self._down * self._across):
+            offset, length = self._places[index]
+            plain = self.compression == "none" and length >= self._decoded_size(index)
+            if not plain and (offset, length) != (0, 0) and offset not in self.sound:
+                self._finish(index, self._open(index))
+
     def _blocks(self, window: Window) -> Iterator[tuple[int, int, Window]]:
         _, width, height, _ = self.layout
         rows = range(window.y // height, (window.y + window.height - 1) // height + 1)
@@ -185,20 +210,32 @@ class _Image:
         if self.compression == "none" and stop <= length:
             return self._data[offset + start : offset + stop]
         last_index, cursor = self._unfinished.pop(plane, (None, None))
+        if cursor and last_index != index:
+            self._finish(last_index, cursor)
         if last_index != index or cursor.position > start:
-            cursor = Cursor(self._decoder(self._compressed(offset, offset + length)))
+            cursor = self._open(index)
         raw = cursor.read(start, stop)
-        if part.y + part.height < min(block.y + block.height, self._extent.height):
+        if stop < self._decoded_size(index):
             self._unfinished[plane] = index, cursor
         else:
-            cursor.finish()
+            self._finish(index, cursor)
         return raw
 
-    def _compressed(self, start: int, stop: int) -> Iterator[bytes]:
-        if self._preamble:
-            yield self._preamble
-        for position in range(start, stop, PIECE_BYTES):
-            yield self._data[position : min(position + PIECE_BYTES, stop)]
+    def _open(self, index: int) -> Cursor:
+        start, stop = self._places[index][0], sum(self._places[index])
+        cuts = range(start, stop, PIECE_BYTES)
+        return Cursor(self._decoder(self._data[at : min(at + PIECE_BYTES, stop)] for at in cuts))
+
+    def _finish(self, index: int, cursor: Cursor) -> None:
+        size = self._decoded_size(index)
+        cursor.read(size, size)
+        cursor.finish()
+        self.sound.add(self._places[index][0])
+
+    def _decoded_size(self, index: int) -> int:
+        """The bytes of those rows of a block that lie within the image."""
+        top = index // self._across % self._down * self.layout.block_height
+        return min(self.layout.block_height, self._extent.height - top) * self._row_bytes
 
     def _to_samples(self, raw: bytes, height: int) -> np.ndarray:
         """Undo bit packing and prediction, giving values by row, column and sample."""
@@ -220,6 +257,14 @@ class _Image:
         return np.frombuffer(raw, self._stored).reshape(shape)
 
 
+@contextmanager
+def _as_damage() -> Iterator[None]:
+    try:
+        yield
+    except CONTENT_ERRORS as error:
+        raise TiffError(str(error)) from error
+
+
 def _sentinel(text: str | None, dtype: np.dtype) -> float | None:
     """A nodata text as the dtype holds it; None if it is no number or does not fit."""
     try:

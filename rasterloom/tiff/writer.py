@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,12 +18,56 @@ from rasterloom.tiff.geokeys import grid_tags
 CLASSIC_LIMIT = 2**32
 
 _DEFLATE = 8
+_ZLIB_HEADER = b"\x78\x9c"
+_ADLER_MODULUS = 65521
 _SAMPLE_FORMATS = {"u": 1, "i": 2, "f": 3}
 _COLOUR_SAMPLES = {2: 3, 5: 4, 6: 3, 8: 3}
 _UNASSOCIATED_ALPHA = 2
 _TYPE_CODES = {np.dtype(name): code for code, name in FIELD_TYPES.items()}
 
 
+class Piece(NamedTuple):
+    """Describes some compressed bytes: whole ``blocks`` with their ``sizes``, or rows of one strip.
+
+    Rows of a strip also have the ``raw_size`` and the Adler-32 ``checksum`` of their pixels.
+    """
+
+    blocks: Sequence[int]
+    sizes: Sequence[int]
+    raw_size: int | None = None
+    checksum: int | None = None
+
+
+def encode_pieces(
+    profile: Profile, window: Window, pixels: np.ndarray
+) -> Iterator[tuple[Piece, bytes]]:
+    """Compress a window of whole blocks, or of any whole rows of a file of strips."""
+    tiled, _, height, _ = profile.layout
+    bottom = window.y + window.height
+    if tiled or (window.y % height == 0 and (bottom % height == 0 or bottom == profile.grid.height)):
+        indexes, blocks = zip(*encode_blocks(profile, window, pixels))
+        yield Piece(indexes, list(map(len, blocks))), b"".join(blocks)
+    else:
+        yield from _encode_rows(profile, window, pixels)
+
+
+def join_pieces(
+    profile: Profile, pieces: Sequence[Piece], contents: Iterable[bytes]
+) -> tuple[int, Iterator[bytes]]:
+    """The size and the bytes of a file. The rows of one strip must follow each other in order."""
+    endings = []
+    for _, neighbours in groupby(pieces, lambda piece: piece.blocks[0]):
+        *others, last = group = list(neighbours)
+        endings += [b""] * len(others) + [b"" if last.checksum is None else _checksum(group)]
+    lengths: dict[int, int] = {}
+    for piece, ending in zip(pieces, endings):
+        for index, size in zip(piece.blocks, piece.sizes):
+            lengths[index] = lengths.get(index, 0) + int(size) + len(ending)
+    head = file_head(profile, list(lengths), list(lengths.values()))
+    body = (content + ending for content, ending in zip(contents, endings, strict=True))
+    return len(head) + sum(lengths.values()), chain([head], body)
+
+
 def encode_blocks(
     profile: Profile, window: Window, pixels: np.ndarray
 ) -> Iterator[tuple[int, bytes]]:
@@ -64,12 +110,39 @@ def file_head(profile: Profile, indexes: Sequence[int], lengths: Sequence[int])
         tags[Tag.TILE_LENGTHS if tiled else Tag.STRIP_LENGTHS] = sizes.astype(pointer)
         placed = tags[Tag.TILE_OFFSETS if tiled else Tag.STRIP_OFFSETS] = offsets.astype(pointer)
         start = len(_pack_directory(tags, big))
-        if start + ends[-1] < CLASSIC_LIMIT:
+        if start + ends.max(initial=len(blank)) < CLASSIC_LIMIT:
             break
     placed += start
     return _pack_directory(tags, big) + blank
 
 
+def _encode_rows(
+    profile: Profile, window: Window, pixels: np.ndarray
+) -> Iterator[tuple[Piece, bytes]]:
+    """Deflate rows so that they end on a byte, and can be joined to the next ones as one stream."""
+    _, width, height, _ = profile.layout
+    planes, down, _ = profile.block_counts
+    for plane, bands in enumerate(np.split(pixels, planes)):
+        for top in range(window.y - window.y % height, window.y + window.height, height):
+            rows = Window(0, top, width, height).overlap(window)
+            raw = bands[rows.within(window)].transpose(1, 2, 0).astype(_stored(profile)).tobytes()
+            is_last = rows.y + rows.height == min(top + height, profile.grid.height)
+            stream = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+            content = _ZLIB_HEADER * (rows.y == top) + stream.compress(raw)
+            content += stream.flush(zlib.Z_FINISH if is_last else zlib.Z_FULL_FLUSH)
+            index = plane * down + top // height
+            yield Piece([index], [len(content)], len(raw), zlib.adler32(raw)), content
+
+
+def _checksum(pieces: Sequence[Piece]) -> bytes:
+    """The Adler-32 of consecutive pieces, from that of each."""
+    low, high = 1, 0
+    for piece in pieces:
+        high = (high + (piece.checksum >> 16) + piece.raw_size * (low - 1)) % _ADLER_MODULUS
+        low = (low + (piece.checksum & 0xFFFF) - 1) % _ADLER_MODULUS
+    return struct.pack(">HH", high, low)
+
+
 def _stored(profile: Profile) -> np.dtype:
     return np.dtype(profile.dtype).newbyteorder("<")
 
@@ -90,7 +163,7 @@ def _describe(profile: Profile) -> dict[Tag, np.ndarray]:
         Tag.PLANAR_CONFIGURATION: np.uint16([2 if interleave == "band" else 1]),
         Tag.EXTRA_SAMPLES: extras,
         Tag.SAMPLE_FORMAT: np.uint16([_SAMPLE_FORMATS[dtype.kind]] * bands),
-        **grid_tags(profile.grid),
+        **grid_tags(profile.grid, profile.geokeys),
     }
     tags[Tag.TILE_HEIGHT if tiled else Tag.ROWS_PER_STRIP] = np.uint32([block_height])
     if tiled:
