@@ -24,6 +24,11 @@ FEWEST_POINTS = 4
 POINTS_PER_TASK = 50_000
 SUSPECTS_PER_PASS = 16_000
 
+# Each pass looks at this many times the suspects of the one before, up to what a task can hold.
+_GROWTH = 4
+_MOST_SUSPECTS = 2_000_000
+_SHORTLIST = 512
+
 # Up to this length, Spark cuts a top-n list down before the shuffle.
 _LONGEST_LIST = 1000
 
@@ -112,15 +117,16 @@ def _reject_in_passes(points: DataFrame, settle: Callable, suspects_per_pass: in
     """In each pass, look only at points with large residuals, and fit again.
 
     The suspects are the tops of several salted lists. No other point is worse than a list's last.
+    The number of lists grows geometrically, so millions of blunders take only a few passes.
     """
     points = checkpoint(assign(points, dropped_in="int(NULL)"))
     lists = max(suspects_per_pass // _LONGEST_LIST, 2)
     length = max(suspects_per_pass // lists, 1)
-    worst_first = (
-        f"row_number() OVER (PARTITION BY raster_id, pmod(hash(gcp_id), {lists})"
-        " ORDER BY residual_m DESC, gcp_id)"
-    )
     while True:
+        worst_first = (
+            f"row_number() OVER (PARTITION BY raster_id, pmod(hash(gcp_id), {lists})"
+            " ORDER BY residual_m DESC, gcp_id)"
+        )
         scored = _with_residuals(points, fit_affines(points.where("dropped_in IS NULL")))
         ranked = assign(scored.where("dropped_in IS NULL"), rank=worst_first)
         worst_unseen = f"max(if(rank = {length}, residual_m, 0))"
@@ -138,6 +144,7 @@ def _reject_in_passes(points: DataFrame, settle: Callable, suspects_per_pass: in
             dropped_in="coalesce(dropped_in, int(n_at_first - n_left))",
         )
         points = checkpoint(marked.drop("n_left"))
+        lists = min(_GROWTH * lists, _MOST_SUSPECTS // length)
 
 
 def _with_residuals(points: DataFrame, fits: DataFrame) -> DataFrame:
@@ -170,7 +177,8 @@ def _drop_worst(raster: Record, tolerance: float) -> Record:
     """Drop points from a fit one by one, by taking them out of its normal equations.
 
     If only the raster's worst points are at hand, stop as soon as the fit has moved so far that
-    one of the others could have become the worst.
+    one of the others could have become the worst. By the same bound, a turn looks only at a
+    shortlist, which is drawn up again when the worst point might no longer be on it.
     """
 
     def design(u, v):
@@ -178,7 +186,6 @@ def _drop_worst(raster: Record, tolerance: float) -> Record:
 
     rows = design(raster["u"], raster["v"])
     offsets = np.column_stack([raster["x_off"], raster["y_off"]])
-    residuals = np.hypot(*offsets.T)
     total, uu, uv, vv = (raster[name] for name in ("n_points", "uu", "uv", "vv"))
     normal, pull = total * np.array([[uu, uv, 0], [uv, vv, 0], [0, 0, 1]]), np.zeros((3, 2))
 
@@ -187,23 +194,35 @@ def _drop_worst(raster: Record, tolerance: float) -> Record:
         np.tile([raster["v_min"], raster["v_max"]], 2),
     )
     worst_unseen = raster["worst_unseen"] - _TIE_METRES if len(rows) < total else -np.inf
-    drift = 0.0
+
+    def residuals(points: np.ndarray | slice) -> np.ndarray:
+        return np.hypot(*(offsets[points] - rows[points] @ change).T)
+
+    def drift(since: np.ndarray | float) -> float:
+        return np.hypot(*(corners @ (change - since)).T).max()
+
+    change = listed_at = np.zeros((3, 2))
+    shortlist, worst_unlisted = np.empty(0, int), np.inf
     dropped_in = np.zeros(len(rows), np.int32)
     for turn in range(1, min(total - FEWEST_POINTS, len(rows)) + 1):
-        standing = np.where(dropped_in == 0, residuals, -1)
-        if standing.max() <= tolerance or standing.max() < worst_unseen + drift:
+        standing = residuals(shortlist)
+        if standing.max(initial=-np.inf) - _TIE_METRES <= worst_unlisted + drift(listed_at):
+            standing, listed_at = residuals(shortlist := np.flatnonzero(dropped_in == 0)), change
+            cut = max(len(standing) - _SHORTLIST, 0)
+            worst_unlisted = np.partition(standing, cut)[cut] - 2 * _TIE_METRES
+            listed = standing >= worst_unlisted
+            shortlist, standing = shortlist[listed], standing[listed]
+        if standing.max() <= tolerance or standing.max() < worst_unseen + drift(0.0):
             break
-        worst = np.argmax(standing >= standing.max() - _TIE_METRES)
-        dropped_in[worst] = turn
+        worst = shortlist[np.argmax(standing >= standing.max() - _TIE_METRES)]
+        dropped_in[worst], shortlist = turn, shortlist[shortlist != worst]
         normal -= np.outer(rows[worst], rows[worst])
         pull -= np.outer(rows[worst], offsets[worst])
         change = np.linalg.solve(normal, pull)
-        residuals = np.hypot(*(offsets - rows @ change).T)
-        drift = np.hypot(*(corners @ change).T).max()
     return {
         "raster_id": raster["raster_id"],
         "n_points": total,
         "gcp_id": raster["gcp_id"],
         "dropped_in": dropped_in,
-        "residual_m": residuals,
+        "residual_m": residuals(slice(None)),
     }

@@ -13,19 +13,16 @@ from rasterloom.functions.sql import aggregate, assign
 from rasterloom.geodesy.systems import STANDARD, transform_arrays
 from rasterloom.model import EDGE_NUDGE, Grid
 from rasterloom.operators.resampling import resample_window
-from rasterloom.operators.sampling import sample_at_points
-from rasterloom.operators.skew import lookup_join
-from rasterloom.plans.grids import describe_rasters
+from rasterloom.operators.side_tables import SideTable
 from rasterloom.plans.names import with_dates
-from rasterloom.runtime import checkpoint
 from rasterloom.sinks.geotiff import PART_SIDE
-from rasterloom.sources.geotiff import inspect_files, read_file_cells, source_opener
+from rasterloom.sources.geotiff import inspect_files, source_opener
 from rasterloom.storage import DEFAULT_STORAGE
-from rasterloom.tasks import Record, extend_records, map_records
+from rasterloom.tasks import Record, extend_records, in_loads, map_records
 
 # Files with equal name and equal content are one delivery, and count once.
 DELIVERY = ["file_date", "delivery"]
-STATIONS_PER_BROADCAST = 200_000
+STATIONS_AT_ONCE = 200_000
 
 _DAILY_RATES = {"n_files": "count(*)", "mean_rate": "avg(rate)", "max_rate": "max(rate)"}
 
@@ -66,17 +63,22 @@ def composite_days(catalog: DataFrame, grid: Grid) -> DataFrame:
 
 
 def station_series(
-    catalog: DataFrame, stations: DataFrame, stations_per_broadcast: int = STATIONS_PER_BROADCAST
+    catalog: DataFrame, stations: DataFrame, stations_at_once: int = STATIONS_AT_ONCE
 ) -> DataFrame:
     """Daily rates under each station, and ``week_mean`` over its days within the last seven.
 
-    Up to ``stations_per_broadcast`` stations are sent to the files. More are joined to the pixels.
+    The files stay where they are, and the stations stream past them, ``stations_at_once`` at a time.
     """
-    stations = stations.select("station_id", "lon", "lat").dropna()
-    if stations.count() <= stations_per_broadcast:
-        readings = _look_up_stations(catalog, stations)
-    else:
-        readings = _join_stations(catalog, stations)
+    places = SideTable.of(stations.select("station_id", "lon", "lat").dropna(), "stations")
+
+    def look_up(files: Iterator[Record]) -> Iterator[Record]:
+        for load in in_loads(files):
+            for batch in places.batches(stations_at_once):
+                yield from _read_stations(load, *batch)
+
+    schema = "file_date date, delivery string, station_id array<bigint>, rate array<double>"
+    found = map_records(catalog.select(*DELIVERY, "source.*"), look_up, schema)
+    readings = found.selectExpr(*DELIVERY, "inline(arrays_zip(station_id, rate))")
     days = aggregate(readings.distinct(), ["station_id", "file_date"], **_DAILY_RATES)
     week = "PARTITION BY station_id ORDER BY unix_date(file_date) RANGE 6 PRECEDING"
     return assign(days, week_mean=f"avg(mean_rate) OVER ({week})")
@@ -119,39 +121,19 @@ def weigh_by_area(catalog: DataFrame) -> DataFrame:
     return extend_records(files, ["source"], measure, schema).drop("source")
 
 
-def _look_up_stations(catalog: DataFrame, stations: DataFrame) -> DataFrame:
-    places = [column.to_numpy() for column in stations.toArrow().columns]
-    shared = catalog.sparkSession.sparkContext.broadcast(places)
-
-    def look_up(files: Iterator[Record]) -> Iterator[Record]:
-        ids, lon, lat = shared.value
-        open_source = source_opener(DEFAULT_STORAGE)
-
-        @lru_cache(maxsize=16)
-        def cells_under(grid: Grid) -> np.ndarray:
-            x, y = transform_arrays(STANDARD.find("EPSG:4326"), STANDARD.find(grid.crs), lon, lat)
-            return np.floor(np.add(grid.to_pixel(x, y), EDGE_NUDGE))
+def _read_stations(
+    files: list[Record], ids: np.ndarray, lon: np.ndarray, lat: np.ndarray
+) -> Iterator[Record]:
+    @lru_cache(maxsize=16)
+    def cells_under(grid: Grid) -> np.ndarray:
+        x, y = transform_arrays(STANDARD.find("EPSG:4326"), STANDARD.find(grid.crs), lon, lat)
+        return np.floor(np.add(grid.to_pixel(x, y), EDGE_NUDGE))
 
-        for file in files:
-            tiff = open_source(file.pop("source"))
-            for window, pixels, valid in tiff.chunks():
-                i, j = cells_under(tiff.profile.grid) - [[window.x], [window.y]]
-                inside = (i >= 0) & (i < window.width) & (j >= 0) & (j < window.height)
-                cell = 0, j[inside].astype(int), i[inside].astype(int)
-                rates = pixels[cell][valid[cell]].astype(np.float64)
-                yield {**file, "station_id": ids[inside][valid[cell]], "rate": rates}
-
-    schema = "file_date date, delivery string, station_id array<bigint>, rate array<double>"
-    found = map_records(catalog.select(*DELIVERY, "source"), look_up, schema)
-    return found.selectExpr(*DELIVERY, "inline(arrays_zip(station_id, rate))")
-
-
-def _join_stations(catalog: DataFrame, stations: DataFrame) -> DataFrame:
-    rasters = checkpoint(describe_rasters(assign(catalog.drop("source"), raster_id="path")))
-    cells = read_file_cells(catalog).where("band = 1").withColumnRenamed("path", "raster_id")
-    points = stations.selectExpr("station_id", "'EPSG:4326' AS crs", "lon AS x", "lat AS y")
-    samples = sample_at_points(points, cells, rasters, keep=["station_id"])
-    dated = lookup_join(
-        samples, rasters.select("raster_id", *DELIVERY), ["raster_id"], "station_id"
-    )
-    return dated.selectExpr(*DELIVERY, "station_id", "nearest_value AS rate")
+    for file in files:
+        tiff, delivery = source_opener(DEFAULT_STORAGE)(file), {key: file[key] for key in DELIVERY}
+        for window, pixels, valid in tiff.chunks():
+            i, j = cells_under(tiff.profile.grid) - [[window.x], [window.y]]
+            inside = (i >= 0) & (i < window.width) & (j >= 0) & (j < window.height)
+            cell = 0, j[inside].astype(int), i[inside].astype(int)
+            rates = pixels[cell][valid[cell]].astype(np.float64)
+            yield {**delivery, "station_id": ids[inside][valid[cell]], "rate": rates}

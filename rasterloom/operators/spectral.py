@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rasterloom.functions.sql import aggregate, assign, compute, double
-from rasterloom.operators.blocks import block_pixels, block_windows, pack_blocks, slot, value_at
+from rasterloom.operators.blocks import block_pixels, occupied_blocks, slot, value_at
 from rasterloom.operators.sampling import sample_at_points
+from rasterloom.operators.side_tables import SideTable
 from rasterloom.runtime import checkpoint
+from rasterloom.tasks import ship_package
 
 Centre = tuple[float, ...]
 
 BANDS = {"band_1": 1, "band_2": 2, "band_3": 3}
 _SEED = 1
-_MOST_CLASSES = 1000
+_CLASSES_AT_ONCE = 256
 
 
 class Classification(NamedTuple):
@@ -31,7 +36,7 @@ class Classification(NamedTuple):
 
 def pixel_spectra(cells: DataFrame, images: DataFrame) -> DataFrame:
     """One row for each pixel that is valid in bands 1 to 3, with the three values side by side."""
-    pixels = block_pixels(pack_blocks(cells.where(f"band <= {len(BANDS)}"), block_windows(images)))
+    pixels = block_pixels(occupied_blocks(cells.where(f"band <= {len(BANDS)}"), images))
     values = compute(pixels, **{name: value_at(slot(band)) for name, band in BANDS.items()})
     return values.select("raster_id", "px", "py", *BANDS).dropna()
 
@@ -94,6 +99,7 @@ def classify_pixels(
 
     Points that meet the SQL condition ``held_out`` stay out of training and measure the accuracy.
     A pixel gets the class whose median spectrum is nearest. Wrong labels hardly move a median.
+    The medians are a stored table, so there may be any number of classes.
     """
     labelled = points.where("land_class IS NOT NULL")
     samples = sample_at_points(labelled, cells, images, keep=("point_id", "land_class"))
@@ -103,12 +109,9 @@ def classify_pixels(
         **{name: f"max(if(band = {band}, nearest_value, NULL))" for name, band in BANDS.items()},
     )
     pairs = checkpoint(assign(pairs.dropna(), held_out=held_out))
-    signatures = _learn_signatures(pairs.where("NOT held_out"))
-
-    def predict(spectra: DataFrame) -> DataFrame:
-        nearest = assign_clusters(spectra, list(signatures.values()))
-        labels = ", ".join(map(str, signatures))
-        return assign(nearest, predicted_class=f"int(get(array({labels}), cluster_id))")
+    medians = {name: f"approx_percentile({name}, 0.5)" for name in BANDS}
+    classes = aggregate(pairs.where("NOT held_out"), ["land_class"], **medians)
+    predict = partial(with_nearest_class, signatures=SideTable.of(classes, "signatures"))
 
     pixels = predict(pixel_spectra(cells, images)).where("predicted_class IS NOT NULL")
     score = predict(pairs.where("held_out")).selectExpr(
@@ -117,10 +120,19 @@ def classify_pixels(
     return Classification(pixels.select("raster_id", "px", "py", "predicted_class"), score)
 
 
-def _learn_signatures(pairs: DataFrame) -> dict[int, Centre]:
-    """The median spectrum of each class."""
-    medians = {name: f"approx_percentile({name}, 0.5)" for name in BANDS}
-    classes = aggregate(pairs, ["land_class"], **medians).take(_MOST_CLASSES + 1)
-    if len(classes) > _MOST_CLASSES:
-        raise ValueError(f"land_class has more than {_MOST_CLASSES} values, so it is not a label")
-    return {label: tuple(spectrum) for label, *spectrum in sorted(classes)}
+def with_nearest_class(spectra: DataFrame, signatures: SideTable) -> DataFrame:
+    """Add ``predicted_class``: the label of the nearest signature, the least on a tie, if any."""
+
+    def nearest(bands: pa.Array) -> pa.Array:
+        values = [band.to_numpy()[:, None] for band in bands.flatten()]
+        best, labels = np.full((2, len(bands)), np.inf)
+        for candidates, *centres in signatures.batches(_CLASSES_AT_ONCE):
+            distances = sum((value - centre) ** 2 for value, centre in zip(values, centres))
+            closest = np.minimum(best, distances.min(axis=1))
+            offered = np.where(distances == closest[:, None], candidates, np.inf).min(axis=1)
+            best, labels = closest, np.minimum(np.where(best == closest, labels, np.inf), offered)
+        return pa.array(labels, mask=np.isinf(labels)).cast(pa.int32())
+
+    ship_package(spectra.sparkSession)
+    label = F.arrow_udf(nearest, "int")(F.struct(*BANDS))
+    return compute(spectra.withColumn("label", label), predicted_class="label").drop("label")

@@ -8,7 +8,7 @@ from rasterloom.functions import paths
 from rasterloom.functions.sql import aggregate, assign, compute
 from rasterloom.operators.skew import lookup_join
 
-_TILE_NAME = r"(?is)^(.*)_([0-9]{1,5})_([0-9]{1,5})\.tiff?\z"
+_TILE_NAME = r"(?is)^(?:(.*)_|(.*/))?([0-9]+)_([0-9]+)\.tiff?\z"
 
 
 def with_dates(files: DataFrame) -> DataFrame:
@@ -35,28 +35,46 @@ def preview_names(files: DataFrame, data_name: str = "", extension: str = "") ->
 
 
 def find_missing_tiles(files: DataFrame) -> DataFrame:
-    """Runs of absent tiles in sets whose files are named ``<tile_set>_<row>_<column>.tif``.
+    """Rectangles of absent tiles, from ``first_row`` and ``first_col`` to the last of each.
 
-    A set should fill the rectangle from its least to its greatest row and column. An empty file
-    counts as absent. The window that finds the runs sees one row of tiles at a time.
+    Tiles are named ``<tile_set>_<row>_<column>.tif``, or ``<row>_<column>.tif`` in a folder, which
+    with its final slash is then the set. A set should fill the rectangle from its least to its
+    greatest row and column; an empty file counts as absent. A gap within a row is one result, and
+    so is any number of adjoining rows without a file. No window sees more than one row of tiles,
+    or one entry per row.
     """
-    tile_set, row, column = (
-        f"regexp_extract(path, r'{_TILE_NAME}', {group})" for group in (1, 2, 3)
+    named, folder, row, column = (
+        f"regexp_extract(path, r'{_TILE_NAME}', {group})" for group in (1, 2, 3, 4)
     )
-    tiles = files.where(f"path RLIKE r'{_TILE_NAME}'").selectExpr(
-        f"{tile_set} AS tile_set", f"int({row}) AS tile_row", f"int({column}) AS tile_col", "length"
+    tiles = files.selectExpr(
+        f"concat({named}, {folder}) AS tile_set",
+        f"try_cast({row} AS bigint) AS tile_row",
+        f"try_cast({column} AS bigint) AS tile_col",
+        "length",
+    ).dropna()
+    rows = assign(
+        aggregate(tiles, ["tile_set", "tile_row"], low="min(tile_col)", high="max(tile_col)"),
+        first_col="min(low) OVER (PARTITION BY tile_set)",
+        last_col="max(high) OVER (PARTITION BY tile_set)",
+        first_row="lag(tile_row) OVER (PARTITION BY tile_set ORDER BY tile_row) + 1",
+        last_row="tile_row - 1",
     )
-    extents = aggregate(
-        tiles,
-        ["tile_set"],
-        all_rows="sequence(min(tile_row), max(tile_row))",
-        outside="array(min(tile_col) - 1, max(tile_col) + 1)",
+    bookends = rows.selectExpr(
+        "tile_set", "tile_row", "stack(2, first_col - 1, first_col - 1, last_col, last_col)"
     )
-    bookends = extents.selectExpr("tile_set", "explode(all_rows)", "explode(outside)")
-    before = "lag(tile_col) OVER (PARTITION BY tile_set, tile_row ORDER BY tile_col)"
-    runs = tiles.where("length > 0").drop("length").union(bookends)
-    runs = assign(runs, first_col=f"{before} + 1", last_col="tile_col - 1").drop("tile_col")
-    return runs.where("first_col <= last_col")
+    present = tiles.where("length > 0").selectExpr(
+        "tile_set", "tile_row", "tile_col - 1 AS last_col", "tile_col"
+    )
+    in_row = "PARTITION BY tile_set, tile_row ORDER BY last_col, tile_col"
+    runs = assign(
+        present.union(bookends),
+        first_col=f"try_add(lag(tile_col) OVER ({in_row}), 1)",
+        first_row="tile_row",
+        last_row="tile_row",
+    )
+    columns = "tile_set", "first_row", "last_row", "first_col", "last_col"
+    gaps = rows.select(*columns).union(runs.select(*columns))
+    return gaps.where("first_row <= last_row AND first_col <= last_col")
 
 
 def find_key_collisions(files: DataFrame) -> DataFrame:

@@ -40,33 +40,45 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def match_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Pair each request with the files whose whole ``path`` its ``src_glob`` matches.
 
-    ``*`` stands for any run of characters other than ``/``. To make this an equi-join, a glob is
-    reduced to its *shape*: for each component with a wildcard, how many characters are fixed at
-    its start and at its end. Masking a path by a shape gives the same key as masking a glob that
-    matches it. Paths are so multiplied by the few distinct shapes, never by the requests.
+    ``*`` stands for any run of characters other than ``/``. To make this an equi-join, each
+    distinct glob is reduced to its *stem*, the folders before its first wildcard, and its *shape*:
+    for each component with a wildcard, how many characters are fixed at its start and at its end.
+    A path meets only the shapes whose stem is one of its own folders, and masking it by such a
+    shape gives the same key as masking a glob that matches it.
     """
     fixed_ends = struct(head="instr(part, '*') - 1", tail="instr(reverse(part), '*') - 1")
-    shape = f"transform(split(src_glob, '/'), part -> {fixed_ends})"
-    globs = checkpoint(
-        assign(requests.where("src_glob IS NOT NULL"), shape=shape, mask=_masked("src_glob"))
+    globs = assign(
+        checkpoint(requests.select("src_glob").dropna().distinct()),
+        stem="regexp_extract(src_glob, '^([^*]*/)?')",
+        shape=f"transform(split(src_glob, '/'), part -> {fixed_ends})",
+        mask=_masked("src_glob"),
     )
-    shapes = globs.selectExpr("shape", "size(shape) AS depth").distinct()
-    paths = checkpoint(assign(files, depth="size(split(path, '/'))"))
-    masked = assign(balanced_join(paths, shapes, ["depth"], "path", "shape"), mask=_masked("path"))
-    candidates = balanced_join(checkpoint(masked), globs, ["mask", "shape"], "path", "request_id")
+    shapes = globs.selectExpr("stem", "size(shape) AS depth", "shape").distinct()
+    stem = "if(n = 0, '', concat(substring_index(path, '/', n), '/'))"
+    paths = assign(files, depth="size(split(path, '/'))").selectExpr(
+        "*", f"explode(transform(sequence(0, depth - 1), n -> {stem})) AS stem"
+    )
+    below = balanced_join(paths, shapes, ["stem", "depth"], "path", "shape")
+    masked = checkpoint(assign(below, mask=_masked("path")).drop("stem", "depth"))
+    candidates = balanced_join(masked, globs.drop("stem"), ["mask", "shape"], "path", "src_glob")
 
     escaped = r"regexp_replace(src_glob, r'([\p{Punct}&&[^*]])', r'\\$1')"
     pattern = rf"concat('^', regexp_replace({escaped}, r'\*+', '[^/]*'), r'\z')"
-    return candidates.where(f"path RLIKE {pattern}").drop("mask", "shape", "depth")
+    matches = checkpoint(candidates.where(f"path RLIKE {pattern}").drop("mask", "shape"))
+    return balanced_join(matches, requests, ["src_glob"], "path", "request_id")
 
 
 def match_catalog(
-    requests: DataFrame, files: DataFrame, storage: Storage = DEFAULT_STORAGE
+    requests: DataFrame,
+    files: DataFrame,
+    storage: Storage = DEFAULT_STORAGE,
+    headers_only: bool = False,
 ) -> DataFrame:
     """:func:`match_files` with each file's catalog row. Only matched files are read, each once."""
     pairs = checkpoint(match_files(requests, files.select("path")))
     wanted = files.join(pairs.select("path").distinct().hint("shuffle_hash"), "path", "left_semi")
-    return lookup_join(pairs, inspect_files(wanted, storage), ["path"], "request_id")
+    catalog = inspect_files(wanted, storage, headers_only=headers_only)
+    return lookup_join(pairs, catalog, ["path"], "request_id")
 
 
 def choose_nodata(pairs: DataFrame) -> DataFrame:
