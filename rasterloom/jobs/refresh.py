@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rasterloom.functions.sql import aggregate, assign, first_case
+from rasterloom.functions.sql import aggregate, assign, first_case, quote
 from rasterloom.jobs.collection import CollectionJob
-from rasterloom.runtime import checkpoint_measured
+from rasterloom.jobs.outcome import if_written
+from rasterloom.operators.file_warp import WRITTEN
+from rasterloom.operators.skew import keep_at_scan
+from rasterloom.operators.staging import spool_contents
+from rasterloom.runtime import checkpoint_measured, spread
+from rasterloom.sinks.files import RECEIPT, confirm
 from rasterloom.sinks.tables import KeyedTable
 from rasterloom.sources.folders import scan_files
+from rasterloom.storage import child_uri, full_uri
+from rasterloom.tasks import Record, map_records
 
 CHANGE_EVENTS = "event_type IN ('put', 'delete')"
 
-_MANIFEST = (
-    "path string, changed_at timestamp_ntz, event_id bigint, in_base boolean, "
-    "status string, uri string"
-)
+_MANIFEST = "path string, changed_at timestamp_ntz, event_id bigint, in_base boolean, status string"
+_FIRST_GENERATION = "files"
 
 
 @dataclass(frozen=True)
 class WarpedTree:
-    """Outputs under ``<folder>/files`` and their manifest under ``<folder>/manifest``.
+    """A published folder of outputs, :attr:`output_folder`, and their manifest, under ``folder``.
 
-    The manifest says which outputs are current. One whose source was deleted or went bad loses
-    its place there and shows up in :meth:`retired`. The file itself is not erased, since a reader
-    may be using it; when to do that is the owner's decision.
+    The published folder holds exactly the current outputs. New and replaced ones are written into
+    it. When an output has to go, a new generation is published without it, whose other files are
+    hard links or, where there are none, copies. The file ``<folder>/CURRENT`` then names it.
+    Nothing is erased, since a reader may be using it; the owner lets old generations expire.
     """
 
     folder: str
@@ -49,34 +57,24 @@ class WarpedTree:
 
         For each path the event with the greatest ``event_time``, then ``event_id``, wins, and it
         counts only if the manifest has nothing as late. Repeats and the order of arrival make no
-        difference, because a deleted path keeps its row.
+        difference, because a deleted path keeps its row. Contents are read only after the winners
+        are known, and are never shuffled.
         """
         changes = events.where(CHANGE_EVENTS)
-        winners = aggregate(
-            changes, ["path"], winner="max(struct(event_time, event_id, event_type))"
-        )
-        compared = winners.join(self._table.read(events.sparkSession).hint("merge"), "path", "left")
-        newer = compared.where(
-            "changed_at IS NULL OR winner.event_time > changed_at"
-            " OR (winner.event_time = changed_at AND winner.event_id > event_id)"
-        ).selectExpr(
-            "path",
-            "winner.event_time AS changed_at",
-            "winner.event_id",
-            "winner.event_type",
-            "coalesce(in_base, false) AS in_base",
-        )
-        newer, measured = checkpoint_measured(newer, size="count(*)")
+        newer, measured = checkpoint_measured(self._newer_winners(changes), size="count(*)")
         if not measured["size"]:
             return 0
 
-        puts = newer.where("event_type = 'put'").hint("shuffle_hash")
-        contents = changes.select("event_id", "content").dropDuplicates(["event_id"])
+        puts = newer.where("event_type = 'put'")
+        contents = keep_at_scan(changes.select("event_id", "content"), puts, "event_id")
+        addresses = spool_contents(contents, self.job.storage).distinct()
         manifest, n_written = self.job.to_folder(
-            contents.join(puts, "event_id"), self.output_folder
+            addresses.join(puts.hint("merge"), "event_id"), self.output_folder
         )
         deleted = assign(newer.where("event_type = 'delete'"), status="'deleted'")
-        self._merge(manifest.unionByName(deleted, allowMissingColumns=True))
+        applied = manifest.unionByName(deleted, allowMissingColumns=True)
+        self._publish_without(applied.where(f"status != '{WRITTEN}'").select("path"))
+        self._merge(applied)
         return n_written
 
     def manifest(self, spark: SparkSession) -> DataFrame:
@@ -87,19 +85,20 @@ class WarpedTree:
         action = first_case(
             "added", unchanged="event_id IS NULL", removed="status = 'deleted'", replaced="in_base"
         )
-        return assign(
-            self._table.read(spark).where("in_base OR status != 'deleted'"), action=action
-        )
-
-    def retired(self, spark: SparkSession) -> DataFrame:
-        """The stored files that the manifest no longer names."""
-        current = self.manifest(spark).where("uri IS NOT NULL").select("path").hint("merge")
-        stored = scan_files(spark, self.output_folder, self.job.storage)
-        return stored.join(current, "path", "left_anti")
+        uri = f"concat({quote(self.output_folder)}, '/', path)"
+        known = self._table.read(spark).where("in_base OR status != 'deleted'")
+        return known.selectExpr("*", *if_written(uri=uri), f"{action} AS action")
 
     @property
     def output_folder(self) -> str:
-        return f"{self.folder}/files"
+        """The generation that is published now."""
+        storage = self.job.storage
+        name = storage.read(self._pointer).decode() if storage.exists(self._pointer) else None
+        return f"{full_uri(self.folder)}/{name or _FIRST_GENERATION}"
+
+    @property
+    def _pointer(self) -> str:
+        return f"{self.folder}/CURRENT"
 
     @property
     def _table(self) -> KeyedTable:
@@ -107,3 +106,40 @@ class WarpedTree:
 
     def _merge(self, rows: DataFrame) -> None:
         self._table.merge(rows, self._table.next_version(rows.sparkSession))
+
+    def _newer_winners(self, changes: DataFrame) -> DataFrame:
+        winners = aggregate(
+            changes, ["path"], winner="max(struct(event_time, event_id, event_type))"
+        )
+        known = self._table.read(changes.sparkSession).hint("merge")
+        newer = winners.join(known, "path", "left").where(
+            "changed_at IS NULL OR winner.event_time > changed_at"
+            " OR (winner.event_time = changed_at AND winner.event_id > event_id)"
+        )
+        return newer.selectExpr(
+            "path",
+            "winner.event_time AS changed_at",
+            "winner.event_id",
+            "winner.event_type",
+            "coalesce(in_base, false) AS in_base",
+        )
+
+    def _publish_without(self, gone: DataFrame) -> None:
+        """Publish a generation without the paths that are ``gone``, if the current one has any."""
+        if gone.isEmpty():
+            return
+        storage, gone = self.job.storage, gone.hint("merge")
+        stored = scan_files(gone.sparkSession, self.output_folder, storage)
+        if stored.join(gone, "path", "left_semi").isEmpty():
+            return
+        name = f"{_FIRST_GENERATION}-{uuid.uuid4().hex[:12]}"
+        generation = storage.prepare(f"{self.folder}/{name}")
+
+        def carry_over(files: Iterator[Record]) -> Iterator[Record]:
+            for file in files:
+                storage.duplicate(file["uri"], child_uri(generation, file["path"]))
+                yield {"path": file["path"]}
+
+        remaining = stored.join(gone, "path", "left_anti").select("path", "uri")
+        confirm(map_records(spread(remaining, "path"), carry_over, RECEIPT))
+        storage.write(self._pointer, [name.encode()])

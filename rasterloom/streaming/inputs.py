@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rasterloom.functions.sql import quote
 from rasterloom.runtime import task_count
 from rasterloom.sinks.tables import write_table
-from rasterloom.storage import full_uri, split_uri
+from rasterloom.storage import for_hadoop, full_uri, split_uri
 
 # Spark's file source passes over empty files and names that begin with a dot or an underscore.
 PASSED_OVER = "length = 0 OR path RLIKE '(^|/)[._]'"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_AGE = "365000d"
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -47,11 +51,12 @@ def replay(rows: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataF
     ranges = rows.repartitionByRange(task_count(spark) * batches, arrival, rows.columns[0])
     files_per_batch = math.ceil(len(write_table(ranges, inbox).inputFiles()) / batches)
     reader = spark.readStream.schema(rows.schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(inbox)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(for_hadoop(inbox))
 
 
 def _stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with task counts that suit a stream.
+    """A copy of the session with task counts and, unless it chose one, a state store for streams.
 
     Adaptive execution does not size a stream's shuffles, and its listings start one task per file.
     """
@@ -60,4 +65,7 @@ def _stream_session(spark: SparkSession) -> SparkSession:
         session.conf.set(key, value)
     for key in ("shuffle.partitions", "sources.parallelPartitionDiscovery.parallelism"):
         session.conf.set(f"spark.sql.{key}", task_count(spark))
+    for name, value in _STATE_STORE.items():
+        key = f"spark.sql.streaming.stateStore.{name}"
+        session.conf.set(key, spark.conf.get(key, value))
     return session

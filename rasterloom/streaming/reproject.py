@@ -2,49 +2,68 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rasterloom.jobs import dated
 from rasterloom.jobs.collection import CollectionJob
+from rasterloom.operators.staging import spool_contents
+from rasterloom.runtime import checkpoint_measured
 from rasterloom.sinks.tables import KeyedTable
 from rasterloom.sources.folders import scan_files
 from rasterloom.sources.sequencefile import read_sequencefile
 from rasterloom.storage import DEFAULT_STORAGE, full_uri
 from rasterloom.streaming.inputs import PASSED_OVER, watch_folder
-from rasterloom.streaming.sink import for_each_batch
+from rasterloom.streaming.sink import drain, for_each_batch
 
 
-def dated_manifest(folder: str) -> KeyedTable:
-    """The status, and the output if there is one, of every file that has arrived."""
-    return KeyedTable(f"{folder}/manifest", ["path"], dated.MANIFEST)
+@dataclass(frozen=True)
+class FolderWatch:
+    """Runs ``job`` on the files that arrive below ``source``. Its progress is kept in ``folder``."""
 
+    source: str
+    job: dated.DatedJob
+    folder: str
+    files_per_batch: int = 10_000
 
-def reproject_arriving_files(
-    spark: SparkSession,
-    source: str,
-    job: dated.DatedJob,
-    folder: str,
-    files_per_batch: int = 10_000,
-) -> DataStreamWriter:
-    """Watch ``source``, run ``job`` on new files, and add them to :func:`dated_manifest`.
+    @property
+    def manifest(self) -> KeyedTable:
+        """The status, and the output if there is one, of every file that has arrived."""
+        return KeyedTable(f"{self.folder}/manifest", ["path"], dated.MANIFEST)
 
-    Each batch also lists the folder for the files that Spark's source never delivers, so that an
-    empty file is reported instead of lost.
-    """
-    manifest = dated_manifest(folder)
+    def catch_up(self, spark: SparkSession) -> None:
+        """Process everything that has arrived, batch by batch, and return.
+
+        However long the backlog, no batch lists the tree. It is listed at the start, and once more
+        at the end for the files that Spark's source never delivers.
+        """
+
+        def store(files: DataFrame, batch_id: int) -> None:
+            self.manifest.merge(self.job.run(files.where(f"NOT ({PASSED_OVER})")).manifest, batch_id)
+
+        arrivals = watch_folder(spark, self.source, self.files_per_batch)
+        drain(for_each_batch(arrivals, self.folder, store))
+        self._sweep(spark)
 
-    def store(files: DataFrame, batch_id: int) -> None:
-        session = files.sparkSession
-        known = manifest.history(session).select("path").hint("merge")
-        passed_over = scan_files(session, source, job.storage).where(PASSED_OVER)
-        unreported = passed_over.join(known, "path", "left_anti").select(files.columns)
-        outcome = job.run(files.where(f"NOT ({PASSED_OVER})").union(unreported))
-        manifest.merge(outcome.manifest, batch_id)
+    def follow(self, spark: SparkSession, pause_seconds: float = 60) -> None:
+        """Catch up again and again, until interrupted."""
+        while True:
+            self.catch_up(spark)
+            time.sleep(pause_seconds)
 
-    return for_each_batch(watch_folder(spark, source, files_per_batch), folder, store)
+    def _sweep(self, spark: SparkSession) -> None:
+        known = self.manifest.history(spark).select("path").hint("merge")
+        listed = self.job.select(scan_files(spark, self.source, self.job.storage))
+        unreported, measured = checkpoint_measured(
+            listed.where(PASSED_OVER).join(known, "path", "left_anti"), size="count(*)"
+        )
+        if measured["size"]:
+            last_batch = max(self.manifest.next_version(spark) - 1, 0)
+            self.manifest.merge(self.job.run(unreported).manifest, last_batch)
 
 
 def upload_manifest(folder: str) -> KeyedTable:
@@ -61,8 +80,10 @@ def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
 def reproject_uploads(events: DataFrame, job: CollectionJob, folder: str) -> DataStreamWriter:
     """Warp the content of each ``put`` event once, and append it to a SequenceFile data set.
 
-    A batch is written to a hidden folder that is then renamed, so readers see all of it or none.
-    That takes a file system with atomic renames, such as HDFS or NFS.
+    Contents go to ``<folder>/spool`` as they are read, so only their addresses are deduplicated and
+    shuffled; a spooled file may expire once its batch is done. A batch is written to a hidden folder
+    that is then renamed, so readers see all of it or none. That takes a file system with atomic
+    renames, such as HDFS or NFS.
     """
     records = f"{full_uri(folder)}/records"
 
@@ -77,4 +98,5 @@ def reproject_uploads(events: DataFrame, job: CollectionJob, folder: str) -> Dat
         upload_manifest(folder).merge(outcome.manifest, batch_id)
 
     puts = events.where("event_type = 'put'").select("event_id", "path", "content")
-    return for_each_batch(puts.dropDuplicates(["event_id"]), folder, store)
+    addresses = spool_contents(puts, job.storage, f"{full_uri(folder)}/spool")
+    return for_each_batch(addresses.dropDuplicates(["event_id"]), folder, store)

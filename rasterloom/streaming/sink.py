@@ -4,8 +4,8 @@ Each job keeps its progress, its state and its tables under one folder, and a jo
 again with the same folder goes on where it stopped. Spark may then hand over the last batch a
 second time, so every sink gives the same result when a batch is repeated.
 
-No job has a watermark: a row counts however late it comes, and state is kept for every key. On a
-cluster, choose the RocksDB state store for that reason.
+No job has a watermark: a row counts however late it comes, and state is kept for every key. The
+streams of :mod:`rasterloom.streaming.inputs` therefore keep it in RocksDB, off the heap.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rasterloom.storage import for_hadoop
+
 
 def for_each_batch(
     stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands new and changed rows to ``store``. Start it, or :func:`drain` it."""
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return writer.option("checkpointLocation", f"{folder}/progress")
+    return writer.option("checkpointLocation", for_hadoop(f"{folder}/progress"))
 
 
 def drain(writer: DataStreamWriter) -> None:

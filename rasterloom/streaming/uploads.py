@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rasterloom.functions.paths import folder_of
@@ -44,19 +44,31 @@ def maintain_catalog(events: DataFrame, folder: str) -> DataStreamWriter:
     return for_each_batch(latest.select("path", "winner.*"), folder, catalog_table(folder).merge)
 
 
-def activity_table(folder: str) -> KeyedTable:
-    """What happened to each path in each period. Periods are as long as the session gap."""
-    schema = (
-        "path string, period bigint, first_time timestamp_ntz, last_time timestamp_ntz, "
-        "n_events bigint, n_deletes bigint, n_bytes bigint"
-    )
-    return KeyedTable(f"{folder}/activity", ["path", "period"], schema)
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tile folder's bursts of events, as of the last batch of :func:`track_sessions`.
+
+    A burst has ended, and its folder is ready for reprojection, once the gap has passed since its
+    ``session_end``. A late event may still lengthen it, or join it to the next.
+    """
+    return _session_table(folder).read(spark).where("session_start IS NOT NULL").drop("period")
 
 
-def track_activity(
+def track_sessions(
     events: DataFrame, folder: str, gap: timedelta = SESSION_GAP
 ) -> DataStreamWriter:
-    """Keep :func:`activity_table` current. State is keyed by path, so no folder is a hot key."""
+    """Keep the stored sessions current, which are separated by pauses longer than ``gap``.
+
+    State is keyed by path and by period of the gap's length, so no tile folder is a hot key. Each
+    batch works out the sessions of just the tile folders that it touches.
+    """
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        changes = checkpoint(assign(changes, folder=folder_of("path")))
+        _activity_table(folder).merge(changes, batch_id)
+        touched = changes.select("folder").distinct()
+        stored = _activity_table(folder).read(changes.sparkSession, matching=touched)
+        _session_table(folder).merge(_sessions_by_period(checkpoint(stored), gap), batch_id)
+
     since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'0001-01-01 00:00:00', event_time)"
     facts = events.selectExpr(
         "event_id",
@@ -75,17 +87,32 @@ def track_activity(
         n_deletes="count_if(is_delete)",
         n_bytes="sum(size)",
     )
-    return for_each_batch(activity, folder, activity_table(folder).merge)
+    return for_each_batch(activity, folder, store)
+
+
+def _activity_table(folder: str) -> KeyedTable:
+    schema = (
+        "folder string, period bigint, path string, first_time timestamp_ntz, "
+        "last_time timestamp_ntz, n_events bigint, n_deletes bigint, n_bytes bigint"
+    )
+    return KeyedTable(f"{folder}/activity", ["folder", "period", "path"], schema)
+
+
+def _session_table(folder: str) -> KeyedTable:
+    schema = (
+        "folder string, period bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+        "n_events bigint, n_paths bigint, n_deletes bigint, n_bytes bigint"
+    )
+    return KeyedTable(f"{folder}/sessions", ["folder", "period"], schema)
 
 
-def find_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each folder's bursts of events, which are separated by pauses longer than ``gap``.
+def _sessions_by_period(activity: DataFrame, gap: timedelta) -> DataFrame:
+    """Each active period, with the session that starts in it or with nulls, which replace one that
+    used to.
 
-    A burst has ended, and its folder is ready for reprojection, once ``gap`` has passed since its
-    ``session_end``. No such pause fits inside one period, so the window that finds the pauses
-    runs over one row per folder and period, however many events there are.
+    No pause longer than ``gap`` fits inside a period, so the window that finds the pauses runs over
+    one row per folder and period, however many events there are.
     """
-    activity = checkpoint(assign(activity, folder=folder_of("path")))
     periods = aggregate(
         activity, ["folder", "period"], opens="min(first_time)", closes="max(last_time)"
     )
@@ -97,6 +124,7 @@ def find_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     sessions = aggregate(
         lookup_join(activity, numbered, ["folder", "period"], "path"),
         ["folder", "session"],
+        period="min(period)",
         session_start="min(first_time)",
         session_end="max(last_time)",
         n_events="sum(n_events)",
@@ -104,7 +132,7 @@ def find_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
         n_deletes="sum(n_deletes)",
         n_bytes="sum(n_bytes)",
     )
-    return sessions.drop("session")
+    return periods.join(sessions.hint("merge"), ["folder", "period"], "left")
 
 
 def _microseconds(span: timedelta) -> str:
