@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rasterloom.functions.kernels import METHODS
 from rasterloom.geodesy.systems import EXTENDED, Registry
-from rasterloom.jobs import archive, dated, merge, retile
+from rasterloom.jobs import archive, audit, dated, merge, retile, seams
 from rasterloom.jobs.collection import CollectionJob
 from rasterloom.jobs.outcome import Outcome
 from rasterloom.plans.requests import DEFAULT_CRS, DEFAULT_METHOD
@@ -22,8 +22,7 @@ from rasterloom.sinks.tables import write_table
 from rasterloom.sources.folders import scan_files
 from rasterloom.sources.geotiff import inspect_files
 from rasterloom.storage import Storage
-from rasterloom.streaming.reproject import reproject_arriving_files
-from rasterloom.streaming.sink import drain
+from rasterloom.streaming.reproject import FolderWatch
 
 Options = argparse.Namespace
 Report = dict[str, object]
@@ -50,11 +49,11 @@ def _dated(spark: SparkSession, options: Options) -> Report:
 
 def _watch(spark: SparkSession, options: Options) -> Report:
     """Run the dated job on files as they arrive in a folder."""
-    writer = reproject_arriving_files(spark, options.source, _dated_job(options), options.state)
+    watch = FolderWatch(options.source, _dated_job(options), options.state)
     if options.once:
-        drain(writer)
+        watch.catch_up(spark)
     else:
-        writer.trigger(processingTime="1 minute").start().awaitTermination()
+        watch.follow(spark)
     return {"manifest": f"{options.state}/manifest"}
 
 
@@ -77,7 +76,7 @@ def _reproject(spark: SparkSession, options: Options) -> Report:
 
 def _retile(spark: SparkSession, options: Options) -> Report:
     """Cut files into compressed tiles in their own coordinate system."""
-    catalog = _catalog(spark, options)
+    catalog = _catalog(spark, options, decode_above=options.tile_size)
     tiles = retile.cut_into_tiles(catalog, options.destination, options.tile_size, options.storage)
     return {"written": tiles.count}
 
@@ -90,7 +89,8 @@ def _merge(spark: SparkSession, options: Options) -> Report:
 
 def _recompress(spark: SparkSession, options: Options) -> Report:
     """Rewrite files with DEFLATE compression."""
-    rewritten = archive.recompress(_catalog(spark, options), options.destination, options.storage)
+    headers = _catalog(spark, options, headers_only=True)
+    rewritten = archive.recompress(headers, options.destination, options.storage)
     return {"written": rewritten.count}
 
 
@@ -102,18 +102,30 @@ def _copy(spark: SparkSession, options: Options) -> Report:
 
 def _validate(spark: SparkSession, options: Options) -> Report:
     """Check every file, and store its header and status as a Parquet table."""
-    catalog = _catalog(spark, options, options.headers_only)
+    catalog = _catalog(spark, options, headers_only=options.headers_only)
     checked = archive.validate(catalog, options.registry).drop("source", "target")
     return {"inputs": _count_statuses(write_table(checked, options.destination))}
 
 
+def _audit(spark: SparkSession, o: Options) -> Report:
+    """Compare the reprojected files in the destination with their sources, pixel by pixel."""
+    found = audit.audit_outputs(spark, o.source, o.destination, o.dst_crs, o.storage, o.registry)
+    return {"outputs": _count_statuses(write_table(found, o.report) if o.report else found)}
+
+
+def _seams(spark: SparkSession, o: Options) -> Report:
+    """Store the gaps and overlaps that separate warps would leave between tiles, as a table."""
+    measured = seams.measure_seams(spark, o.source, o.dst_crs, o.storage, o.registry)
+    return {"seams": write_table(measured, o.destination).count()}
+
+
 def _files(spark: SparkSession, options: Options) -> DataFrame:
     return scan_files(spark, options.source, options.storage)
 
 
-def _catalog(spark: SparkSession, options: Options, headers_only: bool = False) -> DataFrame:
+def _catalog(spark: SparkSession, options: Options, **depth: int) -> DataFrame:
     files = _files(spark, options)
-    return inspect_files(files, options.storage, options.registry, headers_only=headers_only)
+    return inspect_files(files, options.storage, options.registry, **depth)
 
 
 def _dated_job(o: Options) -> dated.DatedJob:
@@ -124,7 +136,7 @@ def _dated_job(o: Options) -> dated.DatedJob:
 
 def _collection_job(o: Options) -> CollectionJob:
     return CollectionJob(
-        o.dst_crs, o.sampling_method, o.no_data_value, o.strict, o.storage, o.registry
+        o.dst_crs, o.sampling_method, o.no_data_value, o.strict, o.storage, o.registry, o.resolution
     )
 
 
@@ -169,12 +181,16 @@ def _parser() -> argparse.ArgumentParser:
 
     by_date, watch, records, folder = map(command, (_dated, _watch, _sequencefile, _reproject))
     tiles, *_, check = map(command, (_retile, _merge, _recompress, _copy, _validate))
+    comparison = command(_audit)
+    comparison.add_argument("--report", help="new folder for a table of each file's status")
     for sub in (by_date, watch):
         sub.add_argument("--data-name", default="", help="put before each output's name")
         sub.add_argument("--dst-crs", default=dated.DEFAULT_CRS)
         sub.add_argument("--extension", default="", help="only take paths that end in this")
-    for sub in (records, folder):
+    for sub in (records, folder, comparison, command(_seams)):
         sub.add_argument("--dst-crs", default=DEFAULT_CRS)
+    for sub in (records, folder):
+        sub.add_argument("--resolution", type=float, help="pixel size of a lattice for all outputs")
         sub.add_argument("--sampling-method", default=DEFAULT_METHOD, choices=METHODS)
         sub.add_argument("--no-data-value", help="replaces the nodata value of every file")
     for sub in (by_date, records, folder):

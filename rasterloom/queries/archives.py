@@ -39,7 +39,7 @@ def scan_archive(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def rehearsal_storage(spark: SparkSession) -> Storage:
-    """Storage in which a new shared folder stands in for the object store."""
+    """Storage in which a new, empty rehearsal store stands in for S3."""
     return Storage(bucket_root=scratch_folder(spark, "buckets"))
 
 
@@ -82,7 +82,7 @@ def read_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def recompress_files(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite the land archive with DEFLATE."""
-    catalog = inspect_files(scan_archive(spark, tables, "land_files"))
+    catalog = inspect_files(scan_archive(spark, tables, "land_files"), headers_only=True)
     written = archive.recompress(catalog, scratch_folder(spark, "recompressed"))
     columns = "compression width height dtype nodata tags".split()
     return inspect_files(written.files).selectExpr(
@@ -94,7 +94,7 @@ def retile_files(
     spark: SparkSession, tables: str, tile_size: int = retile.DEFAULT_TILE_SIZE
 ) -> DataFrame:
     """Cut the land archive into compressed tiles."""
-    catalog = inspect_files(scan_archive(spark, tables, "land_files"))
+    catalog = inspect_files(scan_archive(spark, tables, "land_files"), decode_above=tile_size)
     tiles = retile.cut_into_tiles(catalog, scratch_folder(spark, "tiles"), tile_size)
     columns = "tile_row", "tile_col", "width", "height", "c AS x_origin", "f AS y_origin"
     return inspect_files(tiles.files).selectExpr("parent AS path", *columns, *CHECKSUMS)
@@ -138,7 +138,7 @@ def tile_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def missing_tiles(spark: SparkSession, tables: str) -> DataFrame:
-    """The tiles that were lost from each tile set of the land archive, as runs within a row."""
+    """The tiles that were lost from each tile set of the land archive, as rectangles."""
     return names.find_missing_tiles(read_table(spark, tables, "land_files"))
 
 

@@ -8,14 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rasterloom.functions.paths import destination
-from rasterloom.functions.sql import aggregate, assign, quote
+from rasterloom.functions.sql import aggregate, assign
 from rasterloom.geodesy.systems import EXTENDED
 from rasterloom.jobs.collection import CollectionJob, reproject_to_sequencefile
+from rasterloom.jobs.national import registry_table, reproject_by_table
 from rasterloom.jobs.refresh import WarpedTree
 from rasterloom.jobs.requests import run_requests
 from rasterloom.jobs.retile import retile_and_reproject
+from rasterloom.jobs.seams import measure_seams
 from rasterloom.operators.statistics import CHECKSUMS
-from rasterloom.plans.requests import check_requests, choose_nodata, match_files
+from rasterloom.plans.requests import check_requests, choose_nodata, match_catalog
 from rasterloom.queries.archives import scan_archive, unpack_archive
 from rasterloom.queries.products import NORTH_UP_GRID
 from rasterloom.queries.warps import ALBERS, WEB_MERCATOR
@@ -27,7 +29,7 @@ from rasterloom.sources.sequencefile import read_sequencefile
 from rasterloom.sources.tables import read_file_table, read_table
 
 # Albers on the 1927 North American datum, then the Lambert grid of the Atlas of Canada.
-NATIONAL_GRIDS = ("EPSG:5069", "EPSG:3978")
+NATIONAL_GRIDS = (5069, 3978)
 
 
 def job_sequencefile(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,19 +58,36 @@ def job_retile_reproject(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def warp_to_resolution(
+    spark: SparkSession, tables: str, dst_crs: str = ALBERS, resolution: float = 30.0
+) -> DataFrame:
+    """Warp each land file by itself onto one lattice of square pixels, so that they line up."""
+    folder, job = scratch_folder(spark, "lattice"), CollectionJob(dst_crs, resolution=resolution)
+    manifest, _ = job.to_folder(scan_archive(spark, tables, "land_files"), folder)
+    return describe_outputs(manifest, scan_files(spark, folder), "path").selectExpr(
+        "path", "status", "width", "height", "nodata", *NORTH_UP_GRID[2:], *CHECKSUMS
+    )
+
+
+def job_tile_seams(spark: SparkSession, tables: str) -> DataFrame:
+    """The gaps and overlaps between neighbouring land tiles, each on its own Albers grid."""
+    return measure_seams(spark, unpack_archive(spark, tables, "land_files"), ALBERS)
+
+
 def job_any_epsg(
-    spark: SparkSession, tables: str, route: Sequence[str] = NATIONAL_GRIDS
+    spark: SparkSession, tables: str, route: Sequence[int] = NATIONAL_GRIDS
 ) -> DataFrame:
     """Reproject the land files through each system of ``route`` in turn, shifting datums.
 
-    Any code of the extended registry will do. There is one row for each input of each leg.
+    The table of systems is the extended registry. There is one row for each input of each leg.
     """
+    systems = registry_table(spark, EXTENDED)
     files, legs = scan_archive(spark, tables, "land_files"), []
-    for dst_crs in route:
+    for srid in route:
         folder = scratch_folder(spark, "national")
-        manifest, _ = CollectionJob(dst_crs, registry=EXTENDED).to_folder(files, folder)
+        manifest, _ = reproject_by_table(files, systems, srid, folder)
         files = scan_files(spark, folder)
-        legs.append(describe_outputs(assign(manifest, dst_crs=quote(dst_crs)), files, "path"))
+        legs.append(describe_outputs(assign(manifest, dst_crs=f"'EPSG:{srid}'"), files, "path"))
     columns = "path", "dst_crs", "status", *NORTH_UP_GRID, *CHECKSUMS
     return reduce(DataFrame.union, (leg.selectExpr(*columns) for leg in legs))
 
@@ -80,7 +99,7 @@ def job_refresh_outputs(spark: SparkSession, tables: str) -> DataFrame:
     tree.refresh(read_table(spark, tables, "land_uploads"))
     manifest = assign(tree.manifest(spark), has_output="uri IS NOT NULL")
     outputs = scan_files(spark, tree.output_folder)
-    described = describe_outputs(manifest, outputs, "if(has_output, path, NULL)")
+    described = describe_outputs(manifest, outputs, "path")
     return described.select("path", "action", "has_output", "width", "height", *CHECKSUMS)
 
 
@@ -106,8 +125,7 @@ def job_run_requests(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_nodata(spark: SparkSession, tables: str) -> DataFrame:
     """The nodata value that each request would give each of its readable files."""
     requests = check_requests(read_table(spark, tables, "warp_requests"))
-    catalog = inspect_files(read_file_table(spark, tables, "land_files")).where("readable")
-    pairs = match_files(requests, catalog.select("path", "dtype", "nodata"))
+    pairs = match_catalog(requests, scan_archive(spark, tables, "land_files")).where("readable")
     return choose_nodata(pairs).selectExpr(
         "request_id", "path", "dtype", "source_nodata", "nodata_origin AS origin", "nodata"
     )

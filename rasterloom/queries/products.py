@@ -14,7 +14,7 @@ from rasterloom.runtime import checkpoint, scratch_folder
 from rasterloom.sinks.cells import export_rasters, export_tiles
 from rasterloom.sinks.tables import write_table
 from rasterloom.sources.geotiff import inspect_files
-from rasterloom.sources.tables import read_decoded, read_table
+from rasterloom.sources.tables import read_decoded, read_selection, read_table
 
 MOSAIC_METRES = 30.0
 WEB_ZOOMS = (10, 11, 12)
@@ -78,7 +78,7 @@ def overview_pyramid(spark: SparkSession, tables: str) -> DataFrame:
 
 def terrain_slope(spark: SparkSession, tables: str) -> DataFrame:
     """The slope of the ground, from elevation that was warped onto a grid in metres."""
-    cells, rasters = read_decoded(spark, tables, "regional AND layer = 'elevation'", band=1)
+    cells, rasters = read_selection(spark, tables, "regional AND layer = 'elevation'", band=1)
     plans = checkpoint(plan_warp(rasters, ALBERS))
     return focal.derive_slope(warp_cells(cells, plans, ALBERS), warped_rasters(plans))
 

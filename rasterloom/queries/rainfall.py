@@ -64,7 +64,7 @@ def plan_output_names(spark: SparkSession, tables: str) -> DataFrame:
 
 def world_window(spark: SparkSession, tables: str) -> DataFrame:
     """How large the dated job would make each rain file."""
-    catalog = inspect_files(read_file_table(spark, tables, "rain_files"))
+    catalog = inspect_files(read_file_table(spark, tables, "rain_files"), headers_only=True)
     return size_in_window(catalog, DEFAULT_CRS, WORLD_WINDOW)
 
 

@@ -26,10 +26,9 @@ def stream_dated_files(spark: SparkSession, tables: str) -> DataFrame:
     arrived = write_files(read_file_table(spark, tables, "rain_files"), f"{folder}/inbox")
     job = DatedJob(f"{folder}/outputs", DATA_NAME, extension=EXTENSION)
     files_per_batch = max(-(-arrived.count // BATCHES), 1)
-    drain(
-        reproject.reproject_arriving_files(spark, f"{folder}/inbox", job, folder, files_per_batch)
-    )
-    manifest = reproject.dated_manifest(folder).read(spark)
+    watch = reproject.FolderWatch(f"{folder}/inbox", job, folder, files_per_batch)
+    watch.catch_up(spark)
+    manifest = watch.manifest.read(spark)
     outputs = scan_files(spark, job.storage.prepare(job.destination))
     return describe_outputs(manifest, outputs, "name").select(
         "path", "status", "prefix", "name", *CHECKSUMS
@@ -57,8 +56,8 @@ def stream_catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
 def stream_upload_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """The bursts of uploads to each tile folder."""
     events, folder = _replay(spark, tables, "land_uploads", "received_at")
-    drain(uploads.track_activity(events, folder))
-    return uploads.find_sessions(uploads.activity_table(folder).read(spark))
+    drain(uploads.track_sessions(events, folder))
+    return uploads.read_sessions(spark, folder)
 
 
 def stream_daily_rain(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rasterloom.functions.coordinates import to_ground
 from rasterloom.functions.sql import assign
-from rasterloom.operators import georeference, quality
+from rasterloom.operators import conservative, georeference, quality
 from rasterloom.operators.warp import reproject_cells, warp_approximately, warp_cells
 from rasterloom.plans.grids import WORLD_WINDOW, plan_local_utm, plan_warp
 from rasterloom.sources.tables import read_decoded, read_selection, read_table
@@ -57,6 +57,12 @@ def resample_mode(spark: SparkSession, tables: str) -> DataFrame:
     return warp_albers(spark, tables, "mode")
 
 
+def regrid_conservative(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and continuous layers on a 100-metre equal-area grid, keeping totals and means."""
+    cells, rasters = read_decoded(spark, tables, "regional AND layer != 'landcover'")
+    return conservative.regrid_by_area(cells, rasters, ALBERS, 100.0, "layer = 'population'")
+
+
 def warp_approximate(spark: SparkSession, tables: str) -> DataFrame:
     """The Albers warp with source positions that may be an eighth of a pixel off."""
     return warp_approximately(*read_decoded(spark, tables, "regional"), ALBERS)
