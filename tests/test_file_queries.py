@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 
+from rasterloom.plans.names import find_missing_tiles
 from rasterloom.queries import archives, land
 from tests.support import earth
 from tests.support.compare import assert_rows, rows_of
@@ -241,11 +242,28 @@ def test_missing_tiles(spark, tables):
         expected += [tile for tile in rectangle if not tiles.get(tile)]
     runs = rows_of(archives.missing_tiles(spark, tables.folder))
     found = [
-        (name, row, column) for name, row, first, last in runs for column in range(first, last + 1)
+        tile
+        for name, top, bottom, left, right in runs
+        for tile in product([name], range(top, bottom + 1), range(left, right + 1))
     ]
     assert sorted(found) == sorted(expected) != []
 
 
+def test_missing_tiles_with_large_indexes_and_in_folders(spark):
+    names = "t_7_100000 t_7_100002 far_0_5 far_9000000000_5 scene.tif/0_0 scene.tif/1_2 3_1 3_3"
+    files = [(f"{name}.tif", 1) for name in names.split()] + [("only_4_4.tif", 0)]
+    expected = [
+        ("", 3, 3, 2, 2),
+        ("far", 1, 8999999999, 5, 5),
+        ("only", 4, 4, 4, 4),
+        ("scene.tif/", 0, 0, 1, 2),
+        ("scene.tif/", 1, 1, 0, 1),
+        ("t", 7, 7, 100001, 100001),
+    ]
+    found = find_missing_tiles(spark.createDataFrame(files, "path string, length bigint"))
+    assert_rows(found, expected, key=2)
+
+
 def test_plan_workload(spark, tables):
     expected = []
     for folder, files in group_by(tables.files("land_files"), itemgetter("folder")).items():

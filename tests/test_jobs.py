@@ -9,6 +9,7 @@ import pytest
 
 from rasterloom import cli
 from rasterloom.geodesy.systems import EXTENDED
+from rasterloom.jobs.audit import audit_outputs
 from rasterloom.jobs.collection import CollectionJob, reproject_to_sequencefile
 from rasterloom.jobs.dated import reproject_dated_files
 from rasterloom.jobs.merge import merge_tile_sets
@@ -208,7 +209,9 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     assert tree.refresh(changes) == 1
     rewritten = {path for path, stamp in before.items() if stamps(tmp_path)[path] != stamp}
     assert {path for path in rewritten if "_SUCCESS" not in path} == {"files/a"}
-    assert sorted(row.path for row in tree.retired(spark).collect()) == ["b", "c"]
+    published = rows_of(scan_files(spark, tree.output_folder).select("path", "uri"))
+    assert sorted(path for path, _ in published) == ["a", "d"]
+    assert_rows(tree.manifest(spark).select("path", "uri").dropna(), published)
 
     before = stamps(tmp_path)
     assert tree.refresh(changes.union(events((1, "b", "put", TILE), (2, "e", "put", TILE)))) == 0
@@ -222,6 +225,35 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     assert_rows(tree.manifest(spark).selectExpr("path", "action", "uri IS NOT NULL"), expected)
 
 
+def test_an_audit_tells_each_kind_of_fault_and_changes_nothing(spark, tmp_path, capsys):
+    def tile(pixels, x=0, nodata=None):
+        return tiffs.build(pixels, 5070, (30, 0, x, 0, -30, 0), nodata, compression="deflate")
+
+    pixels = noise((2, 3, 1700), "f4")
+    pixels[0, 0, :5] = np.nan
+    edited = np.where(np.arange(1700) % 1000 == 9, np.float32(-1), pixels)
+    # This file is damaged on purpose, inside its pixels.
+    good, torn = tile(pixels), tile(pixels)[:99] + bytes(9) + tile(pixels)[108:]
+    cases = {
+        "ok": (tile(pixels, nodata="nan"), tile(pixels, 0.0005, "nan")),
+        "wrong_pixels": (tile(pixels, nodata="nan"), tile(edited, nodata="nan")),
+        "wrong_header": (good, tile(pixels, 0.002)),
+        "damaged": (good, torn),
+        "orphan": (torn, good),
+        "missing": (good, None),
+        "neither": (torn, None),
+    }
+    source = write_tree(tmp_path / "in", {name: pair[0] for name, pair in cases.items()})
+    stored = {name: pair[1] for name, pair in cases.items() if pair[1]} | {"_stray/.x": b""}
+    destination, before = write_tree(tmp_path / "out", stored), stamps(tmp_path)
+    counts = {"ok": (10200, 0), "wrong_pixels": (10200, 12)}
+    expected = [(name, name, *counts.get(name, (None, None))) for name in list(cases)[:-1]]
+    expected.append(("_stray/.x", "orphan", None, None))
+    assert_rows(audit_outputs(spark, source, destination, "EPSG:5070"), expected)
+    assert run_command(capsys, "audit", source, destination)["outputs"]["orphan"] == 2
+    assert stamps(tmp_path) == before
+
+
 def test_tiles_merge_back_into_their_source(spark, tmp_path, capsys):
     scene = tiffs.build(
         noise((3, 70, 101), "uint16"), 5070, (30, 0, 9e5, 0, -30, 2e6), 7, rows_per_strip=9

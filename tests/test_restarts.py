@@ -28,7 +28,7 @@ def world(rate):
 def crash_and_restart(monkeypatch):
     """Run a stream that dies after storing a batch but before committing it, then run it again."""
 
-    def run(make_writer):
+    def run(catch_up):
         merge = KeyedTable.merge
 
         def merge_then_die(*arguments):
@@ -37,8 +37,8 @@ def crash_and_restart(monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
             patch.setattr(KeyedTable, "merge", merge_then_die)
-            drain(make_writer())
-        drain(make_writer())
+            catch_up()
+        catch_up()
 
     return run
 
@@ -58,7 +58,7 @@ def run_twice(spark, tmp_path, crash_and_restart):
         spark.createDataFrame(second, SCHEMAS[table]).coalesce(1).write.parquet(
             inbox, mode="append"
         )
-        crash_and_restart(writer)
+        crash_and_restart(lambda: drain(writer()))
         return folder
 
     return run
@@ -69,29 +69,36 @@ def upload(event_id, path, kind, hours, content=None):
 
 
 def test_dated_files(spark, tmp_path, crash_and_restart):
-    def writer():
-        return reproject.reproject_arriving_files(
-            spark, inbox, DatedJob(f"{tmp_path}/out"), f"{tmp_path}/job"
-        )
-
     inbox = write_tree(tmp_path / "in box", {"a b/2021.05.01 é%41.tif": world(1)})
-    drain(writer())
+    watch = reproject.FolderWatch(inbox, DatedJob(f"{tmp_path}/out"), f"{tmp_path}/job")
+    watch.catch_up(spark)
     before = stamps(tmp_path / "out")
     write_tree(tmp_path / "in box", {"2021.05.02.tif": world(2), "2021.05.03.tif": b""})
     os.utime(f"{inbox}/2021.05.02.tif", (0, 0))
-    crash_and_restart(writer)
+    crash_and_restart(lambda: watch.catch_up(spark))
 
     expected = [
         ("a b/2021.05.01 é%41.tif", "written"),
         ("2021.05.02.tif", "written"),
         ("2021.05.03.tif", "unreadable"),
     ]
-    assert_rows(
-        reproject.dated_manifest(f"{tmp_path}/job").read(spark).select("path", "status"), expected
-    )
-    assert len(read_tree(tmp_path / "out")) == 2 and before.items() <= stamps(
-        tmp_path / "out"
-    ).items()
+    assert_rows(watch.manifest.read(spark).select("path", "status"), expected)
+    assert len(read_tree(tmp_path / "out")) == 2
+    assert before.items() <= stamps(tmp_path / "out").items()
+
+
+def test_a_hidden_last_arrival_is_found_and_no_batch_lists_the_tree(spark, tmp_path, monkeypatch):
+    listings, scan_files = [], reproject.scan_files
+    monkeypatch.setattr(reproject, "scan_files", lambda *args: listings.append(1) or scan_files(*args))
+    inbox = write_tree(tmp_path / "in", {f"2021.05.0{day}.tif": world(day) for day in (1, 2)})
+    watch = reproject.FolderWatch(inbox, DatedJob(f"{tmp_path}/out"), f"{tmp_path}/job", 1)
+    watch.catch_up(spark)
+    assert len(listings) == 1 and watch.manifest.next_version(spark) == 2
+
+    write_tree(tmp_path / "in", {"_late/2021.05.03.tif": world(3), "_2021.05.04.tif": world(4)})
+    watch.catch_up(spark)
+    assert watch.manifest.read(spark).where("status = 'written'").count() == 4
+    assert len(read_tree(tmp_path / "out")) == 4
 
 
 def test_sequencefile(spark, run_twice):
@@ -119,9 +126,9 @@ def test_a_late_put_does_not_bring_back_a_deleted_path(spark, run_twice):
 def test_a_late_event_joins_two_sessions(spark, run_twice):
     first = [upload(1, "x/a", "put", 0, b"12"), upload(2, "x/a", "delete", 12)]
     folder = run_twice(
-        uploads.track_activity, "land_uploads", first, [*first, upload(3, "x/b", "put", 6, b"3")]
+        uploads.track_sessions, "land_uploads", first, [*first, upload(3, "x/b", "put", 6, b"3")]
     )
-    sessions = uploads.find_sessions(uploads.activity_table(folder).read(spark))
+    sessions = uploads.read_sessions(spark, folder)
     assert_rows(sessions, [("x", MAY, MAY + 12 * HOUR, 3, 2, 1, 3)])
 
 

@@ -6,13 +6,16 @@ from itertools import product
 import numpy as np
 import pytest
 
-from rasterloom.operators import footprints, georeference, rain, regions, spectral
+from rasterloom.operators import clip, footprints, georeference, rain, regions, spectral
 from rasterloom.operators.blocks import thin_cells
 from rasterloom.operators.components import connected_components
+from rasterloom.operators.side_tables import SideTable
 from rasterloom.operators.skew import balanced_join, lookup_join
 from rasterloom.operators.spatial import Boxes, overlap_join
-from rasterloom.queries import warps
-from rasterloom.sources.tables import read_decoded, read_table
+from rasterloom.operators.warp import reproject_cells
+from rasterloom.plans.grids import describe_rasters
+from rasterloom.queries import analysis, geometry, warps
+from rasterloom.sources.tables import SCHEMAS, read_decoded, read_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain import connected_sets, drop_blunders, group_by, overlap_sides
 
@@ -94,7 +97,7 @@ def test_mosaic_groups_are_exact_with_a_tall_stack(spark):
     )
 
 
-def test_components_by_contraction(spark):
+def test_components_by_contraction(spark, scattered):
     nodes = np.random.default_rng(5).permutation(300).tolist()
     chain, star, pair = nodes[:150], nodes[150:298], nodes[298:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair)]
@@ -102,7 +105,43 @@ def test_components_by_contraction(spark):
         rows_of(connected_components(spark.createDataFrame(edges, "src long, dst long"), 100))
     )
     found = group_by(nodes, lambda node: labels.get(node, node))
-    assert list(found.values()) == [chain, star, pair]
+    assert found == {min(group): group for group in (chain, star, pair)}
+
+
+@pytest.mark.parametrize(
+    "query", [analysis.valid_regions, analysis.class_patches, geometry.mosaic_groups]
+)
+def test_regions_are_the_same_when_no_task_sees_the_whole_graph(spark, tables, request, query):
+    together = rows_of(query(spark, tables.folder))
+    request.getfixturevalue("scattered")
+    assert_rows(query(spark, tables.folder), together, key=len(together[0]))
+
+
+def test_a_few_cells_on_an_immense_grid_are_warped_at_once(spark):
+    side = 2_000_000_000
+    header = 1, "a", None, "EPSG:5070", side, side, 1e-3, 0.0, 0.0, 0.0, -1e-3, 2e6, "uint8", 1, None
+    rasters = describe_rasters(spark.createDataFrame([header], SCHEMAS["raster_headers"]))
+    cells = [(1, 1, k * 10**7, side - 1 - k, float(k)) for k in range(100)]
+    table = spark.createDataFrame(cells, SCHEMAS["raster_cells"])
+    assert_rows(reproject_cells(table, rasters, "EPSG:5070"), cells, key=3)
+
+
+def test_an_intricate_area_is_clipped_belt_by_belt(spark):
+    header = 1, "a", None, "EPSG:4326", 90, 90, 0.025, 0.0, -1.125, 0.0, -0.025, 1.125, "uint8", 1, None
+    rasters = describe_rasters(spark.createDataFrame([header], SCHEMAS["raster_headers"]))
+    cells = [(1, 1, px, py, 1.0) for px, py in product(range(90), repeat=2)]
+    circle = np.exp(2j * np.pi * np.arange(4000) / 4000).tolist()
+    areas = spark.createDataFrame([(1, "", [(z.real, z.imag) for z in circle])], SCHEMAS["clip_areas"])
+    found = clip.clip_cells(spark.createDataFrame(cells, SCHEMAS["raster_cells"]), rasters, areas)
+    inside = [(px, py) for _, _, px, py, _ in cells if np.hypot(px - 44.5, py - 44.5) < 40]
+    assert_rows(found.select("px", "py"), inside, key=2)
+
+
+def test_any_number_of_classes_can_be_told_apart(spark):
+    bands = "double(id % 2000) AS band_1", "0D AS band_2", "1D AS band_3"
+    signatures = SideTable.of(spark.range(3000).selectExpr("int(id)", *bands), "signatures")
+    spectra = spark.range(2000).selectExpr("id", *bands)
+    assert spectral.with_nearest_class(spectra, signatures).where("predicted_class = id").count() == 2000
 
 
 def test_regions_do_not_depend_on_the_block_size(spark, tables):
@@ -111,10 +150,13 @@ def test_regions_do_not_depend_on_the_block_size(spark, tables):
     assert_rows(regions.find_valid_regions(cells, rasters, block_size=7), whole, key=3)
 
 
-def test_blunders_of_a_crowded_raster_go_in_the_same_order(spark):
+@pytest.mark.parametrize("points_per_task", [20, 50_000])
+def test_blunders_of_a_crowded_raster_go_in_the_same_order(spark, monkeypatch, points_per_task):
+    fits, fit_affines = [], georeference.fit_affines
+    monkeypatch.setattr(georeference, "fit_affines", lambda rows: fits.append(1) or fit_affines(rows))
     random = np.random.default_rng(6)
     rows, expected = [], []
-    for raster_id, count in ((1, 120), (2, 9)):
+    for raster_id, count in ((1, 6000), (2, 9)):
         pixels = random.uniform(0, 500, (count, 2))
         errors = random.normal(0, 3, (count, 2)) * np.where(np.arange(count) % 9, 1, 90)[:, None]
         points = dict(
@@ -125,14 +167,15 @@ def test_blunders_of_a_crowded_raster_go_in_the_same_order(spark):
     frame = spark.createDataFrame(
         rows, "gcp_id long, raster_id long, u double, v double, x double, y double"
     )
-    found = georeference.reject_blunders(frame, points_per_task=20, suspects_per_pass=6)
+    found = georeference.reject_blunders(frame, 30.0, points_per_task, suspects_per_pass=40)
     assert_rows(found, expected, tolerance=1e-6)
+    assert len(fits) <= 7 and max(row[2] or 0 for row in expected) > 600
 
 
-def test_stations_too_many_to_broadcast_give_the_same_series(spark, tables):
+def test_stations_in_several_batches_give_the_same_series(spark, tables):
     catalog = rain.dated_catalog(read_table(spark, tables.folder, "rain_files"))
     stations = read_table(spark, tables.folder, "rain_stations")
-    joined = rain.station_series(catalog, stations, stations_per_broadcast=0)
+    joined = rain.station_series(catalog, stations, stations_at_once=7)
     assert_rows(joined, rows_of(rain.station_series(catalog, stations)), key=2)
 
 

@@ -6,10 +6,13 @@ import pytest
 from pyarrow import fs
 
 from rasterloom import storage
+from rasterloom.jobs.collection import CollectionJob
 from rasterloom.runtime import shared_folder
 from rasterloom.sinks.files import write_files
-from rasterloom.sinks.tables import KeyedTable
+from rasterloom.sinks.sequencefile import write_sequencefile
+from rasterloom.sinks.tables import KeyedTable, write_table
 from rasterloom.sources.folders import scan_files
+from rasterloom.sources.sequencefile import read_sequencefile
 from rasterloom.storage import Storage
 from tests.support.compare import rows_of
 from tests.support.folders import read_tree, write_tree
@@ -40,7 +43,7 @@ def test_folders_and_globs(spark, tmp_path, pattern, paths):
 
 
 def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
-    files = scan_files(spark, f"file://{write_tree(tmp_path, TREE)}/", folders_per_task=1)
+    files = scan_files(spark, f"file://{write_tree(tmp_path, TREE)}/", seconds_per_task=0)
     assert sorted(rows_of(files.select("path", "length"))) == sorted(
         (p, len(c)) for p, c in TREE.items()
     )
@@ -82,14 +85,54 @@ def test_paths_from_data_cannot_leave_the_destination(path):
         storage.child_uri("file:///out", path)
 
 
-def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
+@pytest.mark.parametrize("in_bucket", [False, True])
+def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path, in_bucket):
     def pieces():
         yield b"half"
         raise RuntimeError("the executor was lost")
 
+    store, folder = Storage(bucket_root=str(tmp_path)), write_tree(tmp_path / "bucket", TREE)
+    uri = f"{'s3://bucket' if in_bucket else folder}/a.tif"
+    assert (store.locate(uri)[0].type_name != "local") == in_bucket
     with pytest.raises(RuntimeError):
-        Storage().write(write_tree(tmp_path, TREE) + "/a.tif", pieces())
-    assert read_tree(tmp_path) == TREE
+        store.write(uri, pieces())
+    assert read_tree(tmp_path / "bucket") == TREE
+
+
+def test_an_object_too_large_to_move_is_still_published(tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "LARGEST_OBJECT_MOVE", 3)
+    store = Storage(bucket_root=str(tmp_path))
+    store.write("s3://bucket/x/a.gz", [b"12", b"34"])
+    store.duplicate("s3://bucket/x/a.gz", "s3://bucket/y/b")
+    assert read_tree(tmp_path / "bucket") == {"x/a.gz": b"1234", "y/b": b"1234"}
+
+
+def test_a_data_set_in_a_bucket_reads_back_and_suits_hadoop(spark, tmp_path):
+    records = [("", b""), ("é" * 200, b"x" * 300_000), ("a", b"1"), ("a", b"1")]
+    files, store = spark.createDataFrame(records, "path string, content binary"), Storage(None, str(tmp_path))
+    write_sequencefile(files, "s3://bucket/first", storage=store)
+    unfinished = {name: data for name, data in read_tree(tmp_path / "bucket/first").items() if data}
+    folder = write_tree(tmp_path / "bucket/second", unfinished)
+
+    assert write_sequencefile(files, "s3://bucket/second", 1, store).count == len(records)
+    for source in ("s3://bucket/first", "s3://bucket/second", folder):
+        assert sorted(rows_of(read_sequencefile(spark, source, store))) == sorted(records)
+    with pytest.raises(FileExistsError):
+        write_sequencefile(files, "s3://bucket/second", 1, store)
+
+
+@pytest.mark.parametrize("destination", ["ftp://host/out", "s3://bucket/a.tif/out"])
+def test_an_unwritable_data_set_is_refused_before_any_read(tmp_path, destination):
+    write_tree(tmp_path / "bucket", TREE)
+    with pytest.raises((ValueError, OSError)):
+        CollectionJob(storage=Storage(None, str(tmp_path))).to_sequencefile(None, destination)
+
+
+def test_a_bare_path_is_the_same_place_whatever_the_default_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "nowhere://cluster")
+    assert write_table(session.range(3), f"{tmp_path}/table").count() == 3
+    assert Storage().exists(f"{tmp_path}/table/_SUCCESS")
 
 
 def test_scratch_space_lies_under_the_checkpoint_setting(spark):

@@ -142,17 +142,9 @@ def test_files_written_by_java_are_read(spark, compression):
     )
 
 
-@pytest.mark.parametrize(("bands", "photometric", "tolerance"), [(1, 1, 1), (3, 2, 6)])
-def test_jpeg_decodes_as_in_java(spark, bands, photometric, tolerance):
-    """In colour the two differ a little, because Java smooths chroma when it enlarges it."""
-    ramps = np.fromfunction(lambda band, y, x: 20 + (band + 1) * x + y, (bands, 27, 45))
-    pixels = (ramps + noise((1, 27, 45), "f8", 0, 40)).astype("uint8")
-    data = java_recompress(spark, tiffs.build(pixels, more={262: (3, [photometric])}), "JPEG")
-    assert (GeoTiff(data).compression, GeoTiff(data).profile.colour.photometric) == (
-        "jpeg",
-        photometric,
-    )
-    assert np.abs(read_all(data) - java_read(spark, data)).max() <= tolerance
+def test_lossy_compression_is_refused_by_name(spark):
+    with pytest.raises(CONTENT_ERRORS, match="compression 7"):
+        GeoTiff(java_recompress(spark, tiffs.build(noise((1, 27, 45), "uint8")), "JPEG"))
 
 
 @pytest.mark.parametrize(
