@@ -58,7 +58,8 @@ def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: s
     """Match documents to :func:`frequent_lines`, as ``doc`` (all columns) and ``found``.
 
     ``measures`` are SQL over a document, evaluated before the join so that a caller who wants only
-    them and not the text never shuffles the text.
+    them and not the text never shuffles the text. ``found`` grows with the corpus and compresses too
+    well for its file size to bound a broadcast, so the join is the same at every size.
     """
     keyed = docs.select(
         _page_id(docs, host).alias("page"),
@@ -67,7 +68,7 @@ def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: s
     )
     fields = (F.col(f"column_{place}").alias(name) for place, name in enumerate(docs.columns))
     nothing = F.expr("struct(CAST(array() AS array<int>) AS numbers, 0L AS weight)")
-    return keyed.join(found, "page", "left").select(
+    return keyed.join(found.hint("merge"), "page", "left").select(
         F.struct(*fields).alias("doc"), F.coalesce("found", nothing).alias("found"), *measures
     )
 

@@ -88,7 +88,7 @@ def place_pieces(
     )
     places = StagedTable(per_bucket(dealt, n_pools, pack_pool, _PLACES), "places").rows
     alone = stored.where(is_full).selectExpr("*", "row_id AS sequence_id", "0L AS offset")
-    placed = short.join(places, "row_id").unionByName(alone)
+    placed = short.join(places.hint("merge"), "row_id").unionByName(alone)
     return unwrap(placed, sequence_id="sequence_id", offset="offset")
 
 
