@@ -23,7 +23,9 @@ from rasterloom.tiff.directory import TiffError
 AFFINE_TOLERANCE = 0.001
 
 _SIDES = ("source", "output")
-_COMPARED = "path string, n_different bigint, source_blocks array<bigint>, output_blocks array<bigint>"
+_COMPARED = (
+    "path string, n_different bigint, source_blocks array<bigint>, output_blocks array<bigint>"
+)
 
 
 def audit_outputs(
@@ -38,8 +40,8 @@ def audit_outputs(
 
     A source is due if it is placed and has a default grid in ``dst_crs``; its output is expected
     under its own path, warped by nearest neighbour. ``status`` is the first that applies of
-    ``missing``, ``orphan``, ``damaged``, ``wrong_header``, ``wrong_pixels`` and ``ok``. The last two
-    have ``n_pixels`` and ``n_different``. Compression, layout and tags do not matter.
+    ``missing``, ``orphan``, ``damaged``, ``wrong_header``, ``wrong_pixels`` and ``ok``. The last
+    two have ``n_pixels`` and ``n_different``. Compression, layout and tags do not matter.
 
     Only the stored files are consulted, and neither tree is changed. Headers are matched first, and
     each block on either side is then decoded once: by the comparison, or else by a last check.
@@ -65,7 +67,9 @@ def audit_outputs(
         wrong_pixels="n_different > 0",
     )
     judged = assign(_with_soundness(gathered, storage), status=status)
-    counts = {"n_pixels": "1L * found.width * found.height * band_count", "n_different": "n_different"}
+    counts = {
+        "n_pixels": "1L * found.width * found.height * band_count", "n_different": "n_different"
+    }
     return judged.where("source_sound OR output IS NOT NULL").selectExpr(
         "path",
         "status",

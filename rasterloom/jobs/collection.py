@@ -94,7 +94,9 @@ class CollectionJob:
         """
         require_unused(destination, self.storage)
         plans = self._plan(files, self.strict)
-        changes = {"layout": source_layout("target"), "metadata": "string(NULL)", "origin": identity}
+        changes = {
+            "layout": source_layout("target"), "metadata": "string(NULL)", "origin": identity
+        }
         profile = warped_profile(self.dst_crs, self.registry, **changes)
         key = file_name("path")
         output = f"concat({identity}, '/', {key})"
@@ -118,7 +120,8 @@ class CollectionJob:
         paint = warp_painter(self.storage, self.registry)
         written = write_geotiffs(spread_parts(parts), paint, destination, self.storage)
         uri = f"concat({quote(full_uri(destination))}, '/', path)"
-        return Outcome(_manifest(files, with_faults(plans, "path", written), uri=uri), written.count)
+        manifest = _manifest(files, with_faults(plans, "path", written), uri=uri)
+        return Outcome(manifest, written.count)
 
     def _override(self) -> str | None:
         if self.nodata is None or not str(self.nodata).strip():

@@ -41,9 +41,9 @@ def measure_seams(
     """One row for each tile and its neighbour to the ``right`` or ``below``, in a folder or glob.
 
     Neighbours share a folder, system and pixel shape, and meet at a corner; names play no role. On
-    its default grid in ``dst_crs``, a tile *paints* the pixels whose centre has valid band-1 data of
-    its own, and *cedes* those, also beyond the grid, whose centre has the other's. ``overlap_m2``
-    is the area that both paint, and ``gap_m2`` the area that both cede.
+    its default grid in ``dst_crs``, a tile *paints* the pixels whose centre has valid band-1 data
+    of its own, and *cedes* those, also beyond the grid, whose centre has the other's.
+    ``overlap_m2`` is the area that both paint, and ``gap_m2`` the area that both cede.
     """
     catalog = inspect_files(scan_files(spark, source, storage), storage, registry)
     planned = with_file_grid(catalog, quote(registry.require(dst_crs)), registry=registry)
@@ -66,7 +66,9 @@ def find_neighbours(plans: DataFrame) -> DataFrame:
     """Pair tiles by an equi-join on the pixel of their common lattice in which a corner lies."""
     u, v = to_pixel("0D", "0D")
     located = assign(plans, folder=folder_of("path"), u=f"0.5D - {u}", v=f"0.5D - {v}")
-    tiles = checkpoint(located.select(*_LATTICE_KEY, *"path source target width height c f u v".split()))
+    tiles = checkpoint(
+        located.select(*_LATTICE_KEY, *"path source target width height c f u v".split())
+    )
 
     def named(name: str) -> list[str]:
         return [f"path AS {name}_path", f"source AS {name}_source", f"target AS {name}_grid"]
@@ -79,7 +81,9 @@ def find_neighbours(plans: DataFrame) -> DataFrame:
     for axis in "uv":
         low, high = (f"floor({axis} + step_{axis} {sign} {2 * CORNER_TOLERANCE}D)" for sign in "-+")
         firsts = firsts.selectExpr("*", f"explode(sequence({low}, {high})) AS at_{axis}")
-    near = balanced_join(firsts, seconds, [*_LATTICE_KEY, "at_u", "at_v"], "first_path", "second_path")
+    near = balanced_join(
+        firsts, seconds, [*_LATTICE_KEY, "at_u", "at_v"], "first_path", "second_path"
+    )
     across, down = to_pixel("x", "y")
     miss = f"greatest(abs({across} - step_u), abs({down} - step_v))"
     return near.where(f"{miss} <= {double(CORNER_TOLERANCE)}").select(

@@ -97,7 +97,8 @@ def _outlines(areas: DataFrame) -> DataFrame:
 def _in_belts(outlines: DataFrame) -> DataFrame:
     """Divide each area by latitude, so that a block is sent only the edges at its own height."""
     extent = "(area_box.y_max - area_box.y_min)"
-    count = f"greatest(floor(least(size(edges) / {_EDGES_PER_BELT}, {extent} / {_THINNEST_BELT}D)), 1)"
+    useful = f"least(size(edges) / {_EDGES_PER_BELT}, {extent} / {_THINNEST_BELT}D)"
+    count = f"greatest(floor({useful}), 1)"
     belts = assign(outlines, n_belts=count).selectExpr("*", "explode(sequence(1, n_belts)) AS belt")
     south, north = (f"area_box.y_min + {extent} * ({k} / n_belts)" for k in ("(belt - 1)", "belt"))
     box = struct(

@@ -67,7 +67,8 @@ def station_series(
 ) -> DataFrame:
     """Daily rates under each station, and ``week_mean`` over its days within the last seven.
 
-    The files stay where they are, and the stations stream past them, ``stations_at_once`` at a time.
+    The files stay where they are, and the stations stream past them, ``stations_at_once`` at a
+    time.
     """
     places = SideTable.of(stations.select("station_id", "lon", "lat").dropna(), "stations")
 

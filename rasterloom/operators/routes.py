@@ -46,7 +46,9 @@ def with_route(
         ]
         for found in json.loads(measured["formulas"])
     }
-    route = Route([[stage] for stage in side_by_side(chains)], f"{name} IS NOT NULL", f"{name}.same")
+    route = Route(
+        [[stage] for stage in side_by_side(chains)], f"{name} IS NOT NULL", f"{name}.same"
+    )
     return lookup_join(ended, table, _ENDS, "path", "left").drop(*_ENDS), route
 
 

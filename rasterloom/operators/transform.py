@@ -54,7 +54,9 @@ class Route(NamedTuple):
 
     def _settle(self, before: Sequence[str], after: Sequence[str]) -> list[str]:
         placed = f"{finite(*before, *after[:2])} AND {self.known}"
-        return [f"if({placed}, if({self.same}, {old}, {new}), NULL)" for old, new in zip(before, after)]
+        return [
+            f"if({placed}, if({self.same}, {old}, {new}), NULL)" for old, new in zip(before, after)
+        ]
 
 
 def standard_route(source: Epsg, target: Epsg, clamp: bool = False) -> Route:
@@ -98,7 +100,8 @@ def side_by_side(chains: Mapping[str, Sequence[Step]]) -> list[Stage]:
             columns.append(f"CASE {' '.join(cases)} ELSE {values[k] if k < 2 else 'NULL'} END")
         return columns
 
-    return [partial(stage, position) for position in range(max(map(len, chains.values()), default=0))]
+    longest = max(map(len, chains.values()), default=0)
+    return [partial(stage, position) for position in range(longest)]
 
 
 def _projections(epsg: Epsg) -> dict[str, Projection]:

@@ -24,7 +24,9 @@ from rasterloom.operators.reach import with_reach
 from rasterloom.operators.transform import Route, standard_route
 from rasterloom.plans.grids import Box, plan_warp
 
-_RASTER_COLUMNS = ("raster_id", *GRID_COLUMNS, "epsg", "in_degrees", "dtype", "band_count", "nodata")
+_RASTER_COLUMNS = (
+    "raster_id", *GRID_COLUMNS, "epsg", "in_degrees", "dtype", "band_count", "nodata"
+)
 _NUDGE = double(EDGE_NUDGE)
 _DISTANCE_OUTSIDE = "greatest(x0 - u, u - x0 - w, y0 - v, v - y0 - h)"
 

@@ -103,7 +103,8 @@ def with_file_grid(
         routed, route = compute(catalog, **ends), standard_route(*ends)
     else:
         routed, route = with_route(catalog, "_route", "crs", dst_crs, registry)
-    return with_grid_along(routed, route, dst_crs, window, resolution).drop("_from", "_to", "_route")
+    planned = with_grid_along(routed, route, dst_crs, window, resolution)
+    return planned.drop("_from", "_to", "_route")
 
 
 def with_grid_along(
@@ -204,8 +205,8 @@ def _footprint(box: str, route: Route) -> str:
 
 def _fitted_grid(crs: str, size: str) -> str:
     columns, rows = (
-        _pixel_count(f"floor(try_divide(footprint.{axis}_max - footprint.{axis}_min, {size}) + 0.5D)")
-        for axis in "xy"
+        _pixel_count(f"floor(try_divide({extent}, {size}) + 0.5D)")
+        for extent in ("footprint.x_max - footprint.x_min", "footprint.y_max - footprint.y_min")
     )
     return grid_struct(crs, columns, rows, size, f"-{size}", "footprint.x_min", "footprint.y_max")
 

@@ -9,8 +9,8 @@ A part that is the whole file is stored by the task that painted it, so tile-siz
 shuffle a pixel. The parts of a larger file are painted and compressed all over the cluster. Only
 their compressed blocks then meet in one task, which streams them out without holding them.
 
-A painter that reads a ``source`` file also vouches for it, so that no pass is spent on checking.
-It marks a part as ``damaged``, or lists the ``sound_blocks`` that it decoded. The few blocks that no
+A painter that reads a ``source`` file also vouches for it, so that no pass is spent on checking. It
+marks a part as ``damaged``, or lists the ``sound_blocks`` that it decoded. The few blocks that no
 part needed are decoded before the file is stored, and a damaged source gets no output.
 """
 
@@ -160,7 +160,8 @@ def write_geotiffs(parts: DataFrame, paint: Painter, destination: str, storage:
     receipt = f"{RECEIPT}, {_label_column(parts)}"
     pieces = map_records(parts, store_or_compress, f"{receipt}, {_PIECES}")
     in_order = spread(pieces, "output").sortWithinPartitions(*PIECE_ORDER)
-    return confirm(map_records(in_order, store_assembled, receipt).selectExpr("*", "label.*").drop("label"))
+    receipts = map_records(in_order, store_assembled, receipt)
+    return confirm(receipts.selectExpr("*", "label.*").drop("label"))
 
 
 def render(whole_parts: Iterator[Record], paint: Painter) -> Iterator[Output]:

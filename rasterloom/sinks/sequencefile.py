@@ -72,7 +72,9 @@ def pack_geotiffs(
         for unpainted, group in groupby(rows, lambda row: row["window"] is not None):
             yield from render(group, paint) if unpainted else assemble(group, storage)
 
-    return _store_records(deal_to_writers(parts, paint, partitions), as_outputs, destination, storage)
+    return _store_records(
+        deal_to_writers(parts, paint, partitions), as_outputs, destination, storage
+    )
 
 
 def deal_to_writers(parts: DataFrame, paint: Painter, partitions: int) -> DataFrame:

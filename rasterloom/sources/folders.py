@@ -28,7 +28,10 @@ from rasterloom.tasks import Record, map_records
 
 SECONDS_PER_TASK = 1.0
 
-_ENTRIES = "path string, pending boolean, is_folder boolean, length bigint, modification_time timestamp_ntz"
+_ENTRIES = (
+    "path string, pending boolean, is_folder boolean, "
+    "length bigint, modification_time timestamp_ntz"
+)
 _WILDCARD = re.compile(r"[*?\[{]")
 _CHOICE = re.compile(r"(.*?)\{([^{}]*)\}(.*)", re.DOTALL)
 
@@ -89,7 +92,9 @@ def _walk(
     def measured(path: str, info: fs.FileInfo | None = None) -> Iterator[Record]:
         info = info or filesystem.get_file_info(f"{base}/{path}")
         if info.is_file:
-            yield {"path": path, "pending": False, "length": info.size, "modification_time": info.mtime}
+            yield {
+                "path": path, "pending": False, "length": info.size, "modification_time": info.mtime
+            }
 
     def listed(folder: str, queue: deque[str]) -> Iterator[Record]:
         depth = folder.count("/") + 1 if folder else 0

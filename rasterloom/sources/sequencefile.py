@@ -18,12 +18,8 @@ VALUE_CLASS = "org.apache.hadoop.io.BytesWritable"
 
 # Version 6, the two class names, no compression and no metadata. A sync marker of 16 bytes follows,
 # and recurs between records after the escape.
-HEADER = b"SEQ\x06%c%s%c%s" % (
-    len(KEY_CLASS),
-    KEY_CLASS.encode(),
-    len(VALUE_CLASS),
-    VALUE_CLASS.encode(),
-) + bytes(6)
+_CLASS_NAMES = b"".join(bytes([len(name)]) + name.encode() for name in (KEY_CLASS, VALUE_CLASS))
+HEADER = b"SEQ\x06" + _CLASS_NAMES + bytes(6)
 SYNC_ESCAPE = b"\xff" * 4
 
 _SYNC_BYTES = 16
@@ -50,7 +46,7 @@ def _read_parts(parts: Iterator[Record], storage: Storage) -> Iterator[Record]:
         filesystem, path = storage.locate(part["uri"])
         with filesystem.open_input_stream(path, compression=None, buffer_size=8 << 20) as stream:
             if not stream.read(len(HEADER) + _SYNC_BYTES).startswith(HEADER):
-                raise ValueError(f"{part['uri']} is no uncompressed SequenceFile of names and bytes")
+                raise ValueError(f"{part['uri']} is not a plain SequenceFile of names and bytes")
             while opening := stream.read(4):
                 if opening == SYNC_ESCAPE:
                     stream.read(_SYNC_BYTES)

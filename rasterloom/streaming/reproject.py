@@ -23,7 +23,7 @@ from rasterloom.streaming.sink import drain, for_each_batch
 
 @dataclass(frozen=True)
 class FolderWatch:
-    """Runs ``job`` on the files that arrive below ``source``. Its progress is kept in ``folder``."""
+    """Runs ``job`` on the files that arrive below ``source``, with its progress in ``folder``."""
 
     source: str
     job: dated.DatedJob
@@ -43,7 +43,8 @@ class FolderWatch:
         """
 
         def store(files: DataFrame, batch_id: int) -> None:
-            self.manifest.merge(self.job.run(files.where(f"NOT ({PASSED_OVER})")).manifest, batch_id)
+            outcome = self.job.run(files.where(f"NOT ({PASSED_OVER})"))
+            self.manifest.merge(outcome.manifest, batch_id)
 
         arrivals = watch_folder(spark, self.source, self.files_per_batch)
         drain(for_each_batch(arrivals, self.folder, store))
@@ -81,9 +82,9 @@ def reproject_uploads(events: DataFrame, job: CollectionJob, folder: str) -> Dat
     """Warp the content of each ``put`` event once, and append it to a SequenceFile data set.
 
     Contents go to ``<folder>/spool`` as they are read, so only their addresses are deduplicated and
-    shuffled; a spooled file may expire once its batch is done. A batch is written to a hidden folder
-    that is then renamed, so readers see all of it or none. That takes a file system with atomic
-    renames, such as HDFS or NFS.
+    shuffled; a spooled file may expire once its batch is done. A batch is written to a hidden
+    folder that is then renamed, so readers see all of it or none. That takes a file system with
+    atomic renames, such as HDFS or NFS.
     """
     records = f"{full_uri(folder)}/records"
 

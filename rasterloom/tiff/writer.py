@@ -44,7 +44,8 @@ def encode_pieces(
     """Compress a window of whole blocks, or of any whole rows of a file of strips."""
     tiled, _, height, _ = profile.layout
     bottom = window.y + window.height
-    if tiled or (window.y % height == 0 and (bottom % height == 0 or bottom == profile.grid.height)):
+    ends_a_strip = bottom % height == 0 or bottom == profile.grid.height
+    if tiled or (window.y % height == 0 and ends_a_strip):
         indexes, blocks = zip(*encode_blocks(profile, window, pixels))
         yield Piece(indexes, list(map(len, blocks))), b"".join(blocks)
     else:

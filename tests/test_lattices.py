@@ -71,7 +71,8 @@ def clipped(polygon, axis, limit, sign):
 
 
 def area_of(polygon):
-    return abs(sum(p[0] * q[1] - q[0] * p[1] for p, q in zip(polygon, polygon[1:] + polygon[:1]))) / 2
+    edges = zip(polygon, polygon[1:] + polygon[:1])
+    return abs(sum(p[0] * q[1] - q[0] * p[1] for p, q in edges)) / 2
 
 
 def squares_under(shape):
@@ -104,7 +105,9 @@ def test_neighbours_on_a_lattice_fit_together_exactly(spark, tmp_path):
     pixels = noise((1, 30, 80), "uint8")
     files = {
         "west.tif": tiffs.build(pixels[..., :40], 4326, (STEP, 0, -110, 0, -STEP, 40), 0),
-        "east.tif": tiffs.build(pixels[..., 40:], 4326, (STEP, 0, -110 + 40 * STEP, 0, -STEP, 40), 0),
+        "east.tif": tiffs.build(
+            pixels[..., 40:], 4326, (STEP, 0, -110 + 40 * STEP, 0, -STEP, 40), 0
+        ),
         "ready.tif": tiffs.build(pixels, 5070, (30, 0, -1_200_030, 0, -30, 2_100_000), 0),
     }
     job = CollectionJob(resolution=30)

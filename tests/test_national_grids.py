@@ -51,12 +51,16 @@ def test_files_are_warped_between_systems_that_only_the_table_knows(spark, tmp_p
     statuses = "written", "written", "unplaced", "unreadable"
     assert_rows(outcome.manifest.select("path", "status"), zip(files, statuses))
 
-    CollectionJob("EPSG:20002", "bilinear", registry=registry).to_folder(listed, f"{tmp_path}/arrays")
+    CollectionJob(
+        "EPSG:20002", "bilinear", registry=registry
+    ).to_folder(listed, f"{tmp_path}/arrays")
     for path in list(files)[:2]:
         contents = [read_tree(tmp_path / folder)[path] for folder in ("sql", "arrays")]
         found, expected = map(tiffs.parse, contents)
         assert found.affine == pytest.approx(expected.affine) and found["tags"] == expected["tags"]
         np.testing.assert_array_equal(found.stored, expected.stored)
-        assert all(tiffs.read_fields(data)[1][34735][-4:] == (2048, 0, 1, 20002) for data in contents)
+        assert all(
+            tiffs.read_fields(data)[1][34735][-4:] == (2048, 0, 1, 20002) for data in contents
+        )
     with pytest.raises(ValueError, match="EPSG:20003"):
         reproject_by_table(listed, systems, 20003, f"{tmp_path}/never")

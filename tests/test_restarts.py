@@ -89,7 +89,9 @@ def test_dated_files(spark, tmp_path, crash_and_restart):
 
 def test_a_hidden_last_arrival_is_found_and_no_batch_lists_the_tree(spark, tmp_path, monkeypatch):
     listings, scan_files = [], reproject.scan_files
-    monkeypatch.setattr(reproject, "scan_files", lambda *args: listings.append(1) or scan_files(*args))
+    monkeypatch.setattr(
+        reproject, "scan_files", lambda *args: listings.append(1) or scan_files(*args)
+    )
     inbox = write_tree(tmp_path / "in", {f"2021.05.0{day}.tif": world(day) for day in (1, 2)})
     watch = reproject.FolderWatch(inbox, DatedJob(f"{tmp_path}/out"), f"{tmp_path}/job", 1)
     watch.catch_up(spark)

@@ -119,7 +119,8 @@ def test_regions_are_the_same_when_no_task_sees_the_whole_graph(spark, tables, r
 
 def test_a_few_cells_on_an_immense_grid_are_warped_at_once(spark):
     side = 2_000_000_000
-    header = 1, "a", None, "EPSG:5070", side, side, 1e-3, 0.0, 0.0, 0.0, -1e-3, 2e6, "uint8", 1, None
+    affine = 1e-3, 0.0, 0.0, 0.0, -1e-3, 2e6
+    header = 1, "a", None, "EPSG:5070", side, side, *affine, "uint8", 1, None
     rasters = describe_rasters(spark.createDataFrame([header], SCHEMAS["raster_headers"]))
     cells = [(1, 1, k * 10**7, side - 1 - k, float(k)) for k in range(100)]
     table = spark.createDataFrame(cells, SCHEMAS["raster_cells"])
@@ -127,11 +128,14 @@ def test_a_few_cells_on_an_immense_grid_are_warped_at_once(spark):
 
 
 def test_an_intricate_area_is_clipped_belt_by_belt(spark):
-    header = 1, "a", None, "EPSG:4326", 90, 90, 0.025, 0.0, -1.125, 0.0, -0.025, 1.125, "uint8", 1, None
+    affine = 0.025, 0.0, -1.125, 0.0, -0.025, 1.125
+    header = 1, "a", None, "EPSG:4326", 90, 90, *affine, "uint8", 1, None
     rasters = describe_rasters(spark.createDataFrame([header], SCHEMAS["raster_headers"]))
     cells = [(1, 1, px, py, 1.0) for px, py in product(range(90), repeat=2)]
     circle = np.exp(2j * np.pi * np.arange(4000) / 4000).tolist()
-    areas = spark.createDataFrame([(1, "", [(z.real, z.imag) for z in circle])], SCHEMAS["clip_areas"])
+    areas = spark.createDataFrame(
+        [(1, "", [(z.real, z.imag) for z in circle])], SCHEMAS["clip_areas"]
+    )
     found = clip.clip_cells(spark.createDataFrame(cells, SCHEMAS["raster_cells"]), rasters, areas)
     inside = [(px, py) for _, _, px, py, _ in cells if np.hypot(px - 44.5, py - 44.5) < 40]
     assert_rows(found.select("px", "py"), inside, key=2)
@@ -141,7 +145,8 @@ def test_any_number_of_classes_can_be_told_apart(spark):
     bands = "double(id % 2000) AS band_1", "0D AS band_2", "1D AS band_3"
     signatures = SideTable.of(spark.range(3000).selectExpr("int(id)", *bands), "signatures")
     spectra = spark.range(2000).selectExpr("id", *bands)
-    assert spectral.with_nearest_class(spectra, signatures).where("predicted_class = id").count() == 2000
+    classified = spectral.with_nearest_class(spectra, signatures)
+    assert classified.where("predicted_class = id").count() == 2000
 
 
 def test_regions_do_not_depend_on_the_block_size(spark, tables):
@@ -153,7 +158,9 @@ def test_regions_do_not_depend_on_the_block_size(spark, tables):
 @pytest.mark.parametrize("points_per_task", [20, 50_000])
 def test_blunders_of_a_crowded_raster_go_in_the_same_order(spark, monkeypatch, points_per_task):
     fits, fit_affines = [], georeference.fit_affines
-    monkeypatch.setattr(georeference, "fit_affines", lambda rows: fits.append(1) or fit_affines(rows))
+    monkeypatch.setattr(
+        georeference, "fit_affines", lambda rows: fits.append(1) or fit_affines(rows)
+    )
     random = np.random.default_rng(6)
     rows, expected = [], []
     for raster_id, count in ((1, 6000), (2, 9)):

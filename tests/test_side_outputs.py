@@ -29,14 +29,20 @@ def test_every_bad_file_is_on_the_quarantine_list(spark, tables):
 
 def test_each_daily_composite_is_stored_as_a_geotiff(spark, tables):
     days = rainfall.rain_daily_composite(spark, tables.folder)
-    files = {name: tiffs.parse(data) for name, data in read_tree(newest(spark, "composites")).items()}
+    files = {
+        name: tiffs.parse(data) for name, data in read_tree(newest(spark, "composites")).items()
+    }
     assert {file.outline() for file in files.values()} == {(72, 36, 5, -180, 90)}
     stored = [(name, *cell[1:]) for name, file in files.items() for cell in file.cells()]
-    assert_rows(days.selectExpr("concat(file_date, '.tif')", "px", "py", "mean_rate"), stored, key=3)
+    assert_rows(
+        days.selectExpr("concat(file_date, '.tif')", "px", "py", "mean_rate"), stored, key=3
+    )
 
 
 def test_accuracy_is_reported_on_labels_that_training_never_saw(spark, tables):
-    predicted = {row[:3]: row[3] for row in rows_of(analysis.classify_land_cover(spark, tables.folder))}
+    predicted = {
+        row[:3]: row[3] for row in rows_of(analysis.classify_land_cover(spark, tables.folder))
+    }
     hits = [
         predicted[raster["raster_id"], *cell] == point["land_class"]
         for point, raster, _, _, cell in tables.points_on_rasters

@@ -109,7 +109,8 @@ def test_an_object_too_large_to_move_is_still_published(tmp_path, monkeypatch):
 
 def test_a_data_set_in_a_bucket_reads_back_and_suits_hadoop(spark, tmp_path):
     records = [("", b""), ("é" * 200, b"x" * 300_000), ("a", b"1"), ("a", b"1")]
-    files, store = spark.createDataFrame(records, "path string, content binary"), Storage(None, str(tmp_path))
+    files = spark.createDataFrame(records, "path string, content binary")
+    store = Storage(bucket_root=str(tmp_path))
     write_sequencefile(files, "s3://bucket/first", storage=store)
     unfinished = {name: data for name, data in read_tree(tmp_path / "bucket/first").items() if data}
     folder = write_tree(tmp_path / "bucket/second", unfinished)
