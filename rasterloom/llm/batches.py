@@ -57,7 +57,9 @@ def replace_column(
     passed = rows.drop(column, *added.names).columns
 
     # Arrow functions cannot take every column name, so the others travel under their numbers.
-    numbered = rows.select(*(exact_column(name).alias(f"_{k}") for k, name in enumerate(passed)), column)
+    numbered = rows.select(
+        *(exact_column(name).alias(f"_{k}") for k, name in enumerate(passed)), column
+    )
 
     def convert_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, column, chunk_size):

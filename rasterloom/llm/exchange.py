@@ -98,7 +98,8 @@ def unpack(packed: bytes) -> np.ndarray:
     columns = np.zeros((n_columns, length), "<u8")
     body = _HEADER.size + 9 * n_columns
     planes = np.frombuffer(_decompressor.decompressobj().decompress(packed[body:]), np.uint8)
-    for values, (form, first) in zip(columns, struct.iter_unpack("<BQ", packed[_HEADER.size : body])):
+    formats = struct.iter_unpack("<BQ", packed[_HEADER.size : body])
+    for values, (form, first) in zip(columns, formats):
         values[:1] = first
         for plane in values[1:].view(np.uint8).reshape(-1, 8).T[: form & ~_AS_STEPS]:
             plane[:], planes = planes[: len(plane)], planes[len(plane) :]

@@ -21,9 +21,9 @@ def frequent_lines(
 ) -> DataFrame:
     """Find lines in more than ``max_pages`` pages and over ``max_share`` of their host's pages.
 
-    ``normalised`` is SQL for the form in which a ``line`` is compared, and ``weight`` SQL over both.
-    Blank lines are never frequent, and pages without a word do not count. Returns one row per page
-    that has frequent lines: ``page``, and ``found`` with their ascending ``numbers`` and their
+    ``normalised`` is SQL for the form in which a ``line`` is compared, and ``weight`` SQL over
+    both. Blank lines are never frequent, and pages without a word do not count. Returns one row per
+    page that has frequent lines: ``page``, and ``found`` with their ascending ``numbers`` and their
     total ``weight``.
     """
     pages = docs.select(_page_id(docs, host).alias("page"), _host_id(docs, host), "text")
@@ -58,8 +58,8 @@ def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: s
     """Match documents to :func:`frequent_lines`, as ``doc`` (all columns) and ``found``.
 
     ``measures`` are SQL over a document, evaluated before the join so that a caller who wants only
-    them and not the text never shuffles the text. ``found`` grows with the corpus and compresses too
-    well for its file size to bound a broadcast, so the join is the same at every size.
+    them and not the text never shuffles the text. ``found`` grows with the corpus and compresses
+    too well for its file size to bound a broadcast, so the join is the same at every size.
     """
     keyed = docs.select(
         _page_id(docs, host).alias("page"),

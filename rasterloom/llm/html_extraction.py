@@ -39,7 +39,9 @@ _COPY_SHARE = 0.9
 Outline = dict[str, Any]
 
 
-def extract_main_text(pages: DataFrame, neighbours_per_side: int = NEIGHBOURS_PER_SIDE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, neighbours_per_side: int = NEIGHBOURS_PER_SIDE
+) -> DataFrame:
     """The article of each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url``, ``text`` (the blocks, joined by blank lines), ``n_chars``, and
@@ -58,14 +60,18 @@ def extract_main_text(pages: DataFrame, neighbours_per_side: int = NEIGHBOURS_PE
             yield batch["page"], [shared_lines(*pair, 2 * neighbours_per_side) for pair in pairs]
 
     keyed = pages.selectExpr("struct(page_id, url, xxhash64(html) AS html_hash) AS page", "html")
-    outlines = StagedTable(replace_column(keyed, "html", _outline, _OUTLINE, _CHUNK_BYTES), "outlines")
+    outlines = StagedTable(
+        replace_column(keyed, "html", _outline, _OUTLINE, _CHUNK_BYTES), "outlines"
+    )
     paired = _with_neighbours(outlines.rows, neighbours_per_side)
     schema = f"page {keyed.schema['page'].dataType.simpleString()}, shared array<int>"
     found = map_batches(paired, difference, schema).where("size(shared) > 0")
     deletions = StagedTable(found, "shared-lines")
     outlines.drop()
 
-    candidates = replace_column(keyed, "html", _candidate_lines, "lines array<string>", _CHUNK_BYTES)
+    candidates = replace_column(
+        keyed, "html", _candidate_lines, "lines array<string>", _CHUNK_BYTES
+    )
     matched = candidates.join(deletions.rows, "page", "left")
     texts = matched.withColumn("shared", F.coalesce("shared", F.array())).selectExpr(
         "page.page_id",
@@ -118,7 +124,9 @@ def _with_neighbours(outlines: DataFrame, per_side: int) -> DataFrame:
     along_host = Window.partitionBy("block", "host").orderBy("ordinal")
     steps = [step for step in range(-per_side, per_side + 1) if step]
     nearest = F.array(*(F.lag("outline", step).over(along_host) for step in steps))
-    paired = blocks.withColumn("neighbours", nearest).where(f"block = ordinal div {_PAGES_PER_BLOCK}")
+    paired = blocks.withColumn("neighbours", nearest).where(
+        f"block = ordinal div {_PAGES_PER_BLOCK}"
+    )
     return paired.select("page", "outline", F.array_compact("neighbours").alias("neighbours"))
 
 

@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), and scoring by it."""
+"""Scoring by an interpolated modified Kneser-Ney language model (Chen and Goodman, 1998)."""
 
 from __future__ import annotations
 
@@ -145,7 +145,9 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> tuple[np
     shards = spark.range(max(table.n_shards for table in tables))
     tallies = map_batches(shards, tally, "number int, n bigint, entries bigint")
     capped = tallies.selectExpr("*", "least(n, 5) AS capped")
-    summed = aggregate(capped, ["number", "capped"], entries="sum(entries)", total="sum(n * entries)")
+    summed = aggregate(
+        capped, ["number", "capped"], entries="sum(entries)", total="sum(n * entries)"
+    )
     entries, totals = np.zeros((len(tables), 6), np.int64), np.zeros(len(tables), np.int64)
     for row in summed.collect():
         entries[row.number, row.capped] = row.entries

@@ -93,7 +93,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     grouped = aggregate(
         placed,
         ["sequence_id"],

@@ -21,7 +21,7 @@ _SHORT_PIECE = 48
 
 
 class Encoder:
-    """Encodes batches of texts. A piece that occurs twice in a batch is cached while there is room."""
+    """Encodes batches of texts. A piece that recurs in a batch is cached while there is room."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary

@@ -59,7 +59,9 @@ def quantise(rows: DataFrame, key: str, column: str, scale: int) -> DataFrame:
     scaled = f"transform(`{column}`, x -> {scale}D * double(x))"
     square = f"aggregate({scaled}, 0D, (total, x) -> total + (abs(x) + 1) * (abs(x) + 1))"
     usable = rows.where(f"`{key}` IS NOT NULL AND {square} < 9e18")
-    return usable.selectExpr(f"bigint(`{key}`) AS id", f"transform({scaled}, x -> floor(x)) AS vector")
+    return usable.selectExpr(
+        f"bigint(`{key}`) AS id", f"transform({scaled}, x -> floor(x)) AS vector"
+    )
 
 
 def build_index(vectors: DataFrame, lane_size: int = LANE_SIZE) -> PivotIndex:

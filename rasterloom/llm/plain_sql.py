@@ -8,7 +8,8 @@ WITH docs AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
+    SELECT doc_id, place,
+           word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
     FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE three IS NOT NULL
@@ -80,7 +81,8 @@ WITH vectors AS MATERIALIZED (
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """

@@ -111,7 +111,8 @@ def repeated_spans(
 
     ``regions`` (``doc_id``, ``text_hash``, ``start``, ``bytes``) are at least ``length`` long and
     hold about ``n_bytes`` together; less is shuffled if similar ones are adjacent. Returns the
-    spans that those strings cover, which may overlap: ``doc_id``, ``text_hash``, ``start``, ``end``.
+    spans that those strings cover, which may overlap: ``doc_id``, ``text_hash``, ``start``,
+    ``end``.
     """
     n_ranges = min(bucket_count(regions.sparkSession, n_bytes, 2 * positions_per_task), _MAX_RANGES)
     sample_rate = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_bytes, 1))

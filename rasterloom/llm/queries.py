@@ -1,4 +1,4 @@
-"""Each operator applied, with its default parameters, to a whole table in a folder of Parquet tables.
+"""Each operator applied, with its default parameters, to a whole Parquet table in a folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id,
 embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Bulky

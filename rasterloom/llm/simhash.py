@@ -58,12 +58,14 @@ def drop_near_duplicates(
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))"
     chosen = aggregate(members, ["component"], first=first)
     keepers = StagedTable(chosen.selectExpr("struct(first.doc_id, first.text_hash) AS key"), "kept")
-    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS key", "struct(*) AS doc")
+    keyed = docs.selectExpr(
+        "struct(doc_id, xxhash64(text) AS text_hash) AS key", "struct(*) AS doc"
+    )
     return keyed.join(keepers.rows, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Replace ``text`` by ``fingerprint``. Spark hashes the shingles, and NumPy counts the votes."""
+    """Replace ``text`` by ``fingerprint``. Spark hashes the shingles; NumPy counts the votes."""
     shingle = ", ".join(f"get(w, i + {k})" for k in range(shingle_words))
     hashes = f"""if(size(w) = 0, array(), transform(
         sequence(0, greatest(size(w) - {shingle_words}, 0)),

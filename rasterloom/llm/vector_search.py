@@ -45,7 +45,9 @@ _HITS = "query_id bigint, vec_id bigint, score bigint"
 # Bounds are computed in floating point, and are widened by this share of the squared norms.
 _ROUNDING_SLACK = 1e-6
 
-Route = Callable[[Pivots, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[int, int, np.ndarray]]]
+Route = Callable[
+    [Pivots, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[int, int, np.ndarray]]
+]
 
 
 class Lane(NamedTuple):
@@ -58,12 +60,12 @@ class Lane(NamedTuple):
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
-    """The ``k`` highest inner products of each of ``queries`` (``id``, ``vector``), or all if fewer.
+    """The ``k`` highest inner products for each of ``queries`` (``id``, ``vector``).
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
-    With ``skip_own_id`` a query never finds the row with its own id. Of queries that share an id,
-    the least vector counts. Missing components are zeros, other columns are ignored, and an empty
-    index or no queries give an empty result.
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. An
+    index of fewer rows gives them all. With ``skip_own_id`` a query never finds the row with its
+    own id. Of queries that share an id, the least vector counts. Missing components are zeros,
+    other columns are ignored, and an empty index or no queries give an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -74,7 +76,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = Fa
     bounded = asked.join(floors.withColumnRenamed("query_id", "id"), "id", "left")
     hits = _visit(index, bounded, _to_promising_lanes, k, skip_own_id)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 
@@ -125,7 +129,7 @@ def expand_annuli(
 def _visit(
     index: PivotIndex, queries: DataFrame, route: Route, k: int, skip_own_id: bool
 ) -> DataFrame:
-    """Send queries along ``route``, and return each one's best ``k`` hits in every lane it meets."""
+    """Send queries along ``route``, and return each one's best ``k`` hits in every lane."""
     shared = queries.sparkSession.sparkContext.broadcast(index.pivots)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

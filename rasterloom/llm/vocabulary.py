@@ -75,7 +75,9 @@ class Vocabulary:
     ) -> Vocabulary:
         by_id = {token_id: token for token, token_id in ids.items()}
         tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)], pa.binary())
-        table = [(ids[left] << 32 | ids[right], rank, ids[left + right]) for left, right, rank in rules]
+        table = [
+            (ids[left] << 32 | ids[right], rank, ids[left + right]) for left, right, rank in rules
+        ]
         pairs, ranks, results = np.array(sorted(table), np.int64).reshape(-1, 3).T
         merged = np.zeros(ranks.max(initial=0) + 1, np.int32)
         merged[ranks] = results

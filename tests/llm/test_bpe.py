@@ -54,7 +54,9 @@ def test_every_code_point_is_encoded_as_the_library_does():
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_short_long_and_cached_pieces(name):
-    texts = [unit * n for unit in ("a", "the", "=", " ", "0", "日本") for n in (1, 7, 16, 48, 49, 700)]
+    texts = [
+        unit * n for unit in ("a", "the", "=", " ", "0", "日本") for n in (1, 7, 16, 48, 49, 700)
+    ]
     texts += [prose(1, 400).replace(" ", ""), *filter(None, ODD_TEXTS)]
     encoder = Encoder(vocabulary(name))
     for batch in (texts * 2, texts[::-1], [""]):
@@ -66,7 +68,9 @@ def test_query_matches_the_library(spark, corpus, texts):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = ((doc_id, text or "", library().encode_ordinary(text or "")) for doc_id, text in texts)
+    encoded = (
+        (doc_id, text or "", library().encode_ordinary(text or "")) for doc_id, text in texts
+    )
     result = queries.token_round_trip(spark, corpus)
     assert bag(result) == Counter(
         (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text))
@@ -89,7 +93,9 @@ def test_round_trip_and_offsets_of_odd_rows(spark):
 
 
 def test_unknown_and_missing_ids_spell_nothing(spark):
-    ids = spark.createDataFrame([(1, None), (2, [64, None, -1, 10**6, 65])], "n int, ids array<int>")
+    ids = spark.createDataFrame(
+        [(1, None), (2, [64, None, -1, 10**6, 65])], "n int, ids array<int>"
+    )
     assert bag(decode_ids(ids, vocabulary()), "n", "decoded") == {(1, b""): 1, (2, b"ab"): 1}
 
 

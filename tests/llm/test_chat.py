@@ -19,7 +19,9 @@ def plain_views(rows, turns_per_part=512):
     for conv_id, turns in conversations.items():
         for speaker in {name for *_, name, _ in turns} - {"system"}:
             for number, (*_, name, said) in enumerate(sorted(turns)):
-                text, spans = views.get(key := (conv_id, speaker, number // turns_per_part), ("", []))
+                text, spans = views.get(
+                    key := (conv_id, speaker, number // turns_per_part), ("", [])
+                )
                 role = {"system": "system", speaker: "assistant"}.get(name, f"user name={name}")
                 start = len(text := f"{text}<|im_start|>{role}\n")
                 end = len(text := f"{text}{said}<|im_end|>")
@@ -36,14 +38,18 @@ def views_of(result):
 
 
 def test_query_matches_plain_rendering(spark, corpus):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{corpus}/conversations.parquet").to_pylist()]
+    rows = [
+        tuple(row.values()) for row in pq.read_table(f"{corpus}/conversations.parquet").to_pylist()
+    ]
     result = queries.chat_perspectives(spark, corpus)
     assert views_of(result) == plain_views(rows)
     assert not any(word in final_plan(result) for word in ("Python", "Arrow", "Pandas"))
 
 
 def test_three_speakers_with_another_template(spark):
-    rows = [(1, 0, "rules", "Be brief"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Hey"), (1, 3, "cy", "Yo")]
+    rows = [
+        (1, 0, "rules", "Be brief"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Hey"), (1, 3, "cy", "Yo")
+    ]
     template = ChatTemplate("# ", "{name}: ", "me: ", ".", " ", system_role="rules")
     assert views_of(rotate_perspectives(spark.createDataFrame(rows, TURNS), template)) == {
         (1, "ann", 0): ("# Be brief. me: Hi 🙂. bo: Hey. cy: Yo. ", [(16, 21)]),

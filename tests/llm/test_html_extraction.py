@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +30,9 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
     lengths = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, a in enumerate(ours):
         for j, b in enumerate(theirs):
-            lengths[i + 1][j + 1] = max(lengths[i][j] + (a == b), lengths[i][j + 1], lengths[i + 1][j])
+            lengths[i + 1][j + 1] = max(
+                lengths[i][j] + (a == b), lengths[i][j + 1], lengths[i + 1][j]
+            )
     matched, rest = common_subsequence(ours, theirs), iter(theirs)
     assert matched == sorted(set(matched)) and len(matched) == lengths[-1][-1]
     assert all(ours[index] in rest for index in matched)
@@ -42,11 +45,23 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->text', ["text"]),
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f", ["x"]),
         ('<p class="cookie-notice">c<p>x<div id="userComments"><article>c</article></div>', ["x"]),
-        ("<p>out</p><article><header><h1>T</h1></header><p>x<footer>f</footer></article>", ["T", "x"]),
+        (
+            "<p>out</p><article><header><h1>T</h1></header><p>x<footer>f</footer></article>",
+            ["T", "x"],
+        ),
         ('<form class="page"><div>out</div><main><p>the body</p></main></form>', ["the body"]),
-        ('<div class="has-sidebar"><p hidden>h</p><p>x <span class="ad">ad</span>y</p></div>', ["x y"]),
-        ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>See <a href="/">it</a>', ["See it"]),
-        ("<p>a long body text, not marked up</p><article>more</article>", ["a long body text, not marked up", "more"]),
+        (
+            '<div class="has-sidebar"><p hidden>h</p><p>x <span class="ad">ad</span>y</p></div>',
+            ["x y"],
+        ),
+        (
+            '<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>See <a href="/">it</a>',
+            ["See it"],
+        ),
+        (
+            "<p>a long body text, not marked up</p><article>more</article>",
+            ["a long body text, not marked up", "more"],
+        ),
         ("</div></p><![odd[ x ]]><table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
     ],
 )
@@ -67,11 +82,17 @@ def test_query_returns_each_article(spark, corpus):
 def test_differencing_removes_each_sections_template_on_a_large_host(spark, scattered):
     sections = "news", "shop", "wiki"
     rows = [
-        (n, f"http{'s' * (n % 2)}://Big.example/{sections[n % 3]}/{n}", unmarked(sections[n % 3], prose(n, 9)))
+        (
+            n,
+            f"http{'s' * (n % 2)}://Big.example/{sections[n % 3]}/{n}",
+            unmarked(sections[n % 3], prose(n, 9)),
+        )
         for n in range(900)
     ]
     result = extract_main_text(spark.createDataFrame(rows, PAGES))
-    assert bag(result, "page_id", "text", "n_shared_lines") == {(n, prose(n, 9), 2): 1 for n in range(900)}
+    assert bag(result, "page_id", "text", "n_shared_lines") == {
+        (n, prose(n, 9), 2): 1 for n in range(900)
+    }
 
 
 def test_copies_lone_pages_and_odd_rows(spark):
@@ -88,7 +109,7 @@ def test_copies_lone_pages_and_odd_rows(spark):
         *((n, f"http://b.example/{n}", inline(prose(n, 5))) for n in range(10, 15)),
     ]
     result = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGES)))
-    found = {(page_id, tuple(text.split("\n\n"))): n for (page_id, text), n in bag(result, "page_id", "text").items()}
+    found = Counter((row.page_id, tuple(row.text.split("\n\n"))) for row in result.collect())
     assert sum(found.values()) == len(rows)
     assert found[1, tuple(story)] == 2
     assert found.keys() >= {

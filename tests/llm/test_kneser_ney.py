@@ -30,7 +30,9 @@ class PlainModel:
             counts = Counter(gram[1:] for gram in counts)
         for context, seen in self.followers.items():
             discounts = self.discounts[len(context) + 1]
-            self.sums[context] = sum(seen.values()), sum(discounts[min(c, 3)] for c in seen.values())
+            self.sums[context] = sum(seen.values()), sum(
+                discounts[min(c, 3)] for c in seen.values()
+            )
 
     @staticmethod
     def tokens(text):
@@ -130,4 +132,6 @@ def test_hash_arrays_find_exactly_what_they_hold(tmp_path):
 def test_empty_table(spark):
     model = train_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
-    assert_scores(score_texts(documents(spark, [(0, "a b")]), model).collect(), ["a b"], PlainModel([]))
+    assert_scores(
+        score_texts(documents(spark, [(0, "a b")]), model).collect(), ["a b"], PlainModel([])
+    )

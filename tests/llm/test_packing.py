@@ -65,7 +65,9 @@ def test_odd_rows_in_several_pools(spark, scattered):
     exactly = [" a" * n for n in (30, 31, 32, 63, 64)]
     rows = [*enumerate([*ODD_TEXTS, *exactly, prose(1, 20_000)]), *[(None, "tie")] * 40]
     pieces = cut_pieces(with_clashing_columns(documents(spark, rows)), vocabulary(), 32)
-    placed = place_pieces(pieces.selectExpr("*", "0 AS row_id", "0 AS offset"), 32, pieces_per_pool=20)
+    placed = place_pieces(
+        pieces.selectExpr("*", "0 AS row_id", "0 AS offset"), 32, pieces_per_pool=20
+    )
     assert bag(placed, *pieces.columns) == Counter(plain_pieces(rows, 32))
     in_order = placed.orderBy("offset").collect()
     sequence_lengths(in_order, 32)

@@ -31,7 +31,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path)
 
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark):
     rows = [*enumerate(ODD_TEXTS), *[(50, prose(1, 60))] * 2, (None, prose(2, 30_000))]
-    docs = with_clashing_columns(table(spark, rows).union(spark.createDataFrame([[None] * 5], DOCUMENTS)))
+    docs = with_clashing_columns(
+        table(spark, rows).union(spark.createDataFrame([[None] * 5], DOCUMENTS))
+    )
     *filters, (_, pack) = corpus_pipeline.STAGES
     counts = []
     for _, stage in filters:

@@ -22,7 +22,9 @@ from tests.llm.support import (
 def plain_fingerprint(text):
     words = words_of(lowered(text))
     starts = range(max(len(words) - 2, bool(words)))
-    hashes = np.uint64([xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in starts])
+    hashes = np.uint64(
+        [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in starts]
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

@@ -29,7 +29,13 @@ def brute_force(rows, length=50):
 
 def assert_exact(result, rows, length):
     found = Counter(
-        (row.doc_id, tuple(map(tuple, row.spans)), row.n_removed, bytes(row.kept_bytes), row.text or "")
+        (
+            row.doc_id,
+            tuple(map(tuple, row.spans)),
+            row.n_removed,
+            bytes(row.kept_bytes),
+            row.text or "",
+        )
         for row in result.collect()
     )
     assert found == Counter(
@@ -48,7 +54,8 @@ def test_query_matches_brute_force(spark, corpus, texts):
     expected = Counter()
     for doc_id, spans, runs in brute_force(texts):
         kept, removed = b"".join(runs), sum(end - start for start, end in spans)
-        expected[doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()] += 1
+        digest = hashlib.sha256(kept).hexdigest()
+        expected[doc_id, len(kept) + removed, removed, len(spans), digest] += 1
     assert bag(queries.repeated_substrings(spark, corpus)) == expected
     assert sum(row[2] > 0 for row in expected) > 100
 
@@ -92,7 +99,11 @@ def test_other_lengths_on_a_small_alphabet(spark, length):
 
 def test_doubling_alone_decides_without_the_filter(spark):
     regions = spark.createDataFrame(
-        [(1, 0, 0, b"the quick brown fox"), (2, 0, 100, b"a quick brown dog"), (3, 0, 0, b"x" * 12)],
+        [
+            (1, 0, 0, b"the quick brown fox"),
+            (2, 0, 100, b"a quick brown dog"),
+            (3, 0, 0, b"x" * 12),
+        ],
         "doc_id bigint, text_hash bigint, start bigint, bytes binary",
     )
     assert bag(repeated_spans(regions, 48, 12).rows) == {(2, 0, 101, 114): 1}

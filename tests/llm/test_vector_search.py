@@ -40,7 +40,9 @@ def test_bounds_stop_the_expansion_early():
     distances = np.linalg.norm(vectors - vectors[0], axis=1)
     order = np.argsort(distances)
     lane = Lane(vectors[0].astype(float), order, distances[order], vectors[order])
-    opened = list(expand_annuli(lane, np.array([-1]), vectors[900:901], np.array([-(2**63)]), 3, False))
+    opened = list(
+        expand_annuli(lane, np.array([-1]), vectors[900:901], np.array([-(2**63)]), 3, False)
+    )
     assert len(opened) <= 2
     assert np.hstack(opened)[2].max() == (vectors @ vectors[900]).max()
 
