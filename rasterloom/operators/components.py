@@ -29,8 +29,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     ship_package(edges.sparkSession)
     stars = _contract(edges.selectExpr("src AS node", "dst AS component"), edges_in_memory)
     while True:
-        by_node = stars.repartition("node").sortWithinPartitions("node")
-        stars = checkpoint(_contract(by_node, edges_in_memory))
+        stars = checkpoint(_contract(stars.repartition("node"), edges_in_memory))
         if _are_disjoint(stars):
             return stars
         stars = _skip_centres(stars)
@@ -49,7 +48,10 @@ def label_graph(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
 
 
 def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Afterwards a node has one edge per load at most, which also makes it safe to shuffle by."""
+    """Afterwards a node has one edge per load at most, which also makes it safe to shuffle by.
+
+    The sort gives a retried task the same loads, and so the same stars.
+    """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ends in _loads(batches, edges_in_memory):
@@ -58,7 +60,8 @@ def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
             leaves = nodes != centres
             yield pa.record_batch({"node": nodes[leaves], "component": centres[leaves]})
 
-    return edges.mapInArrow(to_stars, "node bigint, component bigint")
+    in_order = edges.sortWithinPartitions("node", "component")
+    return in_order.mapInArrow(to_stars, "node bigint, component bigint")
 
 
 def _loads(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:

@@ -28,7 +28,10 @@ DEFAULT_PARTITIONS = 250
 LARGEST_RECORD = 2**31 - 1
 
 _FINISHED = "_SUCCESS"
-_PART = re.compile(r"part-[0-9]{5,}")
+
+# The ending tells this library's unfinished work from anybody else's part files.
+_PART_NAME = "part-{:05d}-rasterloom"
+_PART = re.compile("part-[0-9]+-rasterloom")
 
 
 def require_unused(destination: str, storage: Storage = DEFAULT_STORAGE) -> list[str]:
@@ -105,7 +108,7 @@ def _store_records(
     folder, sync = storage.prepare(destination), uuid.uuid4().bytes
 
     def store(partition: Iterator[Record]) -> list[Record]:
-        uri, receipts = f"{folder}/part-{TaskContext.get().partitionId():05d}", []
+        uri, receipts = f"{folder}/{_PART_NAME.format(TaskContext.get().partitionId())}", []
 
         def stream() -> Iterator[bytes]:
             yield HEADER + sync
@@ -127,7 +130,7 @@ def _store_records(
     written = confirm(map_records(rows, store, RECEIPT))
     if leftovers or not written.count:
         used = {row.uri for row in written.files.select("uri").distinct().collect()}
-        for uri in {f"{folder}/{name}" for name in ["part-00000", *leftovers]} - used:
+        for uri in {f"{folder}/{name}" for name in [_PART_NAME.format(0), *leftovers]} - used:
             storage.write(uri, [HEADER + sync])
     storage.write(f"{folder}/{_FINISHED}", [])
     return written
