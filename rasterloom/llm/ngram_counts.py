@@ -9,20 +9,20 @@ context is never a hot key. Nothing is pruned.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasterloom.llm.arrays import Ragged, expand_ranges, scramble, sum_by
 from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.exchange import DEALT, bucket_count, deal, pack, per_bucket, records_of
 from rasterloom.llm.hash_arrays import HashArrays
-from rasterloom.llm.staging import freeing_shuffles
+from rasterloom.llm.staging import StagedTable
 
 CHUNK_BYTES = 4 << 20
 
@@ -36,6 +36,9 @@ _FIRST_WORD_ID = 2
 
 _TEXT_BYTES_PER_SHARD = 5 << 20
 
+# A stored order is shuffled in this many waves, so that it is never on disk twice over.
+_WAVES = 4
+
 
 def count_ngrams(texts: DataFrame, folder: str, order: int) -> tuple[HashArrays, list[HashArrays]]:
     """Write the word table (count and id) and the tables of the orders 0 to ``order``."""
@@ -45,18 +48,29 @@ def count_ngrams(texts: DataFrame, folder: str, order: int) -> tuple[HashArrays,
     n_word_shards = bucket_count(spark, n_bytes, 4 * _TEXT_BYTES_PER_SHARD)
     words = HashArrays(f"{folder}/words", n_word_shards, width=2, compact=False)
     tables = [
-        HashArrays(f"{folder}/order-{n}", n_shards if n else 1, N_COUNTERS if n < order else 1, True)
+        HashArrays(
+            f"{folder}/order-{n}",
+            n_shards if n else 1,
+            N_COUNTERS if n < order else 1,
+            compact=True,
+        )
         for n in range(order + 1)
     ]
 
-    seen = _with_every_shard(map_batches(texts, partial(_deal_words, words), DEALT), words, 2)
-    _run(per_bucket(seen, words.n_shards, partial(_store_words, words), DEALT))
-
-    dealt = map_batches(texts, partial(_deal_ngrams, words, tables), DEALT)
-    for n, table in reversed(list(enumerate(tables))):
-        dealt = _with_every_shard(dealt, table, n + table.width)
-        dealt = per_bucket(dealt, table.n_shards, partial(_store_order, tables, n), DEALT)
-    _run(dealt)
+    seen = map_batches(texts, partial(_deal_words, words), DEALT)
+    seen = _with_every_shard(seen, range(words.n_shards), 2)
+    writers = per_bucket(seen, words.n_shards, partial(_store_words, words), DEALT)
+    StagedTable(writers, "words").drop()
+
+    waves, stored = [map_batches(texts, partial(_deal_ngrams, words, tables), DEALT)], []
+    for n in range(order, -1, -1):
+        consumed, stored = stored, [_count_wave(tables, n, k, waves) for k in range(len(waves))]
+        for table in consumed:
+            table.drop()
+        below = reduce(DataFrame.union, (table.rows for table in stored))
+        n_waves = _wave_count(spark, tables[n - 1])
+        waves = [below.where(F.col("wave") == k).drop("wave") for k in range(n_waves)]
+    stored[0].drop()
     return words, tables
 
 
@@ -121,6 +135,21 @@ def _deal_ngrams(
         yield _deal_sums(tables[-1], ngrams, [np.ones(len(ids.values))])
 
 
+def _count_wave(tables: list[HashArrays], n: int, wave: int, waves: list[DataFrame]) -> StagedTable:
+    """Write one wave of the shards of order ``n``, and store their records for the order below."""
+    table, below, spark = tables[n], tables[n - 1], waves[wave].sparkSession
+    first, after = (-(-k * table.n_shards // len(waves)) for k in (wave, wave + 1))
+    dealt = _with_every_shard(waves[wave], range(first, after), n + table.width)
+    sent = per_bucket(dealt, after - first, partial(_store_order, tables, n), DEALT)
+    next_wave = F.expr(f"int({_wave_count(spark, below)}L * bucket div {below.n_shards})")
+    return StagedTable(sent.withColumn("wave", next_wave), "ngrams", partition_by="wave")
+
+
+def _wave_count(spark: SparkSession, table: HashArrays) -> int:
+    """As many waves as can each keep all cores busy, up to ``_WAVES``."""
+    return max(min(_WAVES, table.n_shards // spark.sparkContext.defaultParallelism), 1)
+
+
 def _store_order(tables: list[HashArrays], n: int, rows: pa.Table) -> Iterator[Columns]:
     """Write one shard of order ``n``, and send what it adds to the counters of the order below.
 
@@ -146,14 +175,8 @@ def _deal_sums(table: HashArrays, ngrams: list[np.ndarray], amounts: list[np.nda
     return deal(table.shard_of(ngram_hashes(ngrams, len(totals[0]))), *ngrams, *totals)
 
 
-def _with_every_shard(dealt: DataFrame, table: HashArrays, n_columns: int) -> DataFrame:
+def _with_every_shard(dealt: DataFrame, shards: range, n_columns: int) -> DataFrame:
     """Add a row without records for each shard, so that even an empty one gets its file."""
+    numbers = dealt.sparkSession.range(shards.start, shards.stop, numPartitions=1)
     nothing = pack(*np.empty((n_columns, 0)))
-    shards = dealt.sparkSession.range(table.n_shards, numPartitions=1)
-    return dealt.union(shards.select(F.col("id").cast("int"), F.lit(nothing)))
-
-
-def _run(writers: DataFrame) -> None:
-    """Run tasks that write files and return no rows."""
-    with freeing_shuffles(writers.sparkSession):
-        writers.collect()
+    return dealt.union(numbers.select(F.col("id").cast("int"), F.lit(nothing)))

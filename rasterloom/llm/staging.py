@@ -24,11 +24,11 @@ class StagedTable:
     as soon as the next step is stored, so a long job holds only about two steps on disk.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str) -> None:
+    def __init__(self, rows: DataFrame, purpose: str, partition_by: str | None = None) -> None:
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, purpose)
         with freeing_shuffles(self._spark):
-            rows.write.parquet(self._folder, compression="zstd")
+            rows.write.parquet(self._folder, partitionBy=partition_by, compression="zstd")
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
     def drop(self) -> None:
