@@ -40,7 +40,7 @@ class QualityRules:
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Judge every row of ``docs`` (``text`` and ``host``), and remove frequent lines from ``text``.
+    """Assess every row of ``docs`` (``text`` and ``host``), and cut frequent lines from ``text``.
 
     Adds, replacing input columns of the same names:
 

@@ -57,7 +57,9 @@ def candidate_regions(texts: DataFrame, min_length: int) -> DataFrame:
         ends = ends._replace(values=ends.values + min_length - 1)
         yield doc_id[examples].view(np.int64), starts.to_lists(), ends.to_lists()
 
-    shared = per_bucket(map_batches(texts, send_anchors, DEALT), n_buckets, keep_shared, DEALT)
+    # Where a record goes depends on its chunk, so a retried task must form the same chunks.
+    anchors = map_batches(texts.sortWithinPartitions("doc_id", "bytes"), send_anchors, DEALT)
+    shared = per_bucket(anchors, n_buckets, keep_shared, DEALT)
     schema = "doc_id bigint, starts array<bigint>, ends array<bigint>"
     return per_bucket(shared, n_buckets, join_windows, schema)
 
