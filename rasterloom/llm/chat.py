@@ -1,17 +1,18 @@
 """Chat formatting by perspective rotation: each participant in turn is the assistant.
 
-Everything here is Spark SQL; no Python runs on the executors.
+Everything here is Spark SQL; no Python runs on the executors. Conversations are divided and their
+speakers found from keys alone. The texts are gathered once, and only then copied per perspective.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rasterloom.functions.sql import aggregate, assign, quote
-from rasterloom.llm.staging import with_ordinal
+from rasterloom.functions.sql import aggregate, compute, quote
+from rasterloom.llm.staging import StagedTable, with_ordinal
 from rasterloom.operators.skew import balanced_join, lookup_join
 from rasterloom.runtime import checkpoint
 
@@ -47,50 +48,66 @@ def rotate_perspectives(
     like a marker cannot shift them. A conversation of more than ``turns_per_part`` turns comes in
     several parts, whose texts join up to the whole; no task ever holds more than one part of it.
 
-    Turns are ordered by ``turn`` (null last), then by speaker and text. Repeated rows count once. A
-    null or blank role is the speaker ``unknown``, a null text is empty, and the rows without a
-    ``conv_id`` form one conversation. One with only system turns has no perspective and gives no
-    row, as does an empty table. Texts are never shortened, and other columns are ignored.
+    Turns are ordered by ``turn`` (null last), then by speaker and a hash of the text. Repeated rows
+    count once. A null or blank role is the speaker ``unknown``, a null text is empty, and the rows
+    without a ``conv_id`` form one conversation. One with only system turns has no perspective and
+    gives no row, as does an empty table. Texts are never shortened, and other columns are ignored.
     """
-    numbered = _number_turns(turns, turns_per_part)
-    is_system = f"name = {quote(template.system_role)}"
-    speakers = numbered.where(f"NOT {is_system}").selectExpr("conversation", "name AS speaker")
-    views = balanced_join(numbered, speakers.distinct(), ["conversation"], "part", "speaker")
-
-    user = ", name, ".join(map(quote, template.user.split("{name}")))
-    rendered = assign(
-        views,
-        header=f"""CASE WHEN {is_system} THEN {quote(template.system)}
-            WHEN name = speaker THEN {quote(template.assistant)} ELSE concat({user}) END""",
-        said=f"concat(text, {quote(template.end)})",
-        shown=f"concat(header, said, {quote(template.separator)})",
+    named = rf"coalesce(nullif(trim(regexp_replace(role, r'\s+', ' ')), ''), '{UNKNOWN_SPEAKER}')"
+    cleaned = turns.selectExpr("conv_id", "turn", f"{named} AS name", "coalesce(text, '') AS text")
+
+    # The keys are structs so that a null id or turn joins like any other.
+    keyed = cleaned.selectExpr(
+        "struct(conv_id) AS conversation",
+        "struct(turn IS NULL AS unnumbered, turn, name, xxhash64(text) AS text_hash) AS place",
+        "text",
     )
-    view = ["conversation", "speaker", "part"]
-    so_far = Window.partitionBy(*view).orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rendered.withColumn("end", F.sum(F.length("shown")).over(so_far) - len(template.separator))
-    span = "struct(end - length(said) AS start, end)"
-    dialogues = aggregate(
-        placed,
-        view,
-        n_turns="count(*)",
-        text="concat_ws('', sort_array(collect_list(struct(ordinal, shown))).shown)",
-        loss_spans=f"sort_array(collect_list(if(name = speaker, {span}, NULL)))",
-        n_loss_chars="sum(if(name = speaker, length(said), 0))",
+    keys = checkpoint(keyed.drop("text").distinct())
+    later = _later_parts(keys, turns_per_part)
+    speakers = keys.selectExpr("conversation", "place.name AS speaker").distinct()
+    parts = later.drop("place").union(keys.selectExpr("conversation", "0L")).distinct()
+    participants = speakers.where(F.col("speaker") != template.system_role)
+    views = balanced_join(parts, participants, ["conversation"], "part", "speaker")
+
+    gathered = aggregate(
+        keyed.join(later, ["conversation", "place"], "left").fillna(0, ["part"]),
+        ["conversation", "part"],
+        turns="sort_array(collect_set(struct(place, text)))",
     )
-    return dialogues.selectExpr("conversation.conv_id", "* EXCEPT (conversation)")
+    return _render(gathered.join(views.hint("merge"), ["conversation", "part"]), template)
 
 
-def _number_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Order the turns and divide them into parts, without gathering any conversation in one task.
-
-    The id is wrapped in a struct so that a null one joins like any other.
-    """
-    name = rf"coalesce(nullif(trim(regexp_replace(role, r'\s+', ' ')), ''), '{UNKNOWN_SPEAKER}')"
-    cleaned = turns.selectExpr(
-        "struct(conv_id) AS conversation", "turn", f"{name} AS name", "coalesce(text, '') AS text"
-    )
-    ordered = with_ordinal(cleaned.distinct(), "conversation", F.asc_nulls_last("turn"), "name", "text")
+def _later_parts(keys: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``part`` of each turn beyond the first part, without any conversation in one task."""
+    ordered = with_ordinal(keys, "conversation", "place")
     openings = aggregate(ordered, ["conversation"], opening="min(ordinal)")
-    joined = lookup_join(ordered, openings, ["conversation"], "ordinal")
-    part = f"(ordinal - opening) div {turns_per_part} AS part"
-    return checkpoint(joined.selectExpr("conversation", "ordinal", part, "name", "text"))
+    numbered = lookup_join(ordered, openings, ["conversation"], "ordinal").selectExpr(
+        "conversation", "place", f"(ordinal - opening) div {turns_per_part} AS part"
+    )
+    return StagedTable(numbered.where("part > 0"), "later-turns").rows
+
+
+def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Spell out the ``turns`` of each row as its ``speaker`` sees them."""
+    user = ", t.place.name, ".join(map(quote, template.user.split("{name}")))
+    header = f"""CASE t.place.name WHEN {quote(template.system_role)} THEN {quote(template.system)}
+        WHEN speaker THEN {quote(template.assistant)} ELSE concat({user}) END"""
+    spelled = f"concat({header}, t.text, {quote(template.end + template.separator)})"
+    shown = f"transform(turns, t -> struct(t.place.name = speaker AS own, {spelled} AS text))"
+
+    reached = "so_far.size + length(t.text)"
+    start = f"so_far.size + {len(template.assistant)}"
+    end = f"{reached} - {len(template.separator)}"
+    spans = f"""aggregate(
+        shown,
+        struct(0L AS size, CAST(array() AS array<struct<start: bigint, end: bigint>>) AS spans),
+        (so_far, t) -> struct({reached} AS size, if(
+            t.own, array_append(so_far.spans, struct({start} AS start, {end} AS end)), so_far.spans
+        ) AS spans)).spans"""
+    return compute(compute(views, shown=shown), loss_spans=spans).selectExpr(
+        *("conversation.conv_id", "speaker", "part"),
+        "bigint(size(shown)) AS n_turns",
+        "concat_ws('', shown.text) AS text",
+        "loss_spans",
+        "aggregate(loss_spans, 0L, (total, span) -> total + span.end - span.start) AS n_loss_chars",
+    )
