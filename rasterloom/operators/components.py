@@ -19,7 +19,7 @@ EDGES_IN_MEMORY = 2_000_000
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Label the ends of ``edges`` (``src``, ``dst``: bigint) as rows of ``node`` and ``component``.
 
-    A component is named after its least node, which itself has no row.
+    A component is named after its least node, which itself has no row. Every other has one.
 
     This is alternating star contraction (Kiveris et al., 2014). Each task rewires the edges that it
     holds, about ``edges_in_memory`` at a time, into stars around their least nodes; then every
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     while True:
         stars = checkpoint(_contract(stars.repartition("node"), edges_in_memory))
         if _are_disjoint(stars):
-            return stars
+            # Two tasks may have found the same edge.
+            return aggregate(stars, ["node"], component="min(component)")
         stars = _skip_centres(stars)
 
 

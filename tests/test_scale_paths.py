@@ -101,9 +101,9 @@ def test_components_by_contraction(spark, scattered):
     nodes = np.random.default_rng(5).permutation(300).tolist()
     chain, star, pair = nodes[:150], nodes[150:298], nodes[298:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair)]
-    labels = dict(
-        rows_of(connected_components(spark.createDataFrame(edges, "src long, dst long"), 100))
-    )
+    rows = rows_of(connected_components(spark.createDataFrame(edges, "src long, dst long"), 100))
+    labels = dict(rows)
+    assert len(rows) == len(labels)
     found = group_by(nodes, lambda node: labels.get(node, node))
     assert found == {min(group): group for group in (chain, star, pair)}
 
