@@ -57,9 +57,9 @@ def frequent_lines(
 def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: str) -> DataFrame:
     """Match documents to :func:`frequent_lines`, as ``doc`` (all columns) and ``found``.
 
-    ``measures`` are SQL over a document, evaluated before the join so that a caller who wants only
-    them and not the text never shuffles the text. ``found`` grows with the corpus and compresses
-    too well for its file size to bound a broadcast, so the join is the same at every size.
+    ``measures`` are SQL over a document, and are evaluated before the join. ``found`` grows with
+    the corpus and compresses too well for its file size to bound a broadcast, so the join is the
+    same at every size.
     """
     keyed = docs.select(
         _page_id(docs, host).alias("page"),
