@@ -54,26 +54,34 @@ def frequent_lines(
     return found.rows
 
 
-def with_found_lines(docs: DataFrame, host: str, found: DataFrame, **measures: str) -> DataFrame:
-    """Match documents to :func:`frequent_lines`, as ``doc`` (all columns) and ``found``.
+def cut_found_lines(
+    docs: DataFrame, host: str, found: DataFrame, measures: dict[str, str], **results: str
+) -> DataFrame:
+    """``docs`` without the lines that :func:`frequent_lines` found, and with ``results`` added.
+
+    ``measures`` are SQL over a document as it came, and ``results`` SQL over those and ``found``.
+    The columns of ``docs`` cross the join under their numbers, where no name can clash and Spark
+    prunes the ones that nobody reads: a caller who only wants the results shuffles no text.
 
-    ``measures`` are SQL over a document, and are evaluated before the join. ``found`` grows with
-    the corpus and compresses too well for its file size to bound a broadcast, so the join is the
-    same at every size.
+    ``found`` grows with the corpus and compresses too well for its file size to bound a broadcast,
+    so the join is the same at every size.
     """
+    carried = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
     keyed = docs.select(
         _page_id(docs, host).alias("page"),
+        docs["text"].alias("whole_text"),
         *(F.expr(sql).alias(name) for name, sql in measures.items()),
-        *(exact_column(name).alias(f"column_{place}") for place, name in enumerate(docs.columns)),
+        *(exact_column(name).alias(number) for name, number in carried.items()),
     )
-    fields = (F.col(f"column_{place}").alias(name) for place, name in enumerate(docs.columns))
     nothing = F.expr("struct(CAST(array() AS array<int>) AS numbers, 0L AS weight)")
-    return keyed.join(found.hint("merge"), "page", "left").select(
-        F.struct(*fields).alias("doc"), F.coalesce("found", nothing).alias("found"), *measures
-    )
+    matched = keyed.join(found.hint("merge"), "page", "left")
+    results = {"text": _without_lines("whole_text", "found.numbers"), **results}
+    columns = {name.lower(): F.col(number).alias(name) for name, number in carried.items()}
+    columns |= {name: F.expr(sql).alias(name) for name, sql in results.items()}
+    return matched.withColumn("found", F.coalesce("found", nothing)).select(*columns.values())
 
 
-def without_lines(text: str, numbers: str) -> str:
+def _without_lines(text: str, numbers: str) -> str:
     """SQL for ``text`` less the lines with the ascending ``numbers``."""
     remaining = let("every", lines(text), rf"array_join({without_items('every', numbers)}, '\n')")
     return f"if(size({numbers}) = 0, {text}, {remaining})"

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rasterloom.llm.columns import unwrap
-from rasterloom.llm.host_lines import frequent_lines, with_found_lines, without_lines
+from rasterloom.llm.host_lines import cut_found_lines, frequent_lines
 
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 5
@@ -38,9 +37,11 @@ def drop_boilerplate_lines(
         max_pages=min_pages - 1,
         max_share=ratio,
     )
-    return unwrap(
-        with_found_lines(docs, host, found),
-        text=without_lines("doc.text", "found.numbers"),
+    return cut_found_lines(
+        docs,
+        host,
+        found,
+        measures={},
         n_removed_lines="bigint(size(found.numbers))",
         n_removed_chars="found.weight",
     )

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rasterloom.functions.sql import let
-from rasterloom.llm.columns import unwrap
-from rasterloom.llm.host_lines import frequent_lines, with_found_lines, without_lines
+from rasterloom.llm.host_lines import cut_found_lines, frequent_lines
 from rasterloom.llm.text_sql import BLANK, has_word, lines, words
 
 # Lines are compared without regard to case, spacing and the numbers in them.
@@ -61,22 +60,21 @@ def apply_quality_rules(
         max_pages=rules.max_line_documents,
         max_share=rules.max_line_share,
     )
-    measured = with_found_lines(
-        docs,
-        host,
-        found,
-        counts=_word_counts("text"),
-        n_symbols="bigint(regexp_count(coalesce(text, ''), '[#*$%&|<>]'))",
-        n_dup_lines=_count_duplicate_lines("text"),
-    )
+    measures = {
+        "counts": _word_counts("text"),
+        "n_symbols": "bigint(regexp_count(coalesce(text, ''), '[#*$%&|<>]'))",
+        "n_dup_lines": _count_duplicate_lines("text"),
+    }
     base_failed = (
         f"counts.n_words < {rules.min_words}"
         f" OR 100 * counts.n_repeat_words > {rules.max_repeat_percent} * counts.n_words"
     )
     depleted = f"found.weight > {rules.max_removed_share} * counts.n_words"
-    return unwrap(
-        measured,
-        text=without_lines("doc.text", "found.numbers"),
+    return cut_found_lines(
+        docs,
+        host,
+        found,
+        measures,
         n_words="counts.n_words",
         word_chars="counts.word_chars",
         n_symbols="n_symbols",
