@@ -5,8 +5,8 @@ valid if its raster has a header, it lies inside the grid, and its value is fini
 sentinel. Repeated rows count once.
 
 Single cells never cross the network. Each task first pivots them into short runs along a row,
-which also removes the repeats. Runs then meet their header by block, not by raster, so the join
-needs no broadcast and one huge raster spreads over the whole cluster.
+which also removes the repeats. Blocks are dealt into *lanes*, and runs meet their header by lane,
+not by raster, so the join needs no broadcast and one huge raster spreads over the whole cluster.
 
 A *window* row has its raster's columns and the block's corner and size: ``x0``, ``y0``, ``w`` and
 ``h``. A *block* row adds ``pixels``: all bands of that window and of ``halo`` cells around it,
@@ -26,6 +26,7 @@ from rasterloom.tasks import Record
 BLOCK_SIZE = 64
 BLOCK_KEY = ["raster_id", "x0", "y0"]
 
+_LANE_KEY = ["raster_id", "lane"]
 _RUN_LENGTH = 32
 _LANES_PER_TASK = 8
 
@@ -55,12 +56,17 @@ def thin_cells(
 
 
 def valid_cells(cells: DataFrame, rasters: DataFrame) -> DataFrame:
-    """Each valid cell once, with the columns of its window, partitioned by ``BLOCK_KEY``."""
+    """Each valid cell once, with its raster's columns and its block's ``x0``, ``y0`` and ``lane``.
+
+    Grouping them by keys that include ``raster_id`` and ``lane`` needs no further shuffle.
+    """
+    headers, lane = _in_lanes(rasters, BLOCK_SIZE)
     runs = _pack_runs(cells).selectExpr(
         "*", f"start - start % {BLOCK_SIZE} AS x0", f"py - py % {BLOCK_SIZE} AS y0"
     )
     return (
-        runs.join(block_windows(rasters).hint("shuffle_hash"), BLOCK_KEY)
+        assign(runs, lane=lane)
+        .join(spread(headers, *_LANE_KEY).hint("shuffle_hash"), _LANE_KEY)
         .where("band <= band_count AND py < height")
         .selectExpr("* EXCEPT (run)", "posexplode(run) AS (step, value)")
         .selectExpr("* EXCEPT (start, step)", "start + step AS px")
@@ -89,22 +95,11 @@ def pack_blocks(
 def occupied_blocks(
     cells: DataFrame, rasters: DataFrame, halo: int = 0, size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The blocks that have a cell in reach, at a cost that does not depend on the grids' sizes.
-
-    Blocks are dealt into lanes, and a header is copied to each lane that its grid can have. That
-    is once for a small raster, and a few times per task for the largest.
-    """
-    n_lanes = _LANES_PER_TASK * task_count(cells.sparkSession)
-    lane = f"pmod(hash(int(x0), int(y0)), {n_lanes})"
-    across, down = (f"sequence(0, {side} - 1, {size})" for side in ("width", "height"))
-    own = f"array_distinct(flatten(transform({down}, y0 -> transform({across}, x0 -> {lane}))))"
-    large = f"ceil(width / {size}) * ceil(height / {size}) > {n_lanes}"
-    headers = rasters.where("width > 0 AND height > 0").selectExpr(
-        "*", f"explode(if({large}, sequence(0, {n_lanes - 1}), {own})) AS lane"
-    )
-    key = ["raster_id", "lane"]
-    gathered = _gather(assign(_runs_by_block(cells, halo, size), lane=lane), key)
-    inside = gathered.join(headers.hint("shuffle_hash"), key).where("x0 < width AND y0 < height")
+    """The blocks that have a cell in reach, at a cost that does not depend on the grids' sizes."""
+    headers, lane = _in_lanes(rasters, size)
+    gathered = _gather(assign(_runs_by_block(cells, halo, size), lane=lane), _LANE_KEY)
+    joined = gathered.join(headers.hint("shuffle_hash"), _LANE_KEY)
+    inside = joined.where("x0 < width AND y0 < height")
     sizes = {"w": f"least({size}, width - x0)", "h": f"least({size}, height - y0)"}
     return _lay_out(assign(inside.drop("lane"), **sizes, halo=halo))
 
@@ -153,6 +148,22 @@ def block_array(block: Record) -> np.ndarray:
     return values
 
 
+def _in_lanes(rasters: DataFrame, size: int) -> tuple[DataFrame, str]:
+    """Copy each header to every ``lane`` that its grid can have, and give SQL for a block's lane.
+
+    That is one copy for a small raster, and a few per task for the largest.
+    """
+    n_lanes = _LANES_PER_TASK * task_count(rasters.sparkSession)
+    lane = f"pmod(hash(int(x0), int(y0)), {n_lanes})"
+    across, down = (f"sequence(0, {side} - 1, {size})" for side in ("width", "height"))
+    own = f"array_distinct(flatten(transform({down}, y0 -> transform({across}, x0 -> {lane}))))"
+    large = f"ceil(width / {size}) * ceil(height / {size}) > {n_lanes}"
+    headers = rasters.where("width > 0 AND height > 0").selectExpr(
+        "*", f"explode(if({large}, sequence(0, {n_lanes - 1}), {own})) AS lane"
+    )
+    return headers, lane
+
+
 def _pack_runs(cells: DataFrame) -> DataFrame:
     """Pivot cells into arrays that begin at column ``start``, with null for an absent cell."""
     pivot = ", ".join(f"max(value) FILTER (WHERE step = {step})" for step in range(_RUN_LENGTH))

@@ -12,6 +12,7 @@ TILE_KEY = ["raster_id", "tile_row", "tile_col"]
 
 # Up to this level, an overview pixel lies within one block.
 _BLOCK_LEVELS = BLOCK_SIZE.bit_length() - 1
+_BLOCK_IN_LANE = [*BLOCK_KEY, "lane"]
 
 
 def tile_index(rasters: DataFrame, size: int) -> DataFrame:
@@ -54,7 +55,7 @@ def build_overviews(cells: DataFrame, rasters: DataFrame, categorical: str) -> D
     halvings = "if(greatest(width, height) > 1, length(bin(greatest(width, height) - 1)), 0)"
     rasters = assign(rasters, levels=halvings, by_mode=categorical).where("levels > 0")
     valid = assign(valid_cells(cells, rasters), category="if(by_mode, value, NULL)")
-    within_blocks = _overview_levels(valid, 1, f"least(levels, {_BLOCK_LEVELS})", BLOCK_KEY)
+    within_blocks = _overview_levels(valid, 1, f"least(levels, {_BLOCK_LEVELS})", _BLOCK_IN_LANE)
     across_blocks = _overview_levels(valid, _BLOCK_LEVELS + 1, "levels", ["raster_id"])
     return within_blocks.union(across_blocks)
 
@@ -64,7 +65,7 @@ def _overview_levels(valid: DataFrame, first: int, last: str, scope: list[str])
     # Cells are reduced to the first level inside their block, before rows multiply by the levels.
     reduced = aggregate(
         assign(valid, px=f"px >> {first}", py=f"py >> {first}"),
-        [*BLOCK_KEY, "levels", "band", "px", "py", "category"],
+        [*_BLOCK_IN_LANE, "levels", "band", "px", "py", "category"],
         n="count(*)",
         total="sum(value)",
     )
@@ -82,4 +83,4 @@ def _overview_levels(valid: DataFrame, first: int, last: str, scope: list[str])
         n_cells="sum(n)",
         value="coalesce(min(struct(-n, category)).category, sum(total) / sum(n))",
     )
-    return overviews.drop("x0", "y0")
+    return overviews.drop("x0", "y0", "lane")
