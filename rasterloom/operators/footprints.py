@@ -8,7 +8,7 @@ from rasterloom.functions.coordinates import fixed_epsg
 from rasterloom.functions.sql import aggregate, assign, double, struct
 from rasterloom.operators.components import connected_components
 from rasterloom.operators.skew import lookup_join
-from rasterloom.operators.spatial import Boxes, overlap_ends, overlap_join
+from rasterloom.operators.spatial import Boxes, overlap_ends, overlap_pairs
 from rasterloom.plans.grids import BOX_COLUMNS, with_footprint
 from rasterloom.runtime import checkpoint, task_count
 
@@ -77,14 +77,14 @@ def _nearby_pairs(footprints: DataFrame, key: str, gap: float) -> DataFrame:
     """Pairs of footprints, ``first`` and ``second``, that may be at most ``gap`` apart."""
     margins = {"min": double(-gap), "max": double(gap)}
     grown = struct(**{edge: f"footprint.{edge} + {margins[edge[2:]]}" for edge in BOX_COLUMNS})
-
-    def side(name: str) -> Boxes:
-        rows = footprints.selectExpr(
-            "layer", f"{key} AS {name}_id", f"footprint AS {name}", f"{grown} AS {name}_box"
-        )
-        return Boxes(rows, f"{name}_box", f"{name}_id")
-
-    return overlap_join(side("first"), side("second"), ["layer"]).where("first_id < second_id")
+    boxes = footprints.selectExpr("layer", f"{key} AS id", "footprint", f"{grown} AS box")
+    return overlap_pairs(Boxes(boxes, "box", "id"), ["layer"]).selectExpr(
+        "layer",
+        "first.id AS first_id",
+        "second.id AS second_id",
+        "first.footprint AS first",
+        "second.footprint AS second",
+    )
 
 
 def _with_anchor(footprints: DataFrame) -> DataFrame:

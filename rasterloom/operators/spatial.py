@@ -44,10 +44,36 @@ def overlap_join(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame
         left.row_id,
         right.row_id,
     )
-    for axis in "xy":
-        low, high = overlap_ends(left.box, right.box, axis)
-        candidates = candidates.where(f"{low} <= {high} AND {_square(low)} = square_{axis}")
-    return candidates.drop(*_SQUARE_KEY)
+    return _meeting(candidates, left.box, right.box)
+
+
+def overlap_pairs(boxes: Boxes, on: Sequence[str] = ()) -> DataFrame:
+    """:func:`overlap_join` of a table with itself: each two rows with different ids, once.
+
+    The rows come as the structs ``first`` and ``second``, in the order of their ids. One side of
+    the join holds only the hosts and the other only the guests, so each box is posted once per
+    role, and a small box never looks for the large one that finds it anyway.
+    """
+    rows, levels = _with_level(boxes)
+
+    def posted(role: str) -> DataFrame:
+        named = rows.selectExpr(
+            *on,
+            "own_level",
+            f"{boxes.box} AS {role}_box",
+            f"{struct(level='own_level', id=f'struct({boxes.row_id})')} AS {role}_rank",
+            f"struct(* EXCEPT (own_level)) AS {role}",
+        )
+        return _in_squares(named, f"{role}_box", levels, role == "host").where("left_hosts")
+
+    candidates = balanced_join(
+        posted("host"), posted("guest"), [*on, *_SQUARE_KEY], "host_rank", "guest_rank"
+    ).where("host_rank > guest_rank AND host_rank.id != guest_rank.id")
+    return _meeting(candidates, "host_box", "guest_box").selectExpr(
+        *on,
+        "if(host_rank.id < guest_rank.id, host, guest) AS first",
+        "if(host_rank.id < guest_rank.id, guest, host) AS second",
+    )
 
 
 def overlap_ends(first: str, second: str, axis: str) -> tuple[str, str]:
@@ -77,6 +103,14 @@ def wrap_longitudes(rows: DataFrame, box: str) -> DataFrame:
     return assign(turned, **{box: moved}).drop("turns")
 
 
+def _meeting(candidates: DataFrame, first: str, second: str) -> DataFrame:
+    """Keep a pair of boxes only in the square that holds the lower left corner of their overlap."""
+    for axis in "xy":
+        low, high = overlap_ends(first, second, axis)
+        candidates = candidates.where(f"{low} <= {high} AND {_square(low)} = square_{axis}")
+    return candidates.drop(*_SQUARE_KEY)
+
+
 def _with_level(side: Boxes) -> tuple[DataFrame, list[int]]:
     """Add the level whose squares are a half to twice as wide as the box; list those in use."""
     box = side.box

@@ -1,17 +1,17 @@
 """The ways that only large or skewed inputs take, forced on small ones, and the shape of plans."""
 
 import re
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from rasterloom.operators import clip, footprints, georeference, rain, regions, spectral
-from rasterloom.operators.blocks import thin_cells
+from rasterloom.operators.blocks import thin_cells, valid_cells
 from rasterloom.operators.components import connected_components
 from rasterloom.operators.side_tables import SideTable
 from rasterloom.operators.skew import balanced_join, lookup_join
-from rasterloom.operators.spatial import Boxes, overlap_join
+from rasterloom.operators.spatial import Boxes, overlap_join, overlap_pairs
 from rasterloom.operators.warp import reproject_cells
 from rasterloom.plans.grids import describe_rasters
 from rasterloom.queries import analysis, geometry, warps
@@ -78,6 +78,18 @@ def test_overlap_join_finds_each_pair_once_among_boxes_of_all_sizes(spark):
     assert_rows(overlap_join(*sides).select("p_id", "q_id"), expected, key=2)
 
 
+def test_a_table_joined_with_itself_gives_each_pair_in_one_order(spark):
+    boxes = random_boxes(3, 300, [0, 0.5, 4, 16, 300])
+    table = spark.createDataFrame(list(enumerate(boxes)), f"id int, box {BOX}")
+    expected = [
+        (i, j)
+        for i, j in combinations(range(300), 2)
+        if min(overlap_sides(boxes[i], boxes[j])) >= 0
+    ]
+    pairs = overlap_pairs(Boxes(table, "box", "id"))
+    assert_rows(pairs.selectExpr("first.id AS i", "second.id AS j"), expected, key=2)
+
+
 def test_mosaic_groups_are_exact_with_a_tall_stack(spark):
     stack = [
         (x / 99, y / 99, 20 + u / 99, 20 + v / 99) for x, y, u, v in random_boxes(3, 200, [1, 50])
@@ -117,13 +129,14 @@ def test_regions_are_the_same_when_no_task_sees_the_whole_graph(spark, tables, r
     assert_rows(query(spark, tables.folder), together, key=len(together[0]))
 
 
-def test_a_few_cells_on_an_immense_grid_are_warped_at_once(spark):
+def test_a_few_cells_on_an_immense_grid_are_read_and_warped_at_once(spark):
     side = 2_000_000_000
     affine = 1e-3, 0.0, 0.0, 0.0, -1e-3, 2e6
     header = 1, "a", None, "EPSG:5070", side, side, *affine, "uint8", 1, None
     rasters = describe_rasters(spark.createDataFrame([header], SCHEMAS["raster_headers"]))
     cells = [(1, 1, k * 10**7, side - 1 - k, float(k)) for k in range(100)]
     table = spark.createDataFrame(cells, SCHEMAS["raster_cells"])
+    assert_rows(valid_cells(table, rasters).select(table.columns), cells, key=3)
     assert_rows(reproject_cells(table, rasters, "EPSG:5070"), cells, key=3)
 
 
