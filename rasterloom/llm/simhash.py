@@ -53,7 +53,13 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row, unchanged, of each component: the one with the least ``doc_id``."""
+    """Keep exactly one row, unchanged, of each component: the one with the least ``doc_id``.
+
+    Components are those of :func:`find_near_duplicates`, so null and wordless texts share one. A
+    row without a ``doc_id`` stays only if its whole component has none. Between equal ids a hash of
+    the text decides, and of rows that agree in both, any one stays. All columns pass through,
+    whatever their names, and an empty table gives an empty result.
+    """
     members = _group_documents(docs, shingle_words, max_distance)
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))"
     chosen = aggregate(members, ["component"], first=first)
