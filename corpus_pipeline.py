@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, extra
+ones included, whatever they are called. Every stage reads texts of any length whole, and gives an
+empty result for an empty table. Null sources form one source. A row without a ``doc_id`` is
+filtered and packed like any other, but yields to a near duplicate that has one and takes no part
+in the removal of passages. Repeated rows are treated alike, until the third stage keeps one.
 """
 
 from __future__ import annotations
