@@ -77,9 +77,10 @@ def dense_ranks(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     keys, order = _sorted_with_order(_single_key(columns))
     first = run_starts(keys)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(first) - 1
-    return ranks, order[first]
+    # The scattered writes miss the cache less often in the narrowest type that holds the ranks.
+    ranks = np.empty(len(keys), np.min_scalar_type(len(keys)))
+    ranks[order] = np.cumsum(first, dtype=ranks.dtype)
+    return np.subtract(ranks, 1, dtype=np.int64), order.compress(first)
 
 
 def sum_by(
@@ -111,11 +112,14 @@ def bit_width(values: np.ndarray) -> int:
 def _single_key(columns: Sequence[np.ndarray]) -> np.ndarray:
     key = columns[0].astype(np.uint64, copy=False)
     for column in columns[1:]:
-        if bit_width(key) + bit_width(column) > 64:
+        width = bit_width(column)
+        if bit_width(key) + width > 64:
             key = dense_ranks(key)[0].view(np.uint64)
-        if bit_width(key) + bit_width(column) > 64:
-            column = dense_ranks(column)[0]
-        key = key << np.uint64(bit_width(column)) | column.astype(np.uint64, copy=False)
+            if bit_width(key) + width > 64:
+                column = dense_ranks(column)[0]
+                width = bit_width(column)
+        key = key << np.uint64(width)
+        np.bitwise_or(key, column, out=key, dtype=np.uint64, casting="unsafe")
     return key
 
 
@@ -125,6 +129,9 @@ def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if bit_width(keys) + index_bits > 64:
         order = np.argsort(keys)
         return keys[order], order
-    tagged = keys << index_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged, order = keys << index_bits, np.arange(len(keys), dtype=np.uint64)
+    tagged |= order
     tagged.sort()
-    return tagged >> index_bits, (tagged & ((1 << index_bits) - 1)).view(np.int64)
+    np.bitwise_and(tagged, (1 << index_bits) - 1, out=order)
+    tagged >>= index_bits
+    return tagged, order.view(np.int64)

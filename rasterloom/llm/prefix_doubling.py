@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rasterloom.llm.arrays import Ragged, dense_ranks, expand_ranges, leading_bytes
+from rasterloom.llm.arrays import Ragged, dense_ranks, expand_ranges, leading_bytes, run_starts
 from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.exchange import bucket_count, pack, per_bucket, records_of, unpack
 from rasterloom.llm.staging import StagedTable
@@ -88,9 +88,18 @@ class Shard:
         """The live positions, the place of each one's pair among the sorted distinct pairs, and
         a position for each of those pairs."""
         alive = self._paired(offset)
-        places, examples = dense_ranks(self.codes[alive], self.codes[alive + offset])
+        places, examples = dense_ranks(self.codes[alive], self.codes[offset:][alive])
         return alive, places, alive[examples]
 
+    def count_pairs(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both ranks of the sorted distinct pairs, and how often each pair occurs."""
+        alive = self._paired(offset)
+        pairs = np.sort(self.codes[alive] << 32 | self.codes[offset:][alive])
+        starts = np.flatnonzero(run_starts(pairs))
+        distinct = pairs[starts]
+        first, second = (self.ranks[code - 1] for code in (distinct >> 32, distinct & 0xFFFFFFFF))
+        return first, second, np.diff(starts, append=len(pairs))
+
     def rank_pairs(self, positions: np.ndarray, offset: int) -> list[np.ndarray]:
         return [self.ranks[self.codes[at] - 1] for at in (positions, positions + offset)]
 
@@ -144,8 +153,9 @@ def _rerank(
 ) -> StagedTable:
     """Give each position the rank of its pair, and discard those whose pair occurs only once."""
 
-    def occurs_twice(shard: Shard, alive: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.bincount(places) > 1
+    def occurs_twice(shard: Shard) -> list[np.ndarray]:
+        first, second, counts = shard.count_pairs(offset)
+        return [first, second, counts > 1]
 
     def rank(bucket: int, order: np.ndarray, twice: np.ndarray) -> list[np.ndarray]:
         return [(bucket << 32) + order, np.bincount(order, twice + 1)[order] > 1]
@@ -157,15 +167,16 @@ def _rerank(
         codes[alive] = (np.cumsum(repeated) * repeated)[places]
         return replace(shard, codes=codes, ranks=ranks[repeated]).to_row(next_offset, sample_rate)
 
-    answers = _sort_pairs(shards.rows, offset, n_ranges, occurs_twice, rank)
+    answers = _sort_pairs(shards.rows, n_ranges, occurs_twice, rank)
     return _deliver(shards, answers, n_ranges, adopt, _SHARDS)
 
 
 def _mark_later_copies(shards: StagedTable, offset: int, n_ranges: int, length: int) -> StagedTable:
     """Among the suffixes of equal rank, mark those outside the document with the least id."""
 
-    def least_document(shard: Shard, alive: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return shard.documents(alive, places)[1]
+    def least_document(shard: Shard) -> list[np.ndarray]:
+        alive, places, examples = shard.pair_up(offset)
+        return [*shard.rank_pairs(examples, offset), shard.documents(alive, places)[1]]
 
     def is_preceded(bucket: int, order: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
         return [_least_by(order, doc_ids)[order] < doc_ids]
@@ -182,19 +193,19 @@ def _mark_later_copies(shards: StagedTable, offset: int, n_ranges: int, length:
         shift = (start - origins)[region]
         return doc_id[region], text_hash[region], first + shift, after + shift + length - 1
 
-    answers = _sort_pairs(shards.rows, offset, n_ranges, least_document, is_preceded)
+    answers = _sort_pairs(shards.rows, n_ranges, least_document, is_preceded)
     return _deliver(shards, answers, n_ranges, covered, _SPANS)
 
 
 def _sort_pairs(
     shards: DataFrame,
-    offset: int,
     n_ranges: int,
-    describe: Callable[[Shard, np.ndarray, np.ndarray], np.ndarray],
+    describe: Callable[[Shard], list[np.ndarray]],
     answer: Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]],
 ) -> StagedTable:
-    """Sort the rank pairs of all shards, each with the number that ``describe`` gives it.
+    """Sort the rank pairs of all shards.
 
+    ``describe`` gives both ranks of a shard's sorted distinct pairs, and a number about each pair.
     ``answer`` gets a range's number, the dense rank of each pair in it and their descriptions. Its
     columns go back to the shards that sent the pairs.
     """
@@ -202,9 +213,8 @@ def _sort_pairs(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in Shard.from_rows(batch)):
-            alive, places, examples = shard.pair_up(offset)
-            columns = [*shard.rank_pairs(examples, offset), describe(shard, alive, places)]
-            cuts = np.r_[0, _count_below(*columns[:2], splitters.value), len(examples)]
+            columns = describe(shard)
+            cuts = np.r_[0, _count_below(*columns[:2], splitters.value), len(columns[0])]
             buckets = np.flatnonzero(np.diff(cuts))
             packed = [pack(*(column[cuts[b] : cuts[b + 1]] for column in columns)) for b in buckets]
             yield buckets, [shard.number] * len(buckets), np.diff(cuts)[buckets], packed
