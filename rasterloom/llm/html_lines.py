@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from enum import IntEnum
-from html.parser import HTMLParser
+from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
+from rasterloom.llm.html_tags import closes_itself, parse_attributes, split_tags
+
 # HTML elements: those without content, those that end a line, those that show no running text,
 # and those that by definition surround an article.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -69,6 +72,16 @@ class _Scope(NamedTuple):
     link: bool = False
 
 
+class _Hints(NamedTuple):
+    """What an element's attributes say about its text."""
+
+    names: str = ""
+    role: str = ""
+    hidden: bool = False
+    article_body: bool = False
+    href: bool = False
+
+
 class _Block(NamedTuple):
     text: str
     scope: _Scope
@@ -77,10 +90,8 @@ class _Block(NamedTuple):
 
 def page_lines(html: str | None) -> list[Line]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(html or "")
-    reader.close()
-    content = [block for block in reader.blocks if not block.scope.furniture]
+    blocks = _BlockReader().read(html or "")
+    content = [block for block in blocks if not block.scope.furniture]
     has_article = _holds_main_text([block for block in content if block.scope.article], content)
     has_main = _holds_main_text([block for block in content if block.scope.main], content)
 
@@ -93,7 +104,7 @@ def page_lines(html: str | None) -> list[Line]:
         outside = block.mostly_links or (has_main and not block.scope.main)
         return Standing.EXCLUDED if outside else Standing.OPEN
 
-    return [Line(block.text, standing(block)) for block in reader.blocks]
+    return [Line(block.text, standing(block)) for block in blocks]
 
 
 def _holds_main_text(declared: list[_Block], content: list[_Block]) -> bool:
@@ -102,85 +113,102 @@ def _holds_main_text(declared: list[_Block], content: list[_Block]) -> bool:
     return inside > _MIN_DECLARED_SHARE * total or any(b.scope.block == "h1" for b in declared)
 
 
-class _BlockReader(HTMLParser):
-    """Collects blocks of text, tolerating missing and stray end tags."""
+class _BlockReader:
+    """Collects the blocks of text of one page, tolerating missing and stray end tags."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[_Block] = []
+        self._blocks: list[_Block] = []
         self._scopes = [_Scope()]
-        self._open = Counter[str]()
+        self._open: dict[str, int] = defaultdict(int)
         self._pending: list[tuple[str, _Scope]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[_Block]:
+        for tag, attributes, text in split_tags(html):
+            if tag.startswith("/"):
+                self._end(tag[1:])
+            elif tag == "br":
+                text = " " + text
+            elif tag:
+                self._start(tag, attributes)
+            if text and not self._scopes[-1].unseen:
+                self._pending.append((text, self._scopes[-1]))
+        self._end_block()
+        return self._blocks
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             while tag in _ENDED_BY.get(self._scopes[-1].block, ()):
-                self.handle_endtag(self._scopes[-1].block)
-        if tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID:
-            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs)))
+                self._end(self._scopes[-1].block)
+        if tag not in _VOID and not closes_itself(attributes):
+            self._scopes.append(_enter(self._scopes[-1], tag, _read_hints(attributes)))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         closed = None
-        while self._open[tag] and closed != tag:
+        while closed != tag and self._open[tag]:
             closed = self._scopes.pop().tag
             self._open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._scopes[-1].unseen:
-            self._pending.append((data, self._scopes[-1]))
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do, instead of refusing an unknown keyword."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _end_block(self) -> None:
         if not self._pending:
             return
-        own = [(data, scope) for data, scope in self._pending if not scope.furniture]
-        parts = own if any(data.strip() for data, _ in own) else self._pending
-        self._pending = []
+        parts, self._pending = self._pending, []
+        if len(parts) == 1:
+            data, scope = parts[0]
+            if text := " ".join(data.split()):
+                self._blocks.append(_Block(text, scope, scope.link and any(map(str.isalnum, text))))
+            return
+        own = [(data, scope) for data, scope in parts if not scope.furniture]
+        if any(data.strip() for data, _ in own):
+            parts = own
         if text := " ".join("".join(data for data, _ in parts).split()):
             scope = next(scope for data, scope in parts if data.strip())
-            linked = sum(_count_letters(data) for data, scope in parts if scope.link)
-            mostly_links = bool(linked) and linked > _MAX_LINK_SHARE * _count_letters(text)
-            self.blocks.append(_Block(text, scope, mostly_links))
+            linked = "".join(data for data, scope in parts if scope.link)
+            self._blocks.append(_Block(text, scope, _is_mostly(linked, text)))
+
+
+def _read_hints(attributes: str) -> _Hints:
+    if not attributes:
+        return _Hints()
+    values = parse_attributes(attributes)
+    return _Hints(
+        names=f"{values.get('class', '')} {values.get('id', '')}",
+        role=values.get("role", "").lower(),
+        hidden="hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", ""))),
+        article_body=values.get("itemprop") == "articleBody",
+        href="href" in values,
+    )
 
 
-def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
-    role = (attributes.get("role") or "").lower()
-    is_main = tag == "main" or role == "main"
-    marks = {tag} & _FURNITURE | {role} & _FURNITURE_ROLES
-    if attributes and tag not in ("html", "body"):
-        marks |= _name_words(attributes) & _FURNITURE_WORDS
+@lru_cache(maxsize=4096)
+def _enter(outer: _Scope, tag: str, hints: _Hints) -> _Scope:
+    is_main = tag == "main" or hints.role == "main"
+    marks = {tag} & _FURNITURE | {hints.role} & _FURNITURE_ROLES
+    if tag not in ("html", "body"):
+        marks |= _name_words(hints.names) & _FURNITURE_WORDS
     if outer.article or outer.main:
         marks.discard("header")
-    hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
     return _Scope(
         tag,
         block=tag if tag in _BLOCKS else outer.block,
-        unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
+        unseen=outer.unseen or tag in _UNSEEN or hints.hidden,
         furniture=not is_main and (outer.furniture or bool(marks)),
         main=outer.main or is_main,
-        article=outer.article or tag == "article" or attributes.get("itemprop") == "articleBody",
-        link=outer.link or (tag == "a" and "href" in attributes),
+        article=outer.article or tag == "article" or hints.article_body,
+        link=outer.link or (tag == "a" and hints.href),
     )
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+def _name_words(names: str) -> set[str]:
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
     return {word for words in split if _LAYOUT_WORDS.isdisjoint(words) for word in words}
 
 
-def _count_letters(text: str) -> int:
-    return sum(map(str.isalnum, text))
+def _is_mostly(linked: str, text: str) -> bool:
+    """Whether links hold too many of a text's letters. Counting stops once that is ruled out."""
+    n_linked = sum(map(str.isalnum, linked))
+    letters = islice(filter(str.isalnum, text), int(n_linked / _MAX_LINK_SHARE) + 1)
+    return n_linked > _MAX_LINK_SHARE * len(list(letters))

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -69,6 +70,28 @@ def test_what_markup_rules_out(page, expected):
     assert [line.text for line in page_lines(page) if line.standing] == expected
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("""<P title="a > b" lang='c>d'>x < y<DIV CLASS=ad>z</DIV>""", ["x < y"]),
+        ("a<!-->b<!-- <p> --!>c<?xml?>d<SCRIPT>1<2</scripts></Script >e", ["abcde"]),
+        ('<script src="s.js"/><svg/><p>x</p><p><a href=/b/>Blog</a>', ["x"]),
+        ("<p>x<!-- never closed <p>y", ["x"]),
+        ('<p>x<a href="cut off', ["x"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="huge reference"),
+    ],
+)
+def test_unusual_and_broken_markup(page, expected):
+    assert [line.text for line in page_lines(page) if line.standing] == expected
+
+
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', "<!--", "</", "<script ", "<style></style "])
+def test_markup_that_never_ends_is_read_in_one_pass(opening):
+    start = time.process_time()
+    assert page_lines("<p>x</p>" + opening * 200_000)[0].text == "x"
+    assert time.process_time() - start < 10
+
+
 def test_query_returns_each_article(spark, corpus):
     expected = {}
     for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
