@@ -83,6 +83,30 @@ def dense_ranks(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.subtract(ranks, 1, dtype=np.int64), order.compress(first)
 
 
+def refined_ranks(ranks: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``dense_ranks(ranks, column)``, for ``ranks`` that are small enough to index an array.
+
+    Only the rows of those ranks that ``column`` splits are sorted (Larsson and Sadakane, 2007).
+    """
+    example = np.full(ranks.max(initial=-1) + 1, -1)
+    example[ranks] = np.arange(len(ranks))
+    split = np.zeros(len(example), bool)
+    split[ranks[column != column[example][ranks]]] = True
+    rows = np.flatnonzero(split[ranks])
+    parts, part_examples = dense_ranks(ranks[rows], column[rows])
+    part_examples = rows[part_examples]
+
+    whole, parents = (example >= 0) & ~split, ranks[part_examples]
+    wholes_before = np.cumsum(whole) - whole
+    of_whole = wholes_before + np.cumsum(np.bincount(parents, minlength=len(whole)))
+    of_part = wholes_before[parents] + np.arange(len(parents))
+    refined = of_whole[ranks]
+    refined[rows] = of_part[parts]
+    examples = np.empty(np.count_nonzero(whole) + len(parents), np.int64)
+    examples[of_whole[whole]], examples[of_part] = example[whole], part_examples
+    return refined, examples
+
+
 def sum_by(
     keys: Sequence[np.ndarray], amounts: Sequence[np.ndarray]
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:

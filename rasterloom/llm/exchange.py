@@ -60,12 +60,12 @@ def per_bucket(
     return map_batches(dealt.repartitionById(n_buckets, "bucket"), run, schema)
 
 
-def records_of(rows: pa.Table) -> np.ndarray:
+def records_of(rows: pa.Table, field: str = "records") -> np.ndarray:
     """All the records in the rows of a bucket, as one ``uint64`` array per column."""
-    shapes = [_HEADER.unpack_from(packed.as_buffer()) for packed in rows["records"]]
+    shapes = [_HEADER.unpack_from(packed.as_buffer()) for packed in rows[field]]
     lengths = [length for length, _ in shapes]
     records = np.empty((shapes[0][1], sum(lengths)), np.uint64)
-    for packed, place in zip(rows["records"], np.hsplit(records, np.cumsum(lengths))):
+    for packed, place in zip(rows[field], np.hsplit(records, np.cumsum(lengths))):
         place[:] = unpack(packed.as_py())
     return records
 

@@ -8,7 +8,8 @@ hash takes part in that.
 
 Positions live in *shards* of bounded size, where the rank at an offset is an array lookup. A shard
 sends each of its distinct pairs once, so even a string that fills a third of the corpus is a light
-key. Spark partitions the pairs into ranges between sampled splitters, and a task sorts each range.
+key. Spark partitions the pairs into ranges between sampled splitters. A task takes a few shards or
+ranges in turn, and what they send travels together (:mod:`parcels`).
 """
 
 from __future__ import annotations
@@ -18,14 +19,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from rasterloom.llm.arrays import Ragged, dense_ranks, expand_ranges, leading_bytes, run_starts
+from pyspark.sql import DataFrame, SparkSession
+
+from rasterloom.llm.arrays import (
+    Ragged,
+    dense_ranks,
+    expand_ranges,
+    leading_bytes,
+    refined_ranks,
+    run_starts,
+)
 from rasterloom.llm.batches import Columns, chunks, map_batches
-from rasterloom.llm.exchange import bucket_count, pack, per_bucket, records_of, unpack
+from rasterloom.llm.exchange import pack, per_bucket, unpack
+from rasterloom.llm.parcels import POSTED, Exchange, Parcel, from_steps, to_steps
 from rasterloom.llm.staging import StagedTable
 
 POSITIONS_PER_TASK = 1 << 20
@@ -35,10 +42,11 @@ POSITIONS_PER_TASK = 1 << 20
 _MAX_RANGES = 1 << 17
 _SAMPLES_PER_RANGE = 32
 
+_SHARDS_PER_TASK = 8
+_RANGES_PER_TASK = 4
+
 _SEED_LENGTH = 8
-_SHARDS = "shard bigint, regions binary, codes binary, ranks binary, sample binary"
-_PAIRS = "bucket int, shard bigint, size int, records binary"
-_ANSWERS = "shard bigint, range int, records binary"
+_SHARDS = "shard bigint, bucket int, regions binary, codes binary, ranks binary, sample binary"
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 
@@ -48,15 +56,17 @@ class Shard:
 
     ``regions`` holds their ``doc_id``, ``text_hash``, ``start`` and length. The rank of position
     ``i`` is ``ranks[codes[i] - 1]``, where ``ranks`` ascends; code 0 marks a discarded position.
+    The answers to its pairs go to the bucket ``home``.
     """
 
     number: int
+    home: int
     regions: np.ndarray
     codes: np.ndarray
     ranks: np.ndarray
 
     @classmethod
-    def seeded(cls, number: int, chunk: pa.RecordBatch, length: int) -> Shard:
+    def seeded(cls, number: int, home: int, chunk: pa.RecordBatch, length: int) -> Shard:
         """Rank each position by its first ``length`` bytes, read as a number."""
         text = Ragged.from_bytes(chunk["bytes"])
         places = [chunk[name].to_numpy() for name in ("doc_id", "text_hash", "start")]
@@ -65,7 +75,7 @@ class Shard:
         order, examples = dense_ranks(values)
         codes = np.zeros(len(text.values) + len(chunk), np.int64)
         codes[expand_ranges(starts + np.arange(len(chunk)), counts)] = order + 1
-        return cls(number, np.stack([*places, text.lengths]), codes, values[examples])
+        return cls(number, home, np.stack([*places, text.lengths]), codes, values[examples])
 
     @classmethod
     def from_rows(cls, rows: pa.RecordBatch | pa.Table) -> Iterator[Shard]:
@@ -73,7 +83,8 @@ class Shard:
             regions, (codes,), (ranks,) = (
                 unpack(rows[name][index].as_py()) for name in ("regions", "codes", "ranks")
             )
-            yield cls(number, regions.view(np.int64), codes.view(np.int64), ranks)
+            home = rows["bucket"][index].as_py()
+            yield cls(number, home, regions.view(np.int64), codes.view(np.int64), ranks)
 
     def to_row(self, next_offset: int, sample_rate: float) -> Columns:
         """The shard, with a sample of the pairs that the next pass will sort."""
@@ -81,14 +92,14 @@ class Shard:
         random = np.random.default_rng(self.number)
         drawn = random.choice(alive, random.binomial(len(alive), sample_rate))
         sample = pack(*self.rank_pairs(drawn, next_offset)) if len(drawn) else None
-        fields = self.number, pack(*self.regions), pack(self.codes), pack(self.ranks), sample
-        return [[field] for field in fields]
+        packed = pack(*self.regions), pack(self.codes), pack(self.ranks)
+        return [[field] for field in (self.number, self.home, *packed, sample)]
 
     def pair_up(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The live positions, the place of each one's pair among the sorted distinct pairs, and
         a position for each of those pairs."""
         alive = self._paired(offset)
-        places, examples = dense_ranks(self.codes[alive], self.codes[offset:][alive])
+        places, examples = refined_ranks(self.codes[alive], self.codes[offset:][alive])
         return alive, places, alive[examples]
 
     def count_pairs(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,20 +134,26 @@ def repeated_spans(
     spans that those strings cover, which may overlap: ``doc_id``, ``text_hash``, ``start``,
     ``end``.
     """
-    n_ranges = min(bucket_count(regions.sparkSession, n_bytes, 2 * positions_per_task), _MAX_RANGES)
-    sample_rate = min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_bytes, 1))
+    exchange = shard_exchange(regions.sparkSession, n_bytes, positions_per_task)
+    sample_rate = min(1.0, _SAMPLES_PER_RANGE * _range_count(exchange) / max(n_bytes, 1))
     offsets = doubling_offsets(length)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first_number = TaskContext.get().partitionId() << 32
-        for number, chunk in enumerate(chunks(batches, "bytes", positions_per_task), first_number):
-            shard = Shard.seeded(number, chunk, min(length, _SEED_LENGTH))
+        task = TaskContext.get().partitionId()
+        for k, chunk in enumerate(chunks(batches, "bytes", positions_per_task)):
+            home = (task + k) % exchange.n_buckets
+            shard = Shard.seeded((task << 32) + k, home, chunk, min(length, _SEED_LENGTH))
             yield shard.to_row(offsets[0], sample_rate)
 
     shards = StagedTable(map_batches(regions, seed, _SHARDS), "suffix-ranks")
     for offset, next_offset in zip(offsets, offsets[1:]):
-        shards = _rerank(shards, offset, next_offset, n_ranges, sample_rate)
-    return _mark_later_copies(shards, offsets[-1], n_ranges, length)
+        shards = _rerank(shards, offset, next_offset, exchange, sample_rate)
+    return _mark_later_copies(shards, offsets[-1], exchange, length)
+
+
+def shard_exchange(spark: SparkSession, n_bytes: int, positions_per_task: int) -> Exchange:
+    """The exchange between the tasks that hold shards of ``n_bytes`` and those that sort pairs."""
+    return Exchange.sized(spark, n_bytes, _SHARDS_PER_TASK * positions_per_task)
 
 
 def doubling_offsets(length: int) -> list[int]:
@@ -149,7 +166,7 @@ def doubling_offsets(length: int) -> list[int]:
 
 
 def _rerank(
-    shards: StagedTable, offset: int, next_offset: int, n_ranges: int, sample_rate: float
+    shards: StagedTable, offset: int, next_offset: int, exchange: Exchange, sample_rate: float
 ) -> StagedTable:
     """Give each position the rank of its pair, and discard those whose pair occurs only once."""
 
@@ -157,35 +174,41 @@ def _rerank(
         first, second, counts = shard.count_pairs(offset)
         return [first, second, counts > 1]
 
-    def rank(bucket: int, order: np.ndarray, twice: np.ndarray) -> list[np.ndarray]:
-        return [(bucket << 32) + order, np.bincount(order, twice + 1)[order] > 1]
+    def rank(order: np.ndarray, twice: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        steps = to_steps(order.astype(np.uint32), sizes)
+        return [steps, (np.bincount(order, twice + 1) > 1)[order]]
 
-    def adopt(shard: Shard, answers: np.ndarray) -> Columns:
-        ranks, repeated = answers[0], answers[1] > 0
+    def adopt(shard: Shard, answers: Parcel) -> Columns:
+        (ranges, _), (steps, repeated) = answers.labels, answers.columns
+        ranks = from_steps(steps, answers.sizes)
+        ranks += np.repeat(ranges.view(np.uint64) << 32, answers.sizes)
+        repeated = repeated > 0
         alive, places, _ = shard.pair_up(offset)
         codes = np.zeros_like(shard.codes)
         codes[alive] = (np.cumsum(repeated) * repeated)[places]
         return replace(shard, codes=codes, ranks=ranks[repeated]).to_row(next_offset, sample_rate)
 
-    answers = _sort_pairs(shards.rows, n_ranges, occurs_twice, rank)
-    return _deliver(shards, answers, n_ranges, adopt, _SHARDS)
+    answers = _sort_pairs(shards.rows, exchange, occurs_twice, rank)
+    return _deliver(shards, answers, exchange, adopt, _SHARDS)
 
 
-def _mark_later_copies(shards: StagedTable, offset: int, n_ranges: int, length: int) -> StagedTable:
+def _mark_later_copies(
+    shards: StagedTable, offset: int, exchange: Exchange, length: int
+) -> StagedTable:
     """Among the suffixes of equal rank, mark those outside the document with the least id."""
 
     def least_document(shard: Shard) -> list[np.ndarray]:
         alive, places, examples = shard.pair_up(offset)
         return [*shard.rank_pairs(examples, offset), shard.documents(alive, places)[1]]
 
-    def is_preceded(bucket: int, order: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
+    def is_preceded(order: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         return [_least_by(order, doc_ids)[order] < doc_ids]
 
-    def covered(shard: Shard, answers: np.ndarray) -> Columns:
+    def covered(shard: Shard, answers: Parcel) -> Columns:
         alive, places, _ = shard.pair_up(offset)
         doc_ids, least = shard.documents(alive, places)
         marked = np.zeros(len(shard.codes), bool)
-        marked[alive] = (answers[0] > 0)[places] | (least[places] < doc_ids)
+        marked[alive] = (answers.columns[0] > 0)[places] | (least[places] < doc_ids)
         first, after = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
         doc_id, text_hash, start, size = shard.regions
         origins = np.cumsum(size + 1) - size - 1
@@ -193,67 +216,82 @@ def _mark_later_copies(shards: StagedTable, offset: int, n_ranges: int, length:
         shift = (start - origins)[region]
         return doc_id[region], text_hash[region], first + shift, after + shift + length - 1
 
-    answers = _sort_pairs(shards.rows, n_ranges, least_document, is_preceded)
-    return _deliver(shards, answers, n_ranges, covered, _SPANS)
+    answers = _sort_pairs(shards.rows, exchange, least_document, is_preceded)
+    return _deliver(shards, answers, exchange, covered, _SPANS)
 
 
 def _sort_pairs(
     shards: DataFrame,
-    n_ranges: int,
+    exchange: Exchange,
     describe: Callable[[Shard], list[np.ndarray]],
-    answer: Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]],
+    answer: Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]],
 ) -> StagedTable:
-    """Sort the rank pairs of all shards.
+    """Sort the rank pairs of all shards. Those that one shard has in one range form a run.
 
     ``describe`` gives both ranks of a shard's sorted distinct pairs, and a number about each pair.
-    ``answer`` gets a range's number, the dense rank of each pair in it and their descriptions. Its
-    columns go back to the shards that sent the pairs.
+    ``answer`` gets the dense rank of each pair in a range, their descriptions and the sizes of
+    their runs. Its columns go back to the shards, in runs labelled with the range and the shard.
     """
+    n_ranges = _range_count(exchange)
     splitters = shards.sparkSession.sparkContext.broadcast(_choose_splitters(shards, n_ranges))
 
+    def cut_into_runs(shard: Shard) -> Parcel:
+        first, second, described = describe(shard)
+        counts = np.diff(np.r_[0, _count_below(first, second, splitters.value), len(first)])
+        ranges = np.flatnonzero(counts)
+        sizes, floors = counts[ranges], np.insert(splitters.value[0], 0, 0)[ranges]
+        labels = [ranges, np.full_like(ranges, shard.number), np.full_like(ranges, shard.home)]
+        columns = [to_steps(first, sizes, floors), second, described]
+        return Parcel(ranges % exchange.n_buckets, sizes, labels, columns)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard in (shard for batch in batches for shard in Shard.from_rows(batch)):
-            columns = describe(shard)
-            cuts = np.r_[0, _count_below(*columns[:2], splitters.value), len(columns[0])]
-            buckets = np.flatnonzero(np.diff(cuts))
-            packed = [pack(*(column[cuts[b] : cuts[b + 1]] for column in columns)) for b in buckets]
-            yield buckets, [shard.number] * len(buckets), np.diff(cuts)[buckets], packed
+        own = (shard for batch in batches for shard in Shard.from_rows(batch))
+        return exchange.post(map(cut_into_runs, own))
+
+    def sort_range(pairs: Parcel) -> Parcel:
+        (steps, second, described), (*labels, homes) = pairs.columns, pairs.labels
+        first, _ = dense_ranks(from_steps(steps, pairs.sizes))
+        order, _ = refined_ranks(first, second)
+        columns = answer(order, described.view(np.int64), pairs.sizes)
+        return Parcel(homes, pairs.sizes, labels, columns)
 
-    def sort_range(rows: pa.Table) -> Iterable[Columns]:
-        first, second, described = records_of(rows)
-        order, _ = dense_ranks(first, second)
-        columns = answer(rows["bucket"][0].as_py(), order, described.view(np.int64))
-        cuts = np.cumsum(rows["size"].to_numpy())[:-1]
-        replies = [pack(*reply) for reply in zip(*(np.split(column, cuts) for column in columns))]
-        yield rows["shard"].to_numpy(), rows["bucket"].to_numpy(), replies
+    def sort_ranges(pairs: Parcel) -> Iterable[Columns]:
+        return exchange.post(sort_range(runs) for _, runs in pairs.grouped(pairs.labels[0]))
 
-    pairs = map_batches(shards.drop("sample"), send, _PAIRS)
-    return StagedTable(per_bucket(pairs, n_ranges, sort_range, _ANSWERS), "suffix-order")
+    posted = map_batches(shards.drop("sample"), send, POSTED)
+    answers = exchange.route(exchange.receive(posted, sort_ranges, POSTED))
+    return StagedTable(answers, "suffix-order")
 
 
 def _deliver(
     shards: StagedTable,
     answers: StagedTable,
-    n_tasks: int,
-    work: Callable[[Shard, np.ndarray], Columns],
+    exchange: Exchange,
+    work: Callable[[Shard, Parcel], Columns],
     schema: str,
 ) -> StagedTable:
     """Store what ``work`` makes of each shard and its answers, then drop both tables."""
 
     def run(rows: pa.Table) -> Iterator[Columns]:
-        replies = rows.filter(rows["records"].is_valid())
-        for shard in Shard.from_rows(rows.filter(rows["codes"].is_valid())):
-            if len(own := replies.filter(pc.equal(replies["shard"], shard.number))):
-                yield work(shard, records_of(own.sort_by("range")))
+        if not len(posted := rows.filter(rows["records"].is_valid())):
+            return
+        replies = Parcel.from_rows(posted)
+        ranges, numbers = replies.labels
+        for number, own in replies.grouped(numbers, order=ranges):
+            (shard,) = Shard.from_rows(rows.slice(rows["shard"].index(number).as_py(), 1))
+            yield work(shard, own)
 
     both = shards.rows.drop("sample").unionByName(answers.rows, allowMissingColumns=True)
-    dealt = both.withColumn("bucket", F.pmod(F.hash("shard"), F.lit(n_tasks)))
-    result = StagedTable(per_bucket(dealt, n_tasks, run, schema), "suffix-ranks")
+    result = StagedTable(per_bucket(both, exchange.n_buckets, run, schema), "suffix-ranks")
     shards.drop()
     answers.drop()
     return result
 
 
+def _range_count(exchange: Exchange) -> int:
+    return min(_RANGES_PER_TASK * exchange.n_buckets, _MAX_RANGES)
+
+
 def _choose_splitters(shards: DataFrame, n_ranges: int) -> np.ndarray:
     samples = shards.select("sample").dropna()
     drawn = np.hstack([np.empty((2, 0), np.uint64), *(unpack(row[0]) for row in samples.collect())])
@@ -264,8 +302,10 @@ def _choose_splitters(shards: DataFrame, n_ranges: int) -> np.ndarray:
 def _count_below(first: np.ndarray, second: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     """How many of the sorted pairs come before each splitter."""
     low, high = (np.searchsorted(first, splitters[0], side) for side in ("left", "right"))
-    for tied in np.flatnonzero(low < high):
-        low[tied] += np.searchsorted(second[low[tied] : high[tied]], splitters[1, tied])
+    while len(tied := np.flatnonzero(low < high)):
+        middle = (low[tied] + high[tied]) // 2
+        below = second[middle] < splitters[1, tied]
+        low[tied[below]], high[tied[~below]] = middle[below] + 1, middle[~below]
     return low
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 
 from rasterloom.llm.arrays import Ragged, dense_ranks, leading_bytes, run_starts, scramble
 from rasterloom.llm.batches import Columns, chunks, map_batches
-from rasterloom.llm.exchange import DEALT, bucket_count, deal, per_bucket, records_of
+from rasterloom.llm.parcels import POSTED, Exchange, Parcel
 
-_ANCHORS_PER_BUCKET = 1_000_000
+_ANCHORS_PER_BUCKET = 2_000_000
 _CHUNK_BYTES = 3 << 20
 _CACHED_BYTES = 1 << 16
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,33 +35,34 @@ def candidate_regions(texts: DataFrame, min_length: int) -> DataFrame:
     """
     n_bytes = texts.selectExpr("sum(length(bytes))").first()[0] or 0
     density = 2 / (min_length - _gram_length(min_length) + 2)
-    n_buckets = bucket_count(texts.sparkSession, n_bytes * density, _ANCHORS_PER_BUCKET)
+    exchange = Exchange.sized(texts.sparkSession, n_bytes * density, _ANCHORS_PER_BUCKET)
+    n_buckets = exchange.n_buckets
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks(batches, "bytes", _CHUNK_BYTES):
-            yield _deal_anchors(chunk, min_length, n_buckets)
+        pieces = chunks(batches, "bytes", _CHUNK_BYTES)
+        return exchange.post(_deal_anchors(chunk, min_length, n_buckets) for chunk in pieces)
 
-    def keep_shared(rows: pa.Table) -> Iterator[Columns]:
-        key, settled, doc_id, start, n_windows = records_of(rows)
+    def keep_shared(received: Parcel) -> Iterator[Columns]:
+        key, settled, doc_id, start, n_windows = received.columns
         ranks, examples = dense_ranks(key)
         shared = _any_in_group(ranks, (settled > 0) | (doc_id != doc_id[examples][ranks]))
         found = np.flatnonzero(shared)
         found = found[np.argsort(doc_id[found], kind="stable")]
         owner = scramble(doc_id[found]) % n_buckets
-        yield deal(owner, doc_id[found], start[found], n_windows[found])
+        return exchange.post([Parcel.dealt(owner, doc_id[found], start[found], n_windows[found])])
 
-    def join_windows(rows: pa.Table) -> Iterator[Columns]:
-        doc_id, start, n_windows = records_of(rows)
+    def join_windows(received: Parcel) -> Iterator[Columns]:
+        doc_id, start, n_windows = received.columns
         ranks, examples = dense_ranks(doc_id)
         starts, ends = merge_spans(ranks, start.view(np.int64), (start + n_windows).view(np.int64))
         ends = ends._replace(values=ends.values + min_length - 1)
         yield doc_id[examples].view(np.int64), starts.to_lists(), ends.to_lists()
 
     # Where a record goes depends on its chunk, so a retried task must form the same chunks.
-    anchors = map_batches(texts.sortWithinPartitions("doc_id", "bytes"), send_anchors, DEALT)
-    shared = per_bucket(anchors, n_buckets, keep_shared, DEALT)
+    anchors = map_batches(texts.sortWithinPartitions("doc_id", "bytes"), send_anchors, POSTED)
+    shared = exchange.receive(anchors, keep_shared, POSTED)
     schema = "doc_id bigint, starts array<bigint>, ends array<bigint>"
-    return per_bucket(shared, n_buckets, join_windows, schema)
+    return exchange.receive(shared, join_windows, schema)
 
 
 def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[Ragged, Ragged]:
@@ -104,7 +105,7 @@ def _gram_length(min_length: int) -> int:
     return max(1, 2 * min_length // 3)
 
 
-def _deal_anchors(chunk: pa.RecordBatch, min_length: int, n_buckets: int) -> Columns:
+def _deal_anchors(chunk: pa.RecordBatch, min_length: int, n_buckets: int) -> Parcel:
     """One record per run of windows with the same anchor.
 
     An anchor that this chunk alone proves shared is *settled*. Only one of its records goes to its
@@ -126,8 +127,9 @@ def _deal_anchors(chunk: pa.RecordBatch, min_length: int, n_buckets: int) -> Col
     scattered = settled.copy()
     scattered[examples] = False
     buckets = np.where(scattered, scramble(keys + doc_ids.view(np.uint64)), keys >> 32) % n_buckets
-    keys = np.where(scattered, 0, keys & 0xFFFFFFFF)
-    return deal(buckets, keys, settled, doc_ids, starts - offsets[rows], stops - starts)
+    keys = np.where(scattered, 0, keys.astype(np.uint32))
+    start, n_windows = (n.astype(np.uint32) for n in (starts - offsets[rows], stops - starts))
+    return Parcel.dealt(buckets, keys, settled, doc_ids, start, n_windows)
 
 
 def _any_in_group(groups: np.ndarray, flags: np.ndarray) -> np.ndarray:

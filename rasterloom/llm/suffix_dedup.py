@@ -18,15 +18,13 @@ from rasterloom.functions.sql import aggregate, let
 from rasterloom.llm.arrays import Ragged, expand_ranges, scramble
 from rasterloom.llm.batches import Columns, chunks, map_batches
 from rasterloom.llm.columns import unwrap
-from rasterloom.llm.exchange import bucket_count
-from rasterloom.llm.prefix_doubling import POSITIONS_PER_TASK, repeated_spans
+from rasterloom.llm.prefix_doubling import POSITIONS_PER_TASK, repeated_spans, shard_exchange
 from rasterloom.llm.repeat_regions import candidate_regions, window_anchors
 from rasterloom.llm.staging import StagedTable
 
 MIN_LENGTH = 50
 
 _REGIONS = "doc_id bigint, text_hash bigint, start bigint, bytes binary, anchor bigint"
-_SHARDS_PER_PARTITION = 8
 
 
 def remove_repeated_substrings(
@@ -71,7 +69,7 @@ def _find_spans(texts: DataFrame, min_length: int, positions_per_task: int) -> D
 
     # Regions with the same least anchor are alike, so sorting by it puts copies into one shard.
     order = "anchor", "doc_id", "start"
-    n_tasks = bucket_count(texts.sparkSession, n_bytes, _SHARDS_PER_PARTITION * positions_per_task)
+    n_tasks = shard_exchange(texts.sparkSession, n_bytes, positions_per_task).n_buckets
     alike = regions.rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     found = repeated_spans(alike, n_bytes, min_length, positions_per_task)
     spans = StagedTable(_unite_spans(found.rows), "repeated-spans")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rasterloom.llm.arrays import dense_ranks
+from rasterloom.llm.arrays import dense_ranks, refined_ranks
 from rasterloom.llm.batches import chunks
 from rasterloom.llm.exchange import pack, unpack
 from rasterloom.llm.staging import StagedTable, with_ordinal
@@ -18,6 +18,16 @@ def columns_of(records):
     return np.array(records, np.uint64).reshape(-1, 3).T
 
 
+@given(RECORDS)
+@settings(deadline=None)
+def test_refining_ranks_equals_ranking_the_pairs(records):
+    first, second, _ = columns_of(records)
+    ranks = 2 * dense_ranks(first)[0]
+    refined, examples = refined_ranks(ranks, second)
+    assert refined.tolist() == dense_ranks(first, second)[0].tolist()
+    assert refined[examples].tolist() == sorted(set(refined))
+
+
 @given(RECORDS)
 @settings(deadline=None)
 def test_packed_records_come_back_unchanged(records):

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from rasterloom.llm import queries
+from rasterloom.llm import prefix_doubling, queries
 from rasterloom.llm.prefix_doubling import doubling_offsets, repeated_spans
+from rasterloom.llm.staging import StagedTable
 from rasterloom.llm.suffix_dedup import remove_repeated_substrings
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 
@@ -109,6 +110,34 @@ def test_doubling_alone_decides_without_the_filter(spark):
     assert bag(repeated_spans(regions, 48, 12).rows) == {(2, 0, 101, 114): 1}
 
 
+def test_shards_do_not_get_a_row_from_every_range(spark, monkeypatch):
+    counts = {}
+
+    class CountedTable(StagedTable):
+        def __init__(self, rows, purpose):
+            super().__init__(rows, purpose)
+            counts.setdefault(purpose, self.rows.count())
+
+    monkeypatch.setattr(prefix_doubling, "StagedTable", CountedTable)
+    n_shards = 8 * spark.sparkContext.defaultParallelism - 1
+    regions = spark.createDataFrame(
+        [(n, 0, 0, random.Random(n // 2).randbytes(1023)) for n in range(n_shards)],
+        "doc_id bigint, text_hash bigint, start bigint, bytes binary",
+    )
+    spans = repeated_spans(regions, 1024 * n_shards, 12, positions_per_task=1024)
+    assert bag(spans.rows) == {(n, 0, 0, 1023): 1 for n in range(1, n_shards, 2)}
+    assert counts["suffix-ranks"] == n_shards
+    assert counts["suffix-order"] <= (n_shards + 1) ** 2 / 64
+
+
+def test_relayed_records_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr("rasterloom.llm.parcels.MAX_FAN_OUT", 2)
+    rng = random.Random(3)
+    rows = [(n, "".join(rng.choices("ab", k=rng.randrange(300)))) for n in range(-30, 30)]
+    result = remove_repeated_substrings(documents(spark, rows), 17, positions_per_task=512)
+    assert_exact(result, rows, 17)
+
+
 def test_offsets_double_until_the_length_is_reached():
     assert doubling_offsets(50) == [8, 16, 18]
     assert doubling_offsets(128) == [8, 16, 32, 64]
