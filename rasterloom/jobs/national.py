@@ -1,31 +1,28 @@
 """Reproject between the coordinate systems of a table, such as national grids, in Spark SQL.
 
 The table has the layout of the OGC ``spatial_ref_sys``: a code ``srid`` and its PROJ definition
-``proj4text``. Files are joined to it, and their footprints and pixels are transformed by SQL
-expressions that read the projection and datum parameters from each row.
+``proj4text``. Files are joined to it. Their footprints, and the lattices that place their pixels,
+are transformed by SQL expressions that read the projection and datum parameters from each row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rasterloom.functions.sql import assign, quote
+from rasterloom.functions.sql import assign, quote, struct
 from rasterloom.geodesy.systems import Registry
 from rasterloom.jobs.outcome import Outcome, due, if_written
-from rasterloom.model import GRID_COLUMNS
 from rasterloom.operators.file_warp import warp_status
+from rasterloom.operators.routed_warp import warp_across
 from rasterloom.operators.routes import with_route
 from rasterloom.operators.skew import lookup_join
-from rasterloom.operators.warp import Crossing, warp_across
 from rasterloom.plans.grids import with_grid_along, with_placement
 from rasterloom.runtime import checkpoint
-from rasterloom.sinks.cells import export_rasters
-from rasterloom.sinks.geotiff import system_keys
-from rasterloom.sources.geotiff import inspect_files, read_file_cells
+from rasterloom.sinks.geotiff import output_profile, system_keys
+from rasterloom.sources.geotiff import inspect_files
 from rasterloom.storage import DEFAULT_STORAGE, Storage, full_uri
 
 _DEFINITIONS_ONLY = Registry({}, accepts_custom=True)
-_TRAITS = ("dtype", "band_count", "nodata")
 
 
 def registry_table(spark: SparkSession, registry: Registry) -> DataFrame:
@@ -51,7 +48,7 @@ def reproject_by_table(
         raise ValueError(f"the table has no supported definition for EPSG:{srid}")
     dst_crs, target = f"EPSG:{srid}", quote(wanted.proj4text)
 
-    named = systems.selectExpr("concat('EPSG:', srid) AS crs", "proj4text")
+    named = systems.selectExpr("concat('EPSG:', srid) AS crs", "srid AS source_srid", "proj4text")
     defined = lookup_join(checkpoint(inspect_files(files, storage)), named, ["crs"], "path", "left")
     own = "coalesce(proj4text, crs)"
     routed, outward = with_route(defined, "outward", own, target, _DEFINITIONS_ONLY)
@@ -60,19 +57,9 @@ def reproject_by_table(
     planned = with_grid_along(with_placement(located), outward, quote(dst_crs))
     plans = checkpoint(assign(planned, status=warp_status(), raster_id="path"))
 
-    cells = read_file_cells(due(plans), storage).withColumnRenamed("path", "raster_id")
-    sources = due(plans).select(
-        "raster_id", *GRID_COLUMNS, *_TRAITS, "in_degrees", "target", "outward", "back"
-    )
-    written = export_rasters(
-        warp_across(cells, sources, Crossing(outward, back), method),
-        due(plans).select("raster_id", "target.*", *_TRAITS, "colour", "metadata"),
-        destination,
-        storage,
-        name="raster_id",
-        colour="colour",
-        metadata="metadata",
-        geokeys=system_keys(dst_crs, system),
-    )
+    start = struct(srid="bigint(source_srid)", proj4text="proj4text")
+    sources = assign(due(plans), systems=f"array({start}, {struct(srid=srid, proj4text=target)})")
+    profile = output_profile("target", geokeys=system_keys(dst_crs, system))
+    written = warp_across(sources, back, method, profile, destination, storage)
     uri = f"concat({quote(full_uri(destination))}, '/', path)"
     return Outcome(plans.selectExpr("path", "status", *if_written(uri=uri)), written.count)

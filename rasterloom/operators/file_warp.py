@@ -6,6 +6,8 @@ Plans need only headers: damage inside a file is found by the tasks that warp it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -51,6 +53,7 @@ def warp_parts(
     profile: str,
     method: str = "'nearest'",
     label: str = "struct(path AS parent)",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The parts of one output for each row of ``plans``. Text arguments are SQL over it."""
     outputs = tile_long_strips(plans, storage).selectExpr(
@@ -59,6 +62,7 @@ def warp_parts(
         f"{profile} AS profile",
         f"{method} AS method",
         f"{label} AS label",
+        *keep,
     )
     return split_into_parts(outputs)
 

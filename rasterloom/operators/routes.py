@@ -17,7 +17,7 @@ from rasterloom.functions.sql import SQL_MATH, Sql, assign
 from rasterloom.geodesy.systems import Registry, transform_steps
 from rasterloom.operators.skew import lookup_join
 from rasterloom.operators.transform import Route, side_by_side
-from rasterloom.runtime import checkpoint, checkpoint_measured
+from rasterloom.runtime import checkpoint, checkpoint_measured, spread
 from rasterloom.tasks import Record, extend_records
 
 _ENDS = ["_source", "_target"]
@@ -31,7 +31,8 @@ def with_route(
     """Add the column ``name`` with each row's parameters, and return the route that reads it.
 
     ``source`` and ``target`` are SQL for anything that ``registry`` can look up. ``rows`` must have
-    a ``path``, and are computed only once.
+    a ``path``, and are computed only once. They come back spread over all tasks, because the join
+    gathers them by pair of systems and following a route is costly.
     """
     ended = checkpoint(assign(rows, _source=source, _target=target))
     trace = partial(_trace, registry=registry)
@@ -49,7 +50,7 @@ def with_route(
     route = Route(
         [[stage] for stage in side_by_side(chains)], f"{name} IS NOT NULL", f"{name}.same"
     )
-    return lookup_join(ended, table, _ENDS, "path", "left").drop(*_ENDS), route
+    return spread(lookup_join(ended, table, _ENDS, "path", "left").drop(*_ENDS), "path"), route
 
 
 def _trace(pair: Record, registry: Registry) -> Record:

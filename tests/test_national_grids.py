@@ -1,13 +1,19 @@
 """Transforms whose parameters are data, against the same formulas on arrays."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from rasterloom.geodesy.systems import EXTENDED, transform_arrays
 from rasterloom.jobs.collection import CollectionJob
 from rasterloom.jobs.national import registry_table, reproject_by_table
+from rasterloom.model import Profile, Window
+from rasterloom.operators import positions, routed_warp
 from rasterloom.operators.routes import with_route
+from rasterloom.runtime import task_count
 from rasterloom.sources.folders import scan_files
+from rasterloom.tiff.reader import GeoTiff
 from tests.support import tiffs
 from tests.support.compare import assert_rows
 from tests.support.folders import read_tree, write_tree
@@ -30,6 +36,48 @@ def test_routes_between_many_systems_share_few_formulas(spark):
     assert routed.select("way.id").dropna().distinct().count() == 5
 
 
+def test_rows_on_one_route_are_spread_over_all_tasks(spark):
+    table = spark.range(500).selectExpr("string(id) AS path")
+    routed, _ = with_route(table, "way", "'EPSG:5069'", "'EPSG:3978'", EXTENDED)
+    assert routed.selectExpr("spark_partition_id()").distinct().count() == task_count(spark)
+
+
+def test_pixels_are_placed_from_a_small_lattice_that_sql_projects(spark, tmp_path, monkeypatch):
+    parts, write = [], routed_warp.write_geotiffs
+
+    def note_parts(rows, *arguments):
+        parts.extend(row.asDict(True) for row in rows.collect())
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(routed_warp, "write_geotiffs", note_parts)
+    shapes = {"wide.tif": (1, 40, 1700), "small.tif": (3, 50, 60), "dot.tif": (1, 1, 1)}
+    files = {
+        name: tiffs.build(noise(shape, "uint8"), 32614, (30, 0, 5e5, 0, -30, 4e6))
+        for name, shape in shapes.items()
+    }
+    files["coarse.tif"] = tiffs.build(noise((1, 40, 80), "uint8"), 4326, (2, 0, -176, 0, -2, 88))
+    listed = scan_files(spark, write_tree(tmp_path / "in", files))
+    reproject_by_table(listed, registry_table(spark, EXTENDED), 5069, f"{tmp_path}/out")
+    assert sorted(len(part["lattice_x"]) for part in parts) == [45, 45, 45, 180, 180]
+
+    for part in parts:
+        name, (x, y, width, height) = part["output"], part["window"].values()
+        source, target = GeoTiff(files[name]), Profile.from_record(part["profile"]).grid
+        grid, columns, rows = source.profile.grid, np.arange(width) + x, np.arange(height) + y
+        ends = EXTENDED.find(target.crs), EXTENDED.find(grid.crs)
+        centres = target.to_ground(columns[None] + 0.5, rows[:, None] + 0.5)
+        i, j = np.floor(np.nan_to_num(grid.to_pixel(*transform_arrays(*ends, *centres)), nan=-1))
+        inside = (i >= 0) & (i < grid.width) & (j >= 0) & (j < grid.height)
+        cells = source.read(grid.window)[:, (j * inside).astype(int), (i * inside).astype(int)]
+        found = GeoTiff(read_tree(tmp_path / "out")[name]).read(Window(x, y, width, height))
+        np.testing.assert_array_equal(found, cells * inside)
+
+        lattice = tuple(np.array(part[f"lattice_{axis}"], float) for axis in "xy")
+        with patch.object(positions, "transform_arrays", wraps=transform_arrays) as project:
+            positions.SourcePositions(grid, target, columns + 0.5, rows + 0.5, EXTENDED, lattice)
+        assert project.called == (name == "coarse.tif")
+
+
 def test_files_are_warped_between_systems_that_only_the_table_knows(spark, tmp_path):
     # Both codes and their definitions are made up for the test.
     registry = EXTENDED.extended(
