@@ -13,27 +13,19 @@ from pyspark.sql.types import StructType
 
 from rasterloom.llm.arrays import run_starts
 from rasterloom.llm.columns import exact_column
-from rasterloom.tasks import ship_package
+from rasterloom.tasks import limit_batches, ship_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 << 20
-
 
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
 ) -> DataFrame:
-    """Stream each partition through ``work``, which yields columns in the order of ``schema``.
-
-    Unless the session sets a size for Arrow batches, it is given a small one. Spark's default of
-    64 MB is held several times over, outside the heap, by every running task.
-    """
+    """Stream each partition through ``work``, which yields columns in the order of ``schema``."""
     ship_package(rows.sparkSession)
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    limit_batches(rows.sparkSession)
     spark_type, arrow_schema = resolve_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

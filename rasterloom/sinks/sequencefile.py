@@ -6,11 +6,14 @@ task that makes them straight to the store, with the same region and atomic writ
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,6 +31,7 @@ DEFAULT_PARTITIONS = 250
 LARGEST_RECORD = 2**31 - 1
 
 _FINISHED = "_SUCCESS"
+_RECEIPT_BYTES_HELD = 1 << 20
 
 # The ending tells this library's unfinished work from anybody else's part files.
 _PART_NAME = "part-{:05d}-rasterloom"
@@ -102,30 +106,32 @@ def _store_records(
     """Write a part file per partition, then mark the data set as finished.
 
     Parts that an unfinished run left and this one does not replace are emptied, so that no record
-    is there twice.
+    is there twice. A part may have any number of records, so its receipts wait on local disk.
     """
     leftovers = require_unused(destination, storage)
     folder, sync = storage.prepare(destination), uuid.uuid4().bytes
 
-    def store(partition: Iterator[Record]) -> list[Record]:
-        uri, receipts = f"{folder}/{_PART_NAME.format(TaskContext.get().partitionId())}", []
-
-        def stream() -> Iterator[bytes]:
-            yield HEADER + sync
-            separator = b""
-            for output in as_outputs(partition):
-                key = _text(output.path.rpartition("/")[2])
-                length = len(key) + 4 + output.size
-                fault = output.fault or ("too_large" if length > LARGEST_RECORD else None)
-                receipts.append(output._replace(fault=fault).receipt(uri))
-                if not fault:
-                    yield separator + struct.pack(">ii", length, len(key)) + key
-                    yield struct.pack(">i", output.size)
-                    yield from output.chunks
-                    separator = SYNC_ESCAPE + sync
-
-        storage.write(uri, stream())
-        return receipts
+    def stream(outputs: Iterable[Output], receipts: IO[bytes]) -> Iterator[bytes]:
+        yield HEADER + sync
+        separator = b""
+        for output in outputs:
+            key = _text(output.path.rpartition("/")[2])
+            length = len(key) + 4 + output.size
+            fault = output.fault or ("too_large" if length > LARGEST_RECORD else None)
+            receipt = {"path": output.path, "length": int(output.size), "fault": fault}
+            receipts.write(f"{json.dumps(receipt)}\n".encode())
+            if not fault:
+                yield separator + struct.pack(">ii", length, len(key)) + key
+                yield struct.pack(">i", output.size)
+                yield from output.chunks
+                separator = SYNC_ESCAPE + sync
+
+    def store(partition: Iterator[Record]) -> Iterator[Record]:
+        uri = f"{folder}/{_PART_NAME.format(TaskContext.get().partitionId())}"
+        with SpooledTemporaryFile(_RECEIPT_BYTES_HELD) as receipts:
+            storage.write(uri, stream(as_outputs(partition), receipts))
+            receipts.seek(0)
+            yield from (json.loads(line) | {"uri": uri} for line in receipts)
 
     written = confirm(map_records(rows, store, RECEIPT))
     if leftovers or not written.count:
