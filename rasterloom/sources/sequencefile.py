@@ -44,7 +44,7 @@ def read_sequencefile(
 def _read_parts(parts: Iterator[Record], storage: Storage) -> Iterator[Record]:
     for part in parts:
         filesystem, path = storage.locate(part["uri"])
-        with filesystem.open_input_stream(path, compression=None, buffer_size=8 << 20) as stream:
+        with filesystem.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
             if not stream.read(len(HEADER) + _SYNC_BYTES).startswith(HEADER):
                 raise ValueError(f"{part['uri']} is not a plain SequenceFile of names and bytes")
             while opening := stream.read(4):

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from rasterloom.sinks.sequencefile import write_sequencefile
 from rasterloom.storage import Storage
-from rasterloom.tasks import map_records
+from rasterloom.tasks import extend_records, map_records
 
 MOST_BYTES = 8 << 20
 
@@ -30,6 +30,24 @@ def test_nested_rows_stream_through_a_task(spark):
     assert found[-1].peak < MOST_BYTES
 
 
+def test_large_results_of_small_rows_leave_a_task_early(spark):
+    class Result(dict):
+        held = 0
+
+        def __del__(self):
+            type(self).held -= 1
+
+    def describe(record):
+        Result.held += 1
+        return Result(palette=[record["id"]] * 768, held=Result.held)
+
+    rows = spark.range(0, 3000, 1, 1)
+    extended = extend_records(rows, ["id"], describe, "palette array<int>, held int")
+    found = extended.selectExpr("id", "palette[767]", "held").collect()
+    assert [row[:2] for row in found] == [(n, n) for n in range(3000)]
+    assert max(row.held for row in found) < 200
+
+
 def test_a_part_file_keeps_no_list_of_its_records(spark, tmp_path):
     log = tmp_path / "peak"
 
