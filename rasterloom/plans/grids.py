stream_dated_files: stop paying for a batch's set-up once per file

Symptom: Watching a folder spent most of its JVM time before any pixel was read.
Evidence: Naming a batch of 2,000 files took about 500 tasks, since Spark sized them for reading the files, and planning projected the same 80-point window outline for every file.
Fix: Coalesce the names into the job's usual task count, and look the window's footprint up in a broadcast table with one row for each of the 124 standard systems.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 1362 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 3090 -> 1896 s, shuffle 0.53 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 1259 -> 1261 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rasterloom.functions import coordinates
 from rasterloom.functions.coordinates import DEGREES, WEB_MERCATOR, Epsg, fixed_epsg
@@ -96,15 +97,21 @@ def with_file_grid(
 ) -> DataFrame:
     """:func:`with_grid_along` for files, which may be in any system of ``registry``.
 
-    ``dst_crs`` is SQL for the name of the target system.
+    ``dst_crs`` is SQL for the name of the target system. With a ``window``, which all files share,
+    it must be a constant.
     """
+    footprint = None
     if registry == STANDARD:
         ends = {"_from": coordinates.known_epsg("crs"), "_to": coordinates.known_epsg(dst_crs)}
         routed, route = compute(catalog, **ends), standard_route(*ends)
+        if window:
+            footprints = _window_footprints(catalog.sparkSession, window, ends["_to"])
+            routed = routed.join(F.broadcast(footprints), "_from", "left")
+            footprint = "if(placed, _footprint, NULL)"
     else:
         routed, route = with_route(catalog, "_route", "crs", dst_crs, registry)
-    planned = with_grid_along(routed, route, dst_crs, window, resolution)
-    return planned.drop("_from", "_to", "_route")
+    planned = with_grid_along(routed, route, dst_crs, window, resolution, footprint)
+    return planned.drop("_from", "_to", "_route", "_footprint")
 
 
 def with_grid_along(
@@ -113,25 +120,26 @@ def with_grid_along(
     crs: str,
     window: Box | None = None,
     resolution: float | None = None,
+    footprint: str | None = None,
 ) -> DataFrame:
     """Add ``target``: a north-up grid in ``crs`` (SQL) over the footprint, or null without one.
 
     Pixels are square, and as many fit along the diagonal as in the source. A ``window`` in the
     source's coordinates takes the place of its bounds, at the source's cell size. With a
     ``resolution``, pixels have that size and their edges lie on its multiples, so that all outputs
-    line up; a global raster then gets no grid.
+    line up; a global raster then gets no grid. ``footprint`` is SQL for one that is known already.
     """
     box, across, down = "bounds", "width", "height"
     if window:
         west, south, east, north = window
-        box = struct(**dict(zip(BOX_COLUMNS, map(double, window))))
+        box = _box_struct(window)
         across = f"try_divide({double(east - west)} * width, bounds.x_max - bounds.x_min)"
         down = f"try_divide({double(north - south)} * height, bounds.y_max - bounds.y_min)"
     if resolution:
         grid = f"if(regional, {_lattice_grid(crs, double(resolution))}, NULL)"
     else:
         grid = _fitted_grid(crs, f"try_divide(footprint.diagonal, hypot({across}, {down}))")
-    proposed = let("footprint", _footprint(box, route), grid)
+    proposed = let("footprint", footprint or _footprint(box, route), grid)
     usable = "if(grid.a > 0 AND grid.width > 0 AND grid.height > 0, grid, NULL)"
     return compute(rasters, target=let("grid", proposed, usable))
 
@@ -189,6 +197,19 @@ def sub_grid(x: str, y: str, width: str, height: str) -> str:
     return struct(crs="crs", width=width, height=height, a="a", b="b", c=c, d="d", e="e", f=f)
 
 
+def _box_struct(box: Box) -> str:
+    return struct(**dict(zip(BOX_COLUMNS, map(double, box))))
+
+
+def _window_footprints(spark: SparkSession, window: Box, epsg: str) -> DataFrame:
+    """The ``_footprint`` of ``window`` in the system ``epsg``, ``_from`` each standard system."""
+    codes = ", ".join(map(str, STANDARD.definitions))
+    target = spark.range(0, 1, 1, 1).selectExpr(f"{epsg} AS _to", "true AS placed")
+    ends = target.selectExpr("*", f"explode(array({codes})) AS _from")
+    footprint = _footprint(_box_struct(window), standard_route("_from", "_to"))
+    return ends.selectExpr("_from", f"{footprint} AS _footprint")
+
+
 def _footprint(box: str, route: Route) -> str:
     def between(start: str, end: str, step: str) -> str:
         steps = f"greatest(0, least({step}, {3 * _EDGE_STEPS} - {step}, {_EDGE_STEPS}))"

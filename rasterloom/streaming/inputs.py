@@ -37,7 +37,8 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     )
     absolute = "regexp_replace(path, '^[^/]*(//[^/]*)?', '')"
     relative = f"substring({absolute}, {len(split_uri(root)[2]) + 2})"
-    return arrivals.selectExpr(
+    # Spark sizes these tasks as if it had to read the files, which gives each only a few names.
+    return arrivals.coalesce(task_count(spark)).selectExpr(
         f"{relative} AS path", f"concat({quote(root)}, '/', {relative}) AS uri", "length"
     )
 
