resampling_comparison: move packed blocks only where a tile needs several

Symptom: Comparing the methods shuffled every cell four times, about seven times the input in all.
Evidence: After packing, all blocks were shuffled once just to meet their raster's value range (35 MB) and again to their target tiles (39 MB), even those that are a whole raster.
Fix: Join the ranges to the names of the tiles instead of to the blocks, and resample a raster of one block in the task that reads it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1464 -> 1346 s, shuffle 1.81 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5980 -> 5713 s, shuffle 10.75 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.69 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 236 -> 235 MB; with hot keys, at 1 GB of input CPU 1414 -> 1328 s, shuffle 1.81 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -18,8 +18,9 @@ from rasterloom.functions.sql import assign
 from rasterloom.model import Grid, Layout, Profile, Window
 from rasterloom.operators.blocks import BLOCK_SIZE, block_array
 from rasterloom.operators.resampling import resample_window
+from rasterloom.operators.skew import lookup_join
 from rasterloom.plans.grids import OWN_GRID
-from rasterloom.runtime import spread
+from rasterloom.runtime import checkpoint, spread
 from rasterloom.tasks import Record, map_records
 
 _TILE_SIZE = 256
@@ -27,44 +28,76 @@ _TILE_KEY = ("plan", "tile_x", "tile_y")
 _REACH = ("px_min", "py_min", "px_max", "py_max")
 
 
-def resample_by_tile(blocks: DataFrame, methods: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def resample_by_tile(
+    blocks: DataFrame,
+    methods: Sequence[str],
+    keep: Sequence[str],
+    by_raster: DataFrame | None = None,
+    whole_rasters: DataFrame | None = None,
+) -> DataFrame:
     """Resample aimed blocks without a halo, giving one column of values for each of ``methods``.
 
     Returns the ``keep`` columns, ``band``, ``px`` and ``py`` of the pixels where some method gives
     a value. A target that is coarser than its source gets smaller tiles, so that a tile always
     gathers about the same number of cells.
+
+    ``by_raster`` has one row per ``raster_id``, whose other columns are kept too. It is joined to
+    the names of the tiles, so no block moves for it, but ``blocks`` are read twice.
+
+    ``whole_rasters`` are further blocks, each the only one of its raster, that have all the kept
+    columns. They have nothing to gather, and are resampled where they are.
     """
+    scattered = _visit_tiles(blocks, keep)
+    visits = spread(scattered, *_TILE_KEY)
+    if by_raster is not None:
+        visits = _keep_also(visits, scattered.select("raster_id", *_TILE_KEY), by_raster)
+    visits = visits.sortWithinPartitions(*_TILE_KEY)
+    kept = visits.schema["kept"].dataType
+    if whole_rasters is not None:
+        in_place = _visit_tiles(whole_rasters, kept.names).sortWithinPartitions(*_TILE_KEY)
+        visits = visits.unionByName(in_place)
+
+    def resample(rows: Iterator[Record]) -> Iterator[Record]:
+        for _, gathered in groupby(rows, itemgetter(*_TILE_KEY)):
+            yield from _resample_tile(list(gathered), methods)
+
+    schema = ", ".join(
+        [
+            f"kept {kept.simpleString()}, band int",
+            "px array<int>, py array<int>",
+            *(f"{method} array<double>" for method in methods),
+        ]
+    )
+    tiles = map_records(visits, resample, schema)
+    pixels = tiles.selectExpr("kept.*", "band", f"inline(arrays_zip(px, py, {', '.join(methods)}))")
+    return assign(pixels, **{method: f"nanvl({method}, NULL)" for method in methods})
+
+
+def _visit_tiles(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each block once for every target tile that it reaches."""
     coarseness = "sqrt(1D * width * height / target.width / target.height)"
     visits = assign(blocks, side=f"int(ceil({_TILE_SIZE} / greatest(floor({coarseness}), 1)))")
     for axis in "xy":
         tiles = f"sequence(floor(p{axis}_min / side), floor(p{axis}_max / side))"
         visits = visits.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
     # The plan is named by text, because Python would not find two structs with a NaN equal.
-    visits = visits.selectExpr(
+    return visits.selectExpr(
         f"struct({', '.join(keep)}) AS kept",
         f"to_json(struct(raster_id, target, {', '.join(keep)})) AS plan",
         f"{OWN_GRID} AS grid",
         f"{storable_dtype('dtype')} AS dtype",
-        *"target band_count nodata tile_x tile_y side x0 y0 w h halo pixels".split(),
+        *"raster_id target band_count nodata tile_x tile_y side x0 y0 w h halo pixels".split(),
         *_REACH,
     )
 
-    def resample(rows: Iterator[Record]) -> Iterator[Record]:
-        for _, gathered in groupby(rows, itemgetter(*_TILE_KEY)):
-            yield from _resample_tile(list(gathered), methods)
 
-    schema = ", ".join(
-        [
-            f"kept {visits.schema['kept'].dataType.simpleString()}, band int",
-            "px array<int>, py array<int>",
-            *(f"{method} array<double>" for method in methods),
-        ]
-    )
-    tiles = map_records(
-        spread(visits, *_TILE_KEY).sortWithinPartitions(*_TILE_KEY), resample, schema
-    )
-    pixels = tiles.selectExpr("kept.*", "band", f"inline(arrays_zip(px, py, {', '.join(methods)}))")
-    return assign(pixels, **{method: f"nanvl({method}, NULL)" for method in methods})
+def _keep_also(visits: DataFrame, tiles: DataFrame, by_raster: DataFrame) -> DataFrame:
+    """Add the columns of ``by_raster`` to ``kept``, by sending them to each raster's ``tiles``."""
+    found = lookup_join(checkpoint(tiles.distinct()), by_raster, ["raster_id"], "tile_x, tile_y")
+    added = by_raster.drop("raster_id").columns
+    by_tile = spread(found.select(*_TILE_KEY, *added), *_TILE_KEY)
+    joined = visits.join(by_tile.hint("merge"), list(_TILE_KEY))
+    return assign(joined, kept=f"struct(kept.*, {', '.join(added)})").drop(*added)
 
 
 def _resample_tile(blocks: list[Record], methods: Sequence[str]) -> Iterator[Record]:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rasterloom.functions import kernels
-from rasterloom.functions.sql import aggregate, assign, double
-from rasterloom.operators.blocks import BLOCK_KEY, each_band, occupied_blocks
+from rasterloom.functions.sql import aggregate, assign, compute, double, struct
+from rasterloom.operators.blocks import BLOCK_KEY, BLOCK_SIZE, each_band, occupied_blocks
 from rasterloom.operators.gather import resample_by_tile
 from rasterloom.operators.skew import lookup_join
 from rasterloom.operators.warp import aim, sample_centres, warp_cells
 from rasterloom.plans.grids import plan_warp, warped_rasters
 from rasterloom.runtime import checkpoint
 
+_BAND_PIXELS = "slice(pixels, (band - 1) * w * h + 1, w * h)"
+
 
 def measure_roundtrip(cells: DataFrame, rasters: DataFrame, via_crs: str) -> DataFrame:
     """Warp to ``via_crs`` and back by nearest neighbour; count the cells lost and changed."""
@@ -51,18 +53,19 @@ def compare_methods(
     A pixel overshoots if it lies more than ``tolerance`` outside the range of its source band.
     The cells are packed once, and all methods share one pass over the blocks.
     """
-    blocks = checkpoint(occupied_blocks(cells, plan_warp(rasters, dst_crs)))
-    bands = aggregate(
-        assign(each_band(blocks), own="slice(pixels, (band - 1) * w * h + 1, w * h)"),
-        ["raster_id", "band"],
-        low="min(array_min(own))",
-        high="max(array_max(own))",
-    )
-    ranges = aggregate(
-        bands, ["raster_id"], ranges="sort_array(collect_list(struct(band, low, high)))"
+    # Headers that share an id also share their ranges, so none of them stands alone.
+    only_header = "count(*) OVER (PARTITION BY raster_id) = 1"
+    one_block = f"greatest(width, height) <= {BLOCK_SIZE} AND {only_header}"
+    plans = assign(plan_warp(rasters, dst_crs), one_block=one_block)
+    blocks = checkpoint(occupied_blocks(cells, plans))
+    whole, divided = blocks.where("one_block"), blocks.where("NOT one_block")
+    pixels = resample_by_tile(
+        aim(divided, dst_crs),
+        kernels.METHODS,
+        keep=["layer"],
+        by_raster=_pooled_ranges(divided),
+        whole_rasters=aim(_with_own_ranges(whole), dst_crs),
     )
-    ranged = lookup_join(blocks, ranges, ["raster_id"], "x0, y0")
-    pixels = resample_by_tile(aim(ranged, dst_crs), kernels.METHODS, keep=("layer", "ranges"))
     named = ", ".join(f"'{method}', {method}" for method in kernels.METHODS)
     results = pixels.selectExpr(
         "layer",
@@ -79,3 +82,24 @@ def compare_methods(
         n_overshoot=f"count_if({excess} > {double(tolerance)})",
         mean_abs_diff="avg(abs(value - nearest))",
     )
+
+
+def _pooled_ranges(blocks: DataFrame) -> DataFrame:
+    """For each raster its ``ranges``: the lowest and the highest cell of every band."""
+    bands = aggregate(
+        assign(each_band(blocks), own=_BAND_PIXELS),
+        ["raster_id", "band"],
+        low="min(array_min(own))",
+        high="max(array_max(own))",
+    )
+    return aggregate(
+        bands, ["raster_id"], ranges="sort_array(collect_list(struct(band, low, high)))"
+    )
+
+
+def _with_own_ranges(blocks: DataFrame) -> DataFrame:
+    """Add the same ``ranges`` to blocks that each hold a whole raster."""
+    own = struct(band="band", low=f"array_min({_BAND_PIXELS})", high=f"array_max({_BAND_PIXELS})")
+    return compute(
+        blocks.where("band_count > 0"), ranges=f"transform(sequence(1, band_count), band -> {own})"
+    )
