resampling_comparison: sum up each method's column before unpivoting

Symptom: Moving fewer blocks had raised the comparison's JVM time.
Evidence: The last stage took 19 of 35 JVM seconds, and turned every pixel into seven rows, one for each method, before grouping them.
Fix: Aggregate the seven columns by layer, and make a row for each method from the totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1464 -> 1346 s, shuffle 1.81 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5980 -> 5713 s, shuffle 10.75 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.69 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 236 -> 235 MB; with hot keys, at 1 GB of input CPU 1414 -> 1328 s, shuffle 1.81 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rasterloom.functions import kernels
-from rasterloom.functions.sql import aggregate, assign, compute, double, struct
+from rasterloom.functions.sql import aggregate, assign, compute, double, quote, struct
 from rasterloom.operators.blocks import BLOCK_KEY, BLOCK_SIZE, each_band, occupied_blocks
 from rasterloom.operators.gather import resample_by_tile
 from rasterloom.operators.skew import lookup_join
@@ -66,21 +66,21 @@ def compare_methods(
         by_raster=_pooled_ranges(divided),
         whole_rasters=aim(_with_own_ranges(whole), dst_crs),
     )
-    named = ", ".join(f"'{method}', {method}" for method in kernels.METHODS)
-    results = pixels.selectExpr(
-        "layer",
-        "nearest",
-        "element_at(ranges, int(array_position(ranges.band, band))) AS source",
-        f"stack({len(kernels.METHODS)}, {named}) AS (method, value)",
-    )
-    excess = "greatest(source.low - value, value - source.high)"
-    return aggregate(
-        results.where("value IS NOT NULL"),
-        ["layer", "method"],
-        n_pixels="count(*)",
-        value_mean="avg(value)",
+    ranged = assign(pixels, source="element_at(ranges, int(array_position(ranges.band, band)))")
+    figures = ", ".join(_method_figures(method, tolerance) for method in kernels.METHODS)
+    layers = aggregate(ranged, ["layer"], methods=f"array({figures})")
+    return layers.selectExpr("layer", "inline(methods)").where("n_pixels > 0")
+
+
+def _method_figures(method: str, tolerance: float) -> str:
+    """Aggregates over the column of one method, so that no pixel needs a row for each."""
+    excess = f"greatest(source.low - {method}, {method} - source.high)"
+    return struct(
+        method=quote(method),
+        n_pixels=f"count({method})",
+        value_mean=f"avg({method})",
         n_overshoot=f"count_if({excess} > {double(tolerance)})",
-        mean_abs_diff="avg(abs(value - nearest))",
+        mean_abs_diff=f"avg(abs({method} - nearest))",
     )
 
 

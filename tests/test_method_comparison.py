@@ -36,6 +36,11 @@ def test_only_the_blocks_of_divided_rasters_move_and_only_once(spark, scattered)
     assert [shuffle.rows for shuffle in shuffles if "pixels" in shuffle.columns] == [2]
 
 
+def test_pixels_are_summed_up_before_they_get_a_row_for_each_method(spark):
+    results, (last, *_) = compare(spark, [header(1, "a", 16)], steps(1, 16))
+    assert len(results) == 7 and last.rows == 1
+
+
 def test_odd_rows(spark):
     headers = [
         header(1, "plain", 16),
