@@ -5,6 +5,7 @@ from itertools import product
 
 from rasterloom.operators.mosaic import render_web_tiles
 from rasterloom.plans.grids import HALF_WORLD, describe_rasters
+from rasterloom.queries.products import web_tiles
 from rasterloom.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
 from tests.support.shuffles import run_with_shuffles
@@ -62,3 +63,10 @@ def test_neighbouring_pixels_choose_their_rasters_separately(spark, scattered):
 
 def test_no_cells_give_no_pixels(spark):
     assert_rows(render(spark, [header(1, "a", 2020, 6)], []), [])
+
+
+def test_small_patches_are_not_unpacked_in_fewer_tasks(spark, data_root):
+    files = web_tiles(spark, str(data_root / "sf0.001")).inputFiles()
+    tasks = {name.rpartition("/part-")[2][:5] for name in files}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
